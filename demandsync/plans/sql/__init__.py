@@ -1,0 +1,33 @@
+"""Each job's result restated as plain DuckDB SQL over the input tables.
+
+The statements favour clarity over speed and share no code with the jobs, which makes them an
+independent check. A statement can read another one by writing its file name in braces.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_REFERENCE = re.compile(r"\{([a-z_]+)\}")
+
+
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    names = (entry.name for entry in files(__name__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
+
+
+def statement(name: str) -> str:
+    """One self-contained statement, with everything it reads as common table expressions."""
+    steps: dict[str, str] = {}
+
+    def add(step: str) -> str:
+        if step not in steps:
+            text = files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
+            steps[step] = _REFERENCE.sub(lambda found: add(found[1]), text)
+        return step
+
+    add(name)
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
