@@ -39,9 +39,9 @@ def floor_time(time: Column, minutes: int) -> Column:
     )
 
 
-def wall_clock_micros(time: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 on a clock without zone or daylight saving."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact wall-clock seconds. `timestamp_diff` would apply the session zone's daylight saving."""
+    return (end - start).cast("decimal(18,6)")
 
 
 def in_horizon(name: str, horizon: Horizon) -> Column:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandsync.functions.amounts import or_zero, sum_positive
 from demandsync.functions.channels import SOLA, channel_rank
-from demandsync.functions.json_text import record
-from demandsync.functions.text import is_blank, or_empty
+from demandsync.functions.text import is_blank
 from demandsync.operators.bookings import join_booking_star
-from demandsync.operators.groups import number_rows
+from demandsync.operators.groups import first_in_group, number_rows
 from demandsync.schemas import DAY, FLIGHT_CODE
 from demandsync.sources.tables import BookingTables
 
+CHANNEL_GROUP = [*FLIGHT_CODE, "channel"]
 DEMAND_FIELDS = ["departure_date", "flight_no", "channel", "meal_name", "quantity", "delivery_code"]
 
 # The order in which a day's demand is listed. Order lines inherit it.
@@ -27,43 +26,19 @@ LISTING_ORDER = [
 ]
 
 
-def dedup_channel_rows(lines: DataFrame, *also_by: str) -> DataFrame:
-    """Keep one line per day, flight number, code and channel. The others are lost, not summed.
+def line_precedence() -> list[Column]:
+    """The ascending sort key by which the lines of a `CHANNEL_GROUP` compete.
 
     The lowest order type wins, then the lowest flight and meal type, then the highest quantity.
-    `group_lines`, `group_quantity` and `group_meals` (quantities above zero) describe all the
-    lines that competed, for reports on what was lost.
     """
-    rank = record(
-        order_type=F.col("order_type"),
-        flight_id=F.col("flight_id"),
-        meal_type_id=F.col("meal_type_id"),
-        no_quantity=F.col("quantity").isNull(),
-        negated_quantity=-F.col("quantity").cast("bigint"),
-        departure_date=F.col("departure_date"),
-        n_extra=F.col("n_extra"),
-    )
-    group = [*also_by, *FLIGHT_CODE, "channel"]
-    # The name has an aggregate of its own so that plans without it do not shuffle it.
-    groups = lines.withColumn("rank", rank).groupBy(*group)
-    return groups.agg(
-        F.min("rank").alias("kept"),
-        F.min_by("meal_name", "rank").alias("meal_name"),
-        F.count("*").alias("group_lines"),
-        or_zero(F.sum("quantity")).alias("group_quantity"),
-        sum_positive("quantity").alias("group_meals"),
-    ).select(
-        *group,
-        "kept.flight_id",
-        "kept.meal_type_id",
-        "kept.departure_date",
-        "meal_name",
-        (-F.col("kept.negated_quantity")).cast("int").alias("booked_quantity"),
-        "kept.n_extra",
-        "group_lines",
-        "group_quantity",
-        "group_meals",
-    )
+    ids = [F.col(name) for name in ("order_type", "flight_id", "meal_type_id")]
+    return [*ids, F.isnull("quantity"), -F.col("quantity").cast("bigint")]
+
+
+def dedup_channel_rows(lines: DataFrame, *also_by: str) -> DataFrame:
+    """Keep one line per day, flight number, code and channel. The others are lost, not summed."""
+    kept = first_in_group(lines, [*CHANNEL_GROUP, *also_by], line_precedence())
+    return kept.withColumnRenamed("quantity", "booked_quantity")
 
 
 def sum_channel_demand(kept: DataFrame) -> DataFrame:
@@ -72,26 +47,25 @@ def sum_channel_demand(kept: DataFrame) -> DataFrame:
     return kept.withColumn("quantity", F.col("booked_quantity").cast("bigint") + top_up)
 
 
-def screen_demand(rows: DataFrame) -> DataFrame:
-    """Add `reject_reason`, null for a row that can be cooked, and turn null text into ''."""
+def project_demand(rows: DataFrame) -> DataFrame:
+    """Turn null text into ''. Before this step, null is a value of its own."""
+    return rows.fillna("", ["flight_no", "meal_name", "delivery_code"])
+
+
+def validate_demand(kept: DataFrame) -> DataFrame:
+    """Add each kept line's `quantity`, and a `reject_reason` that is null if it can be cooked."""
     reason = (
         F.when(F.col("departure_date").isNull(), "null_date")
         .when(F.col("quantity").isNull(), "null_quantity")
         .when(is_blank("delivery_code"), "blank_code")
         .when(F.col("quantity") <= 0, "not_positive")
     )
-    texts = {name: or_empty(name) for name in ("flight_no", "meal_name", "delivery_code")}
-    return rows.withColumns({"reject_reason": reason, **texts})
-
-
-def screened_demand(tables: BookingTables) -> DataFrame:
-    """The kept lines of all current bookings, valid or not."""
-    return screen_demand(sum_channel_demand(dedup_channel_rows(join_booking_star(tables))))
+    return sum_channel_demand(kept).withColumn("reject_reason", reason)
 
 
-def project_demand(screened: DataFrame) -> DataFrame:
-    """Only what `filter_valid_demand` and `filter_rejected_demand` read, to be stored for both."""
-    return screened.drop("group_lines", "group_quantity", "group_meals")
+def screen_demand(lines: DataFrame, *also_by: str) -> DataFrame:
+    """The demand of the booking lines that are kept, valid or not."""
+    return project_demand(validate_demand(dedup_channel_rows(lines, *also_by)))
 
 
 def filter_valid_demand(screened: DataFrame, *extra_columns: str) -> DataFrame:
@@ -119,7 +93,7 @@ def filter_rejected_demand(screened: DataFrame) -> DataFrame:
 
 def valid_demand(tables: BookingTables) -> DataFrame:
     """How many of each meal every flight needs, by channel, in no particular order."""
-    return filter_valid_demand(screened_demand(tables))
+    return filter_valid_demand(screen_demand(join_booking_star(tables)))
 
 
 def sort_demand(demand: DataFrame) -> DataFrame:

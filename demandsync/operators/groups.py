@@ -17,22 +17,16 @@ HOT_GROUP_ROWS = "spark.demandsync.hotGroupRows"
 _SMALLEST_HOT_GROUP = 100_000
 
 
-def first_in_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's first row. As an aggregate, it shuffles one row per group and task."""
-    return _pick(rows, group, order, F.min_by)
-
-
-def last_in_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each group's last row; see `first_in_group`."""
-    return _pick(rows, group, order, F.max_by)
-
-
-def _pick(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
+def first_in_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in group))
-    chosen = rows.groupBy(*group).agg(choose(others, F.struct(*order)).alias("chosen"))
-    return chosen.select(*group, "chosen.*")
+    """Each group's first row.
+
+    Spark applies a limit on the row number before the shuffle as well as after it, so each task
+    sends one row per group, however large the group is.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def flag_rows(rows: DataFrame, name: str, chosen: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandsync.functions.dates import wall_clock_micros
+from demandsync.functions.dates import seconds_between
 from demandsync.operators.groups import Running, add_running, min_after
 from demandsync.operators.reconcile import assign_calendar_resource, first_listed_orders
 from demandsync.schemas import DAY, ORDER, PLACE
@@ -31,9 +31,9 @@ def backfill_line_ids(lines: DataFrame, created: DataFrame) -> DataFrame:
         .groupBy(*DAY, "line.product_id", "line.line_text")
         .agg(F.max_by("line.id", "line_pos").alias("line_id"))
     )
-    orders = found.select(*DAY, "ref", "order_id", F.col("resource_id").alias("order_resource_id"))
-    with_ids = lines.join(orders, DAY).join(ids, [*DAY, "product_id", "line_text"], "left")
-    return assign_calendar_resource(with_ids).drop("order_resource_id")
+    ordered = lines.join(found.select(*DAY, "ref", "order_id", "resource_id"), DAY)
+    with_ids = ordered.join(ids, [*DAY, "product_id", "line_text"], "left")
+    return assign_calendar_resource(with_ids, F.col("resource_id"))
 
 
 def unlinked_creates(created: DataFrame) -> DataFrame:
@@ -53,14 +53,14 @@ def pair_with_readbacks(creates: DataFrame, readbacks: DataFrame, within: timede
     of two running minimums: own-period read-backs after the response, and next-period ones
     before it. Both inputs are read twice.
     """
-    length = within // timedelta(microseconds=1)
+    length = within // timedelta(seconds=1)
     next_period, response, own_period = 0, 1, 2
 
     def on_timeline(rows: DataFrame, time: str) -> DataFrame:
-        offset = F.pmod(wall_clock_micros(time), F.lit(length))
+        seconds = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))
+        offset = F.pmod(seconds, F.lit(length))
         shift = F.when(F.col("role") == next_period, length).otherwise(0)
-        start = wall_clock_micros(time) - offset - shift
-        return rows.withColumns({"period": start, "offset": offset})
+        return rows.withColumns({"period": seconds - offset - shift, "offset": offset})
 
     offers = readbacks.select(
         *ORDER,
@@ -89,6 +89,6 @@ def pair_with_readbacks(creates: DataFrame, readbacks: DataFrame, within: timede
         *ORDER,
         "received_at",
         first["order_id"].alias("order_id"),
-        F.timestamp_diff("SECOND", "received_at", first["fetched_at"]).alias("delay_seconds"),
+        F.floor(seconds_between(F.col("received_at"), first["fetched_at"])).alias("delay_seconds"),
         state.alias("state"),
     )

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.functions.amounts import parse_amount
-from demandsync.functions.json_text import record
 from demandsync.functions.text import fold_case
-from demandsync.operators.groups import first_in_group, last_in_group
+from demandsync.operators.groups import first_in_group
 from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.sources.pages import unnest
 
@@ -27,7 +26,7 @@ def first_listed_orders(orders: DataFrame, prefer_active: bool = False) -> DataF
 
 def latest_order_copies(orders: DataFrame) -> DataFrame:
     """Each order as it was when it was last fetched."""
-    return last_in_group(orders, ["customer_id", "order_id"], PLACE)
+    return first_in_group(orders, ["customer_id", "order_id"], [F.desc(name) for name in PLACE])
 
 
 def live_orders(orders: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def live_orders(orders: DataFrame) -> DataFrame:
 def lookup_existing_order(
     headers: DataFrame, orders: DataFrame, prefer_active: bool = False
 ) -> DataFrame:
-    """Add to each header that owns its ref the stored order and its `state`.
+    """Add to each header the stored order with its ref, and that order's `state`.
 
     `state` is 'none', 'deleted' or 'live'. The stored order's `lines` come along, still nested.
     """
@@ -47,8 +46,7 @@ def lookup_existing_order(
     )
     found = first_listed_orders(stored, prefer_active).hint("merge")
     state = F.when(F.col("deleted"), "deleted").when(~F.col("deleted"), "live").otherwise("none")
-    owners = headers.where(~F.col("ref_collision"))
-    return owners.join(found, ORDER, "left").withColumn("state", state).drop("deleted")
+    return headers.join(found, ORDER, "left").withColumn("state", state).drop("deleted")
 
 
 def live_lookups(lookup: DataFrame) -> DataFrame:
@@ -57,15 +55,14 @@ def live_lookups(lookup: DataFrame) -> DataFrame:
 
 
 def lines_of_live_orders(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The wanted lines that have a stored order to be compared with, and that order's ids."""
-    resource = F.col("resource_id").alias("order_resource_id")
-    return lines.join(live_lookups(lookup).select(*DAY, "ref", "order_id", resource), DAY)
+    """The wanted lines that have a live stored order, with its `ref` and `order_id`."""
+    return lines.join(live_lookups(lookup).select(*DAY, "ref", "order_id"), DAY)
 
 
 def match_existing_lines(
     lines: DataFrame, lookup: DataFrame, terminator: str = "", name: str = "match"
 ) -> DataFrame:
-    """Add, as a struct, the first stored line that each wanted line can stand for.
+    """Add, as a struct, the first line of the live stored order that a wanted line stands for.
 
     A stored line qualifies if it has the same product and its text starts with the flight
     number followed by `terminator`, ignoring case.
@@ -76,18 +73,23 @@ def match_existing_lines(
     """
     start = fold_case(F.concat("flight_no", F.lit(terminator)))
     wanted = lines.withColumn("text_start", start)
-    lengths = wanted.groupBy(*DAY).agg(F.collect_set(F.length("text_start")).alias("lengths"))
-
-    orders = live_lookups(lookup).select(*DAY, "lines").join(lengths, DAY)
+    lengths = (
+        wanted.select(*DAY, F.length("text_start").alias("length"))
+        .distinct()
+        .groupBy(DAY)
+        .agg(F.collect_list("length").alias("lengths"))
+    )
+    key = [*DAY, "product_id", "text_start"]
     starts = (
-        unnest(orders, "lines", "line_pos", "line")
+        unnest(live_lookups(lookup).join(lengths, DAY), "lines", "line_pos", "line")
         .withColumn("text", fold_case("line.line_text"))
         .withColumn("length", F.explode("lengths"))
         .where(F.length("text") >= F.col("length"))
+        .select("*", "line.product_id", F.left("text", "length").alias("text_start"))
     )
-    matches = starts.groupBy(*DAY, "line.product_id", F.left("text", "length").alias("text_start"))
-    first = matches.agg(F.min_by(F.struct("line_pos", "line.*"), "line_pos").alias(name))
-    return wanted.join(first, [*DAY, "product_id", "text_start"], "left").drop("text_start")
+    match = F.struct("line_pos", "line.*", F.col("resource_id").alias("order_resource_id"))
+    first = first_in_group(starts, key, ["line_pos"]).select(*key, match.alias(name))
+    return wanted.join(first, key, "left").drop("text_start")
 
 
 def is_new_line() -> Column:
@@ -118,16 +120,16 @@ def carry_forward_terms(matched: DataFrame) -> DataFrame:
     )
 
 
-def assign_calendar_resource(lines: DataFrame, eligible: Column | None = None) -> DataFrame:
-    """Add `resource_id`: the order's calendar resource, for eligible lines that require one."""
-    requires = F.col("requires_calendar_event")
-    takes_resource = requires if eligible is None else requires & eligible
-    return lines.withColumn("resource_id", F.when(takes_resource, F.col("order_resource_id")))
+def assign_calendar_resource(lines: DataFrame, order_resource_id: Column) -> DataFrame:
+    """Set `resource_id`: the order's calendar resource, for the lines that require one."""
+    return lines.withColumn(
+        "resource_id", F.when(F.col("requires_calendar_event"), order_resource_id)
+    )
 
 
 def diff_lines(matched: DataFrame) -> DataFrame:
-    """The matched lines as a patch would send them, with flags for what has changed."""
-    lines = assign_calendar_resource(carry_forward_terms(matched), ~is_new_line())
+    """The lines as a patch would send them, with flags for what has changed."""
+    lines = assign_calendar_resource(carry_forward_terms(matched), F.col("match.order_resource_id"))
     lacks_resource = F.col("requires_calendar_event") & F.col("resource_id").isNull()
     return lines.withColumns(
         {
@@ -135,7 +137,7 @@ def diff_lines(matched: DataFrame) -> DataFrame:
             "qty_changed": F.coalesce(F.col("existing_qty") != F.col("qty"), F.lit(False)),
             "needs_resource": lacks_resource & ~is_new_line(),
         }
-    ).drop("match", "order_resource_id", "requires_calendar_event")
+    ).drop("match", "requires_calendar_event")
 
 
 def decide_order_action(lookup: DataFrame, diff: DataFrame) -> DataFrame:
@@ -144,8 +146,14 @@ def decide_order_action(lookup: DataFrame, diff: DataFrame) -> DataFrame:
     A changed order is blocked if its stored delivery date is unreadable, since a patch must
     repeat that date.
     """
-    flags = {"new_lines": "is_new", "changed_lines": "qty_changed", "resource_lines": "needs_resource"}
-    counts = diff.groupBy(*DAY).agg(*(F.count_if(flag).alias(name) for name, flag in flags.items()))
+    flags = {
+        "new_lines": "is_new",
+        "changed_lines": "qty_changed",
+        "resource_lines": "needs_resource",
+    }
+    counts = diff.groupBy(DAY).agg(
+        F.lit("live").alias("state"), *(F.count_if(flag).alias(name) for name, flag in flags.items())
+    )
     is_live = F.col("state") == "live"
     action = (
         F.when(~is_live, CREATE)
@@ -153,7 +161,7 @@ def decide_order_action(lookup: DataFrame, diff: DataFrame) -> DataFrame:
         .when(F.col("delivery_date").isNull(), BLOCKED)
         .otherwise(PATCH)
     )
-    counted = lookup.drop("lines").join(counts, DAY, "left").fillna(0, list(flags))
+    counted = lookup.drop("lines").join(counts, [*DAY, "state"], "left").fillna(0, list(flags))
     return counted.withColumns({"action": action, "order_id": F.when(is_live, F.col("order_id"))})
 
 

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandsync.operators.bookings import join_booking_star
-from demandsync.operators.demand import screened_demand
-from demandsync.plans.orders import reconcile_all
-from demandsync.plans.stages import read_catalog, read_demand, read_orders
+from demandsync.plans.stages import read_catalog, read_demand, read_orders, reconcile_all
 from demandsync.reports import billing, demand_losses, order_audits, source_quality, write_calls
 from demandsync.schemas import ORDER_CALENDAR_JSON, ORDER_HEADER_JSON, ORDER_LINES_JSON
 from demandsync.sources.pages import parse_pages, read_pages
@@ -44,8 +42,8 @@ def lost_extras(spark: SparkSession, source: str) -> DataFrame:
 
 def demand_waterfall(spark: SparkSession, source: str) -> DataFrame:
     """Account for every meal between the current bookings and the order, per customer and day."""
-    screened = screened_demand(scan_booking_tables(spark, source))
-    return demand_losses.demand_waterfall(screened, read_catalog(spark, source))
+    current_lines = join_booking_star(scan_booking_tables(spark, source))
+    return demand_losses.demand_waterfall(current_lines, read_catalog(spark, source))
 
 
 def crew_meal_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -62,13 +60,13 @@ def unsent_new_lines(spark: SparkSession, source: str) -> DataFrame:
 def stale_order_lines(spark: SparkSession, source: str) -> DataFrame:
     """List the lines that the caterer still holds although no booking wants them."""
     run = reconcile_all(spark, source)
-    return order_audits.stale_order_lines(run.orders, run.lookup, run.matched)
+    return order_audits.stale_order_lines(run.orders, run.lookup, run.live(run.matched))
 
 
 def prefix_match_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find wanted lines that take another flight's line because one number starts the other."""
     run = reconcile_all(spark, source)
-    return order_audits.prefix_match_conflicts(run.matched, run.lookup)
+    return order_audits.prefix_match_conflicts(run.live(run.matched), run.lookup)
 
 
 def duplicate_orders(spark: SparkSession, source: str) -> DataFrame:

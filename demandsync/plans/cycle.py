@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from demandsync.config import DEFAULT_RULES, DEFAULT_SETTINGS, Horizon, MatchRules, OrderSettings
 from demandsync.functions.dates import in_horizon
-from demandsync.operators.bookings import narrow_to_horizon
+from demandsync.operators.bookings import join_booking_star, narrow_to_horizon
 from demandsync.operators.demand import (
     filter_rejected_demand,
     filter_valid_demand,
     kitchen_report,
-    project_demand,
-    screened_demand,
+    screen_demand,
     sort_demand,
 )
 from demandsync.operators.lines import unmatched_products
 from demandsync.plans import outputs
-from demandsync.plans.ingest import quarantine_pages
+from demandsync.plans.outputs import quarantine_pages
 from demandsync.plans.stages import Linking, Reconciliation, WantedOrders, read_product_pages
 from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize, scratch_folder
@@ -43,7 +42,7 @@ def daily_sync_cycle(
     """
     output = output or scratch_folder(spark)
     tables = narrow_to_horizon(scan_booking_tables(spark, source), horizon)
-    screened = materialize(project_demand(screened_demand(tables)))
+    screened = materialize(screen_demand(join_booking_star(tables)))
     demand = filter_valid_demand(screened)
     wanted = WantedOrders(spark, source, demand, settings)
     run = Reconciliation.of(wanted, rules)

@@ -29,8 +29,7 @@ def meal_demand(spark: SparkSession, source: str, output: str | None = None) ->
     Rows that cannot be cooked are quarantined with a reason, and do not stop the others.
     """
     output = output or scratch_folder(spark)
-    screened = demand_steps.screened_demand(scan_booking_tables(spark, source))
-    screened = materialize(demand_steps.project_demand(screened))
+    screened = materialize(demand_steps.screen_demand(current_booking_lines(spark, source)))
     rejects = demand_steps.filter_rejected_demand(screened)
     valid = demand_steps.filter_valid_demand(screened)
     demand, _ = in_parallel(
@@ -52,7 +51,7 @@ def meal_demand_horizon(
 
 def demand_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Quarantine the demand rows that fail validation and never reach the kitchen."""
-    screened = demand_steps.screened_demand(scan_booking_tables(spark, source))
+    screened = demand_steps.screen_demand(current_booking_lines(spark, source))
     path = f"{output or scratch_folder(spark)}/{outputs.REJECTED_DEMAND}"
     return write_table(demand_steps.filter_rejected_demand(screened), path)
 

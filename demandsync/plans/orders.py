@@ -16,14 +16,8 @@ from demandsync.operators.documents import LINK_PHASE, SYNC_PHASE
 from demandsync.operators.reconcile import diff_lines, first_listed_orders, lookup_existing_order
 from demandsync.plans import outputs
 from demandsync.plans.demand import order_headers
-from demandsync.plans.ingest import quarantine_pages
-from demandsync.plans.stages import (
-    Linking,
-    Reconciliation,
-    WantedOrders,
-    read_orders,
-    read_product_pages,
-)
+from demandsync.plans.outputs import quarantine_pages
+from demandsync.plans.stages import Linking, read_orders, read_product_pages, reconcile_all
 from demandsync.schemas import ORDER, ORDER_HEADER_JSON, PLACE
 from demandsync.session import in_parallel, scratch_folder
 from demandsync.sinks.documents import OrderDocuments
@@ -31,23 +25,13 @@ from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
 from demandsync.sinks.tables import write_table
 
 
-def reconcile_all(
-    spark: SparkSession,
-    source: str,
-    rules: MatchRules = DEFAULT_RULES,
-    settings: OrderSettings = DEFAULT_SETTINGS,
-) -> Reconciliation:
-    """The reconciliation of all service dates."""
-    return Reconciliation.of(WantedOrders(spark, source, settings=settings), rules)
-
-
 def existing_order_lookup(
     spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Find the stored order for each wanted one: the first that is listed with exactly its ref."""
     orders = read_orders(spark, source, ORDER_HEADER_JSON)
-    lookup = lookup_existing_order(order_headers(spark, source), orders, rules.prefer_active)
-    return lookup.select(
+    headers = order_headers(spark, source).where(~F.col("ref_collision"))
+    return lookup_existing_order(headers, orders, rules.prefer_active).select(
         *ORDER, "service_date", "state", "order_id", *PLACE, "delivery_date", "resource_id"
     )
 
@@ -56,7 +40,8 @@ def order_line_diff(
     spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Match wanted lines to stored ones, carry over ids and prices, and flag what changed."""
-    return diff_lines(reconcile_all(spark, source, rules).matched).select(
+    run = reconcile_all(spark, source, rules)
+    return diff_lines(run.live(run.matched)).select(
         *ORDER,
         "pos",
         "order_id",
@@ -96,7 +81,8 @@ def create_payloads(
     spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Build the JSON document that creates each order that the caterer lacks."""
-    return reconcile_all(spark, source, rules).creates.select(*ORDER, "body")
+    run = reconcile_all(spark, source, rules)
+    return run.creates(run.lines).select(*ORDER, "body")
 
 
 def patch_payloads(

@@ -1,5 +1,12 @@
 """Where the jobs put their tables, relative to their output folder."""
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from demandsync.sinks.tables import write_table
+from demandsync.sources.pages import find_unreadable
+
 BOOKING_TABLES = "booking_tables"
 PRODUCTS = "products"
 EXISTING_ORDERS = "existing_orders"
@@ -27,3 +34,8 @@ UNREADABLE_PAGES = "quarantine/pages"
 def daily(table: str) -> str:
     """Where the daily cycle keeps, date by date, a table that other jobs write whole."""
     return f"{table}_by_date"
+
+
+def quarantine_pages(output: str, name: str, parsed: DataFrame) -> DataFrame:
+    """Write one page table's unreadable pages, with their raw bodies."""
+    return write_table(find_unreadable(name, parsed), f"{output}/{UNREADABLE_PAGES}/{name}")

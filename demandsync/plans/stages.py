@@ -99,15 +99,15 @@ class Reconciliation:
         rules: MatchRules = DEFAULT_RULES,
     ) -> None:
         """`order_pages` are parsed with `ORDER_LINES_JSON`."""
-        self.headers = headers
+        self.lines = lines
         self.order_pages = order_pages
         self.settings = settings
         self.rules = rules
         self.orders = scan_order_documents(order_pages)
-        lookup = reconcile.lookup_existing_order(headers, self.orders, rules.prefer_active)
-        self.lines, self.lookup = in_parallel(
-            lines.sparkSession, lambda: materialize(lines), lambda: materialize(lookup)
+        self.headers = materialize(
+            reconcile.lookup_existing_order(headers, self.orders, rules.prefer_active)
         )
+        self.lookup = self.headers.where(~F.col("ref_collision"))
 
     @classmethod
     def of(cls, wanted: WantedOrders, rules: MatchRules = DEFAULT_RULES) -> Reconciliation:
@@ -120,11 +120,14 @@ class Reconciliation:
         )
         return cls(wanted.headers, lines, parsed, wanted.settings, rules)
 
+    def live(self, lines: DataFrame) -> DataFrame:
+        """Those of `matched` or `diff` that have a live stored order. The others all look new."""
+        return reconcile.lines_of_live_orders(lines, self.lookup)
+
     @cached_property
     def matched(self) -> DataFrame:
         terminator = self.settings.flight_separator if self.rules.whole_flight_no else ""
-        lines = reconcile.lines_of_live_orders(self.lines, self.lookup)
-        return reconcile.match_existing_lines(lines, self.lookup, terminator)
+        return reconcile.match_existing_lines(self.lines, self.lookup, terminator)
 
     @cached_property
     def diff(self) -> DataFrame:
@@ -134,10 +137,10 @@ class Reconciliation:
     def actions(self) -> DataFrame:
         return materialize(reconcile.decide_order_action(self.lookup, self.diff))
 
-    @cached_property
-    def creates(self) -> DataFrame:
+    def creates(self, lines: DataFrame) -> DataFrame:
+        """The POSTs. Their lines match nothing, so `diff` serves as well as `lines`."""
         orders = reconcile.orders_to_create(self.lookup)
-        return documents.create_payload(orders, self.lines, self.settings)
+        return documents.create_payload(orders, lines, self.settings)
 
     @cached_property
     def patches(self) -> DataFrame:
@@ -147,13 +150,23 @@ class Reconciliation:
 
     @cached_property
     def requests(self) -> DataFrame:
-        return self.creates.unionByName(self.patches)
+        return self.creates(self.diff).unionByName(self.patches)
 
     @cached_property
     def held(self) -> DataFrame:
         return reconcile.held_orders(self.headers, self.actions)
 
 
+def reconcile_all(
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> Reconciliation:
+    """The reconciliation of all service dates."""
+    return Reconciliation.of(WantedOrders(spark, source, settings=settings), rules)
+
+
 class Linking:
     """The creates of a reconciliation, joined to what was read back after them."""
 

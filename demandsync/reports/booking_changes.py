@@ -16,12 +16,7 @@ from demandsync.operators.bookings import (
     dated_flights,
     join_booked_lines,
 )
-from demandsync.operators.demand import (
-    dedup_channel_rows,
-    filter_valid_demand,
-    screen_demand,
-    sum_channel_demand,
-)
+from demandsync.operators.demand import filter_valid_demand, screen_demand
 from demandsync.operators.groups import add_running, max_before, min_after, rows_before
 from demandsync.schemas import DAY, FLIGHT_CODE
 from demandsync.session import materialize
@@ -110,8 +105,7 @@ def late_demand_changes(tables: BookingTables, lead_days: int = LEAD_DAYS) -> Da
     affected = flights.join(late, [*DAY, "listed_as"], "left_semi").unpivot(
         [*DAY, "flight_id", "flight_no", "departure_date"], ["cutoff", "final"], "side", "booking_id"
     )
-    kept = dedup_channel_rows(join_booked_lines(affected, tables), "side")
-    demand = filter_valid_demand(screen_demand(sum_channel_demand(kept)), "side")
+    demand = filter_valid_demand(screen_demand(join_booked_lines(affected, tables), "side"), "side")
 
     cutoff, final = F.col("cutoff_quantity"), F.col("final_quantity")
     change = (

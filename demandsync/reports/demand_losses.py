@@ -6,22 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.config import DEFAULT_SETTINGS, OrderSettings
-from demandsync.functions.amounts import sum_where
+from demandsync.functions.amounts import or_zero, sum_positive, sum_where
 from demandsync.functions.channels import CREW, SOLA
 from demandsync.operators.demand import (
-    dedup_channel_rows,
+    CHANNEL_GROUP,
     filter_valid_demand,
+    line_precedence,
     screen_demand,
-    sum_channel_demand,
+    validate_demand,
 )
 from demandsync.operators.lines import has_product, match_products
 from demandsync.schemas import DAY, FLIGHT_CODE
 from demandsync.session import materialize
 
 
+def _contests(current_lines: DataFrame) -> DataFrame:
+    """The lines that demand keeps, each with totals over all the lines it competed with."""
+    kept = F.struct(
+        "flight_id",
+        "meal_type_id",
+        "departure_date",
+        F.col("quantity").alias("booked_quantity"),
+        "n_extra",
+    )
+    groups = current_lines.groupBy(CHANNEL_GROUP).agg(
+        F.min_by(kept, F.struct(*line_precedence())).alias("kept"),
+        F.count("*").alias("group_lines"),
+        or_zero(F.sum("quantity")).alias("group_quantity"),
+        sum_positive("quantity").alias("group_meals"),
+    )
+    return groups.select("*", "kept.*")
+
+
 def dropped_channel_lines(current_lines: DataFrame) -> DataFrame:
     """The groups in which one line displaced others, with the line kept and the meals dropped."""
-    contested = dedup_channel_rows(current_lines).where(F.col("group_lines") > 1)
+    contested = _contests(current_lines).where(F.col("group_lines") > 1)
     return contested.select(
         F.col("flight_id").alias("kept_flight_id"),
         F.col("meal_type_id").alias("kept_meal_type_id"),
@@ -47,7 +66,7 @@ def lost_extras(extra_orders: DataFrame, current_lines: DataFrame) -> DataFrame:
     # Only lines sold on board can take a top-up, or displace a line that would.
     lines = materialize(current_lines.where(is_sola | is_topped_up))
     booked = lines.where(is_topped_up).groupBy(key).agg(F.bool_or(is_sola).alias("has_sola_line"))
-    sold = screen_demand(sum_channel_demand(dedup_channel_rows(lines.where(is_sola))))
+    sold = screen_demand(lines.where(is_sola))
     used = filter_valid_demand(sold.where(is_topped_up), *key, "n_extra").select(
         *key, F.col("n_extra").cast("bigint").alias("applied")
     )
@@ -68,13 +87,13 @@ def lost_extras(extra_orders: DataFrame, current_lines: DataFrame) -> DataFrame:
     )
 
 
-def demand_waterfall(screened: DataFrame, catalog: DataFrame) -> DataFrame:
+def demand_waterfall(current_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per day: booked - dropped + extras - rejected - unmatched = ordered."""
     is_valid = F.col("reject_reason").isNull()
     has_quantity = F.col("booked_quantity").isNotNull()
     kept = sum_where(has_quantity, "booked_quantity")
     return (
-        match_products(screened, catalog)
+        match_products(validate_demand(_contests(current_lines)), catalog)
         .groupBy(*DAY)
         .agg(
             F.sum("group_quantity").alias("booked"),

@@ -19,15 +19,15 @@ from demandsync.operators.reconcile import (
     live_orders,
     match_existing_lines,
 )
-from demandsync.schemas import ORDER, PLACE
+from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.session import materialize
 from demandsync.sources.pages import calendar_items, calendar_resources, scan_order_lines, unnest
 
 
 def unsent_new_lines(diff: DataFrame, actions: DataFrame) -> DataFrame:
     """The lines of changed orders that have no id, and so are left out of the patch."""
-    changed = actions.where(F.col("action").isin(PATCH, BLOCKED))
-    unsent = diff.where(F.col("line_id").isNull()).join(changed, ORDER, "left_semi")
+    changed = actions.where(F.col("action").isin(PATCH, BLOCKED)).select(*DAY, "ref", "order_id")
+    unsent = diff.where(F.col("line_id").isNull()).join(changed, DAY)
     return unsent.select(
         *ORDER,
         "pos",

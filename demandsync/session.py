@@ -17,6 +17,9 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even when the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One cycle generates several hundred classes. Kept, they stay compiled for the next cycle.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # A standing stream takes checkpoints in every batch; drop those that are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams accept rows however late they are, so their state must not live on the heap.

@@ -13,6 +13,7 @@ from demandsync.sinks.batches import BatchLog, KeyedTable
 from demandsync.sources.tables import stream_table
 
 CYCLE_MINUTES = 15
+CYCLE_INTERVAL = f"{CYCLE_MINUTES} minutes"
 
 
 class StreamJob(ABC):
@@ -49,7 +50,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last batch that was applied."""
 
-    def start(self, interval: str | None = f"{CYCLE_MINUTES} minutes") -> StreamingQuery:
+    def start(self, interval: str | None = CYCLE_INTERVAL) -> StreamingQuery:
         """Start or resume. Without an interval, stop once the present input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
