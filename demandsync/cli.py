@@ -52,7 +52,8 @@ def _flag(name: str) -> str:
 
 def _add_job_options(parser: argparse.ArgumentParser, name: str) -> None:
     parser.add_argument("--output", required=True, help="folder for the tables that are written")
-    for parameter in inspect.signature(JOBS[name]).parameters.values():
+    parameters = inspect.signature(JOBS[name]).parameters
+    for parameter in parameters.values():
         if parameter.name in _OPTIONS:
             kind, text = _OPTIONS[parameter.name]
             required = parameter.default is parameter.empty
@@ -74,6 +75,8 @@ def _add_job_options(parser: argparse.ArgumentParser, name: str) -> None:
         parser.add_argument("--every", default=CYCLE_INTERVAL, help="time between batches")
         parser.add_argument("--drain", action="store_true", help="stop once the input is used up")
         parser.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+        if "horizon" in parameters:
+            parser.add_argument("--rolling", action="store_true", help="order as of each new day")
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -95,7 +98,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     """The options as keyword arguments of the job's function."""
     given = vars(options).copy()
-    if "as_of" in given:
+    if given.get("rolling"):
+        given["horizon"] = lambda: Horizon(date.today(), options.lead_days, options.days)
+    elif "as_of" in given:
         given["horizon"] = options.as_of and Horizon(options.as_of, options.lead_days, options.days)
     if "prefer_active" in given:
         given["rules"] = MatchRules(**{rule.name: given[rule.name] for rule in fields(MatchRules)})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from demandsync.config import LEAD_DAYS
 from demandsync.functions.amounts import or_zero, sum_where
 from demandsync.operators.bookings import add_booking_meals, daily_versions
+from demandsync.operators.skew import join_many_to_one
 from demandsync.session import materialize
 
 # A route's record starts with this many average flights, which a new route falls back on.
@@ -76,7 +77,8 @@ def _add_route_record(outcomes: DataFrame, is_training: Column) -> DataFrame:
         "uplift": ratio("added", "ordered", _PRIOR_FLIGHTS_FOR_UPLIFT),
         "usual_meals": (others("served") + cutoff) / (others("flights") + 1),
     }
-    return materialize(outcomes.join(routes, "route").withColumns(record).drop("route", *terms))
+    with_totals = join_many_to_one(outcomes, routes, ["route"])
+    return materialize(with_totals.withColumns(record).drop("route", *terms))
 
 
 def _regress(

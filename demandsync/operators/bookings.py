@@ -12,6 +12,7 @@ from demandsync.functions.amounts import or_zero, sum_positive
 from demandsync.functions.channels import classify_channel
 from demandsync.functions.dates import days_ahead, in_horizon
 from demandsync.operators.narrowing import prefilter
+from demandsync.operators.skew import join_many_to_one
 from demandsync.schemas import DAY
 from demandsync.session import materialize
 from demandsync.sources.tables import BookingTables
@@ -93,6 +94,11 @@ def catered_flights(tables: BookingTables) -> DataFrame:
     )
 
 
+def booked_flights(tables: BookingTables) -> DataFrame:
+    """The catered flights that have been booked, with their current `booking_id`."""
+    return catered_flights(tables).join(latest_booking(tables.bookings), "flight_id")
+
+
 def join_extras(flights: DataFrame, extra_orders: DataFrame, meal_types: DataFrame) -> DataFrame:
     """Add `top_ups`, a map from meal type to the flight's largest top-up of it.
 
@@ -112,9 +118,7 @@ def join_extras(flights: DataFrame, extra_orders: DataFrame, meal_types: DataFra
 def join_booked_lines(booked_flights: DataFrame, tables: BookingTables) -> DataFrame:
     """One row per line of each flight's `booking_id`, with meal type, `channel` and `n_extra`."""
     flights = join_extras(booked_flights, tables.extra_orders, tables.meal_types)
-    # Booking lines compress so well that their file size would invite a broadcast. A merge join
-    # streams them instead, and adaptive execution can split it at an oversized booking.
-    lines = tables.booking_lines.join(flights.hint("merge"), "booking_id")
+    lines = join_many_to_one(tables.booking_lines, flights, ["booking_id"])
     top_up = or_zero(F.try_element_at("top_ups", "meal_type_id"))
     return (
         lines.join(tables.meal_types, "meal_type_id")
@@ -129,8 +133,7 @@ def join_booking_star(tables: BookingTables) -> DataFrame:
     The version is picked before its lines are joined, so a version without lines cancels the
     flight's meals.
     """
-    booked = catered_flights(tables).join(latest_booking(tables.bookings), "flight_id")
-    return join_booked_lines(booked, tables).select(
+    return join_booked_lines(booked_flights(tables), tables).select(
         *DAY,
         "flight_id",
         "booking_id",

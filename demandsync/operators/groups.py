@@ -9,13 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsync.functions.amounts import or_zero
+from demandsync.operators.skew import hot_key_test
 from demandsync.session import materialize
 
-# A group with more rows than this setting is split across tasks. Left unset, the limit is the
-# size of an average shuffle partition, but no less than `_SMALLEST_HOT_GROUP`.
-HOT_GROUP_ROWS = "spark.demandsync.hotGroupRows"
-_SMALLEST_HOT_GROUP = 100_000
-
 
 def first_in_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
@@ -73,14 +69,14 @@ def add_running(
 ) -> DataFrame:
     """Add running values without ever giving one task a hot group.
 
-    The group sizes are measured first, so `rows` is read twice and should be cheap or
-    materialized.
+    `rows` is probed for such groups first, so it should be a scan or materialized.
     """
-    if _has_hot_group(rows, group):
-        return _add_running_in_pieces(rows, group, order, columns)
-    return rows.withColumns(
-        {name: running.over(running.value, group, order) for name, running in columns.items()}
-    )
+    plain = {name: running.over(running.value, group, order) for name, running in columns.items()}
+    is_hot = hot_key_test(rows, group)
+    if is_hot is None:
+        return rows.withColumns(plain)
+    hot = _add_running_in_pieces(rows.where(is_hot), group, order, columns)
+    return rows.where(~is_hot).withColumns(plain).unionByName(hot)
 
 
 def number_rows(
@@ -91,15 +87,6 @@ def number_rows(
     return counted.withColumn(name, (or_zero(name) + 1).cast("int"))
 
 
-def _has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    sizes = rows.groupBy(*group).count()
-    largest, total = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-    settings = rows.sparkSession.conf
-    average_partition = total // int(settings.get("spark.sql.shuffle.partitions"))
-    default_limit = max(average_partition, _SMALLEST_HOT_GROUP)
-    return largest > int(settings.get(HOT_GROUP_ROWS, str(default_limit)))
-
-
 def _add_running_in_pieces(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
@@ -115,17 +102,11 @@ def _add_running_in_pieces(
         running.over(F.col(name), group, ["_piece"]).alias(name)
         for name, running in columns.items()
     ]
-    carries = totals.select(
-        F.struct(*piece).alias("_key"),
-        F.struct(*carried).alias("_carry"),
-        (F.count("*").over(Window.partitionBy(*group)) > 1).alias("_is_cut"),
-    )
-    # A cut divides at most one group, so this holds at most two rows per shuffle partition.
-    carries = F.broadcast(carries.where("_is_cut"))
-
+    carries = totals.select(F.struct(*piece).alias("_key"), F.struct(*carried).alias("_carry"))
     combined = {
         name: running.combine(running.over(running.value, piece, order), F.col("_carry")[name])
         for name, running in columns.items()
     }
-    joined = pieces.join(carries, F.struct(*piece) == F.col("_key"), "left")
-    return joined.withColumns(combined).drop("_piece", "_key", "_carry", "_is_cut")
+    # One row per hot group and one per cut, so at most two per shuffle partition.
+    joined = pieces.join(F.broadcast(carries), F.struct(*piece) == F.col("_key"), "left")
+    return joined.withColumns(combined).drop("_piece", "_key", "_carry")

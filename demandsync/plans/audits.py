@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandsync.operators.bookings import join_booking_star
-from demandsync.plans.stages import read_catalog, read_demand, read_orders, reconcile_all
+from demandsync.plans.stages import (
+    Linking,
+    Reconciliation,
+    WantedOrders,
+    read_catalog,
+    read_demand,
+    read_orders,
+    reconcile_all,
+)
 from demandsync.reports import billing, demand_losses, order_audits, source_quality, write_calls
 from demandsync.schemas import ORDER_CALENDAR_JSON, ORDER_HEADER_JSON, ORDER_LINES_JSON
+from demandsync.session import materialize
 from demandsync.sources.pages import parse_pages, read_pages
 from demandsync.sources.tables import read_table, scan_booking_tables
 
@@ -69,6 +78,29 @@ def prefix_match_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return order_audits.prefix_match_conflicts(run.live(run.matched), run.lookup)
 
 
+def held_orders(spark: SparkSession, source: str) -> DataFrame:
+    """List the days that get no request although they need one, with the meals at stake."""
+    return reconcile_all(spark, source).held
+
+
+def unlinked_creates(spark: SparkSession, source: str) -> DataFrame:
+    """List the new orders that cannot get calendar items, for lack of a read-back or resource."""
+    return Linking(spark, source, reconcile_all(spark, source)).unlinked
+
+
+def order_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Measure in meals how far each live order is from the bookings, in both directions."""
+    run = reconcile_all(spark, source)
+    return order_audits.order_drift(run.lookup, run.matched)
+
+
+def misdated_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Find meals that arrive a day early or after their flight, since an order has one date."""
+    demand = materialize(read_demand(spark, source))
+    run = Reconciliation.of(WantedOrders(spark, source, demand))
+    return order_audits.misdated_deliveries(demand, read_catalog(spark, source), run.lookup)
+
+
 def duplicate_orders(spark: SparkSession, source: str) -> DataFrame:
     """Find refs with several orders: double deliveries, and deleted orders that hide live ones."""
     return order_audits.duplicate_orders(read_orders(spark, source, ORDER_HEADER_JSON))
@@ -95,6 +127,11 @@ def unresolved_write_failures(spark: SparkSession, source: str) -> DataFrame:
     return write_calls.unresolved_failures(read_table(spark, source, "responses"))
 
 
+def repeated_creates(spark: SparkSession, source: str) -> DataFrame:
+    """Find orders that were created more than once, sooner than the listing would show them."""
+    return write_calls.repeated_creates(read_table(spark, source, "responses"))
+
+
 def rate_limit_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Measure the runs of rate-limited writes, their waiting time and whether retries ran out."""
     return write_calls.rate_limit_episodes(read_table(spark, source, "responses"))

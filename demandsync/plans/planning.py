@@ -17,6 +17,11 @@ def kitchen_production_plan(spark: SparkSession, source: str) -> DataFrame:
     return planning.production_plan(read_demand(spark, source), read_catalog(spark, source))
 
 
+def loading_schedule(spark: SparkSession, source: str) -> DataFrame:
+    """The flights and meals to be loaded in each hour, for rostering trucks and loading crews."""
+    return planning.loading_schedule(scan_booking_tables(spark, source))
+
+
 def top_products_per_flight(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
     """The most ordered passenger meals of each flight number and month, for menu planning."""
     return planning.top_products(read_demand(spark, source), read_catalog(spark, source), places)

@@ -11,6 +11,7 @@ from demandsync.functions.dates import month_of
 from demandsync.operators.headers import is_meal_order
 from demandsync.operators.lines import has_product, lookup_prices
 from demandsync.operators.reconcile import live_orders
+from demandsync.schemas import AMOUNT_SUM
 from demandsync.sources.pages import scan_order_lines
 
 
@@ -91,7 +92,7 @@ def order_value_rollup(totals: DataFrame, prices: DataFrame) -> DataFrame:
             level.alias("level"),
             F.sum("lines").alias("line_count"),
             F.sum("quantity").alias("meals"),
-            F.sum(F.col("quantity") * F.col("list_price")).cast("decimal(28,4)").alias("list_value"),
+            F.sum(F.col("quantity") * F.col("list_price")).cast(AMOUNT_SUM).alias("list_value"),
             sum_where(F.col("list_price") == 0, "quantity").alias("free_meals"),
         )
     )

@@ -18,6 +18,7 @@ from demandsync.operators.bookings import (
 )
 from demandsync.operators.demand import filter_valid_demand, screen_demand
 from demandsync.operators.groups import add_running, max_before, min_after, rows_before
+from demandsync.operators.skew import join_many_to_one
 from demandsync.schemas import DAY, FLIGHT_CODE
 from demandsync.session import materialize
 from demandsync.sources.tables import BookingTables
@@ -27,7 +28,7 @@ def booking_history(bookings: DataFrame, booking_lines: DataFrame) -> DataFrame:
     """One row per version of a flight's booking, with its neighbours and its size."""
     booked = bookings.where(F.col("flight_id").isNotNull())
     versions = add_running(
-        add_booking_meals(booked, booking_lines),
+        materialize(add_booking_meals(booked, booking_lines)),
         ["flight_id"],
         ["booking_id"],
         earlier=rows_before(),
@@ -73,8 +74,8 @@ def version_changes(bookings: DataFrame, booking_lines: DataFrame) -> DataFrame:
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     key = ["booking_id", "meal_type_id", "channel", "flight_id", "previous_booking_id"]
     return (
-        booking_lines.where(F.col("meal_type_id").isNotNull())
-        .join(versions.hint("merge"), "booking_id")
+        join_many_to_one(booking_lines, versions, ["booking_id"])
+        .where(F.col("meal_type_id").isNotNull())
         .select("flight_id", "meal_type_id", classify_channel(), "quantity", F.inline(sides))
         .dropna(subset=["booking_id", "previous_booking_id"])
         .groupBy(key)

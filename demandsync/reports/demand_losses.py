@@ -16,6 +16,7 @@ from demandsync.operators.demand import (
     validate_demand,
 )
 from demandsync.operators.lines import has_product, match_products
+from demandsync.operators.skew import join_many_to_one
 from demandsync.schemas import DAY, FLIGHT_CODE
 from demandsync.session import materialize
 
@@ -118,4 +119,4 @@ def crew_meal_gaps(demand: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS
     )
     catered_days = flights.where("has_crew_meal").select(*DAY, F.lit(False).alias("whole_day"))
     gaps = flights.where(~F.col("has_crew_meal")).drop("has_crew_meal")
-    return gaps.join(catered_days.distinct(), DAY, "left").fillna({"whole_day": True})
+    return join_many_to_one(gaps, catered_days.distinct(), DAY, "left").fillna({"whole_day": True})

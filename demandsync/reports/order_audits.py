@@ -6,22 +6,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsync.config import DEFAULT_SETTINGS, OrderSettings
+from demandsync.functions.amounts import sum_where
 from demandsync.functions.json_text import record
 from demandsync.operators.graphs import follow_links
 from demandsync.operators.groups import first_in_group, flag_rows
 from demandsync.operators.headers import is_meal_order
+from demandsync.operators.lines import has_product, match_products
 from demandsync.operators.reconcile import (
     BLOCKED,
     PATCH,
+    find_new_lines,
     first_listed_orders,
     is_new_line,
     latest_order_copies,
+    live_lookups,
     live_orders,
     match_existing_lines,
 )
-from demandsync.schemas import DAY, ORDER, PLACE
+from demandsync.schemas import AMOUNT_SUM, DAY, ORDER, PLACE
 from demandsync.session import materialize
-from demandsync.sources.pages import calendar_items, calendar_resources, scan_order_lines, unnest
+from demandsync.sources.pages import (
+    calendar_items,
+    calendar_resources,
+    scan_order_lines,
+    stored_quantity,
+    unnest,
+)
 
 
 def unsent_new_lines(diff: DataFrame, actions: DataFrame) -> DataFrame:
@@ -35,7 +45,7 @@ def unsent_new_lines(diff: DataFrame, actions: DataFrame) -> DataFrame:
         "flight_no",
         "product_id",
         "qty",
-        (F.col("qty") * F.col("unit_sales_price")).try_cast("decimal(28,4)").alias("value"),
+        (F.col("qty") * F.col("unit_sales_price")).try_cast(AMOUNT_SUM).alias("value"),
         F.when(F.col("is_new"), "new").otherwise("no_id").alias("reason"),
     )
 
@@ -85,6 +95,53 @@ def prefix_match_conflicts(
     return compared.where(~F.equal_null("taken_line_pos", "strict_line_pos"))
 
 
+def order_drift(lookup: DataFrame, matched: DataFrame) -> DataFrame:
+    """The live orders that hold more or fewer meals than are wanted, or lack wanted lines."""
+    missing = (
+        find_new_lines(matched)
+        .groupBy(DAY)
+        .agg(F.count("*").alias("missing_lines"), F.sum("qty").cast("bigint").alias("missing_meals"))
+    )
+    compared = (
+        live_lookups(lookup)
+        .select(
+            *DAY,
+            "ref",
+            "order_id",
+            F.col("total_qty").alias("wanted_meals"),
+            stored_quantity().alias("held_meals"),
+        )
+        .withColumn("surplus", (F.col("held_meals") - F.col("wanted_meals")).cast(AMOUNT_SUM))
+        .join(missing, DAY, "left")
+        .fillna(0, ["missing_lines", "missing_meals"])
+    )
+    return compared.where((F.col("surplus") != 0) | (F.col("missing_lines") > 0))
+
+
+def misdated_deliveries(demand: DataFrame, catalog: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The orders whose delivery date is not the day on which all their meals depart.
+
+    A live order is delivered on its stored date, and any other on the date it will be named for.
+    """
+    stored_date = F.when(F.col("state") == "live", F.col("delivery_date"))
+    orders = lookup.select(
+        *DAY, "ref", "order_date", F.coalesce(stored_date, "order_date").alias("delivery_date")
+    )
+    ordered = match_products(demand, catalog).where(has_product())
+    departures = ordered.groupBy(*DAY, "departure_date").agg(F.sum("quantity").alias("quantity"))
+    wait = F.datediff("departure_date", "delivery_date")
+    return (
+        departures.join(orders, DAY)
+        .groupBy(orders.columns)
+        .agg(
+            F.sum("quantity").alias("meals"),
+            sum_where(wait > 0, "quantity").alias("early_meals"),
+            sum_where(wait < 0, "quantity").alias("late_meals"),
+        )
+        .where((F.col("early_meals") > 0) | (F.col("late_meals") > 0))
+    )
+
+
 def duplicate_orders(orders: DataFrame) -> DataFrame:
     """The refs that name several orders, and whether a deleted one hides a live one."""
     headers = materialize(orders.select(*ORDER, *PLACE, "order_id", "deleted"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from demandsync.config import DEFAULT_SETTINGS, OrderSettings
 from demandsync.functions.channels import CHANNEL_COLUMNS, classify_channel, quantity_by_channel
-from demandsync.functions.dates import month_of
+from demandsync.functions.dates import floor_time, month_of
 from demandsync.functions.text import or_empty
-from demandsync.operators.bookings import dated_flights
-from demandsync.operators.demand import meals_per_flight_day
+from demandsync.operators.bookings import booked_flights, dated_flights, join_booked_lines
+from demandsync.operators.demand import filter_valid_demand, meals_per_flight_day, screen_demand
 from demandsync.operators.lines import has_product, match_products
+from demandsync.operators.skew import join_many_to_one
+from demandsync.sources.tables import BookingTables
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A rank error of 1/1000 for quantiles, and a standard error of 0.8% for distinct counts.
@@ -46,6 +48,20 @@ def production_plan(demand: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def loading_schedule(tables: BookingTables) -> DataFrame:
+    """The flights, customers and meals that depart in each clock hour, from valid demand."""
+    lines = join_booked_lines(booked_flights(tables), tables)
+    demand = filter_valid_demand(screen_demand(lines), "flight_id", "std")
+    hour = floor_time(F.col("std"), 60).alias("departure_hour")
+    flights = demand.groupBy(hour, "customer_id", "flight_id").agg(F.sum("quantity").alias("meals"))
+    return flights.groupBy("departure_hour").agg(
+        F.count("*").alias("flight_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.sum("meals").alias("meals"),
+        F.max("meals").alias("largest_load"),
+    )
+
+
 def top_products(
     demand: DataFrame,
     catalog: DataFrame,
@@ -127,10 +143,9 @@ def quantity_quantiles(booking_lines: DataFrame) -> DataFrame:
 def distinct_flights(flights: DataFrame, bookings: DataFrame, booking_lines: DataFrame) -> DataFrame:
     """An estimate of the flights that ever booked each meal type, per month and for 'all'."""
     months = dated_flights(flights).select("flight_id", month_of("flight_date").alias("month"))
-    versions = bookings.join(months, "flight_id")
+    versions = join_many_to_one(bookings, months, ["flight_id"])
     monthly = (
-        _booked_meal_lines(booking_lines)
-        .join(versions.hint("merge"), "booking_id")
+        _booked_meal_lines(join_many_to_one(booking_lines, versions, ["booking_id"]))
         .groupBy("meal_type_id", "month")
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("flight_id", _SKETCH_BITS).alias("sketch"))
     )

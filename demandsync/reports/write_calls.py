@@ -72,3 +72,14 @@ def rate_limit_episodes(responses: DataFrame, max_retries: int = MAX_RETRIES) ->
         (F.col("attempts") > max_retries).alias("exhausted"),
         F.coalesce("ended_by.succeeded", F.lit(False)).alias("recovered"),
     )
+
+
+def repeated_creates(responses: DataFrame) -> DataFrame:
+    """The refs for which the order system accepted more than one create."""
+    accepted = distinct_responses(responses.where((F.col("method") == "POST") & succeeded()))
+    creates = accepted.groupBy(*ORDER).agg(
+        F.count("*").alias("creates"),
+        F.min("received_at").alias("first_created_at"),
+        F.max("received_at").alias("last_created_at"),
+    )
+    return creates.where(F.col("creates") > 1)

@@ -9,6 +9,7 @@ FLIGHT_CODE = [*DAY, "flight_no", "delivery_code"]
 PLACE = ["page_no", "item_pos"]
 
 AMOUNT = "decimal(18,4)"
+AMOUNT_SUM = "decimal(28,4)"
 
 BOOKING_TABLES = {
     "flights": (

@@ -38,14 +38,19 @@ class Outbox:
         no longer due are withdrawn. The batch takes the next free id unless one is given.
         Publishing the same requests again, under any id, adds no request.
         """
+        next_id = self._table.changes.next_batch_id()
         if batch_id is None:
-            batch_id = self._table.changes.next_batch_id()
+            batch_id = next_id
+        elif self._table.changes.has(batch_id):
+            return
+        elif batch_id < next_id:
+            raise ValueError(f"batch {batch_id} would come before batch {next_id - 1}")
         standing = covered(self._table.read(before=batch_id))
         digest = F.sha2(F.concat_ws(" ", "method", "order_id", "body"), 256)
         compared = due.withColumn("digest", digest).join(
             standing.select(*_KEY, F.col("digest").alias("standing_digest")), _KEY, "full"
         )
-        # Listing the null test first spares new requests a second round of hashing.
+        # The null test spares a request that is new from being hashed for the comparison.
         differs = F.col("standing_digest").isNull() | ~F.equal_null("digest", "standing_digest")
         changes = compared.where(differs).withColumn("removed", F.col("method").isNull())
         self._table.merge(batch_id, changes)

@@ -1,4 +1,4 @@
-"""Write a result whole or by service date. Each writer returns the table as it is now stored."""
+"""Write a result whole or by date. Each writer returns the table as it is now stored."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from demandsync import filesystem
 
@@ -15,9 +16,9 @@ def _stored(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     return reader.load(path).select(rows.columns)
 
 
-def _by_date(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+def _by_date(rows: DataFrame, column: str, overwrite_mode: str) -> DataFrameWriter:
     """Rebalancing gives a quiet date one file and spreads a busy date over many tasks."""
-    writer = rows.hint("rebalance", "service_date").write.partitionBy("service_date")
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
     return writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
 
 
@@ -29,33 +30,37 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_by_date(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table that has one folder per service date."""
-    _by_date(rows, "static").parquet(path)
+    _by_date(rows, "service_date", "static").parquet(path)
     return _stored(rows, path)
 
 
-def replace_dates(
-    rows: DataFrame,
-    path: str,
-    dates: Iterable[date] = (),
-    file_format: str = "parquet",
-    **options: str,
-) -> DataFrame:
+def replace_dates(rows: DataFrame, path: str, dates: Iterable[date] = ()) -> DataFrame:
     """Replace the service dates that occur in `rows` or in `dates`, and leave the others.
 
     A date in `dates` that no longer has any row, such as a cancelled day, is left empty.
     """
-    stored = set(filesystem.child_names(rows.sparkSession, path))
-    emptied = {day for day in dates if f"service_date={day}" in stored}
-    if emptied:
-        dates_left = rows.select("service_date").where(rows["service_date"].isin(emptied))
-        emptied -= {day for (day,) in dates_left.distinct().collect()}
-    _by_date(rows, "dynamic").save(path, file_format, **options)
-    for day in emptied:
-        nothing = rows.drop("service_date").limit(0)
-        nothing.write.save(f"{path}/service_date={day}", file_format, mode="overwrite")
-    return _stored(rows, path, file_format)
+    return _replace_folders(rows, path, dates, "service_date", "parquet")
 
 
 def write_json_audit(rows: DataFrame, path: str, dates: Iterable[date] = ()) -> DataFrame:
-    """Like `replace_dates`, with one JSON object per row that keeps its null fields."""
-    return replace_dates(rows, path, dates, "json", ignoreNullFields="false")
+    """Like `replace_dates`, with one JSON object per row that has all columns, null or not.
+
+    Spark leaves the column that names a folder out of the files, so a copy of it names them.
+    """
+    foldered = rows.withColumn("date", F.col("service_date"))
+    stored = _replace_folders(foldered, path, dates, "date", "json", ignoreNullFields="false")
+    return stored.drop("date")
+
+
+def _replace_folders(
+    rows: DataFrame, path: str, dates: Iterable[date], column: str, file_format: str, **options: str
+) -> DataFrame:
+    folders = set(filesystem.child_names(rows.sparkSession, path))
+    emptied = {day for day in dates if f"{column}={day}" in folders}
+    if emptied:
+        still_filled = rows.select(column).where(F.col(column).isin(emptied)).distinct()
+        emptied -= {day for (day,) in still_filled.collect()}
+    _by_date(rows, column, "dynamic").save(path, file_format, **options)
+    for day in emptied:
+        rows.drop(column).limit(0).write.save(f"{path}/{column}={day}", file_format, "overwrite")
+    return _stored(rows, path, file_format)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demandsync.functions.amounts import or_zero, parse_amount
 from demandsync.functions.dates import parse_calendar_time, parse_delivery_date
 from demandsync.functions.json_text import parse_object, record
-from demandsync.schemas import PLACE
+from demandsync.schemas import AMOUNT_SUM, PLACE
 from demandsync.sources.tables import read_table
 
 
@@ -114,6 +114,16 @@ def scan_order_lines(orders: DataFrame, *leading_columns: str) -> DataFrame:
     )
 
 
+def stored_quantity() -> Column:
+    """The sum of the readable quantities in an order's `lines`, 0 if there are none."""
+    zero = F.lit(0).cast(AMOUNT_SUM)
+
+    def add(total: Column, line: Column) -> Column:
+        return (total + or_zero(parse_amount(line["qty"]))).cast(AMOUNT_SUM)
+
+    return F.coalesce(F.aggregate("lines", zero, add), zero)
+
+
 def _calendar_entry(entry: Column, resource_id: Column, guests: Column, hide: Column) -> Column:
     return record(
         resource_id=resource_id,

@@ -6,7 +6,8 @@ computes only the days it touched again, with the same operators as the batch jo
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,14 @@ from demandsync.config import (
     MatchRules,
     OrderSettings,
 )
-from demandsync.functions.dates import days_ahead
+from demandsync.functions.dates import days_ahead, in_horizon
+from demandsync.functions.json_text import record
 from demandsync.operators.bookings import filter_service_date, latest_booking
 from demandsync.operators.demand import sort_demand, valid_demand
 from demandsync.operators.headers import flag_ref_collisions, order_header
 from demandsync.operators.increments import narrow_to_days, newer_versions, touched_days
 from demandsync.operators.narrowing import keep_keys, prefilter
+from demandsync.operators.skew import join_many_to_one
 from demandsync.plans.stages import Reconciliation, WantedOrders
 from demandsync.schemas import (
     DAY,
@@ -40,7 +43,7 @@ from demandsync.session import in_parallel, materialize
 from demandsync.sinks.batches import BatchLog, KeyedTable
 from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
 from demandsync.sources.pages import parse_pages, read_pages
-from demandsync.sources.tables import BookingTables, scan_booking_tables
+from demandsync.sources.tables import BookingTables, read_table, scan_booking_tables
 from demandsync.streaming.job import StreamJob
 
 
@@ -113,9 +116,9 @@ class CutoffOrders(BookingJob):
             .when(F.col("booked_at").isNull(), "no_time")
             .when(days_ahead() < LEAD_DAYS, "too_late")
         )
-        flights = scan_booking_tables(self.spark, self.source).flights
-        judged = batch.join(flights, "flight_id", "left").select(*batch.columns, reason.alias("reason"))
-        judged = materialize(judged)
+        flights = read_table(self.spark, self.source, "flights")
+        dated = join_many_to_one(batch, flights, ["flight_id"], "left")
+        judged = materialize(dated.select(*batch.columns, reason.alias("reason")))
         self.set_aside.append(batch_id, judged.where(F.col("reason").isNotNull()))
         advanced, tables = self._advance(judged.where(F.col("reason").isNull()), batch_id)
         days = touched_days(tables.flights, advanced)
@@ -129,7 +132,9 @@ class CutoffOrders(BookingJob):
 class Reconcile(BookingJob):
     """The standing loop: after each batch, the outbox holds what a full pass would send.
 
-    Only service dates within `horizon` are ordered; without one, all are.
+    Only service dates within `horizon` are ordered; without one, all are. A function is asked for
+    the horizon anew in each batch, and a date that enters it is ordered even if it had no booking
+    in that batch.
     """
 
     name = "stream_reconcile"
@@ -140,7 +145,7 @@ class Reconcile(BookingJob):
         source: str,
         output: str | None = None,
         files_per_batch: int | None = None,
-        horizon: Horizon | None = None,
+        horizon: Horizon | Callable[[], Horizon] | None = None,
         rules: MatchRules = DEFAULT_RULES,
         settings: OrderSettings = DEFAULT_SETTINGS,
     ) -> None:
@@ -148,18 +153,37 @@ class Reconcile(BookingJob):
         self.horizon = horizon
         self.rules = rules
         self.settings = settings
+        self.horizons = self._log("horizons", "as_of date, lead_days int, days int")
         self.headers = self._table("order_headers", ORDER_HEADERS, DAY)
         self.lines = self._table("order_lines", ORDER_LINES, DAY)
         self.outbox = Outbox(spark, f"{self.folder}/outbox")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         advanced, tables = self._advance(batch, batch_id)
-        days = touched_days(filter_service_date(tables.flights, self.horizon), advanced)
+        days = self._days_to_order(tables.flights, advanced, batch_id)
         refs = self._store_wanted_orders(narrow_to_days(tables, days), days, batch_id)
         self.outbox.publish(
             self._requests(refs), lambda standing: keep_keys(standing, refs), batch_id
         )
 
+    def _days_to_order(self, flights: DataFrame, advanced: DataFrame, batch_id: int) -> DataFrame:
+        """The horizon's days that the batch touched, or that the previous horizon lacked.
+
+        Each batch's horizon is logged, so that a replay on the next day still uses the same one.
+        """
+        if self.horizon is None:
+            return touched_days(flights, advanced)
+        asked = self.horizon() if callable(self.horizon) else self.horizon
+        entry = self.spark.range(1).select(F.inline(F.array(record(**asdict(asked)))))
+        self.horizons.append(batch_id, entry)
+        logged = self.horizons.read(self.horizons.batch_ids(after=batch_id - 2)).orderBy("batch")
+        *previous, horizon = (Horizon(*row) for row in logged.drop("batch").collect())
+
+        entered = flights = filter_service_date(flights, horizon)
+        if previous:
+            entered = flights.where(~in_horizon("flight_date", previous[0]))
+        return touched_days(flights, advanced.unionByName(entered, allowMissingColumns=True))
+
     def _store_wanted_orders(
         self, tables: BookingTables, days: DataFrame, batch_id: int
     ) -> DataFrame:
@@ -178,12 +202,12 @@ class Reconcile(BookingJob):
         """What is due under these refs. An untouched day can win a ref that another gave up."""
         headers = keep_keys(self.headers.read(), refs)
         pages = read_pages(self.spark, self.source, "order_pages")
-        pages = prefilter(pages, refs.select("customer_id").distinct())
-        lines, parsed = in_parallel(
+        pages, lines = in_parallel(
             self.spark,
+            lambda: prefilter(pages, refs.select("customer_id").distinct()),
             lambda: prefilter(self.lines.read(), headers.select(DAY)),
-            lambda: parse_pages(pages, ORDER_LINES_JSON),
         )
+        parsed = parse_pages(pages, ORDER_LINES_JSON)
         run = Reconciliation(flag_ref_collisions(headers), lines, parsed, self.settings, self.rules)
         return run.requests
 

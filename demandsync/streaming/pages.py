@@ -8,19 +8,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandsync.functions.amounts import or_zero, parse_amount
 from demandsync.functions.status import succeeded
 from demandsync.operators.narrowing import keep_keys
 from demandsync.operators.readback import pair_with_readbacks
 from demandsync.operators.reconcile import latest_order_copies
-from demandsync.schemas import ORDER, ORDER_HEADER_JSON, ORDER_LINES_JSON, UNREADABLE_PAGES
+from demandsync.schemas import (
+    AMOUNT_SUM,
+    ORDER,
+    ORDER_HEADER_JSON,
+    ORDER_LINES_JSON,
+    UNREADABLE_PAGES,
+)
 from demandsync.session import in_parallel, materialize
 from demandsync.sinks.batches import BatchLog, KeyedTable
-from demandsync.sources.pages import find_unreadable, parse_pages, scan_order_documents, spread
+from demandsync.sources.pages import (
+    find_unreadable,
+    parse_pages,
+    scan_order_documents,
+    spread,
+    stored_quantity,
+)
 from demandsync.sources.responses import distinct_responses
 from demandsync.streaming.job import CYCLE_MINUTES, StreamJob
 
-_TOTAL = "decimal(28,4)"
 _CREATE = "response_id bigint, customer_id bigint, ref string, received_at timestamp_ntz"
 
 
@@ -44,7 +54,7 @@ class OrderSnapshot(PageJob):
     def orders(self) -> KeyedTable:
         schema = (
             "customer_id bigint, order_id bigint, page_no bigint, ref string, delivery_date date,"
-            f" line_count int, total_qty {_TOTAL}, item_pos int, deleted boolean"
+            f" line_count int, total_qty {AMOUNT_SUM}, item_pos int, deleted boolean"
         )
         return self._table("orders", schema, ["customer_id", "order_id"])
 
@@ -54,12 +64,7 @@ class OrderSnapshot(PageJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_pages(spread(batch), ORDER_LINES_JSON))
         self.quarantine.append(batch_id, find_unreadable("order_pages", parsed))
-        total_qty = F.aggregate(
-            "lines",
-            F.lit(0).cast(_TOTAL),
-            lambda total, line: (total + or_zero(parse_amount(line["qty"]))).cast(_TOTAL),
-        )
-        copies = scan_order_documents(parsed).withColumn("total_qty", or_zero(total_qty))
+        copies = scan_order_documents(parsed).withColumn("total_qty", stored_quantity())
         arrived = materialize(latest_order_copies(copies.select(self.orders.columns)))
         known = keep_keys(self.orders.read(before=batch_id), arrived.select(self.orders.key))
         self.orders.upsert(batch_id, latest_order_copies(known.unionByName(arrived)))

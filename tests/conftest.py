@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from demandsync import build_session
-from demandsync.operators.groups import HOT_GROUP_ROWS
+from demandsync.operators.skew import HOT_KEY_ROWS
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_source
 
@@ -52,9 +52,9 @@ def empty_source(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Treat small tables like huge ones: every group is hot, nothing is broadcast or merged."""
+    """Treat small tables like huge ones: keys are hot, and joins and shuffles stay spread out."""
     settings = {
-        HOT_GROUP_ROWS: "0",
+        HOT_KEY_ROWS: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -18,7 +18,7 @@ DATES = [date(2024, 9, 8), *(date(2024, 10, day) for day in range(22, 28)), date
 FLIGHT_NUMBERS = [None, "", "XX 1", "XX 1", "XX 10", "xx 1", "XX 1 ", "ØX 2", 'X"\\', "😀", "ｘ"]
 MEAL_NAMES = [None, "", "Soup", " soup ", "SOUP\t", "Æbleskive", "æbleskive", "Tray", "Bun", "Pie"]
 CODES = ["100", "100", "101", "110", "207058", "207058", "-5", "0100", "100 ", "999"]
-BLANK_CODES = [None, "", "\t", " ", "  \u0085"]
+BLANK_CODES = [None, "", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE} \N{NEXT LINE}"]
 PRODUCTS = {100: "Sandwich", 101: 'Say "lines":[] \\ ø\n', 110: None, 207058: " Crew ", -5: "😀"}
 AMOUNTS = [None, "", "1", "2.00", " 3.0 ", "+4.00005", "-1.005", "5.", ".5", "8,00", "1e1", "n/a"]
 AMOUNTS += ["2\n", "\t2", "123456789012345"]
