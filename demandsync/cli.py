@@ -50,28 +50,42 @@ def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
-def _add_job_options(parser: argparse.ArgumentParser, name: str) -> None:
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    kind, text = _OPTIONS[name]
+    if default is inspect.Parameter.empty:
+        parser.add_argument(_flag(name), type=kind, required=True, help=text)
+    else:
+        parser.add_argument(_flag(name), type=kind, default=default, help=text)
+
+
+def _add_horizon_options(parser: argparse.ArgumentParser, default: Horizon | None) -> None:
+    parser.add_argument(
+        "--as-of",
+        type=date.fromisoformat,
+        default=date.today() if default else None,
+        help=f"the day of ordering; by default {'today' if default else 'all dates are covered'}",
+    )
+    _add_option(parser, "lead_days", LEAD_DAYS)
+    _add_option(parser, "days", 1)
+
+
+def _add_rule_options(parser: argparse.ArgumentParser, default: MatchRules) -> None:
+    group = parser.add_argument_group("matching", inspect.getdoc(MatchRules))
+    for rule, is_on in asdict(default).items():
+        group.add_argument(_flag(rule), action=argparse.BooleanOptionalAction, default=is_on)
+
+
+def _add_job_options(parser: argparse.ArgumentParser, job: str) -> None:
     parser.add_argument("--output", required=True, help="folder for the tables that are written")
-    parameters = inspect.signature(JOBS[name]).parameters
-    for parameter in parameters.values():
-        if parameter.name in _OPTIONS:
-            kind, text = _OPTIONS[parameter.name]
-            required = parameter.default is parameter.empty
-            default = None if required else parameter.default
-            parser.add_argument(
-                _flag(parameter.name), type=kind, required=required, default=default, help=text
-            )
-        elif parameter.name == "horizon":
-            as_of = date.today() if parameter.default else None
-            text = f"the day of ordering; by default {'today' if as_of else 'all dates are covered'}"
-            parser.add_argument("--as-of", type=date.fromisoformat, default=as_of, help=text)
-            for option, default in (("lead_days", LEAD_DAYS), ("days", 1)):
-                parser.add_argument(_flag(option), type=int, default=default, help=_OPTIONS[option][1])
-        elif parameter.name == "rules":
-            group = parser.add_argument_group("matching", inspect.getdoc(MatchRules))
-            for rule, default in asdict(parameter.default).items():
-                group.add_argument(_flag(rule), action=argparse.BooleanOptionalAction, default=default)
-    if name in STREAMS:
+    parameters = inspect.signature(JOBS[job]).parameters
+    for name, parameter in parameters.items():
+        if name in _OPTIONS:
+            _add_option(parser, name, parameter.default)
+        elif name == "horizon":
+            _add_horizon_options(parser, parameter.default)
+        elif name == "rules":
+            _add_rule_options(parser, parameter.default)
+    if job in STREAMS:
         parser.add_argument("--every", default=CYCLE_INTERVAL, help="time between batches")
         parser.add_argument("--drain", action="store_true", help="stop once the input is used up")
         parser.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
@@ -116,7 +130,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         stream.start(None if options.drain else options.every).awaitTermination()
         return stream.result()
     result = JOBS[options.job](spark, **arguments)
-    return result if "output" in arguments else write_table(result, f"{options.output}/{options.job}")
+    if "output" in arguments:
+        return result
+    return write_table(result, f"{options.output}/{options.job}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -80,6 +80,7 @@ class OrderSettings:
     calendar_category_id: int = 21
 
 
+DEFAULT_HORIZON = Horizon()
 DEFAULT_SETTINGS = OrderSettings()
 DEFAULT_RULES = MatchRules()
 STRICT_RULES = MatchRules(prefer_active=True, whole_flight_no=True, include_new_lines=True)

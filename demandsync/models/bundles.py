@@ -13,7 +13,9 @@ from demandsync.schemas import DAY
 from demandsync.session import materialize
 
 
-def frequent_bundles(demand: DataFrame, min_support: float = 0.005, min_loads: int = 5) -> DataFrame:
+def frequent_bundles(
+    demand: DataFrame, min_support: float = 0.005, min_loads: int = 5
+) -> DataFrame:
     """Every set of two or more codes that enough loads contain; a load is one flight's day.
 
     FP-growth merges loads into prefix trees before its shuffle and never lists a load's subsets.

@@ -21,16 +21,17 @@ _RECENT_WEEKS = 2
 _DAMPING = 0.97
 
 
-def _season_levels(history: DataFrame) -> tuple[list[float], int]:
-    """Each past week's demand relative to the mean, latest first, and the days of history."""
+def _season_levels(history: DataFrame) -> tuple[dict[int, float], int]:
+    """Each past week's demand relative to the mean, latest first, and the days of history.
+
+    Weeks without demand are left out, as is an incomplete first week, whose total would depend
+    on which weekdays it has.
+    """
     weeks = history.groupBy(F.floor(F.col("age") / 7)).agg(F.sum("meals"), F.max("age")).collect()
-    if not weeks:
-        return [1.0], 1
-    days = max(oldest for _, _, oldest in weeks) + 1
-    totals = {week: meals for week, meals, _ in weeks}
-    mean = sum(totals.values()) / days
-    levels = [totals.get(age // 7, 0) / min(7, days - age) / mean for age in range(0, days, 7)]
-    return levels, days
+    days = max((oldest + 1 for _, _, oldest in weeks), default=0)
+    totals = {week: meals for week, meals, _ in sorted(weeks) if week < days // 7} or {0: 1}
+    mean = fmean(totals.values())
+    return {week: meals / mean for week, meals in totals.items()}, days
 
 
 def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
@@ -40,22 +41,21 @@ def forecast_demand(demand: DataFrame, start: date, days: int) -> DataFrame:
     eve = F.lit(start - timedelta(1))
     history = daily.withColumn("age", F.datediff(eve, "service_date")).where(F.col("age") >= 0)
     levels, history_days = _season_levels(history)
+    codes = history.select("delivery_code").distinct()
 
-    def every_day(name: str, first: int, last: int) -> DataFrame:
-        codes = history.select("delivery_code").distinct()
-        return codes.withColumn(name, F.explode(F.sequence(F.lit(first), F.lit(last))))
-
-    # A week without any demand says nothing about weekdays: its null ratios are not counted.
-    level = F.get(F.lit(levels), F.floor(F.col("age") / 7).cast("int"))
+    weeks = F.map_from_arrays(F.lit(list(levels)), F.lit(list(levels.values())))
+    ages = F.sequence(F.col("week") * 7, F.least(F.col("week") * 7 + 6, F.lit(history_days - 1)))
     usual = (
-        every_day("age", 0, history_days - 1)
+        codes.select("*", F.explode(weeks).alias("week", "level"))
+        .withColumn("age", F.explode(ages))
         .join(history, ["delivery_code", "age"], "left")
         .groupBy("delivery_code", F.weekday(F.date_sub(eve, "age")).alias("weekday"))
-        .agg(F.median(F.try_divide(or_zero("meals"), level)).alias("usual_meals"))
+        .agg(F.median(or_zero("meals") / F.col("level")).alias("usual_meals"))
     )
-    season = 1 + (fmean(levels[:_RECENT_WEEKS]) - 1) * F.pow(F.lit(_DAMPING), "ahead")
+    latest = fmean(list(levels.values())[:_RECENT_WEEKS])
+    season = 1 + (latest - 1) * F.pow(F.lit(_DAMPING), "ahead")
     return (
-        every_day("ahead", 1, days)
+        codes.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
         .withColumn("service_date", F.date_add(eve, "ahead"))
         .withColumn("weekday", F.weekday("service_date"))
         .join(usual, ["delivery_code", "weekday"], "left")

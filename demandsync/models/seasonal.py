@@ -44,7 +44,8 @@ def _moments(flights: DataFrame, logs: np.ndarray) -> tuple[float, np.ndarray, n
         for batch in batches:
             meals, cells = batch["meals"].to_numpy(), batch["cells"]
             days = np.zeros((len(meals), _CELLS))
-            np.add.at(days, (cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()), 1)
+            flight = cells.value_parent_indices().to_numpy()
+            np.add.at(days, (flight, cells.flatten().to_numpy()), 1)
             exposure = days @ weights
             shares = days * weights / exposure[:, None]
             margins = shares @ _DESIGN
@@ -113,7 +114,8 @@ def apply_factors(flight_days: DataFrame, factors: DataFrame) -> DataFrame:
     """Add `expected_meals` to the rows whose flight, weekday and month all have a factor."""
 
     def of_kind(kind: str, *key: Column | str) -> DataFrame:
-        return factors.where(F.col("kind") == kind).select(*key, F.col("factor").alias(f"by_{kind}"))
+        factor = F.col("factor").alias(f"by_{kind}")
+        return factors.where(F.col("kind") == kind).select(*key, factor)
 
     calendar = {"weekday": F.weekday("service_date") + 1, "month": F.month("service_date")}
     rows = flight_days.withColumns(calendar).join(of_kind("flight", *_FLIGHT), _FLIGHT)

@@ -11,10 +11,10 @@ from demandsync.config import Horizon
 from demandsync.functions.amounts import or_zero, sum_positive
 from demandsync.functions.channels import classify_channel
 from demandsync.functions.dates import days_ahead, in_horizon
-from demandsync.operators.narrowing import prefilter
+from demandsync.operators.narrowing import KeySet
 from demandsync.operators.skew import join_many_to_one
 from demandsync.schemas import DAY
-from demandsync.session import materialize
+from demandsync.session import in_parallel, materialize
 from demandsync.sources.tables import BookingTables
 
 
@@ -60,14 +60,24 @@ def add_booking_meals(versions: DataFrame, booking_lines: DataFrame) -> DataFram
 def narrow_to_flights(tables: BookingTables, flights: DataFrame) -> BookingTables:
     """The tables as the demand of these flights needs them.
 
-    Bookings and their lines are cut down at the scan, so a run over a few days does not shuffle
-    the history of all the others. Only current versions remain in `bookings`.
+    The tables that grow with time are cut down at the scan, so a run over a few days does not
+    shuffle the history of all the others. Only current versions remain in `bookings`.
     """
-    flight_ids = flights.select("flight_id")
-    latest = latest_booking(prefilter(tables.bookings, flight_ids))
-    current = materialize(latest.join(flight_ids, "flight_id", "left_semi"))
-    lines = prefilter(tables.booking_lines, current.select("booking_id"))
-    return replace(tables, flights=flights, bookings=current, booking_lines=lines)
+    flight_ids, departure_ids = in_parallel(
+        flights.sparkSession,
+        lambda: KeySet(flights.select("flight_id")),
+        lambda: KeySet(flights.select("departure_id")),
+    )
+    latest = latest_booking(flight_ids.prefilter(tables.bookings))
+    current = materialize(latest.join(flight_ids.keys, "flight_id"))
+    return replace(
+        tables,
+        flights=flights,
+        departures=departure_ids.prefilter(tables.departures),
+        bookings=current,
+        booking_lines=KeySet(current.select("booking_id")).prefilter(tables.booking_lines),
+        extra_orders=flight_ids.prefilter(tables.extra_orders),
+    )
 
 
 def narrow_to_horizon(tables: BookingTables, horizon: Horizon | None) -> BookingTables:

@@ -81,7 +81,7 @@ def _requests(
     method: str, orders: DataFrame, document: Column, lines: DataFrame, line: Column
 ) -> DataFrame:
     """One request per order: its `document`, with the empty `lines` array filled in by `pos`."""
-    rendered = lines.select(*DAY, F.struct("pos", to_compact_json(line).alias("text")).alias("line"))
+    rendered = lines.withColumn("line", F.struct("pos", to_compact_json(line).alias("text")))
     nested = rendered.groupBy(*DAY).agg(
         F.array_join(F.sort_array(F.collect_list("line"))["text"], ",").alias("line_texts"),
         F.count("*").cast("int").alias("lines_sent"),

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandsync.operators.skew import join_many_to_one
 from demandsync.session import scratch_folder
 from demandsync.sinks.tables import write_table
 
@@ -23,7 +24,6 @@ def follow_links(nodes: DataFrame, group: str) -> DataFrame:
     """
     folder = scratch_folder(nodes.sparkSession)
     state = nodes.select(group, "node", "link", F.when(F.col("is_start"), 0).alias("distance"))
-    reached = 0
     for step in count():
         linked = state.where(F.col("link").isNotNull())
         onward = linked.select(group, F.col("node").alias("link"), F.col("link").alias("onward"))
@@ -73,7 +73,7 @@ def _lowest_neighbours(downhill: DataFrame, node: str) -> DataFrame:
 
 def _large_star(downhill: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to that node's lowest neighbour."""
-    moved = downhill.join(_lowest_neighbours(downhill, "root"), "root", "left")
+    moved = join_many_to_one(downhill, _lowest_neighbours(downhill, "root"), ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

@@ -45,7 +45,8 @@ class Running:
 
     def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
         """The window expression. It looks ahead by sorting backwards, which stays linear."""
-        window = Window.partitionBy(*group).orderBy(*map(F.desc if self.backwards else F.asc, order))
+        direction = F.desc if self.backwards else F.asc
+        window = Window.partitionBy(*group).orderBy(*map(direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 

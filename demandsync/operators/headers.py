@@ -60,3 +60,8 @@ def flag_ref_collisions(headers: DataFrame) -> DataFrame:
     """
     winner = F.max("service_date").over(Window.partitionBy(*ORDER))
     return headers.withColumn("ref_collision", F.col("service_date") < winner)
+
+
+def distinct_refs(headers: DataFrame) -> list[str]:
+    """The names in use, of which there is at most one per calendar day."""
+    return [ref for (ref,) in headers.select("ref").distinct().collect()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.operators.bookings import dated_flights, narrow_to_flights
-from demandsync.operators.narrowing import keep_keys
+from demandsync.operators.narrowing import KeySet
 from demandsync.schemas import DAY
 from demandsync.session import materialize
 from demandsync.sources.tables import BookingTables
@@ -14,7 +14,7 @@ from demandsync.sources.tables import BookingTables
 
 def newer_versions(arrived: DataFrame, current: DataFrame) -> DataFrame:
     """The arrived versions that replace a current one. Both have one row per flight."""
-    known = keep_keys(current, arrived.select("flight_id"))
+    known = KeySet(arrived.select("flight_id")).prefilter(current)
     compared = known.withColumnRenamed("booking_id", "known_id").join(arrived, "flight_id", "right")
     is_newer = F.col("known_id").isNull() | (F.col("booking_id") > F.col("known_id"))
     return compared.where(is_newer).drop("known_id")
@@ -22,11 +22,11 @@ def newer_versions(arrived: DataFrame, current: DataFrame) -> DataFrame:
 
 def touched_days(flights: DataFrame, changed: DataFrame) -> DataFrame:
     """The customers and service dates of the flights in `changed`."""
-    touched = keep_keys(dated_flights(flights), changed.select("flight_id"))
+    touched = KeySet(changed.select("flight_id")).keep(dated_flights(flights))
     return materialize(touched.select("customer_id", "flight_date").toDF(*DAY).distinct())
 
 
 def narrow_to_days(tables: BookingTables, days: DataFrame) -> BookingTables:
     """The tables as the demand of these days needs them."""
-    flights = keep_keys(tables.flights, days.withColumnRenamed("service_date", "flight_date"))
+    flights = KeySet(days.withColumnRenamed("service_date", "flight_date")).keep(tables.flights)
     return narrow_to_flights(tables, materialize(flights))

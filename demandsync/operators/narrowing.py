@@ -1,4 +1,4 @@
-"""Cut a large table down to a set of keys, at the scan where the set is small enough."""
+"""Cut large tables down to a set of keys, at the scan where the set is small enough."""
 
 from __future__ import annotations
 
@@ -11,28 +11,34 @@ _BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ROW = 32
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `keys` in all its columns. `keys` is read twice."""
-    in_range, is_small = _within_range(rows, keys)
-    return in_range.join(F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+class KeySet:
+    """The rows of `keys`, measured once so that other tables can be filtered by them cheaply.
 
-
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Like `keep_keys`, for rows that meet their keys in a later join anyway.
-
-    It never shuffles: keys that are too many to broadcast only limit the rows to their range.
+    Their range in each column becomes a filter by which a scan skips files and row groups, and
+    their size decides whether they are broadcast. `keys` should be a scan or materialized.
     """
-    in_range, is_small = _within_range(rows, keys)
-    return in_range.join(F.broadcast(keys), keys.columns, "left_semi") if is_small else in_range
-
-
-def _within_range(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
-    """Add range filters, by which a scan skips files, and tell whether `keys` can be broadcast."""
-    size, lowest, highest = keys.agg(
-        or_zero(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ROW)),
-        F.struct(*map(F.min, keys.columns)),
-        F.struct(*map(F.max, keys.columns)),
-    ).first()
-    for name, low, high in zip(keys.columns, lowest, highest, strict=True):
-        rows = rows.where(F.col(name).between(F.lit(low), F.lit(high)))
-    return rows, size <= _BROADCAST_BYTES
+
+    def __init__(self, keys: DataFrame) -> None:
+        names = keys.columns
+        size, lowest, highest = keys.agg(
+            or_zero(F.sum(F.octet_length(F.concat_ws("", *names)) + _BYTES_PER_ROW)),
+            F.struct(*map(F.min, names)),
+            F.struct(*map(F.max, names)),
+        ).first()
+        self.keys = keys
+        self._is_small = size <= _BROADCAST_BYTES
+        self._in_range = F.lit(True)
+        for name, low, high in zip(names, lowest, highest, strict=True):
+            self._in_range &= F.col(name).between(F.lit(low), F.lit(high))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that agree with one of the keys in all its columns."""
+        keys = F.broadcast(self.keys) if self._is_small else self.keys
+        return rows.where(self._in_range).join(keys, keys.columns, "left_semi")
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Like `keep`, for rows that meet their keys in a later join anyway.
+
+        It never shuffles: keys that are too many to broadcast only limit the rows to their range.
+        """
+        return self.keep(rows) if self._is_small else rows.where(self._in_range)

@@ -151,9 +151,9 @@ def decide_order_action(lookup: DataFrame, diff: DataFrame) -> DataFrame:
         "changed_lines": "qty_changed",
         "resource_lines": "needs_resource",
     }
-    counts = diff.groupBy(DAY).agg(
-        F.lit("live").alias("state"), *(F.count_if(flag).alias(name) for name, flag in flags.items())
-    )
+    counts = diff.groupBy(DAY).agg(*(F.count_if(flag).alias(name) for name, flag in flags.items()))
+    # Without a live order every line looks new, so only live orders take their counts.
+    counts = counts.withColumn("state", F.lit("live"))
     is_live = F.col("state") == "live"
     action = (
         F.when(~is_live, CREATE)

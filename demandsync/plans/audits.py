@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandsync.operators.bookings import join_booking_star
 from demandsync.plans.stages import (
-    Linking,
     Reconciliation,
     WantedOrders,
+    link_all,
     read_catalog,
     read_demand,
     read_orders,
@@ -85,7 +85,7 @@ def held_orders(spark: SparkSession, source: str) -> DataFrame:
 
 def unlinked_creates(spark: SparkSession, source: str) -> DataFrame:
     """List the new orders that cannot get calendar items, for lack of a read-back or resource."""
-    return Linking(spark, source, reconcile_all(spark, source)).unlinked
+    return link_all(spark, source).unlinked
 
 
 def order_drift(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandsync.config import DEFAULT_RULES, DEFAULT_SETTINGS, Horizon, MatchRules, OrderSettings
+from demandsync.config import (
+    DEFAULT_HORIZON,
+    DEFAULT_RULES,
+    DEFAULT_SETTINGS,
+    Horizon,
+    MatchRules,
+    OrderSettings,
+)
 from demandsync.functions.dates import in_horizon
 from demandsync.operators.bookings import join_booking_star, narrow_to_horizon
 from demandsync.operators.demand import (
@@ -15,10 +22,17 @@ from demandsync.operators.demand import (
     screen_demand,
     sort_demand,
 )
+from demandsync.operators.headers import distinct_refs
 from demandsync.operators.lines import unmatched_products
 from demandsync.plans import outputs
 from demandsync.plans.outputs import quarantine_pages
-from demandsync.plans.stages import Linking, Reconciliation, WantedOrders, read_product_pages
+from demandsync.plans.stages import (
+    Linking,
+    Reconciliation,
+    WantedOrders,
+    read_product_pages,
+    stage_order_pages,
+)
 from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize, scratch_folder
 from demandsync.sinks.outbox import Outbox
@@ -30,7 +44,7 @@ def daily_sync_cycle(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    horizon: Horizon = Horizon(),
+    horizon: Horizon = DEFAULT_HORIZON,
     rules: MatchRules = DEFAULT_RULES,
     settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
@@ -45,8 +59,15 @@ def daily_sync_cycle(
     screened = materialize(screen_demand(join_booking_star(tables)))
     demand = filter_valid_demand(screened)
     wanted = WantedOrders(spark, source, demand, settings)
-    run = Reconciliation.of(wanted, rules)
-    requests, linking = in_parallel(spark, lambda: run.requests, lambda: Linking(spark, source, run))
+    refs = distinct_refs(wanted.headers)
+    lines, order_pages, readback_pages = in_parallel(
+        spark,
+        lambda: wanted.lines,
+        lambda: stage_order_pages(spark, source, "order_pages", refs),
+        lambda: stage_order_pages(spark, source, "readback_pages", refs),
+    )
+    run = Reconciliation(wanted.headers, lines, order_pages, settings, rules)
+    due, linking = in_parallel(spark, lambda: run.requests, lambda: Linking(run, readback_pages))
 
     def write(rows: DataFrame, folder: str) -> None:
         replace_dates(rows, f"{output}/{folder}", horizon.dates)
@@ -60,17 +81,17 @@ def daily_sync_cycle(
     outbox = Outbox(spark, f"{output}/{outputs.OUTBOX}")
     in_parallel(
         spark,
-        lambda: outbox.publish(requests.unionByName(linking.requests), of_this_cycle),
+        lambda: outbox.publish(due.unionByName(linking.requests), of_this_cycle),
         lambda: write(kitchen_report(demand), outputs.KITCHEN_REPORT),
         lambda: audit(sort_demand(demand), outputs.AUDIT_DEMAND),
-        lambda: audit(run.lines, outputs.AUDIT_LINES),
+        lambda: audit(lines, outputs.AUDIT_LINES),
         lambda: write(filter_rejected_demand(screened), outputs.daily(outputs.REJECTED_DEMAND)),
         lambda: write(unmatched_products(wanted.totals), outputs.daily(outputs.UNMATCHED_PRODUCTS)),
         lambda: write(run.held, outputs.daily(outputs.HELD_ORDERS)),
         lambda: write(linking.unlinked, outputs.daily(outputs.UNLINKED_CREATES)),
         lambda: quarantine_pages(output, "product_pages", read_product_pages(spark, source)),
-        lambda: quarantine_pages(output, "order_pages", run.order_pages),
-        lambda: quarantine_pages(output, "readback_pages", linking.readback_pages),
+        lambda: quarantine_pages(output, "order_pages", order_pages),
+        lambda: quarantine_pages(output, "readback_pages", readback_pages),
     )
     return _summary(tables.flights, demand, run, of_this_cycle(outbox.standing()))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandsync.config import DEFAULT_SETTINGS, Horizon, OrderSettings
+from demandsync.config import DEFAULT_HORIZON, DEFAULT_SETTINGS, Horizon, OrderSettings
 from demandsync.functions.dates import in_horizon
 from demandsync.operators import demand as demand_steps
 from demandsync.operators import lines as line_steps
@@ -41,7 +41,7 @@ def meal_demand(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def meal_demand_horizon(
-    spark: SparkSession, source: str, output: str | None = None, horizon: Horizon = Horizon()
+    spark: SparkSession, source: str, output: str | None = None, horizon: Horizon = DEFAULT_HORIZON
 ) -> DataFrame:
     """Refresh the horizon's service dates in the demand table, and leave all other dates."""
     demand = demand_steps.sort_demand(materialize(read_demand(spark, source, horizon)))

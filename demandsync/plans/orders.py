@@ -17,7 +17,7 @@ from demandsync.operators.reconcile import diff_lines, first_listed_orders, look
 from demandsync.plans import outputs
 from demandsync.plans.demand import order_headers
 from demandsync.plans.outputs import quarantine_pages
-from demandsync.plans.stages import Linking, read_orders, read_product_pages, reconcile_all
+from demandsync.plans.stages import link_all, read_orders, read_product_pages, reconcile_all
 from demandsync.schemas import ORDER, ORDER_HEADER_JSON, PLACE
 from demandsync.session import in_parallel, scratch_folder
 from demandsync.sinks.documents import OrderDocuments
@@ -141,7 +141,7 @@ def created_line_ids(
     spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """After a create, copy the ids that the caterer assigned back onto the wanted lines."""
-    return Linking(spark, source, reconcile_all(spark, source, rules)).lines.select(
+    return link_all(spark, source, rules).lines.select(
         *ORDER, "pos", "order_id", "product_id", "line_text", "line_id", "resource_id"
     )
 
@@ -159,7 +159,7 @@ def link_created_orders(
     Creates without a read-back or without a calendar resource are reported instead.
     """
     output = output or scratch_folder(spark)
-    linking = Linking(spark, source, reconcile_all(spark, source, rules, settings))
+    linking = link_all(spark, source, rules, settings)
     standing, *_ = in_parallel(
         spark,
         lambda: _publish(linking.requests, output, LINK_PHASE, batch_id),
@@ -178,9 +178,7 @@ def order_document_upsert(
     """
     run = reconcile_all(spark, source, rules)
     table = OrderDocuments(spark, f"{output or scratch_folder(spark)}/{outputs.ORDER_DOCUMENTS}")
-    found = first_listed_orders(run.orders.select(*ORDER, *PLACE, "order_id", "deleted", "line_count"))
-    _, requests = in_parallel(
-        spark, lambda: table.start(found.where(~F.col("deleted"))), lambda: run.requests
-    )
+    found = first_listed_orders(run.orders, rules.prefer_active).where(~F.col("deleted"))
+    _, requests = in_parallel(spark, lambda: table.start(found), lambda: run.requests)
     table.merge(requests)
     return table.read()

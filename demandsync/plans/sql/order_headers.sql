@@ -4,7 +4,8 @@ WITH dates AS (
     FROM {meal_demand}
     GROUP BY ALL
 ), marked AS (
-    SELECT *, pos = min(pos) OVER (PARTITION BY customer_id, service_date, flight_no) AS opens_flight
+    SELECT *,
+           pos = min(pos) OVER (PARTITION BY customer_id, service_date, flight_no) AS opens_flight
     FROM {order_lines}
 )
 SELECT customer_id, service_date, order_date, ref, count(*) AS line_count,

@@ -41,7 +41,8 @@ WITH patched AS (
 )
 SELECT pass, customer_id, ref, order_id,
        '{"lead_customer_id":' || customer_id || ',"ref":' || to_json(ref)
-       || ',"title":"Flight Meals for ' || day || '","date":"' || day || '","delivery_date":"' || day
+       || ',"title":"Flight Meals for ' || day || '","date":"' || day
+       || '","delivery_date":"' || day
        || '","language":"fo","currency_code":"DKK","lines":[' || coalesce(lines, '')
        || '],"calendar_event_resources":' || json_array(json_object(
            'id', resource, 'title', 'Flight Meals for ' || day || ' - Flights: ' || flights,

@@ -25,6 +25,7 @@ from demandsync.operators.lines import (
 from demandsync.schemas import ORDER_LINES_JSON, PRODUCT_JSON
 from demandsync.session import in_parallel, materialize
 from demandsync.sources.pages import (
+    keep_refs,
     parse_pages,
     read_pages,
     scan_order_documents,
@@ -53,6 +54,14 @@ def read_orders(spark: SparkSession, source: str, order_fields: str) -> DataFram
     return scan_order_documents(parse_pages(read_pages(spark, source, "order_pages"), order_fields))
 
 
+def stage_order_pages(
+    spark: SparkSession, source: str, name: str, refs: list[str] | None = None
+) -> DataFrame:
+    """Pages of orders, parsed once for all their readers, and limited to `refs` if given."""
+    parsed = parse_pages(read_pages(spark, source, name), ORDER_LINES_JSON)
+    return materialize(parsed if refs is None else keep_refs(parsed, refs))
+
+
 def product_totals(spark: SparkSession, source: str, demand: DataFrame) -> DataFrame:
     """Demand per flight number and code, with the catalog product if there is one."""
     return match_products(sum_flight_product(demand), read_catalog(spark, source))
@@ -112,11 +121,10 @@ class Reconciliation:
     @classmethod
     def of(cls, wanted: WantedOrders, rules: MatchRules = DEFAULT_RULES) -> Reconciliation:
         """Compare with the order pages in the folder that the wanted orders come from."""
-        pages = read_pages(wanted.spark, wanted.source, "order_pages")
         lines, parsed = in_parallel(
             wanted.spark,
             lambda: wanted.lines,
-            lambda: materialize(parse_pages(pages, ORDER_LINES_JSON)),
+            lambda: stage_order_pages(wanted.spark, wanted.source, "order_pages"),
         )
         return cls(wanted.headers, lines, parsed, wanted.settings, rules)
 
@@ -157,6 +165,20 @@ class Reconciliation:
         return reconcile.held_orders(self.headers, self.actions)
 
 
+class Linking:
+    """The creates of a reconciliation, joined to what was read back after them."""
+
+    def __init__(self, reconciliation: Reconciliation, readback_pages: DataFrame) -> None:
+        """`readback_pages` are parsed with `ORDER_LINES_JSON`."""
+        creates = reconcile.orders_to_create(reconciliation.lookup)
+        orders = scan_order_documents(readback_pages)
+        created = materialize(readback.lookup_created_order(creates, orders))
+        self.readback_pages = readback_pages
+        self.lines = readback.backfill_line_ids(reconciliation.lines, created)
+        self.requests = documents.link_payload(created, self.lines, reconciliation.settings)
+        self.unlinked = readback.unlinked_creates(created)
+
+
 def reconcile_all(
     spark: SparkSession,
     source: str,
@@ -167,15 +189,16 @@ def reconcile_all(
     return Reconciliation.of(WantedOrders(spark, source, settings=settings), rules)
 
 
-class Linking:
-    """The creates of a reconciliation, joined to what was read back after them."""
-
-    def __init__(self, spark: SparkSession, source: str, reconciliation: Reconciliation) -> None:
-        pages = read_pages(spark, source, "readback_pages")
-        self.readback_pages = materialize(parse_pages(pages, ORDER_LINES_JSON))
-        creates = reconcile.orders_to_create(reconciliation.lookup)
-        orders = scan_order_documents(self.readback_pages)
-        created = materialize(readback.lookup_created_order(creates, orders))
-        self.lines = readback.backfill_line_ids(reconciliation.lines, created)
-        self.requests = documents.link_payload(created, self.lines, reconciliation.settings)
-        self.unlinked = readback.unlinked_creates(created)
+def link_all(
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> Linking:
+    """The linking of the creates of all service dates."""
+    reconciliation, readback_pages = in_parallel(
+        spark,
+        lambda: reconcile_all(spark, source, rules, settings),
+        lambda: stage_order_pages(spark, source, "readback_pages"),
+    )
+    return Linking(reconciliation, readback_pages)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from demandsync.config import DEFAULT_AS_OF
 from demandsync.operators.demand import valid_demand
 from demandsync.operators.increments import narrow_to_days, touched_days
-from demandsync.operators.narrowing import keep_keys
+from demandsync.operators.narrowing import KeySet
 from demandsync.plans import outputs
 from demandsync.schemas import FLIGHT_CODE
-from demandsync.session import scratch_folder
+from demandsync.session import materialize, scratch_folder
 from demandsync.sinks.batches import KeyedTable
 from demandsync.sources.tables import BookingTables, scan_booking_tables
 
@@ -52,9 +52,10 @@ def merge_increment(table: KeyedTable, tables: BookingTables, increment: DataFra
 
     `tables` holds all bookings, those of the increment included.
     """
-    days = touched_days(tables.flights, increment)
+    days = touched_days(tables.flights, materialize(increment.select("flight_id").distinct()))
     fresh = _totals(narrow_to_days(tables, days))
-    changes = _compare(keep_keys(table.read(), days), fresh).where(F.col("change") != "unchanged")
+    stored = KeySet(days).keep(table.read())
+    changes = _compare(stored, fresh).where(F.col("change") != "unchanged")
     outcome = {"quantity": F.col("new_quantity"), "removed": F.col("change") == "deleted"}
     table.merge(table.changes.next_batch_id(), changes.withColumns(outcome))
 

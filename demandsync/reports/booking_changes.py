@@ -9,6 +9,7 @@ from demandsync.config import LEAD_DAYS
 from demandsync.functions.amounts import or_zero, sum_where
 from demandsync.functions.channels import classify_channel
 from demandsync.functions.json_text import record
+from demandsync.functions.text import or_empty
 from demandsync.operators.bookings import (
     add_booking_meals,
     catered_flights,
@@ -101,10 +102,11 @@ def late_demand_changes(tables: BookingTables, lead_days: int = LEAD_DAYS) -> Da
         .agg(F.max(on_time).alias("cutoff"), F.max("booking_id").alias("final"))
     )
     flights = materialize(catered_flights(tables).join(versions, "flight_id"))
-    flights = flights.withColumn("listed_as", F.coalesce("flight_no", F.lit("")))
-    late = flights.where(~F.equal_null("cutoff", "final")).select(*DAY, "listed_as")
+    flights = flights.withColumn("listed_as", or_empty("flight_no"))
+    late = flights.where(~F.equal_null("cutoff", "final")).select(*DAY, "listed_as").distinct()
+    flight = [*DAY, "flight_id", "flight_no", "departure_date"]
     affected = flights.join(late, [*DAY, "listed_as"], "left_semi").unpivot(
-        [*DAY, "flight_id", "flight_no", "departure_date"], ["cutoff", "final"], "side", "booking_id"
+        flight, ["cutoff", "final"], "side", "booking_id"
     )
     demand = filter_valid_demand(screen_demand(join_booked_lines(affected, tables), "side"), "side")
 

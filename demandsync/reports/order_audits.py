@@ -97,10 +97,9 @@ def prefix_match_conflicts(
 
 def order_drift(lookup: DataFrame, matched: DataFrame) -> DataFrame:
     """The live orders that hold more or fewer meals than are wanted, or lack wanted lines."""
-    missing = (
-        find_new_lines(matched)
-        .groupBy(DAY)
-        .agg(F.count("*").alias("missing_lines"), F.sum("qty").cast("bigint").alias("missing_meals"))
+    new_lines = find_new_lines(matched).groupBy(DAY)
+    missing = new_lines.agg(
+        F.count("*").alias("missing_lines"), F.sum("qty").cast("bigint").alias("missing_meals")
     )
     compared = (
         live_lookups(lookup)
@@ -165,7 +164,8 @@ def _has_bad_time(item: Column) -> Column:
 
 
 def _resource_of(item: Column) -> Column:
-    return F.get(F.filter("resources", lambda entry: entry["resource_id"] == item["resource_id"]), 0)
+    named = F.filter("resources", lambda resource: resource["resource_id"] == item["resource_id"])
+    return F.get(named, 0)
 
 
 def _has_unknown_resource(item: Column) -> Column:

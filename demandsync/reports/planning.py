@@ -29,7 +29,9 @@ def production_plan(demand: DataFrame, catalog: DataFrame) -> DataFrame:
     key = ["departure_date", "delivery_code"]
     channel_sums = [F.sum(name).alias(name) for name in CHANNEL_COLUMNS]
     flights = demand.groupBy(*key, "customer_id", "flight_no").agg(*quantity_by_channel())
-    customers = flights.groupBy(*key, "customer_id").agg(*channel_sums, F.count("*").alias("flights"))
+    customers = flights.groupBy(*key, "customer_id").agg(
+        *channel_sums, F.count("*").alias("flights")
+    )
     products = customers.groupBy(key).agg(
         *channel_sums, F.sum("flights").alias("flight_count"), F.count("*").alias("customer_count")
     )
@@ -140,14 +142,17 @@ def quantity_quantiles(booking_lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_flights(flights: DataFrame, bookings: DataFrame, booking_lines: DataFrame) -> DataFrame:
+def distinct_flights(
+    flights: DataFrame, bookings: DataFrame, booking_lines: DataFrame
+) -> DataFrame:
     """An estimate of the flights that ever booked each meal type, per month and for 'all'."""
     months = dated_flights(flights).select("flight_id", month_of("flight_date").alias("month"))
     versions = join_many_to_one(bookings, months, ["flight_id"])
+    sketch = F.hll_sketch_agg("flight_id", _SKETCH_BITS)
     monthly = (
         _booked_meal_lines(join_many_to_one(booking_lines, versions, ["booking_id"]))
         .groupBy("meal_type_id", "month")
-        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("flight_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
     )
     return (
         monthly.withColumn("month", F.explode(F.array("month", F.lit("all"))))

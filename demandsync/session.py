@@ -20,6 +20,8 @@ _SESSION_SETTINGS = {
     # One cycle generates several hundred classes. Kept, they stay compiled for the next cycle.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A standing stream takes checkpoints in every batch; drop those that are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams accept rows however late they are, so their state must not live on the heap.

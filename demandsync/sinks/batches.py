@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from demandsync import filesystem
 
+NO_BATCH = -1
 _FOLDER = "batch="
 
 
@@ -35,15 +36,22 @@ class BatchLog:
         """Whether the batch was written to the end."""
         return filesystem.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
 
-    def batch_ids(self, after: int = -1, before: float = math.inf) -> list[int]:
-        """The complete batches between the two ids, ascending."""
+    def _started(self, after: int, before: float) -> list[int]:
         names = filesystem.child_names(self.spark, self.path)
-        ids = sorted(int(name.removeprefix(_FOLDER)) for name in names if name.startswith(_FOLDER))
-        return [batch_id for batch_id in ids if after < batch_id < before and self.has(batch_id)]
+        ids = (int(name.removeprefix(_FOLDER)) for name in names if name.startswith(_FOLDER))
+        return sorted(batch_id for batch_id in ids if after < batch_id < before)
+
+    def batch_ids(self, after: int = NO_BATCH, before: float = math.inf) -> list[int]:
+        """The complete batches between the two ids, ascending."""
+        return list(filter(self.has, self._started(after, before)))
+
+    def last_batch_id(self, before: float = math.inf) -> int:
+        """The last complete batch before an id, or `NO_BATCH`."""
+        return next(filter(self.has, reversed(self._started(NO_BATCH, before))), NO_BATCH)
 
     def next_batch_id(self) -> int:
         """The id after the last complete batch."""
-        return max(self.batch_ids(), default=-1) + 1
+        return self.last_batch_id() + 1
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the batch unless it is there already, and return it as stored."""
@@ -87,7 +95,7 @@ class KeyedTable:
     def merge(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store rows whose `removed` flag tells a deleted key from a new value; return them."""
         stored = self.changes.append(batch_id, changes)
-        if batch_id and batch_id % self.snapshot_every == 0:
+        if len(self.changes.batch_ids(after=self.snapshots.last_batch_id())) >= self.snapshot_every:
             self.snapshots.append(batch_id, self.read(before=batch_id + 1))
         return stored
 
@@ -104,10 +112,10 @@ class KeyedTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        snapshot = self.snapshots.batch_ids(before=before)[-1:]
-        later = self.changes.batch_ids(after=max(snapshot, default=-1), before=before)
-        if snapshot:
-            base = self.snapshots.read(snapshot).select(self.columns)
+        snapshot = self.snapshots.last_batch_id(before)
+        later = self.changes.batch_ids(snapshot, before)
+        if snapshot != NO_BATCH:
+            base = self.snapshots.read([snapshot]).select(self.columns)
         else:
             base, later = self._present(self.changes.read(later[:1])), later[1:]
         if not later:

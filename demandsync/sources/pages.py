@@ -50,6 +50,11 @@ def parse_pages(pages: DataFrame, item_fields: str = "id bigint") -> DataFrame:
     )
 
 
+def keep_refs(parsed: DataFrame, refs: list[str]) -> DataFrame:
+    """Take all other orders off the parsed pages, so that they are neither stored nor shuffled."""
+    return parsed.withColumn("results", F.filter("results", lambda order: order["ref"].isin(refs)))
+
+
 def find_unreadable(name: str, parsed: DataFrame) -> DataFrame:
     """The unreadable pages of the named page table, with their raw bodies."""
     customer = F.col("customer_id") if "customer_id" in parsed.columns else F.lit(None)

@@ -25,9 +25,9 @@ from demandsync.functions.dates import days_ahead, in_horizon
 from demandsync.functions.json_text import record
 from demandsync.operators.bookings import filter_service_date, latest_booking
 from demandsync.operators.demand import sort_demand, valid_demand
-from demandsync.operators.headers import flag_ref_collisions, order_header
+from demandsync.operators.headers import distinct_refs, flag_ref_collisions, order_header
 from demandsync.operators.increments import narrow_to_days, newer_versions, touched_days
-from demandsync.operators.narrowing import keep_keys, prefilter
+from demandsync.operators.narrowing import KeySet
 from demandsync.operators.skew import join_many_to_one
 from demandsync.plans.stages import Reconciliation, WantedOrders
 from demandsync.schemas import (
@@ -42,7 +42,7 @@ from demandsync.schemas import (
 from demandsync.session import in_parallel, materialize
 from demandsync.sinks.batches import BatchLog, KeyedTable
 from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
-from demandsync.sources.pages import parse_pages, read_pages
+from demandsync.sources.pages import keep_refs, parse_pages, read_pages
 from demandsync.sources.tables import BookingTables, read_table, scan_booking_tables
 from demandsync.streaming.job import StreamJob
 
@@ -88,7 +88,8 @@ class MealDemand(BookingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_lines = self.lines.append(batch_id, batch.where("is_line"))
         advanced, tables = self._advance(batch.where(~F.col("is_line")), batch_id)
-        extended = keep_keys(tables.bookings, new_lines.select("booking_id").distinct())
+        with_new_lines = KeySet(materialize(new_lines.select("booking_id").distinct()))
+        extended = with_new_lines.keep(tables.bookings)
         days = touched_days(tables.flights, materialize(extended.unionByName(advanced)))
         tables = narrow_to_days(replace(tables, booking_lines=self.lines.read()), days)
         self.demand.replace(batch_id, days, sort_demand(materialize(valid_demand(tables))))
@@ -162,9 +163,7 @@ class Reconcile(BookingJob):
         advanced, tables = self._advance(batch, batch_id)
         days = self._days_to_order(tables.flights, advanced, batch_id)
         refs = self._store_wanted_orders(narrow_to_days(tables, days), days, batch_id)
-        self.outbox.publish(
-            self._requests(refs), lambda standing: keep_keys(standing, refs), batch_id
-        )
+        self.outbox.publish(self._requests(refs), refs.keep, batch_id)
 
     def _days_to_order(self, flights: DataFrame, advanced: DataFrame, batch_id: int) -> DataFrame:
         """The horizon's days that the batch touched, or that the previous horizon lacked.
@@ -184,9 +183,7 @@ class Reconcile(BookingJob):
             entered = flights.where(~in_horizon("flight_date", previous[0]))
         return touched_days(flights, advanced.unionByName(entered, allowMissingColumns=True))
 
-    def _store_wanted_orders(
-        self, tables: BookingTables, days: DataFrame, batch_id: int
-    ) -> DataFrame:
+    def _store_wanted_orders(self, tables: BookingTables, days: DataFrame, batch_id: int) -> KeySet:
         """Replace the days' headers and lines, and return the refs they had or now have."""
         wanted = WantedOrders(self.spark, self.source, valid_demand(tables), self.settings)
         headers = order_header(wanted.totals, self.settings)
@@ -194,20 +191,21 @@ class Reconcile(BookingJob):
             self.spark,
             lambda: self.headers.replace(batch_id, days, headers),
             lambda: self.lines.replace(batch_id, days, wanted.lines),
-            lambda: keep_keys(self.headers.read(before=batch_id), days),
+            lambda: KeySet(days).keep(self.headers.read(before=batch_id)),
         )
-        return materialize(now.unionByName(earlier).select(ORDER).distinct())
+        return KeySet(materialize(now.unionByName(earlier).select(ORDER).distinct()))
 
-    def _requests(self, refs: DataFrame) -> DataFrame:
+    def _requests(self, refs: KeySet) -> DataFrame:
         """What is due under these refs. An untouched day can win a ref that another gave up."""
-        headers = keep_keys(self.headers.read(), refs)
+        headers = refs.keep(self.headers.read())
         pages = read_pages(self.spark, self.source, "order_pages")
-        pages, lines = in_parallel(
+        lines, own_pages, names = in_parallel(
             self.spark,
-            lambda: prefilter(pages, refs.select("customer_id").distinct()),
-            lambda: prefilter(self.lines.read(), headers.select(DAY)),
+            lambda: KeySet(headers.select(DAY)).prefilter(self.lines.read()),
+            lambda: KeySet(refs.keys.select("customer_id").distinct()).prefilter(pages),
+            lambda: distinct_refs(refs.keys),
         )
-        parsed = parse_pages(pages, ORDER_LINES_JSON)
+        parsed = keep_refs(parse_pages(own_pages, ORDER_LINES_JSON), names)
         run = Reconciliation(flag_ref_collisions(headers), lines, parsed, self.settings, self.rules)
         return run.requests
 

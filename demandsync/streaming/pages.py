@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandsync.functions.status import succeeded
-from demandsync.operators.narrowing import keep_keys
+from demandsync.operators.narrowing import KeySet
 from demandsync.operators.readback import pair_with_readbacks
 from demandsync.operators.reconcile import latest_order_copies
 from demandsync.schemas import (
@@ -66,7 +66,7 @@ class OrderSnapshot(PageJob):
         self.quarantine.append(batch_id, find_unreadable("order_pages", parsed))
         copies = scan_order_documents(parsed).withColumn("total_qty", stored_quantity())
         arrived = materialize(latest_order_copies(copies.select(self.orders.columns)))
-        known = keep_keys(self.orders.read(before=batch_id), arrived.select(self.orders.key))
+        known = KeySet(arrived.select(self.orders.key)).keep(self.orders.read(before=batch_id))
         self.orders.upsert(batch_id, latest_order_copies(known.unionByName(arrived)))
 
     def result(self) -> DataFrame:
@@ -114,10 +114,11 @@ class CreateReadbacks(PageJob):
             lambda: self.readbacks.append(batch_id, scan_order_documents(parsed)),
             lambda: self.quarantine.append(batch_id, find_unreadable("readback_pages", parsed)),
         )
-        refs = materialize(new_creates.select(ORDER).union(new_readbacks.select(ORDER)).distinct())
+        news = new_creates.select(ORDER).union(new_readbacks.select(ORDER))
+        refs = KeySet(materialize(news.distinct()))
         pairs = pair_with_readbacks(
-            distinct_responses(keep_keys(self.creates.read(), refs)),
-            keep_keys(self.readbacks.read(), refs),
+            distinct_responses(refs.keep(self.creates.read())),
+            refs.keep(self.readbacks.read()),
             timedelta(minutes=CYCLE_MINUTES),
         )
         self.pairs.upsert(batch_id, pairs)

@@ -6,7 +6,6 @@ short lists so that ties, repeats and collisions are the rule rather than the ex
 
 from __future__ import annotations
 
-import json
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from random import Random
@@ -20,6 +19,7 @@ MEAL_NAMES = [None, "", "Soup", " soup ", "SOUP\t", "Æbleskive", "æbleskive",
 CODES = ["100", "100", "101", "110", "207058", "207058", "-5", "0100", "100 ", "999"]
 BLANK_CODES = [None, "", "\t", "\N{NO-BREAK SPACE}", "\N{EM SPACE} \N{NEXT LINE}"]
 PRODUCTS = {100: "Sandwich", 101: 'Say "lines":[] \\ ø\n', 110: None, 207058: " Crew ", -5: "😀"}
+PRICES = [(100, Decimal("44.005")), (207058, Decimal(43)), (101, Decimal(0)), (5, Decimal(1))]
 AMOUNTS = [None, "", "1", "2.00", " 3.0 ", "+4.00005", "-1.005", "5.", ".5", "8,00", "1e1", "n/a"]
 AMOUNTS += ["2\n", "\t2", "123456789012345"]
 DELIVERY_DATES = ["2024-10-24", "2024-10-25T23:30:00+09:00", "2024-09-08", "2024-10-26T"]
@@ -109,12 +109,15 @@ def _booking_tables(pick: Random) -> dict[str, Rows]:
     def count() -> object:
         return _sometimes(pick, pick.choice([-2, 0, 1, 1, 2, 3, 40]), None, 2**31 - 1, -(2**31))
 
+    def reference(target: int) -> object:
+        return _sometimes(pick, target, None, 9999)
+
     lines = [
-        (_sometimes(pick, booking, None, 9999), meal(), pick.choice([1, 1, 3, 5, 2, 4, None]), count())
+        (reference(booking), meal(), pick.choice([1, 1, 3, 5, 2, 4, None]), count())
         for booking, _, _ in bookings
         for _ in range(pick.randrange(9))
     ]
-    extras = [(_sometimes(pick, pick.randrange(80), None, 999), meal(), count()) for _ in range(400)]
+    extras = [(reference(pick.randrange(80)), meal(), count()) for _ in range(400)]
     return {
         "flights": flights,
         "flight_numbers": [(1,), (2,), (3,)],
@@ -206,10 +209,11 @@ def _page_tables(pick: Random) -> dict[str, Rows]:
         for customer in CUSTOMERS
         for step in [*range(11), 2, 5]
     ]
-    listing += [(pick.choice([*CUSTOMERS, 4]), pick.choice(["u3", "u11"]), bad) for bad in BAD_PAGES]
+    for body in BAD_PAGES:
+        listing.append((pick.choice([*CUSTOMERS, 4]), pick.choice(["u3", "u11"]), body))
     readbacks = [orders() for _ in range(40)] + BAD_PAGES
     return {
-        "prices": [(100, Decimal("44.005")), (207058, Decimal(43)), (101, Decimal(0)), (5, Decimal(1))],
+        "prices": PRICES,
         "product_pages": numbered([(body,) for body in BAD_PAGES + catalog]),
         "order_pages": numbered(listing),
         "readback_pages": numbered(

@@ -15,11 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from demandsync.plans.sql import statement
+from demandsync.jobs import JOBS
+from demandsync.plans.sql import statement, statement_names
 from demandsync.schemas import TABLES
 
 Rows = Sequence[tuple]
 
+# The SQL statement that restates each job with an exact result.
+STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
+    "stream_reconcile": "sync_orders",
+    "stream_cutoff_orders": "on_time_order_lines",
+    "stream_meal_demand": "meal_demand",
+    "stream_current_bookings": "current_bookings",
+    "stream_booking_activity": "booking_activity",
+    "stream_order_snapshot": "live_order_totals",
+    "stream_write_health": "write_health",
+    "stream_create_readbacks": "create_readbacks",
+}
+
 
 def arrow_table(schema: str, rows: Rows) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))

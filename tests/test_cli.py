@@ -31,7 +31,8 @@ def test_the_standing_loop_covers_all_dates_or_rolls_with_the_calendar():
 
 def test_each_repair_is_an_option():
     assert arguments("sync_orders --prefer-active")["rules"] == MatchRules(prefer_active=True)
-    assert arguments("sync_orders_strict --no-prefer-active")["rules"] == MatchRules(False, True, True)
+    relaxed = arguments("sync_orders_strict --no-prefer-active")["rules"]
+    assert relaxed == MatchRules(whole_flight_no=True, include_new_lines=True)
 
 
 def test_settings_come_from_a_file(tmp_path, capsys):
@@ -70,8 +71,10 @@ def test_jobs_reports_and_streams_run_from_their_options(spark, tmp_path):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path):
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with (
+        session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}),
+    ):
         assert Path(scratch_folder(spark)).parent == tmp_path
 
 

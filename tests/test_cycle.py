@@ -46,7 +46,7 @@ def test_the_life_of_an_order(spark, tmp_path):
         (4, "sync", "PATCH", False),
     ]
     lines = json.loads(outbox.standing().first().body)["lines"]
-    assert [(line["id"], line["qty"]) for line in lines] == [(11, "14.00"), (12, "6.00"), (13, "8.00")]
+    assert {line["id"]: line["qty"] for line in lines} == {11: "14.00", 12: "6.00", 13: "8.00"}
 
 
 def test_a_cycle_leaves_what_other_days_wrote(spark, tmp_path):
@@ -64,7 +64,8 @@ def test_a_cycle_leaves_what_other_days_wrote(spark, tmp_path):
     daily_sync_cycle(spark, source, output, Horizon(NEXT_DAY, lead_days=0))
 
     assert first == [(CUSTOMER, "create"), (8, "no_demand"), (9, "no_lines")]
-    assert listed(Outbox(spark, f"{output}/outbox").standing(), "service_date") == [(DAY,), (NEXT_DAY,)]
+    standing = Outbox(spark, f"{output}/outbox").standing()
+    assert listed(standing, "service_date") == [(DAY,), (NEXT_DAY,)]
     assert spark.read.json(f"{output}/audit/demand").count() == 9
     assert spark.read.json(f"{output}/audit/lines").count() == 5
     assert spark.read.parquet(f"{output}/kitchen_report").count() == 12

@@ -9,7 +9,7 @@ import pytest
 from demandsync import Horizon, OrderSettings
 from demandsync.plans import demand, totals
 from demandsync.sources.tables import scan_booking_tables
-from tests.support import assert_same_rows, listed, write_source
+from tests.support import add_file, assert_same_rows, listed, write_source
 from tests.worked_example import BOOKED_AT, DAY, NEXT_DAY, REF, TABLES
 
 
@@ -133,14 +133,9 @@ def test_audit_export_replaces_only_the_dates_it_writes(spark, source, tmp_path)
 
 def test_merging_an_increment_stores_only_what_differs_and_is_idempotent(spark, tmp_path):
     late = datetime(2024, 10, 22)
-    source = write_source(
-        tmp_path,
-        {
-            **TABLES,
-            "bookings": [*TABLES["bookings"], (21, 2, late), (9, 1, late)],
-            "booking_lines": [*TABLES["booking_lines"], (21, 1, 1, 4), (21, 2, 5, 3), (9, 1, 1, 77)],
-        },
-    )
+    source = write_source(tmp_path, TABLES)
+    add_file(source, "bookings", [(21, 2, late), (9, 1, late)])
+    add_file(source, "booking_lines", [(21, 1, 1, 4), (21, 2, 5, 3), (9, 1, 1, 77)])
     output = str(tmp_path / "out")
     first = totals.demand_incremental_merge(spark, source, output).where("change <> 'unchanged'")
     assert listed(first, "delivery_code", "old_quantity", "new_quantity", "change") == [

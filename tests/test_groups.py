@@ -50,7 +50,8 @@ def test_running_values_cross_the_cuts_of_a_split_group(spark, as_on_a_cluster,
     )
     expected = []
     for place, key, value in rows:
-        before, after = ([v for _, k, v in part if k == key] for part in (rows[:place], rows[place + 1 :]))
+        before = [v for p, k, v in rows if k == key and p < place]
+        after = [v for p, k, v in rows if k == key and p > place]
         largest = max((v for v in before if v is not None), default=None)
         smallest = min((v for v in after if v is not None), default=None)
         expected.append((place, key, value, len(before) or None, largest, smallest))
@@ -67,7 +68,8 @@ def test_a_join_around_hot_keys_equals_a_plain_join(spark, as_on_a_cluster, keys
 
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     rows = one_third_hot(spark)
-    assert listed(rows.where(hot_key_test(rows, ["key"])).select("key").distinct(), "key") == [(-1,)]
+    hot = rows.where(hot_key_test(rows, ["key"]))
+    assert listed(hot.select("key").distinct(), "key") == [(-1,)]
     assert hot_key_test(rows, ["id"]) is None
 
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -17,7 +17,7 @@ from demandsync.models import bundles, closing, daily, seasonal, segments
 from demandsync.plans import forecasts, planning
 from demandsync.plans.stages import read_demand
 from demandsync.sources.tables import read_tables
-from tests.support import frame, listed, query, restated
+from tests.support import bag, frame, listed, query, restated
 
 SHARES = ["sola_share", "prepaid_share", "crew_share", "ekstra_share"]
 FLIGHT_DAYS = "customer_id bigint, flight_no string, service_date date, meals bigint"
@@ -93,7 +93,8 @@ def test_every_flight_booked_in_time_gets_a_usable_prediction(spark, source):
 
 @pytest.mark.parametrize("model", [closing.predict_final_meals, closing.score_change_risk])
 def test_predictions_do_not_see_bookings_made_after_closing(spark, medium_source, model):
-    flights, bookings, lines = read_tables(spark, medium_source, "flights", "bookings", "booking_lines")
+    names = ("flights", "bookings", "booking_lines")
+    flights, bookings, lines = read_tables(spark, medium_source, *names)
     knowable = bookings.join(flights, "flight_id").where(
         (F.col("flight_date") < START) | (F.datediff("flight_date", "booked_at") > 3)
     )
@@ -139,7 +140,7 @@ def test_the_daily_forecast_beats_the_mean_of_each_code(request, spark, sample):
 def test_the_daily_forecast_does_not_see_the_days_it_predicts(spark, small_source):
     demand = read_demand(spark, small_source)
     with_future, without = (
-        listed(daily.forecast_demand(rows, START, 31), "delivery_code", "service_date", "predicted_meals")
+        bag(daily.forecast_demand(rows, START, 31).drop("actual_meals"))
         for rows in (demand, demand.where(F.col("service_date") < START))
     )
     assert with_future == without
@@ -157,8 +158,8 @@ def test_a_weekly_pattern_is_continued_past_a_week_without_demand(spark):
 
 
 def assert_margins_match(fitted) -> None:
-    rows = fitted.withColumns({"weekday": F.weekday("service_date"), "month": F.month("service_date")})
-    rows = rows.toPandas()
+    calendar = {"weekday": F.weekday("service_date"), "month": F.month("service_date")}
+    rows = fitted.withColumns(calendar).toPandas()
     assert (rows.expected_meals > 0).all()
     for margin in (["customer_id", "flight_no"], "weekday", "month"):
         sums = rows.groupby(margin)[["meals", "expected_meals"]].sum()

@@ -9,7 +9,7 @@ import pytest
 
 from demandsync import MatchRules
 from demandsync.plans import orders
-from tests.support import listed, page, write_source
+from tests.support import bag, listed, page, write_source
 from tests.worked_example import BOOKED_AT, DAY, NEXT_DAY, REF, TABLES
 from tests.worked_example import stored_line as line
 from tests.worked_example import stored_order as order
@@ -24,7 +24,7 @@ CASES = {
     "other price": [order(line(11, unit_sales_price="50.00"), line(12))],
     "lower case": [order(line(12), line(11, line_text="xx 10 - reworded"))],
     "unwanted line": [order(line(11), line(12), line(14))],
-    "edited": [order(line(11, qty="13.00", unit_sales_price="1050.005", discount_per=10), line(12))],
+    "edited": [order(line(11, qty="13", unit_sales_price="1050.005", discount_per=10), line(12))],
     "unreadable price": [order(line(11, qty="13.00", unit_sales_price="n/a"), line(12))],
     "unreadable date": [order(line(11, qty="13.00"), line(12), delivery_date="x")],
     "missing line": [order(line(12), delivery_date="2024-10-26T00:00:00")],
@@ -36,7 +36,14 @@ CASES = {
 CUSTOMERS = {case: customer for customer, case in enumerate(CASES)}
 ACTIONS = {
     "create": {"absent", "deleted", "hidden", "collision"},
-    "patch": {"edited", "unreadable price", "missing line", "no lines", "no resource", "shorter number"},
+    "patch": {
+        "edited",
+        "unreadable price",
+        "missing line",
+        "no lines",
+        "no resource",
+        "shorter number",
+    },
     "blocked": {"unreadable date"},
 }
 
@@ -193,9 +200,7 @@ def test_linking_takes_only_ids_from_the_read_back(spark, source, tmp_path):
 
 
 def test_merging_the_same_requests_again_changes_no_document(spark, source, tmp_path):
-    columns = ("customer_id", "ref", "origin", "order_id", "line_count", "sent_body")
-    first, second = (
-        listed(orders.order_document_upsert(spark, source, str(tmp_path)), *columns) for _ in range(2)
-    )
+    first = bag(orders.order_document_upsert(spark, source, str(tmp_path)))
+    second = bag(orders.order_document_upsert(spark, source, str(tmp_path)))
     assert {row[2] for row in first} == {"inserted", "replaced", "kept"}
     assert second == first

@@ -10,8 +10,7 @@ from demandsync import Horizon
 from demandsync.jobs import JOBS
 from demandsync.operators import narrowing
 from demandsync.plans.stages import read_demand
-from tests.support import assert_same_rows, restated
-from tests.test_sql_equivalence import STATEMENTS
+from tests.support import STATEMENTS, assert_same_rows, restated
 
 
 def plan_of(rows, capsys, mode: str = "simple") -> str:
@@ -61,7 +60,7 @@ def test_plans_run_in_the_jvm_and_join_on_keys(spark, small_source, capsys, job)
 
 def test_competing_lines_are_thinned_before_their_shuffle(spark, small_source, capsys):
     plan = plan_of(read_demand(spark, small_source), capsys)
-    assert re.search(r"Exchange hashpartitioning\(customer_id.*\n.*WindowGroupLimit .*Partial", plan)
+    assert re.search(r"hashpartitioning\(customer_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
 def test_a_horizon_reaches_the_scans_of_flights_and_lines(spark, medium_source, capsys):

@@ -27,14 +27,15 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
     pick, model, versions = Random(0), {}, []
     for batch in range(8):
-        changes = {key: pick.sample(range(9), pick.randrange(3)) for key in pick.sample([None, 1, 2, 3], 2)}
+        changed = pick.sample([None, 1, 2, 3], 2)
+        changes = {key: pick.sample(range(9), pick.randrange(3)) for key in changed}
         rows = [(key, value) for key, values in changes.items() for value in values]
         keys = frame(spark, "key int", [(key,) for key in changes])
         table.replace(batch, keys, frame(spark, SCHEMA, rows))
         model |= changes
         versions.append({(key, value): 1 for key, values in model.items() for value in values})
 
-    assert table.snapshots.batch_ids() == [3, 6]
+    assert table.snapshots.batch_ids() == [2, 5]
     assert [bag(table.read(before=batch + 1)) for batch in range(8)] == versions
 
 

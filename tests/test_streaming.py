@@ -13,8 +13,15 @@ from demandsync.jobs import STREAMS
 from demandsync.streaming.bookings import CutoffOrders, Reconcile
 from demandsync.streaming.pages import OrderSnapshot
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_same_rows, listed, page, restated, write_source
-from tests.test_sql_equivalence import STATEMENTS
+from tests.support import (
+    STATEMENTS,
+    add_file,
+    assert_same_rows,
+    listed,
+    page,
+    restated,
+    write_source,
+)
 from tests.worked_example import BOOKED_AT, CUSTOMER, DAY, NEXT_DAY, REF, TABLES, stored_order
 
 STREAMED_TABLES = {
