@@ -101,12 +101,10 @@ def fit_factors(flight_days: DataFrame) -> DataFrame:
     levels = flights.select(
         F.lit("flight").alias("kind"), *_FLIGHT, (F.col("meals") / exposure).alias("factor")
     )
-    periods = [("weekday", day + 1) for day in range(_WEEKDAYS)]
-    periods += [("month", month + 1) for month in range(_MONTHS)]
-    calendar = flights.sparkSession.createDataFrame(
-        [(*periods[index], float(np.exp(logs[index]))) for index in np.flatnonzero(observed)],
-        "kind string, period int, factor double",
-    )
+    kinds = ["weekday"] * _WEEKDAYS + ["month"] * _MONTHS
+    numbers = [*range(1, _WEEKDAYS + 1), *range(1, _MONTHS + 1)]
+    table = pa.table({"kind": kinds, "period": numbers, "factor": np.exp(logs)})
+    calendar = flights.sparkSession.createDataFrame(table.filter(observed > 0))
     return levels.unionByName(calendar, allowMissingColumns=True)
 
 

@@ -15,6 +15,7 @@ from demandsync.functions.amounts import format_amount, or_zero
 from demandsync.functions.dates import format_calendar_time
 from demandsync.functions.json_text import record, to_compact_json
 from demandsync.functions.text import fill, or_empty
+from demandsync.operators.headers import flight_list
 from demandsync.schemas import AMOUNT, DAY, ORDER
 
 # An order has a request that creates or updates it, and after a create one that links it.
@@ -126,14 +127,19 @@ def create_payload(
 
 
 def patch_payload(
-    orders: DataFrame, lines: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS
+    orders: DataFrame,
+    lines: DataFrame,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+    include_new_lines: bool = False,
 ) -> DataFrame:
-    """A PATCH per order, under its `delivery_date`, with a calendar item on each of `lines`.
+    """A PATCH per order, under its `delivery_date`, with a calendar item on every line sent.
 
-    An order without a calendar resource sends resource id 0.
+    The resource lists all the order's flights, even those whose lines are left out. An order
+    without a calendar resource sends resource id 0.
     """
     day, resource_id = F.col("delivery_date"), F.col("sent_resource_id")
     orders = orders.withColumn("sent_resource_id", or_zero("resource_id"))
+    sent = filter_patchable_lines(lines, include_new_lines)
     resource = calendar_resource(
         day,
         settings,
@@ -144,14 +150,14 @@ def patch_payload(
     items = F.array(calendar_item(day, resource_id, settings))
     return _requests(
         "PATCH",
-        orders,
+        orders.join(flight_list(lines), DAY),
         record(
             **_order_terms(settings.patch_title, day, settings),
             currency_code=settings.currency_code,
             lines=F.array(),
             calendar_event_resources=F.array(resource),
         ),
-        lines.join(orders.select(*DAY, day, resource_id), DAY),
+        sent.join(orders.select(*DAY, day, resource_id), DAY),
         # The order system's update call spells this key with an 'e'.
         record(id=F.col("line_id"), **_line_terms(), calender_event_resource_items=items),
     )
@@ -166,5 +172,5 @@ def link_payload(
     """
     linkable = created.where(F.col("resource_id").isNotNull())
     orders = linkable.withColumn("delivery_date", F.col("order_date"))
-    requests = patch_payload(orders, _without_discount(filter_patchable_lines(lines)), settings)
+    requests = patch_payload(orders, _without_discount(lines), settings)
     return requests.withColumn("phase", F.lit(LINK_PHASE))

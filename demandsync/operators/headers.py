@@ -22,37 +22,33 @@ def is_meal_order(settings: OrderSettings = DEFAULT_SETTINGS) -> Column:
     return F.col("ref").startswith(settings.ref_prefix) & rest.rlike(r"\A[0-9]{8}\z")
 
 
-def flight_list() -> Column:
-    """Aggregate over one row per flight number: those with lines, in the order of the lines."""
-    entry = F.when(F.col("line_count") > 0, F.struct("first_line_date", "flight_no"))
-    return F.array_join(F.sort_array(F.collect_list(entry))["flight_no"], ", ")
-
-
 def order_header(totals: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per day that has a line, from totals that went through `match_products`.
 
     The order is named for the day's earliest departure, even if nothing on that flight is in
-    the catalog. Lines are reduced per flight number first, so a day never gathers them.
+    the catalog.
     """
     is_crew_line = has_product() & (F.col("delivery_code") == settings.crew_code)
-    flights = totals.groupBy(*DAY, "flight_no").agg(
+    days = totals.groupBy(DAY).agg(
         F.min("departure_date").alias("order_date"),
-        F.min(F.when(has_product(), F.col("departure_date"))).alias("first_line_date"),
+        order_ref(F.min("departure_date"), settings).alias("ref"),
         F.count_if(has_product()).alias("line_count"),
         sum_where(has_product(), "quantity").alias("total_qty"),
         F.bool_or(is_crew_line).alias("needs_calendar_event"),
     )
-    days = flights.groupBy(*DAY).agg(
-        F.min("order_date").alias("order_date"),
-        order_ref(F.min("order_date"), settings).alias("ref"),
-        F.sum("line_count").alias("line_count"),
-        F.sum("total_qty").alias("total_qty"),
-        F.bool_or("needs_calendar_event").alias("needs_calendar_event"),
-        flight_list().alias("flights"),
-    )
     return days.where(F.col("line_count") > 0)
 
 
+def flight_list(lines: DataFrame, position: str = "pos") -> DataFrame:
+    """Each day's `flights`: its flight numbers as one text, by their first `position`.
+
+    Lines are reduced per flight number first, so a day gathers no more than the text shows.
+    """
+    flights = lines.groupBy(*DAY, "flight_no").agg(F.min(position).alias("first"))
+    in_order = F.sort_array(F.collect_list(F.struct("first", "flight_no")))["flight_no"]
+    return flights.groupBy(DAY).agg(F.array_join(in_order, ", ").alias("flights"))
+
+
 def flag_ref_collisions(headers: DataFrame) -> DataFrame:
     """Add `ref_collision`: a later service date has the same ref, and wins it.
 

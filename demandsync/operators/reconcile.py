@@ -59,10 +59,8 @@ def lines_of_live_orders(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     return lines.join(live_lookups(lookup).select(*DAY, "ref", "order_id"), DAY)
 
 
-def match_existing_lines(
-    lines: DataFrame, lookup: DataFrame, terminator: str = "", name: str = "match"
-) -> DataFrame:
-    """Add, as a struct, the first line of the live stored order that a wanted line stands for.
+def match_existing_lines(lines: DataFrame, lookup: DataFrame, terminator: str = "") -> DataFrame:
+    """Add `match`: the first line of the live stored order that a wanted line stands for.
 
     A stored line qualifies if it has the same product and its text starts with the flight
     number followed by `terminator`, ignoring case.
@@ -88,13 +86,13 @@ def match_existing_lines(
         .select("*", "line.product_id", F.left("text", "length").alias("text_start"))
     )
     match = F.struct("line_pos", "line.*", F.col("resource_id").alias("order_resource_id"))
-    first = first_in_group(starts, key, ["line_pos"]).select(*key, match.alias(name))
+    first = first_in_group(starts, key, ["line_pos"]).select(*key, match.alias("match"))
     return wanted.join(first, key, "left").drop("text_start")
 
 
 def is_new_line() -> Column:
     """Whether a line has no `match`. A line that has one may still lack an id."""
-    return F.col("match").isNull()
+    return F.col("match.line_pos").isNull()
 
 
 def find_new_lines(matched: DataFrame) -> DataFrame:
@@ -168,7 +166,7 @@ def decide_order_action(lookup: DataFrame, diff: DataFrame) -> DataFrame:
 def orders_to_create(lookup: DataFrame) -> DataFrame:
     """The wanted orders without a live stored one. No line needs comparing to know them."""
     missing = lookup.where(F.col("state") != "live")
-    return missing.select(*DAY, "ref", "order_date", "needs_calendar_event", "flights")
+    return missing.select(*DAY, "ref", "order_date", "needs_calendar_event")
 
 
 def held_orders(headers: DataFrame, actions: DataFrame) -> DataFrame:

@@ -69,13 +69,13 @@ def unsent_new_lines(spark: SparkSession, source: str) -> DataFrame:
 def stale_order_lines(spark: SparkSession, source: str) -> DataFrame:
     """List the lines that the caterer still holds although no booking wants them."""
     run = reconcile_all(spark, source)
-    return order_audits.stale_order_lines(run.orders, run.lookup, run.live(run.matched))
+    return order_audits.stale_order_lines(run.orders, run.lookup, run.matched)
 
 
 def prefix_match_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find wanted lines that take another flight's line because one number starts the other."""
     run = reconcile_all(spark, source)
-    return order_audits.prefix_match_conflicts(run.live(run.matched), run.lookup)
+    return order_audits.prefix_match_conflicts(run.matched, run.lookup)
 
 
 def held_orders(spark: SparkSession, source: str) -> DataFrame:
@@ -128,7 +128,7 @@ def unresolved_write_failures(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_creates(spark: SparkSession, source: str) -> DataFrame:
-    """Find orders that were created more than once, sooner than the listing would show them."""
+    """Find orders that may have been created twice, sooner than the listing would show them."""
     return write_calls.repeated_creates(read_table(spark, source, "responses"))
 
 

@@ -57,23 +57,55 @@ def daily_sync_cycle(
     output = output or scratch_folder(spark)
     tables = narrow_to_horizon(scan_booking_tables(spark, source), horizon)
     screened = materialize(screen_demand(join_booking_star(tables)))
-    demand = filter_valid_demand(screened)
-    wanted = WantedOrders(spark, source, demand, settings)
+    wanted = WantedOrders(spark, source, filter_valid_demand(screened), settings)
+    _, (run, requests) = in_parallel(
+        spark,
+        lambda: _report_demand(screened, output, horizon),
+        lambda: _order(wanted, output, horizon, rules),
+    )
+    return _summary(tables.flights, wanted.demand, run, requests)
+
+
+def _set_aside(rows: DataFrame, output: str, table: str, horizon: Horizon) -> None:
+    replace_dates(rows, f"{output}/{outputs.daily(table)}", horizon.dates)
+
+
+def _report_demand(screened: DataFrame, output: str, horizon: Horizon) -> None:
+    """Write what follows from the bookings alone, so that the kitchen waits for nothing else."""
+    demand, rejects = filter_valid_demand(screened), filter_rejected_demand(screened)
+    dates = horizon.dates
+    in_parallel(
+        screened.sparkSession,
+        lambda: replace_dates(kitchen_report(demand), f"{output}/{outputs.KITCHEN_REPORT}", dates),
+        lambda: write_json_audit(sort_demand(demand), f"{output}/{outputs.AUDIT_DEMAND}", dates),
+        lambda: _set_aside(rejects, output, outputs.REJECTED_DEMAND, horizon),
+    )
+
+
+def _order(
+    wanted: WantedOrders, output: str, horizon: Horizon, rules: MatchRules
+) -> tuple[Reconciliation, DataFrame]:
+    """Reconcile and link; return the reconciliation and the requests that now stand for it."""
+    spark, source = wanted.spark, wanted.source
     refs = distinct_refs(wanted.headers)
-    lines, order_pages, readback_pages = in_parallel(
+    lines, order_pages, readback_pages, *_ = in_parallel(
         spark,
         lambda: wanted.lines,
         lambda: stage_order_pages(spark, source, "order_pages", refs),
         lambda: stage_order_pages(spark, source, "readback_pages", refs),
+        lambda: quarantine_pages(output, "product_pages", read_product_pages(spark, source)),
     )
-    run = Reconciliation(wanted.headers, lines, order_pages, settings, rules)
-    due, linking = in_parallel(spark, lambda: run.requests, lambda: Linking(run, readback_pages))
-
-    def write(rows: DataFrame, folder: str) -> None:
-        replace_dates(rows, f"{output}/{folder}", horizon.dates)
-
-    def audit(rows: DataFrame, folder: str) -> None:
-        write_json_audit(rows, f"{output}/{folder}", horizon.dates)
+    unmatched = unmatched_products(wanted.totals)
+    run, *_ = in_parallel(
+        spark,
+        lambda: Reconciliation(wanted.headers, lines, order_pages, wanted.settings, rules),
+        lambda: write_json_audit(lines, f"{output}/{outputs.AUDIT_LINES}", horizon.dates),
+        lambda: _set_aside(unmatched, output, outputs.UNMATCHED_PRODUCTS, horizon),
+        lambda: quarantine_pages(output, "order_pages", order_pages),
+        lambda: quarantine_pages(output, "readback_pages", readback_pages),
+    )
+    linking = Linking(run, readback_pages)
+    due, links = in_parallel(spark, lambda: run.requests, lambda: linking.requests)
 
     def of_this_cycle(standing: DataFrame) -> DataFrame:
         return standing.where(in_horizon("service_date", horizon))
@@ -81,19 +113,11 @@ def daily_sync_cycle(
     outbox = Outbox(spark, f"{output}/{outputs.OUTBOX}")
     in_parallel(
         spark,
-        lambda: outbox.publish(due.unionByName(linking.requests), of_this_cycle),
-        lambda: write(kitchen_report(demand), outputs.KITCHEN_REPORT),
-        lambda: audit(sort_demand(demand), outputs.AUDIT_DEMAND),
-        lambda: audit(lines, outputs.AUDIT_LINES),
-        lambda: write(filter_rejected_demand(screened), outputs.daily(outputs.REJECTED_DEMAND)),
-        lambda: write(unmatched_products(wanted.totals), outputs.daily(outputs.UNMATCHED_PRODUCTS)),
-        lambda: write(run.held, outputs.daily(outputs.HELD_ORDERS)),
-        lambda: write(linking.unlinked, outputs.daily(outputs.UNLINKED_CREATES)),
-        lambda: quarantine_pages(output, "product_pages", read_product_pages(spark, source)),
-        lambda: quarantine_pages(output, "order_pages", order_pages),
-        lambda: quarantine_pages(output, "readback_pages", readback_pages),
+        lambda: outbox.publish(due.unionByName(links), of_this_cycle),
+        lambda: _set_aside(run.held, output, outputs.HELD_ORDERS, horizon),
+        lambda: _set_aside(linking.unlinked, output, outputs.UNLINKED_CREATES, horizon),
     )
-    return _summary(tables.flights, demand, run, of_this_cycle(outbox.standing()))
+    return run, of_this_cycle(outbox.standing())
 
 
 def _summary(

@@ -10,9 +10,10 @@ from demandsync.functions.dates import in_horizon
 from demandsync.operators import demand as demand_steps
 from demandsync.operators import lines as line_steps
 from demandsync.operators.bookings import join_booking_star
-from demandsync.operators.headers import flag_ref_collisions, order_header
+from demandsync.operators.headers import flight_list
 from demandsync.plans import outputs
 from demandsync.plans.stages import WantedOrders, product_totals, read_demand
+from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize, scratch_folder
 from demandsync.sinks.tables import replace_dates, write_by_date, write_json_audit, write_table
 from demandsync.sources.tables import scan_booking_tables
@@ -89,8 +90,11 @@ def order_headers(
     spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Name each day's order, list its flights, and flag the days whose names collide."""
-    totals = product_totals(spark, source, read_demand(spark, source))
-    return flag_ref_collisions(order_header(totals, settings))
+    wanted = WantedOrders(spark, source, settings=settings)
+    # Lines are numbered by departure date first, so the flights' order needs no numbering.
+    flights = flight_list(wanted.totals.where(line_steps.has_product()), "departure_date")
+    *leading, ref_collision = wanted.headers.columns
+    return wanted.headers.join(flights, DAY).select(*leading, "flights", ref_collision)
 
 
 def audit_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

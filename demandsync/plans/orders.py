@@ -12,12 +12,26 @@ from demandsync.config import (
     MatchRules,
     OrderSettings,
 )
-from demandsync.operators.documents import LINK_PHASE, SYNC_PHASE
-from demandsync.operators.reconcile import diff_lines, first_listed_orders, lookup_existing_order
+from demandsync.operators.documents import LINK_PHASE, SYNC_PHASE, create_payload
+from demandsync.operators.headers import flag_ref_collisions, order_header
+from demandsync.operators.reconcile import (
+    decide_order_action,
+    diff_lines,
+    first_listed_orders,
+    lines_of_live_orders,
+    lookup_existing_order,
+    orders_to_create,
+)
 from demandsync.plans import outputs
-from demandsync.plans.demand import order_headers
 from demandsync.plans.outputs import quarantine_pages
-from demandsync.plans.stages import link_all, read_orders, read_product_pages, reconcile_all
+from demandsync.plans.stages import (
+    link_all,
+    product_totals,
+    read_demand,
+    read_orders,
+    read_product_pages,
+    reconcile_all,
+)
 from demandsync.schemas import ORDER, ORDER_HEADER_JSON, PLACE
 from demandsync.session import in_parallel, scratch_folder
 from demandsync.sinks.documents import OrderDocuments
@@ -30,7 +44,8 @@ def existing_order_lookup(
 ) -> DataFrame:
     """Find the stored order for each wanted one: the first that is listed with exactly its ref."""
     orders = read_orders(spark, source, ORDER_HEADER_JSON)
-    headers = order_headers(spark, source).where(~F.col("ref_collision"))
+    totals = product_totals(spark, source, read_demand(spark, source))
+    headers = flag_ref_collisions(order_header(totals)).where(~F.col("ref_collision"))
     return lookup_existing_order(headers, orders, rules.prefer_active).select(
         *ORDER, "service_date", "state", "order_id", *PLACE, "delivery_date", "resource_id"
     )
@@ -41,7 +56,7 @@ def order_line_diff(
 ) -> DataFrame:
     """Match wanted lines to stored ones, carry over ids and prices, and flag what changed."""
     run = reconcile_all(spark, source, rules)
-    return diff_lines(run.live(run.matched)).select(
+    return lines_of_live_orders(diff_lines(run.matched), run.lookup).select(
         *ORDER,
         "pos",
         "order_id",
@@ -65,7 +80,8 @@ def order_line_diff(
 
 def order_actions(spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """A dry run: tell for each order whether it would be created, patched, blocked or left."""
-    return reconcile_all(spark, source, rules).actions.select(
+    run = reconcile_all(spark, source, rules)
+    return decide_order_action(run.lookup, diff_lines(run.matched)).select(
         *ORDER,
         "service_date",
         "order_date",
@@ -82,7 +98,7 @@ def create_payloads(
 ) -> DataFrame:
     """Build the JSON document that creates each order that the caterer lacks."""
     run = reconcile_all(spark, source, rules)
-    return run.creates(run.lines).select(*ORDER, "body")
+    return create_payload(orders_to_create(run.lookup), run.lines).select(*ORDER, "body")
 
 
 def patch_payloads(

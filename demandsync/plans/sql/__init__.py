@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_REFERENCE = re.compile(r"\{([a-z_]+)\}")
+_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
 def statement_names() -> list[str]:
@@ -25,7 +25,7 @@ def statement(name: str) -> str:
     def add(step: str) -> str:
         if step not in steps:
             text = files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
-            steps[step] = _REFERENCE.sub(lambda found: add(found[1]), text)
+            steps[step] = _PLACEHOLDER.sub(lambda found: add(found[1]), text)
         return step
 
     add(name)

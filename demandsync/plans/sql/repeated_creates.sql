@@ -1,6 +1,6 @@
-SELECT customer_id, ref, count(*) AS creates, min(received_at) AS first_created_at,
-       max(received_at) AS last_created_at
+SELECT customer_id, ref, count(*) FILTER (ok) AS accepted, count(*) FILTER (NOT ok) AS unconfirmed,
+       min(received_at) AS first_sent_at, max(received_at) AS last_sent_at
 FROM {write_calls}
-WHERE method = 'POST' AND ok
+WHERE method = 'POST' AND (ok OR status IS NULL OR status >= 500)
 GROUP BY ALL
-HAVING creates > 1
+HAVING count(*) > 1

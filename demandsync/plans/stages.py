@@ -84,20 +84,27 @@ class WantedOrders:
 
     @cached_property
     def totals(self) -> DataFrame:
+        """Demand per flight number and code, with or without a product."""
         return materialize(product_totals(self.spark, self.source, self.demand))
 
     @cached_property
     def lines(self) -> DataFrame:
+        """The order lines."""
         prices = read_table(self.spark, self.source, "prices")
         return build_order_lines(self.totals, prices, self.settings)
 
     @cached_property
     def headers(self) -> DataFrame:
+        """One row per day with lines, including the days that lose their ref."""
         return flag_ref_collisions(order_header(self.totals, self.settings))
 
 
 class Reconciliation:
-    """Wanted orders set against the caterer's, down to the requests that bring them in step."""
+    """Wanted orders set against the caterer's, down to the requests that bring them in step.
+
+    `headers` has every wanted order with the stored one it finds, and `lookup` only those that
+    own their ref. `orders` has every stored copy of every order.
+    """
 
     def __init__(
         self,
@@ -128,55 +135,61 @@ class Reconciliation:
         )
         return cls(wanted.headers, lines, parsed, wanted.settings, rules)
 
-    def live(self, lines: DataFrame) -> DataFrame:
-        """Those of `matched` or `diff` that have a live stored order. The others all look new."""
-        return reconcile.lines_of_live_orders(lines, self.lookup)
-
     @cached_property
     def matched(self) -> DataFrame:
+        """All wanted lines, each with its `match` if its order is live."""
         terminator = self.settings.flight_separator if self.rules.whole_flight_no else ""
         return reconcile.match_existing_lines(self.lines, self.lookup, terminator)
 
     @cached_property
     def diff(self) -> DataFrame:
+        """All wanted lines with their carried-over terms and change flags."""
         return materialize(reconcile.diff_lines(self.matched))
 
     @cached_property
     def actions(self) -> DataFrame:
+        """What to do about each order in `lookup`."""
         return materialize(reconcile.decide_order_action(self.lookup, self.diff))
 
-    def creates(self, lines: DataFrame) -> DataFrame:
-        """The POSTs. Their lines match nothing, so `diff` serves as well as `lines`."""
-        orders = reconcile.orders_to_create(self.lookup)
-        return documents.create_payload(orders, lines, self.settings)
-
     @cached_property
     def patches(self) -> DataFrame:
+        """The PATCH requests."""
         orders = self.actions.where(F.col("action") == reconcile.PATCH)
-        lines = documents.filter_patchable_lines(self.diff, self.rules.include_new_lines)
-        return documents.patch_payload(orders, lines, self.settings)
+        include_new_lines = self.rules.include_new_lines
+        return documents.patch_payload(orders, self.diff, self.settings, include_new_lines)
 
     @cached_property
     def requests(self) -> DataFrame:
-        return self.creates(self.diff).unionByName(self.patches)
+        """The POSTs and PATCHes. A create's lines are all new, and ready for use in `diff`."""
+        orders, lines = reconcile.orders_to_create(self.lookup), self.diff.where("is_new")
+        return documents.create_payload(orders, lines, self.settings).unionByName(self.patches)
 
     @cached_property
     def held(self) -> DataFrame:
+        """The days that need a request but get none."""
         return reconcile.held_orders(self.headers, self.actions)
 
 
 class Linking:
-    """The creates of a reconciliation, joined to what was read back after them."""
+    """The creates of a reconciliation, joined to what was read back after them.
+
+    `lines` are their lines with the assigned ids, and `unlinked` the creates that must wait.
+    """
 
     def __init__(self, reconciliation: Reconciliation, readback_pages: DataFrame) -> None:
         """`readback_pages` are parsed with `ORDER_LINES_JSON`."""
+        self.readback_pages = readback_pages
+        self.settings = reconciliation.settings
         creates = reconcile.orders_to_create(reconciliation.lookup)
         orders = scan_order_documents(readback_pages)
-        created = materialize(readback.lookup_created_order(creates, orders))
-        self.readback_pages = readback_pages
-        self.lines = readback.backfill_line_ids(reconciliation.lines, created)
-        self.requests = documents.link_payload(created, self.lines, reconciliation.settings)
-        self.unlinked = readback.unlinked_creates(created)
+        self.created = materialize(readback.lookup_created_order(creates, orders))
+        self.lines = readback.backfill_line_ids(reconciliation.lines, self.created)
+        self.unlinked = readback.unlinked_creates(self.created)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The PATCHes that attach calendar items."""
+        return documents.link_payload(self.created, materialize(self.lines), self.settings)
 
 
 def reconcile_all(

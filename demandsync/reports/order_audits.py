@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandsync.config import DEFAULT_SETTINGS, OrderSettings
 from demandsync.functions.amounts import sum_where
 from demandsync.functions.json_text import record
+from demandsync.functions.text import fold_case
 from demandsync.operators.graphs import follow_links
 from demandsync.operators.groups import first_in_group, flag_rows
 from demandsync.operators.headers import is_meal_order
@@ -19,6 +20,7 @@ from demandsync.operators.reconcile import (
     first_listed_orders,
     is_new_line,
     latest_order_copies,
+    lines_of_live_orders,
     live_lookups,
     live_orders,
     match_existing_lines,
@@ -58,10 +60,11 @@ def stale_order_lines(
 ) -> DataFrame:
     """The lines of stored meal orders that no wanted line matches."""
     held = first_listed_orders(orders.where(is_meal_order(settings))).where(~F.col("deleted"))
-    held = flag_rows(held, "wanted", lookup, ORDER)
-    lines = scan_order_lines(held, *ORDER, "line_pos", "order_id", "wanted")
-    taken = matched.where(~is_new_line()).select(*ORDER, "match.line_pos")
-    return lines.join(taken, [*ORDER, "line_pos"], "left_anti").select(
+    held = held.join(lookup.select(*ORDER, "service_date"), ORDER, "left")
+    lines = scan_order_lines(held, *DAY, "ref", "line_pos", "order_id")
+    taken = matched.where(~is_new_line()).select(*DAY, "match.line_pos")
+    reason = F.when(F.isnull("service_date"), "no_order_wanted").otherwise("line_not_wanted")
+    return lines.join(taken, taken.columns, "left_anti").select(
         *ORDER,
         "line_pos",
         "order_id",
@@ -69,30 +72,42 @@ def stale_order_lines(
         "product_id",
         "line_text",
         "qty",
-        F.when(F.col("wanted"), "line_not_wanted").otherwise("no_order_wanted").alias("reason"),
+        reason.alias("reason"),
     )
 
 
 def prefix_match_conflicts(
     matched: DataFrame, lookup: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The matched lines that would match otherwise if flight numbers were compared whole."""
-    both = match_existing_lines(
-        materialize(matched.where(~is_new_line())), lookup, settings.flight_separator, "strict"
-    )
+    """The matched lines that would match otherwise if flight numbers were compared whole.
+
+    A match that has the whole number is also the first that does, so only the few others are
+    matched a second time.
+    """
     # Each taker spells a different start of the stored line's text, so there are few of them.
-    takers = F.count("*").over(Window.partitionBy(*ORDER, "match.line_pos"))
-    compared = both.select(
-        *ORDER,
+    takers = F.count("*").over(Window.partitionBy(*DAY, "match.line_pos"))
+    taken = matched.where(~is_new_line()).select(
+        *DAY,
         "pos",
         "flight_no",
         "product_id",
         F.col("match.line_pos").alias("taken_line_pos"),
         F.col("match.line_text").alias("taken_text"),
-        F.col("strict.line_pos").alias("strict_line_pos"),
         takers.alias("takers"),
     )
-    return compared.where(~F.equal_null("taken_line_pos", "strict_line_pos"))
+    whole_number = fold_case(F.concat("flight_no", F.lit(settings.flight_separator)))
+    conflicts = materialize(taken.where(~fold_case("taken_text").startswith(whole_number)))
+    strict = match_existing_lines(conflicts, lookup, settings.flight_separator)
+    return lines_of_live_orders(strict, lookup).select(
+        *ORDER,
+        "pos",
+        "flight_no",
+        "product_id",
+        "taken_line_pos",
+        "taken_text",
+        F.col("match.line_pos").alias("strict_line_pos"),
+        "takers",
+    )
 
 
 def order_drift(lookup: DataFrame, matched: DataFrame) -> DataFrame:

@@ -75,11 +75,20 @@ def rate_limit_episodes(responses: DataFrame, max_retries: int = MAX_RETRIES) ->
 
 
 def repeated_creates(responses: DataFrame) -> DataFrame:
-    """The refs for which the order system accepted more than one create."""
-    accepted = distinct_responses(responses.where((F.col("method") == "POST") & succeeded()))
-    creates = accepted.groupBy(*ORDER).agg(
-        F.count("*").alias("creates"),
-        F.min("received_at").alias("first_created_at"),
-        F.max("received_at").alias("last_created_at"),
+    """The refs with more than one create that was accepted, or may have been.
+
+    After a timeout or a server error nobody knows whether the order was made.
+    """
+    unconfirmed = F.col("status").isNull() | (F.col("status") >= 500)
+    posts = responses.where((F.col("method") == "POST") & (succeeded() | unconfirmed))
+    creates = (
+        distinct_responses(posts)
+        .groupBy(*ORDER)
+        .agg(
+            F.count_if(succeeded()).alias("accepted"),
+            F.count_if(unconfirmed).alias("unconfirmed"),
+            F.min("received_at").alias("first_sent_at"),
+            F.max("received_at").alias("last_sent_at"),
+        )
     )
-    return creates.where(F.col("creates") > 1)
+    return creates.where(F.col("accepted") + F.col("unconfirmed") > 1)

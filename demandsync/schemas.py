@@ -78,7 +78,7 @@ ORDER_LINES = (
 )
 ORDER_HEADERS = (
     "customer_id bigint, service_date date, order_date date, ref string, line_count bigint,"
-    " total_qty bigint, needs_calendar_event boolean, flights string"
+    " total_qty bigint, needs_calendar_event boolean"
 )
 UNREADABLE_PAGES = (
     "source string, page_no bigint, customer_id bigint, reason string, body_length int,"

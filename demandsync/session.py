@@ -35,7 +35,14 @@ _SESSION_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Their results are the same in any other session."""
     merged = {**_SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("demandsync").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("demandsync").config(map=merged).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="demandsync-")
     if context.getCheckpointDir() is None:

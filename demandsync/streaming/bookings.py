@@ -232,6 +232,7 @@ def stream_reconcile(
 ) -> DataFrame:
     """Keep orders in step with arriving bookings, emitting a request only when it has changed.
 
-    This runs until the input is used up. `Reconcile(...).start()` runs every 15 minutes.
+    The command line and `Reconcile(...).start()` keep it running, with a batch every 15 minutes.
+    Called as a function, it stops once the input is used up.
     """
     return Reconcile(spark, source, output, horizon=horizon, rules=rules).drain()
