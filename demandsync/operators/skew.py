@@ -18,6 +18,10 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _PROBE_HITS = 100
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of `rows`; None if there are none.
 
@@ -25,13 +29,12 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     processed, never the result. It names at most one key per shuffle partition, since any
     further key has fewer rows than an average partition.
     """
-    settings = rows.sparkSession.conf
-    hot_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     hits = min(_PROBE_HITS, hot_rows)
     fingerprint = F.xxhash64(*key)
     sizes = rows.select(*key).sample(hits / hot_rows, seed=0).groupBy(fingerprint).count()
     hottest = sizes.where(F.col("count") >= hits).orderBy(F.desc("count"))
-    found = hottest.take(int(settings.get("spark.sql.shuffle.partitions")))
+    found = hottest.take(_shuffle_partitions(rows))
     return fingerprint.isin([hashed for hashed, _ in found]) if found else None
 
 
@@ -40,14 +43,16 @@ def join_many_to_one(
 ) -> DataFrame:
     """An inner or left join with a side that has one row per key, or a fixed few.
 
-    The rows of hot keys stay where they are and get their partners by broadcast, which the number
-    of hot keys bounds. All others meet in a merge join, as both sides grow with the data and
-    their compressed size says little. `many` is read twice, so it should be a scan or
-    materialized.
+    The rows of hot keys are dealt out evenly, since they often lie in one file, and get their
+    partners by broadcast, which the number of hot keys bounds. All others meet in a merge join, as
+    both sides grow with the data and their compressed size says little. `many` is read more than
+    once, so it should be a scan or materialized.
     """
+    if many.select(*key).dtypes != one.select(*key).dtypes:
+        raise TypeError(f"{key} must have the same types on both sides, or they would hash apart")
     is_hot = hot_key_test(many, key)
     if is_hot is None:
         return many.join(one.hint("merge"), list(key), how)
     usual = many.where(~is_hot).join(one.hint("merge"), list(key), how)
-    hot = many.where(is_hot).join(F.broadcast(one.where(is_hot)), list(key), how)
-    return usual.unionByName(hot)
+    hot = many.where(is_hot).repartition(_shuffle_partitions(many))
+    return usual.unionByName(hot.join(F.broadcast(one.where(is_hot)), list(key), how))

@@ -26,7 +26,8 @@ _SCHEMA = (
 
 def flight_totals_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored totals."""
-    return KeyedTable(spark, f"{output}/{outputs.FLIGHT_TOTALS}", _SCHEMA, FLIGHT_CODE)
+    path = f"{output}/{outputs.FLIGHT_TOTALS}"
+    return KeyedTable(spark, path, _SCHEMA, FLIGHT_CODE, sort_by=["service_date"])
 
 
 def _totals(tables: BookingTables) -> DataFrame:

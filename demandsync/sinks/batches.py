@@ -76,6 +76,7 @@ class KeyedTable:
 
     A batch holds only the keys it changes, so its cost does not grow with the table. After every
     `snapshot_every` batches the whole table is saved once, which bounds the work of a reader.
+    A snapshot is sorted by `sort_by` and the key, so that a range of them is read from few files.
     """
 
     def __init__(
@@ -84,9 +85,11 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        sort_by: Sequence[str] = (),
         snapshot_every: int = 96,
     ) -> None:
         self.key = list(key)
+        self.order = list(dict.fromkeys([*sort_by, *key]))
         self.snapshot_every = snapshot_every
         self.changes = BatchLog(spark, f"{path}/changes", f"{schema}, removed boolean")
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
@@ -96,7 +99,7 @@ class KeyedTable:
         """Store rows whose `removed` flag tells a deleted key from a new value; return them."""
         stored = self.changes.append(batch_id, changes)
         if len(self.changes.batch_ids(after=self.snapshots.last_batch_id())) >= self.snapshot_every:
-            self.snapshots.append(batch_id, self.read(before=batch_id + 1))
+            self.snapshots.append(batch_id, self.read(before=batch_id + 1).orderBy(self.order))
         return stored
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ class Outbox:
     """A log of requests and withdrawals, in which one request stands per order and phase."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY)
+        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, sort_by=["service_date"])
 
     def publish(
         self,

@@ -1,21 +1,31 @@
-"""Each job's result restated as plain DuckDB SQL over the input tables.
+"""Load the DuckDB SQL that restates the jobs' results, from the `sql` folders beside the jobs.
 
-The statements favour clarity over speed and share no code with the jobs, which makes them an
-independent check. A statement can read another one by writing its file name in braces.
+The statements favour clarity over speed and share no code with the jobs, which makes them a
+check on those. A statement can read another one by writing its name in braces.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
+@cache
+def _texts() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in ("demandsync.plans", "demandsync.streaming")
+        for file in files(package).joinpath("sql").iterdir()
+        if file.name.endswith(".sql")
+    }
+
+
 def statement_names() -> list[str]:
     """The names of all statements."""
-    names = (entry.name for entry in files(__name__).iterdir())
-    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
+    return sorted(_texts())
 
 
 def statement(name: str) -> str:
@@ -24,8 +34,7 @@ def statement(name: str) -> str:
 
     def add(step: str) -> str:
         if step not in steps:
-            text = files(__name__).joinpath(f"{step}.sql").read_text(encoding="utf-8")
-            steps[step] = _PLACEHOLDER.sub(lambda found: add(found[1]), text)
+            steps[step] = _PLACEHOLDER.sub(lambda found: add(found[1]), _texts()[step])
         return step
 
     add(name)

@@ -57,6 +57,9 @@ class BookingJob(StreamJob):
     def arrivals(self) -> DataFrame:
         return self._stream("bookings")
 
+    def _day_table(self, name: str, schema: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, DAY, ["service_date"])
+
     def _advance(self, bookings: DataFrame, batch_id: int) -> tuple[DataFrame, BookingTables]:
         """Store the batch's new current versions; return them and the tables as they then stand."""
         arrived = materialize(latest_booking(bookings))
@@ -78,7 +81,7 @@ class MealDemand(BookingJob):
 
     @cached_property
     def demand(self) -> KeyedTable:
-        return self._table("demand", DEMAND, DAY)
+        return self._day_table("demand", DEMAND)
 
     def arrivals(self) -> DataFrame:
         bookings = self._stream("bookings").withColumn("is_line", F.lit(False))
@@ -109,7 +112,7 @@ class CutoffOrders(BookingJob):
 
     @cached_property
     def lines(self) -> KeyedTable:
-        return self._table("order_lines", ORDER_LINES, DAY)
+        return self._day_table("order_lines", ORDER_LINES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         reason = (
@@ -155,8 +158,8 @@ class Reconcile(BookingJob):
         self.rules = rules
         self.settings = settings
         self.horizons = self._log("horizons", "as_of date, lead_days int, days int")
-        self.headers = self._table("order_headers", ORDER_HEADERS, DAY)
-        self.lines = self._table("order_lines", ORDER_LINES, DAY)
+        self.headers = self._day_table("order_headers", ORDER_HEADERS)
+        self.lines = self._day_table("order_lines", ORDER_LINES)
         self.outbox = Outbox(spark, f"{self.folder}/outbox")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

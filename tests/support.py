@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandsync.jobs import JOBS
-from demandsync.plans.sql import statement, statement_names
 from demandsync.schemas import TABLES
+from demandsync.statements import statement, statement_names
 
 Rows = Sequence[tuple]
 

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 from random import Random
 
+import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def test_a_join_around_hot_keys_equals_a_plain_join(spark, as_on_a_cluster, keys
     assert bag(join_many_to_one(many, one, ["key"], how)) == bag(many.join(one, "key", how))
 
 
+def test_a_join_around_hot_keys_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        join_many_to_one(frame(spark, "id int", [(1,)]), spark.range(2), ["id"])
+
+
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     rows = one_third_hot(spark)
     hot = rows.where(hot_key_test(rows, ["key"]))
