@@ -55,7 +55,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     if default is inspect.Parameter.empty:
         parser.add_argument(_flag(name), type=kind, required=True, help=text)
     else:
-        parser.add_argument(_flag(name), type=kind, default=default, help=text)
+        shown = f" (default: {default})" if isinstance(default, int | date) else ""
+        parser.add_argument(_flag(name), type=kind, default=default, help=text + shown)
 
 
 def _add_horizon_options(parser: argparse.ArgumentParser, default: Horizon | None) -> None:

@@ -18,9 +18,6 @@ from demandsync.functions.text import fill, or_empty
 from demandsync.operators.headers import flight_list
 from demandsync.schemas import AMOUNT, DAY, ORDER
 
-# An order has a request that creates or updates it, and after a create one that links it.
-SYNC_PHASE, LINK_PHASE = "sync", "link"
-
 
 def filter_patchable_lines(lines: DataFrame, include_new_lines: bool = False) -> DataFrame:
     """The lines that a patch carries: those with an id, or all."""
@@ -92,7 +89,6 @@ def _requests(
     body = F.replace(to_compact_json(document), F.lit('"lines":[]'), filled)
     return orders.join(nested.hint("merge"), DAY, "left").select(
         *ORDER,
-        F.lit(SYNC_PHASE).alias("phase"),
         "service_date",
         F.lit(method).alias("method"),
         "order_id",
@@ -172,5 +168,4 @@ def link_payload(
     """
     linkable = created.where(F.col("resource_id").isNotNull())
     orders = linkable.withColumn("delivery_date", F.col("order_date"))
-    requests = patch_payload(orders, _without_discount(lines), settings)
-    return requests.withColumn("phase", F.lit(LINK_PHASE))
+    return patch_payload(orders, _without_discount(lines), settings)

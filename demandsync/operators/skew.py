@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the number of rows from which a key counts as hot.
+# The session setting for the number of rows from which a key counts as hot. Left unset, that is
+# the size of an average shuffle partition, but at least `_SMALLEST_HOT_KEY`.
 HOT_KEY_ROWS = "spark.demandsync.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_SMALLEST_HOT_KEY = 100_000
 # How often a key of just that size is expected in the probe; its size is then known to 10%.
 _PROBE_HITS = 100
 
@@ -29,13 +30,18 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     processed, never the result. It names at most one key per shuffle partition, since any
     further key has fewer rows than an average partition.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    hits = min(_PROBE_HITS, hot_rows)
+    configured = rows.sparkSession.conf.get(HOT_KEY_ROWS, None)
+    smallest = int(configured or _SMALLEST_HOT_KEY)
+    hits = min(_PROBE_HITS, smallest)
+    partitions = _shuffle_partitions(rows)
+
     fingerprint = F.xxhash64(*key)
-    sizes = rows.select(*key).sample(hits / hot_rows, seed=0).groupBy(fingerprint).count()
-    hottest = sizes.where(F.col("count") >= hits).orderBy(F.desc("count"))
-    found = hottest.take(_shuffle_partitions(rows))
-    return fingerprint.isin([hashed for hashed, _ in found]) if found else None
+    probe = rows.select(fingerprint.alias("key")).sample(hits / smallest, seed=0)
+    frequent = probe.rollup("key").count().where(F.col("count") >= hits)
+    sizes = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
+    total = sizes.pop(None, 0)
+    hot = [hashed for hashed, size in sizes.items() if configured or size >= total / partitions]
+    return fingerprint.isin(hot) if hot else None
 
 
 def join_many_to_one(

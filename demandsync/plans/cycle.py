@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,70 +56,81 @@ def daily_sync_cycle(
     create, patch and link requests. Only the horizon's dates are replaced, and a request that
     already stands is not emitted again, so the cycle can be rerun at any time.
     """
-    output = output or scratch_folder(spark)
+    cycle = _Cycle(spark, source, output or scratch_folder(spark), horizon)
     tables = narrow_to_horizon(scan_booking_tables(spark, source), horizon)
     screened = materialize(screen_demand(join_booking_star(tables)))
     wanted = WantedOrders(spark, source, filter_valid_demand(screened), settings)
-    _, (run, requests) = in_parallel(
-        spark,
-        lambda: _report_demand(screened, output, horizon),
-        lambda: _order(wanted, output, horizon, rules),
-    )
-    return _summary(tables.flights, wanted.demand, run, requests)
-
-
-def _set_aside(rows: DataFrame, output: str, table: str, horizon: Horizon) -> None:
-    replace_dates(rows, f"{output}/{outputs.daily(table)}", horizon.dates)
-
-
-def _report_demand(screened: DataFrame, output: str, horizon: Horizon) -> None:
-    """Write what follows from the bookings alone, so that the kitchen waits for nothing else."""
-    demand, rejects = filter_valid_demand(screened), filter_rejected_demand(screened)
-    dates = horizon.dates
-    in_parallel(
-        screened.sparkSession,
-        lambda: replace_dates(kitchen_report(demand), f"{output}/{outputs.KITCHEN_REPORT}", dates),
-        lambda: write_json_audit(sort_demand(demand), f"{output}/{outputs.AUDIT_DEMAND}", dates),
-        lambda: _set_aside(rejects, output, outputs.REJECTED_DEMAND, horizon),
-    )
-
 
-def _order(
-    wanted: WantedOrders, output: str, horizon: Horizon, rules: MatchRules
-) -> tuple[Reconciliation, DataFrame]:
-    """Reconcile and link; return the reconciliation and the requests that now stand for it."""
-    spark, source = wanted.spark, wanted.source
-    refs = distinct_refs(wanted.headers)
-    lines, order_pages, readback_pages, *_ = in_parallel(
-        spark,
-        lambda: wanted.lines,
-        lambda: stage_order_pages(spark, source, "order_pages", refs),
-        lambda: stage_order_pages(spark, source, "readback_pages", refs),
-        lambda: quarantine_pages(output, "product_pages", read_product_pages(spark, source)),
+    _, run = in_parallel(
+        spark, lambda: cycle.report_demand(screened), lambda: cycle.reconcile(wanted, rules)
     )
-    unmatched = unmatched_products(wanted.totals)
-    run, *_ = in_parallel(
-        spark,
-        lambda: Reconciliation(wanted.headers, lines, order_pages, wanted.settings, rules),
-        lambda: write_json_audit(lines, f"{output}/{outputs.AUDIT_LINES}", horizon.dates),
-        lambda: _set_aside(unmatched, output, outputs.UNMATCHED_PRODUCTS, horizon),
-        lambda: quarantine_pages(output, "order_pages", order_pages),
-        lambda: quarantine_pages(output, "readback_pages", readback_pages),
-    )
-    linking = Linking(run, readback_pages)
-    due, links = in_parallel(spark, lambda: run.requests, lambda: linking.requests)
-
-    def of_this_cycle(standing: DataFrame) -> DataFrame:
-        return standing.where(in_horizon("service_date", horizon))
-
-    outbox = Outbox(spark, f"{output}/{outputs.OUTBOX}")
-    in_parallel(
+    orders, links, _ = in_parallel(
         spark,
-        lambda: outbox.publish(due.unionByName(links), of_this_cycle),
-        lambda: _set_aside(run.held, output, outputs.HELD_ORDERS, horizon),
-        lambda: _set_aside(linking.unlinked, output, outputs.UNLINKED_CREATES, horizon),
+        lambda: cycle.send_orders(run),
+        lambda: cycle.send_links(run),
+        lambda: cycle.report_lines(wanted),
     )
-    return run, of_this_cycle(outbox.standing())
+    return _summary(tables.flights, wanted.demand, run, orders.unionByName(links))
+
+
+@dataclass(frozen=True)
+class _Cycle:
+    """The steps of one cycle. Each writes only the horizon's part of its dated tables."""
+
+    spark: SparkSession
+    source: str
+    output: str
+    horizon: Horizon
+
+    def report_demand(self, screened: DataFrame) -> None:
+        """Write what follows from the bookings alone, the kitchen's list first."""
+        demand = filter_valid_demand(screened)
+        self._write(kitchen_report(demand), outputs.KITCHEN_REPORT)
+        self._audit(sort_demand(demand), outputs.AUDIT_DEMAND)
+        self._write(filter_rejected_demand(screened), outputs.daily(outputs.REJECTED_DEMAND))
+
+    def report_lines(self, wanted: WantedOrders) -> None:
+        """Write the order lines, and what the catalog could not supply."""
+        self._audit(wanted.lines, outputs.AUDIT_LINES)
+        self._write(unmatched_products(wanted.totals), outputs.daily(outputs.UNMATCHED_PRODUCTS))
+        quarantine_pages(self.output, "product_pages", read_product_pages(self.spark, self.source))
+
+    def reconcile(self, wanted: WantedOrders, rules: MatchRules) -> Reconciliation:
+        """Look the wanted orders up among the stored ones."""
+        pages = self._read_pages("order_pages", wanted.headers)
+        return Reconciliation(wanted.headers, wanted.lines, pages, wanted.settings, rules)
+
+    def send_orders(self, run: Reconciliation) -> DataFrame:
+        """Publish the creates and patches, and return those that stand."""
+        due = run.requests
+        return self._publish(due, outputs.ORDER_OUTBOX, run.held, outputs.HELD_ORDERS)
+
+    def send_links(self, run: Reconciliation) -> DataFrame:
+        """Publish the links of the creates that were read back, and return those that stand."""
+        linking = Linking(run, self._read_pages("readback_pages", run.lookup))
+        due = linking.requests
+        return self._publish(due, outputs.LINK_OUTBOX, linking.unlinked, outputs.UNLINKED_CREATES)
+
+    def _read_pages(self, name: str, headers: DataFrame) -> DataFrame:
+        pages = stage_order_pages(self.spark, self.source, name, distinct_refs(headers))
+        quarantine_pages(self.output, name, pages)
+        return pages
+
+    def _publish(self, due: DataFrame, queue: str, unsent: DataFrame, report: str) -> DataFrame:
+        outbox = Outbox(self.spark, f"{self.output}/{queue}")
+        of_this_cycle = in_horizon("service_date", self.horizon)
+        standing, _ = in_parallel(
+            self.spark,
+            lambda: outbox.publish(due, covered=lambda requests: requests.where(of_this_cycle)),
+            lambda: self._write(unsent, outputs.daily(report)),
+        )
+        return standing
+
+    def _write(self, rows: DataFrame, table: str) -> None:
+        replace_dates(rows, f"{self.output}/{table}", self.horizon.dates)
+
+    def _audit(self, rows: DataFrame, table: str) -> None:
+        write_json_audit(rows, f"{self.output}/{table}", self.horizon.dates)
 
 
 def _summary(

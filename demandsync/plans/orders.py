@@ -12,7 +12,7 @@ from demandsync.config import (
     MatchRules,
     OrderSettings,
 )
-from demandsync.operators.documents import LINK_PHASE, SYNC_PHASE, create_payload
+from demandsync.operators.documents import create_payload
 from demandsync.operators.headers import flag_ref_collisions, order_header
 from demandsync.operators.reconcile import (
     decide_order_action,
@@ -108,14 +108,6 @@ def patch_payloads(
     return reconcile_all(spark, source, rules).patches.select(*ORDER, "order_id", "body")
 
 
-def _publish(requests: DataFrame, output: str, phase: str, batch_id: int | None) -> DataFrame:
-    """Make `requests` the standing requests of their phase, and return them from the outbox."""
-    outbox = Outbox(requests.sparkSession, f"{output}/{outputs.OUTBOX}")
-    in_phase = F.col("phase") == phase
-    outbox.publish(requests, lambda standing: standing.where(in_phase), batch_id)
-    return outbox.standing().where(in_phase).select(REQUEST_COLUMNS)
-
-
 def sync_orders(
     spark: SparkSession,
     source: str,
@@ -131,14 +123,15 @@ def sync_orders(
     output = output or scratch_folder(spark)
     run = reconcile_all(spark, source, rules, settings)
     due, held = run.requests, run.held
+    outbox = Outbox(spark, f"{output}/{outputs.ORDER_OUTBOX}")
     standing, *_ = in_parallel(
         spark,
-        lambda: _publish(due, output, SYNC_PHASE, batch_id),
+        lambda: outbox.publish(due, batch_id),
         lambda: write_table(held, f"{output}/{outputs.HELD_ORDERS}"),
         lambda: quarantine_pages(output, "order_pages", run.order_pages),
         lambda: quarantine_pages(output, "product_pages", read_product_pages(spark, source)),
     )
-    return standing
+    return standing.select(REQUEST_COLUMNS)
 
 
 def sync_orders_strict(
@@ -176,13 +169,14 @@ def link_created_orders(
     """
     output = output or scratch_folder(spark)
     linking = link_all(spark, source, rules, settings)
+    outbox = Outbox(spark, f"{output}/{outputs.LINK_OUTBOX}")
     standing, *_ = in_parallel(
         spark,
-        lambda: _publish(linking.requests, output, LINK_PHASE, batch_id),
+        lambda: outbox.publish(linking.requests, batch_id),
         lambda: write_table(linking.unlinked, f"{output}/{outputs.UNLINKED_CREATES}"),
         lambda: quarantine_pages(output, "readback_pages", linking.readback_pages),
     )
-    return standing
+    return standing.select(REQUEST_COLUMNS)
 
 
 def order_document_upsert(

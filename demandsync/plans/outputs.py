@@ -21,7 +21,8 @@ SEASONAL_FACTORS = "seasonal_factors"
 AUDIT_DEMAND = "audit/demand"
 AUDIT_LINES = "audit/lines"
 
-OUTBOX = "outbox"
+ORDER_OUTBOX = "outbox/orders"
+LINK_OUTBOX = "outbox/links"
 ORDER_DOCUMENTS = "order_documents"
 
 REJECTED_DEMAND = "quarantine/demand"

@@ -80,6 +80,10 @@ ORDER_HEADERS = (
     "customer_id bigint, service_date date, order_date date, ref string, line_count bigint,"
     " total_qty bigint, needs_calendar_event boolean"
 )
+REQUESTS = (
+    "customer_id bigint, ref string, service_date date, method string, order_id bigint,"
+    " line_count int, body string"
+)
 UNREADABLE_PAGES = (
     "source string, page_no bigint, customer_id bigint, reason string, body_length int,"
     " body string"

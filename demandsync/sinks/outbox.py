@@ -7,58 +7,57 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandsync.schemas import ORDER
+from demandsync.schemas import ORDER, REQUESTS
 from demandsync.sinks.batches import KeyedTable
 
-_SCHEMA = (
-    "customer_id bigint, ref string, phase string, service_date date, method string,"
-    " order_id bigint, line_count int, body string, digest string"
-)
-_KEY = [*ORDER, "phase"]
-
 # What a sender needs of a request.
 REQUEST_COLUMNS = [*ORDER, "method", "order_id", "body"]
 
 
 class Outbox:
-    """A log of requests and withdrawals, in which one request stands per order and phase."""
+    """A log of requests and withdrawals, in which at most one request stands per order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, _KEY, sort_by=["service_date"])
+        schema = f"{REQUESTS}, digest string"
+        self._table = KeyedTable(spark, path, schema, ORDER, sort_by=["service_date"])
 
     def publish(
         self,
         due: DataFrame,
-        covered: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
-    ) -> None:
+        covered: Callable[[DataFrame], DataFrame] = lambda standing: standing,
+    ) -> DataFrame:
         """Write one batch: the due requests that do not stand yet, and the withdrawals.
 
         `covered` picks the standing requests that this run has looked at again; those that are
-        no longer due are withdrawn. The batch takes the next free id unless one is given.
-        Publishing the same requests again, under any id, adds no request.
+        no longer due are withdrawn, and those that stand afterwards are returned. The batch takes
+        the next free id unless one is given. Publishing the same requests again, under any id,
+        adds no request.
         """
-        next_id = self._table.changes.next_batch_id()
+        batches = self._table.changes
+        last_id = batches.last_batch_id()
         if batch_id is None:
-            batch_id = next_id
-        elif self._table.changes.has(batch_id):
-            return
-        elif batch_id < next_id:
-            raise ValueError(f"batch {batch_id} would come before batch {next_id - 1}")
-        standing = covered(self._table.read(before=batch_id))
-        digest = F.sha2(F.concat_ws(" ", "method", "order_id", "body"), 256)
-        compared = due.withColumn("digest", digest).join(
-            standing.select(*_KEY, F.col("digest").alias("standing_digest")), _KEY, "full"
-        )
-        # The null test spares a request that is new from being hashed for the comparison.
-        differs = F.col("standing_digest").isNull() | ~F.equal_null("digest", "standing_digest")
-        changes = compared.where(differs).withColumn("removed", F.col("method").isNull())
-        self._table.merge(batch_id, changes)
+            batch_id = last_id + 1
+        if batch_id > last_id:
+            self._table.merge(batch_id, _changes(covered(self.standing()), due))
+        elif not batches.has(batch_id):
+            raise ValueError(f"batch {batch_id} would come before batch {last_id}")
+        return covered(self.standing())
 
     def standing(self) -> DataFrame:
         """The requests that were neither replaced nor withdrawn."""
         return self._table.read()
 
     def history(self) -> DataFrame:
-        """Every request and withdrawal, with its `batch`."""
-        return self._table.changes.read().withColumnRenamed("removed", "withdrawn")
+        """Every request, and every withdrawal as a `removed` row, with its `batch`."""
+        return self._table.changes.read()
+
+
+def _changes(standing: DataFrame, due: DataFrame) -> DataFrame:
+    """Compare by digest, so that the bodies of standing requests are not even read."""
+    digest = F.sha2(F.concat_ws(" ", "method", "order_id", "body"), 256)
+    known = standing.select(*ORDER, F.col("digest").alias("standing_digest"))
+    compared = due.withColumn("digest", digest).join(known, ORDER, "full")
+    # With an empty outbox the null test folds away, and no body is built just to be compared.
+    differs = F.col("standing_digest").isNull() | ~F.equal_null("digest", "standing_digest")
+    return compared.where(differs).withColumn("removed", F.col("method").isNull())

@@ -166,7 +166,7 @@ class Reconcile(BookingJob):
         advanced, tables = self._advance(batch, batch_id)
         days = self._days_to_order(tables.flights, advanced, batch_id)
         refs = self._store_wanted_orders(narrow_to_days(tables, days), days, batch_id)
-        self.outbox.publish(self._requests(refs), refs.keep, batch_id)
+        self.outbox.publish(self._requests(refs), batch_id, covered=refs.keep)
 
     def _days_to_order(self, flights: DataFrame, advanced: DataFrame, batch_id: int) -> DataFrame:
         """The horizon's days that the batch touched, or that the previous horizon lacked.

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from demandsync import filesystem
 from demandsync.session import scratch_folder
 from demandsync.sinks.batches import BatchLog, KeyedTable
 from demandsync.sources.tables import stream_table
@@ -52,6 +53,10 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = CYCLE_INTERVAL) -> StreamingQuery:
         """Start or resume. Without an interval, stop once the present input is used up."""
+        contents = filesystem.child_names(self.spark, self.folder)
+        if contents and "checkpoint" not in contents:
+            # Batch ids would start again, and the tables would take the new batches for replays.
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint; use a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.arrivals()

@@ -21,7 +21,7 @@ from tests.worked_example import (
 
 def test_the_life_of_an_order(spark, tmp_path):
     source, output = write_source(tmp_path / "in", TABLES), str(tmp_path / "out")
-    outbox = Outbox(spark, f"{output}/outbox")
+    orders, links = (Outbox(spark, f"{output}/outbox/{queue}") for queue in ("orders", "links"))
     created = page(stored_order(*map(stored_line, STORED_LINES)))
 
     def cycle() -> list[tuple]:
@@ -38,14 +38,14 @@ def test_the_life_of_an_order(spark, tmp_path):
     add_file(source, "booking_lines", [(21, 1, 1, 8)])
     assert cycle() == [(29, "patch", 1)]
 
-    assert listed(outbox.history(), "batch", "phase", "method", "withdrawn") == [
-        (0, "sync", "POST", False),
-        (2, "link", "PATCH", False),
-        (3, "link", None, True),
-        (3, "sync", None, True),
-        (4, "sync", "PATCH", False),
+    columns = ("batch", "method", "removed")
+    assert listed(orders.history(), *columns) == [
+        (0, "POST", False),
+        (3, None, True),
+        (4, "PATCH", False),
     ]
-    lines = json.loads(outbox.standing().first().body)["lines"]
+    assert listed(links.history(), *columns) == [(2, "PATCH", False), (3, None, True)]
+    lines = json.loads(orders.standing().first().body)["lines"]
     assert {line["id"]: line["qty"] for line in lines} == {11: "14.00", 12: "6.00", 13: "8.00"}
 
 
@@ -64,7 +64,7 @@ def test_a_cycle_leaves_what_other_days_wrote(spark, tmp_path):
     daily_sync_cycle(spark, source, output, Horizon(NEXT_DAY, lead_days=0))
 
     assert first == [(CUSTOMER, "create"), (8, "no_demand"), (9, "no_lines")]
-    standing = Outbox(spark, f"{output}/outbox").standing()
+    standing = Outbox(spark, f"{output}/outbox/orders").standing()
     assert listed(standing, "service_date") == [(DAY,), (NEXT_DAY,)]
     assert spark.read.json(f"{output}/audit/demand").count() == 9
     assert spark.read.json(f"{output}/audit/lines").count() == 5

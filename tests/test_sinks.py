@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from demandsync.schemas import REQUESTS
 from demandsync.sinks.batches import BatchLog, KeyedTable
 from demandsync.sinks.outbox import Outbox
 from tests.support import bag, frame, listed
@@ -55,28 +56,24 @@ def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, tmp_path):
 
 
 def requests(spark, **bodies: str):
-    schema = (
-        "customer_id bigint, ref string, phase string, service_date date, method string,"
-        " order_id bigint, line_count int, body string"
-    )
-    rows = [(1, ref, "sync", DAY, "POST", None, 0, body) for ref, body in bodies.items()]
-    return frame(spark, schema, rows)
+    rows = [(1, ref, DAY, "POST", None, 0, body) for ref, body in bodies.items()]
+    return frame(spark, REQUESTS, rows)
 
 
 def test_the_outbox_emits_changes_and_withdraws_only_what_a_run_covers(spark, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
-    outbox.publish(requests(spark, a="1", b="1", c="1", d="1"), lambda standing: standing)
-    outbox.publish(requests(spark, a="1", b="2"), lambda standing: standing.where("ref <> 'd'"))
+    outbox.publish(requests(spark, a="1", b="1", c="1", d="1"))
+    outbox.publish(requests(spark, a="1", b="2"), covered=lambda rows: rows.where("ref <> 'd'"))
 
     second = outbox.history().where("batch = 1")
-    assert listed(second, "ref", "body", "withdrawn") == [("b", "2", False), ("c", None, True)]
+    assert listed(second, "ref", "body", "removed") == [("b", "2", False), ("c", None, True)]
     assert listed(outbox.standing(), "ref", "body") == [("a", "1"), ("b", "2"), ("d", "1")]
 
 
 def test_rerunning_an_outbox_batch_adds_nothing(spark, tmp_path):
     outbox = Outbox(spark, str(tmp_path))
     for body in "12":
-        outbox.publish(requests(spark, a=body), lambda standing: standing, batch_id=20241020)
+        outbox.publish(requests(spark, a=body), batch_id=20241020)
     assert listed(outbox.history(), "batch", "body") == [(20241020, "1")]
     with pytest.raises(ValueError, match="before batch 20241020"):
-        outbox.publish(requests(spark, a="3"), lambda standing: standing, batch_id=5)
+        outbox.publish(requests(spark, a="3"), batch_id=5)

@@ -83,7 +83,7 @@ def test_requests_are_emitted_once_and_follow_a_ref_from_day_to_day(spark, tmp_p
         job.drain()
 
     next_ref = "MealOrder_20241025"
-    assert listed(job.outbox.history(), "batch", "ref", "service_date", "withdrawn") == [
+    assert listed(job.outbox.history(), "batch", "ref", "service_date", "removed") == [
         (0, REF, DAY, False),
         (0, next_ref, NEXT_DAY, False),
         (2, REF, NEXT_DAY, False),
@@ -139,3 +139,9 @@ def test_an_older_copy_does_not_bring_a_deleted_order_back(spark, tmp_path):
     assert listed(job.drain(), "order_id") == [(1,)]
     assert job.orders.changes.batch_ids() == [0, 1, 2]
     assert listed(job.quarantine.read(), "page_no", "reason") == [(6, "empty")]
+
+
+def test_tables_without_their_checkpoint_are_not_resumed(spark, empty_source, tmp_path):
+    (tmp_path / OrderSnapshot.name / "orders").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        OrderSnapshot(spark, empty_source, str(tmp_path)).drain()
