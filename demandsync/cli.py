@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import date
@@ -139,4 +140,6 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, and show the first rows of its result."""
     options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("demandsync").setLevel(logging.INFO)
     run(build_session(), options).show(truncate=40)

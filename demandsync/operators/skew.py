@@ -6,11 +6,14 @@ millions of narrow rows, and not at all when one side is an aggregate.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # The session setting for the number of rows from which a key counts as hot. Left unset, that is
 # the size of an average shuffle partition, but at least `_SMALLEST_HOT_KEY`.
 HOT_KEY_ROWS = "spark.demandsync.hotKeyRows"
@@ -41,7 +44,10 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     sizes = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
     total = sizes.pop(None, 0)
     hot = [hashed for hashed, size in sizes.items() if configured or size >= total / partitions]
-    return fingerprint.isin(hot) if hot else None
+    if not hot:
+        return None
+    _log.info("spreading %d hot values of %s", len(hot), ", ".join(key))
+    return fingerprint.isin(hot)
 
 
 def join_many_to_one(

@@ -7,6 +7,7 @@ after a restart changes nothing. Each table must have one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -16,8 +17,11 @@ from pyspark.sql.types import StructType
 
 from demandsync import filesystem
 
+_log = logging.getLogger(__name__)
+
 NO_BATCH = -1
 _FOLDER = "batch="
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class BatchLog:
@@ -55,10 +59,13 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the batch unless it is there already, and return it as stored."""
-        if not self.has(batch_id):
-            rows.select(self.columns).write.mode("overwrite").option(
-                "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-            ).parquet(self._folder(batch_id))
+        folder = self._folder(batch_id)
+        if self.has(batch_id):
+            _log.info("kept %s, which was complete already", folder)
+        else:
+            writer = rows.select(self.columns).write.option(_MARK_SUCCESS, "true")
+            writer.mode("overwrite").parquet(folder)
+            _log.info("wrote %s", folder)
         return self.read([batch_id])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

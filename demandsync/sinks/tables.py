@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from demandsync import filesystem
 
+_log = logging.getLogger(__name__)
 
-def _stored(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+
+def _written(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    _log.info("wrote %s", path)
     reader = rows.sparkSession.read.format(file_format).schema(rows.schema)
     return reader.load(path).select(rows.columns)
 
@@ -25,13 +29,13 @@ def _by_date(rows: DataFrame, column: str, overwrite_mode: str) -> DataFrameWrit
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table."""
     rows.write.mode("overwrite").parquet(path)
-    return _stored(rows, path)
+    return _written(rows, path)
 
 
 def write_by_date(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table that has one folder per service date."""
     _by_date(rows, "service_date", "static").parquet(path)
-    return _stored(rows, path)
+    return _written(rows, path)
 
 
 def replace_dates(rows: DataFrame, path: str, dates: Iterable[date] = ()) -> DataFrame:
@@ -63,4 +67,4 @@ def _replace_folders(
     _by_date(rows, column, "dynamic").save(path, file_format, **options)
     for day in emptied:
         rows.drop(column).limit(0).write.save(f"{path}/{column}={day}", file_format, "overwrite")
-    return _stored(rows, path, file_format)
+    return _written(rows, path, file_format)

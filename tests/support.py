@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -91,6 +92,13 @@ def restated(source: str, name: str) -> pa.Table:
     return query(source, statement(name))
 
 
+def documented_columns(job: str) -> list[str]:
+    """The columns that the guide to results lists for a job."""
+    guide = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+    _, columns, *_ = guide.split(f"### {job}\n\n")[1].split("\n\n")
+    return re.findall(r"\w+", columns)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     found, wanted = bag(actual), bag(expected)

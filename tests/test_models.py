@@ -17,7 +17,7 @@ from demandsync.models import bundles, closing, daily, seasonal, segments
 from demandsync.plans import forecasts, planning
 from demandsync.plans.stages import read_demand
 from demandsync.sources.tables import read_tables
-from tests.support import bag, frame, listed, query, restated
+from tests.support import bag, documented_columns, frame, listed, query, restated
 
 SHARES = ["sola_share", "prepaid_share", "crew_share", "ekstra_share"]
 FLIGHT_DAYS = "customer_id bigint, flight_no string, service_date date, meals bigint"
@@ -234,4 +234,6 @@ def test_bundles_equal_a_count_of_all_subsets(spark):
     ],
 )
 def test_empty_tables_give_no_estimates(spark, empty_source, job):
-    assert job(spark, empty_source).isEmpty()
+    result = job(spark, empty_source)
+    assert result.isEmpty()
+    assert result.columns == documented_columns(job.__name__)
