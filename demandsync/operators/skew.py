@@ -42,6 +42,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     probe = rows.select(fingerprint.alias("key")).sample(hits / smallest, seed=0)
     frequent = probe.rollup("key").count().where(F.col("count") >= hits)
     sizes = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
+    # A fingerprint is never null, so the null key is the rollup's grand total.
     total = sizes.pop(None, 0)
     hot = [hashed for hashed, size in sizes.items() if configured or size >= total / partitions]
     if not hot:

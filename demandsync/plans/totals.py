@@ -72,7 +72,8 @@ def demand_incremental_merge(
     tables = scan_booking_tables(spark, source)
     table = flight_totals_table(spark, output or scratch_folder(spark))
     is_earlier = F.col("booked_at") < F.lit(since).cast("timestamp_ntz")
-    table.upsert(0, _totals(replace(tables, bookings=tables.bookings.where(is_earlier))))
+    if not table.exists():
+        table.upsert(0, _totals(replace(tables, bookings=tables.bookings.where(is_earlier))))
 
     before = table.read()
     merge_increment(table, tables, tables.bookings.where(~is_earlier | F.isnull("booked_at")))

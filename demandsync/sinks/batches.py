@@ -102,6 +102,10 @@ class KeyedTable:
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
         self.columns = self.snapshots.columns
 
+    def exists(self) -> bool:
+        """Whether any batch has been stored."""
+        return self.changes.last_batch_id() != NO_BATCH
+
     def merge(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Store rows whose `removed` flag tells a deleted key from a new value; return them."""
         stored = self.changes.append(batch_id, changes)

@@ -22,8 +22,9 @@ class OrderDocuments:
 
     def start(self, orders: DataFrame) -> None:
         """Fill a new table with stored orders. A table that exists is left alone."""
-        unsent = {"origin": F.lit("kept"), "sent_body": F.lit(None).cast("string")}
-        self._table.upsert(0, orders.withColumns(unsent))
+        if not self._table.exists():
+            unsent = {"origin": F.lit("kept"), "sent_body": F.lit(None).cast("string")}
+            self._table.upsert(0, orders.withColumns(unsent))
 
     def merge(self, requests: DataFrame) -> None:
         """Insert the POSTs and let the PATCHes replace their documents, all at once."""
