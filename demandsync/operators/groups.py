@@ -76,7 +76,7 @@ def add_running(
     is_hot = hot_key_test(rows, group)
     if is_hot is None:
         return rows.withColumns(plain)
-    hot = _add_running_in_pieces(rows.where(is_hot), group, order, columns)
+    hot = add_running_in_pieces(rows.where(is_hot), group, order, columns)
     return rows.where(~is_hot).withColumns(plain).unionByName(hot)
 
 
@@ -88,10 +88,13 @@ def number_rows(
     return counted.withColumn(name, (or_zero(name) + 1).cast("int"))
 
 
-def _add_running_in_pieces(
+def add_running_in_pieces(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    """Cut the sorted rows into even pieces, work within each, and carry totals across the cuts."""
+    """Cut the sorted rows into even pieces, work within each, and carry totals across the cuts.
+
+    This is for a few large groups, or for one order over all rows if `group` is empty.
+    """
     ranges = rows.repartitionByRange(*group, *order)
     pieces = materialize(ranges.withColumn("_piece", F.spark_partition_id()))
     piece = [*group, "_piece"]
