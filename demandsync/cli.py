@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandsync.config import LEAD_DAYS, Horizon, MatchRules, OrderSettings
 from demandsync.jobs import JOBS, STREAMS
+from demandsync.plans import outputs
 from demandsync.session import build_session
 from demandsync.sinks.tables import write_table
 from demandsync.sources.database import Database
@@ -125,20 +126,19 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run the job. A job that writes nothing itself has its result stored under its name."""
+    """Run the job and store its whole result under its name; a stream's, once it has stopped."""
     arguments = job_arguments(options)
     if options.job in STREAMS:
         stream = STREAMS[options.job](spark, files_per_batch=options.files_per_batch, **arguments)
         stream.start(None if options.drain else options.every).awaitTermination()
-        return stream.result()
-    result = JOBS[options.job](spark, **arguments)
-    if "output" in arguments:
-        return result
-    return write_table(result, f"{options.output}/{options.job}")
+        result = stream.result()
+    else:
+        result = JOBS[options.job](spark, **arguments)
+    return write_table(result, f"{options.output}/{outputs.RESULTS}/{options.job}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line, and show the first rows of its result."""
+    """Run the job named on the command line, and show the first rows of its stored result."""
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("demandsync").setLevel(logging.INFO)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from demandsync.sinks.tables import write_table
 from demandsync.sources.pages import find_unreadable
 
+RESULTS = "results"
+
 BOOKING_TABLES = "booking_tables"
 PRODUCTS = "products"
 EXISTING_ORDERS = "existing_orders"

@@ -10,7 +10,14 @@ import pytest
 from demandsync import Horizon, MatchRules, OrderSettings, cli
 from demandsync.jobs import JOBS
 from demandsync.session import scratch_folder, shared_folder
-from tests.support import listed, session_settings, write_source
+from tests.support import (
+    STATEMENTS,
+    assert_same_rows,
+    listed,
+    restated,
+    session_settings,
+    write_source,
+)
 from tests.worked_example import NEXT_DAY, TABLES
 
 
@@ -67,7 +74,17 @@ def test_jobs_reports_and_streams_run_from_their_options(spark, tmp_path):
     assert listed(run("meal_demand_horizon --as-of 2024-10-21"), "service_date") == [(NEXT_DAY,)]
     assert run("stream_current_bookings --drain").count() == 5
     run("source_integrity")
-    assert spark.read.parquet(f"{output}/source_integrity").count() == 7
+    assert spark.read.parquet(f"{output}/results/source_integrity").count() == 7
+
+
+@pytest.mark.parametrize("command", ["stream_write_health --drain", "demand_incremental_merge"])
+def test_a_long_result_is_stored_whole(spark, small_source, tmp_path, command):
+    job, *flags = command.split()
+    options = [job, *flags, "--source", small_source, "--output", str(tmp_path)]
+    cli.run(spark, cli.parse_arguments(options))
+    expected = restated(small_source, STATEMENTS[job])
+    assert len(expected) > 20
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/results/{job}"), expected)
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark, tmp_path):
