@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -12,24 +13,28 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_SENTINEL = f"mark_{uuid.uuid4().hex}"
 
 
 def _parse(text: Column, fields: str, finish: Callable[[Column, Column], Column]) -> Column:
     """Parse once, and hand `finish` the value and whether it was one flawless object.
 
-    `from_json` stops after the first value and ignores what follows. Inside an envelope, such
-    trailing text becomes a syntax error or hides the envelope's closing field.
+    `from_json` stops after the first value and ignores what follows. So the text is put into an
+    array, between two elements that no text can know, and must come out as the only other one.
     """
+    element = ", ".join(filter(None, [fields, f"{_SENTINEL} boolean"]))
+    mark = f'{{"{_SENTINEL}":true}}'
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<struct<{fields}>>, closed boolean, error string",
+        F.concat(F.lit(f'{{"values":[{mark},'), text, F.lit(f",{mark}]}}")),
+        f"values array<struct<{element}>>, error string",
         _STANDARD_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        alone = parsed["closed"] & (F.array_size(parsed["values"]) == 1)
-        return finish(value, parsed["error"].isNull() & alone & value.isNotNull())
+        before, value, after = (F.get(parsed["values"], place) for place in range(3))
+        alone = (F.array_size(parsed["values"]) == 3) & before[_SENTINEL] & after[_SENTINEL]
+        flawless = parsed["error"].isNull() & alone & value.isNotNull()
+        return finish(value.dropFields(_SENTINEL) if fields else value, flawless)
 
     return F.transform(F.array(envelope), unwrap)[0]
 
