@@ -16,6 +16,7 @@ from demandsync.functions.dates import format_calendar_time
 from demandsync.functions.json_text import record, to_compact_json
 from demandsync.functions.text import fill, or_empty
 from demandsync.operators.headers import flight_list
+from demandsync.operators.lines import join_orders
 from demandsync.schemas import AMOUNT, DAY, ORDER
 
 
@@ -117,7 +118,7 @@ def create_payload(
             lines=F.array(),
             calendar_event_resources=resources,
         ),
-        _without_discount(lines.join(orders, DAY, "left_semi")),
+        _without_discount(join_orders(lines, orders)),
         record(pos=F.col("pos"), **_line_terms(), calendar_event_resource_items=F.array()),
     )
 
@@ -153,7 +154,7 @@ def patch_payload(
             lines=F.array(),
             calendar_event_resources=F.array(resource),
         ),
-        sent.join(orders.select(*DAY, day, resource_id), DAY),
+        join_orders(sent, orders, day, resource_id),
         # The order system's update call spells this key with an 'e'.
         record(id=F.col("line_id"), **_line_terms(), calender_event_resource_items=items),
     )

@@ -11,6 +11,7 @@ from demandsync.functions.channels import channel_rank
 from demandsync.functions.text import fill, or_empty
 from demandsync.operators.demand import LISTING_ORDER
 from demandsync.operators.groups import first_in_group, number_rows
+from demandsync.operators.skew import smallest_hot_key
 from demandsync.schemas import AMOUNT, DAY, FLIGHT_CODE, PLACE
 
 LINE_FIELDS = [
@@ -70,6 +71,21 @@ def number_lines(matched: DataFrame) -> DataFrame:
     return number_rows(matched, "pos", DAY, LISTING_ORDER)
 
 
+def join_orders(lines: DataFrame, orders: DataFrame, *columns: Column | str) -> DataFrame:
+    """The numbered lines of `orders`, each with the given columns of its order.
+
+    `orders` has one row per day, whose `line_count` tells exactly whether any day is hot. If so,
+    each stretch of positions gets a copy of its order, and joins in a task of its own.
+    """
+    stretch = smallest_hot_key(orders)
+    if (orders.agg(F.max("line_count")).first()[0] or 0) < stretch:
+        return lines.join(orders.select(*DAY, *columns), DAY)
+    stretches = F.sequence(F.lit(0), F.expr(f"line_count div {stretch}"))
+    copies = orders.select(*DAY, *columns, F.explode(stretches).alias("stretch"))
+    placed = lines.withColumn("stretch", F.expr(f"pos div {stretch}"))
+    return placed.join(copies, [*DAY, "stretch"]).drop("stretch")
+
+
 def line_labels(matched: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Add `line_text` and `calendar_text`. They show the catalog's name, not the meal's."""
 

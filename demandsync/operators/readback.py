@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandsync.functions.dates import seconds_between
 from demandsync.operators.groups import Running, add_running, min_after
+from demandsync.operators.lines import join_orders
 from demandsync.operators.reconcile import assign_calendar_resource, first_listed_orders
 from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.sources.pages import unnest
@@ -31,7 +32,7 @@ def backfill_line_ids(lines: DataFrame, created: DataFrame) -> DataFrame:
         .groupBy(*DAY, "line.product_id", "line.line_text")
         .agg(F.max_by("line.id", "line_pos").alias("line_id"))
     )
-    ordered = lines.join(found.select(*DAY, "ref", "order_id", "resource_id"), DAY)
+    ordered = join_orders(lines, found, "ref", "order_id", "resource_id")
     with_ids = ordered.join(ids, [*DAY, "product_id", "line_text"], "left")
     return assign_calendar_resource(with_ids, F.col("resource_id"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandsync.functions.amounts import parse_amount
 from demandsync.functions.text import fold_case
 from demandsync.operators.groups import first_in_group
+from demandsync.operators.lines import join_orders
 from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.sources.pages import unnest
 
@@ -56,7 +57,7 @@ def live_lookups(lookup: DataFrame) -> DataFrame:
 
 def lines_of_live_orders(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """The wanted lines that have a live stored order, with its `ref` and `order_id`."""
-    return lines.join(live_lookups(lookup).select(*DAY, "ref", "order_id"), DAY)
+    return join_orders(lines, live_lookups(lookup), "ref", "order_id")
 
 
 def match_existing_lines(lines: DataFrame, lookup: DataFrame, terminator: str = "") -> DataFrame:
@@ -166,7 +167,7 @@ def decide_order_action(lookup: DataFrame, diff: DataFrame) -> DataFrame:
 def orders_to_create(lookup: DataFrame) -> DataFrame:
     """The wanted orders without a live stored one. No line needs comparing to know them."""
     missing = lookup.where(F.col("state") != "live")
-    return missing.select(*DAY, "ref", "order_date", "needs_calendar_event")
+    return missing.select(*DAY, "ref", "order_date", "line_count", "needs_calendar_event")
 
 
 def held_orders(headers: DataFrame, actions: DataFrame) -> DataFrame:

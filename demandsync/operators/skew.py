@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandsync.session import materialize
+
 _log = logging.getLogger(__name__)
 
 # The session setting for the number of rows from which a key counts as hot. Left unset, that is
@@ -26,6 +30,11 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def smallest_hot_key(rows: DataFrame) -> int:
+    """The number of rows below which no key counts as hot, in the session of `rows`."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, None) or _SMALLEST_HOT_KEY)
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of `rows`; None if there are none.
 
@@ -34,7 +43,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     further key has fewer rows than an average partition.
     """
     configured = rows.sparkSession.conf.get(HOT_KEY_ROWS, None)
-    smallest = int(configured or _SMALLEST_HOT_KEY)
+    smallest = smallest_hot_key(rows)
     hits = min(_PROBE_HITS, smallest)
     partitions = _shuffle_partitions(rows)
 
@@ -63,9 +72,13 @@ def join_many_to_one(
     """
     if many.select(*key).dtypes != one.select(*key).dtypes:
         raise TypeError(f"{key} must have the same types on both sides, or they would hash apart")
+    if how == "inner":
+        # Null is often the commonest key, and matches nothing.
+        many = many.where(reduce(and_, (F.col(name).isNotNull() for name in key)))
     is_hot = hot_key_test(many, key)
     if is_hot is None:
         return many.join(one.hint("merge"), list(key), how)
+    one = materialize(one)
     usual = many.where(~is_hot).join(one.hint("merge"), list(key), how)
     hot = many.where(is_hot).repartition(_shuffle_partitions(many))
     return usual.unionByName(hot.join(F.broadcast(one.where(is_hot)), list(key), how))

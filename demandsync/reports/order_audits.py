@@ -12,7 +12,7 @@ from demandsync.functions.text import fold_case
 from demandsync.operators.graphs import follow_links
 from demandsync.operators.groups import first_in_group, flag_rows
 from demandsync.operators.headers import is_meal_order
-from demandsync.operators.lines import has_product, match_products
+from demandsync.operators.lines import has_product, join_orders, match_products
 from demandsync.operators.reconcile import (
     BLOCKED,
     PATCH,
@@ -38,8 +38,8 @@ from demandsync.sources.pages import (
 
 def unsent_new_lines(diff: DataFrame, actions: DataFrame) -> DataFrame:
     """The lines of changed orders that have no id, and so are left out of the patch."""
-    changed = actions.where(F.col("action").isin(PATCH, BLOCKED)).select(*DAY, "ref", "order_id")
-    unsent = diff.where(F.col("line_id").isNull()).join(changed, DAY)
+    changed = actions.where(F.col("action").isin(PATCH, BLOCKED))
+    unsent = join_orders(diff.where(F.col("line_id").isNull()), changed, "ref", "order_id")
     return unsent.select(
         *ORDER,
         "pos",

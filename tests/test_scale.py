@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandsync import Horizon
 from demandsync.jobs import JOBS
 from demandsync.operators import narrowing
+from demandsync.operators.lines import join_orders
+from demandsync.operators.skew import HOT_KEY_ROWS
 from demandsync.plans.stages import read_demand
-from tests.support import STATEMENTS, assert_same_rows, restated
+from demandsync.schemas import DAY
+from tests.support import STATEMENTS, assert_same_rows, restated, session_settings, write_source
+from tests.worked_example import TABLES
 
 
 def plan_of(rows, capsys, mode: str = "simple") -> str:
@@ -63,6 +68,29 @@ def test_competing_lines_are_thinned_before_their_shuffle(spark, small_source, c
     assert re.search(r"hashpartitioning\(customer_id.*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_a_hot_null_key_does_not_double_the_demand_plan(spark, tmp_path, capsys):
+    lines = [*TABLES["booking_lines"], *[(None, 1, 1, 1)] * 100]
+    source = write_source(tmp_path, TABLES | {"booking_lines": lines})
+    with session_settings(spark, {HOT_KEY_ROWS: "50"}):
+        plan = plan_of(read_demand(spark, source), capsys, "formatted")
+    for table in ("flights", "departures", "bookings", "booking_lines", "extra_orders"):
+        assert plan.count(f"/{table}.parquet") == 1
+
+
+def test_the_lines_of_a_dominant_day_meet_their_order_in_many_tasks(spark, as_on_a_cluster):
+    lines = spark.range(6000).selectExpr(
+        "if(id < 4000, 0, id div 10) AS customer_id",
+        "DATE '2024-10-24' AS service_date",
+        "if(id < 4000, id, id % 10) + 1 AS pos",
+    )
+    orders = lines.groupBy(DAY).agg(F.count("*").alias("line_count"))
+    with session_settings(spark, {HOT_KEY_ROWS: "100"}):
+        joined = join_orders(lines, orders, "line_count")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000
+    assert max(sizes) < 1500
+
+
 def test_a_horizon_reaches_the_scans_of_flights_and_lines(spark, medium_source, capsys):
     plan = plan_of(read_demand(spark, medium_source, Horizon()), capsys, "formatted")
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
