@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandsync.config import DEFAULT_RULES, DEFAULT_SETTINGS, MatchRules, OrderSettings
 from demandsync.operators.bookings import join_booking_star
 from demandsync.plans.stages import (
     Reconciliation,
@@ -55,49 +56,74 @@ def demand_waterfall(spark: SparkSession, source: str) -> DataFrame:
     return demand_losses.demand_waterfall(current_lines, read_catalog(spark, source))
 
 
-def crew_meal_gaps(spark: SparkSession, source: str) -> DataFrame:
+def crew_meal_gaps(
+    spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Find flights without the crew product, and days that will get no calendar resource."""
-    return demand_losses.crew_meal_gaps(read_demand(spark, source))
+    return demand_losses.crew_meal_gaps(read_demand(spark, source), settings)
 
 
-def unsent_new_lines(spark: SparkSession, source: str) -> DataFrame:
+def unsent_new_lines(
+    spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """List the wanted lines that no patch carries, because a patch holds only lines with an id."""
-    run = reconcile_all(spark, source)
+    run = reconcile_all(spark, source, settings=settings)
     return order_audits.unsent_new_lines(run.diff, run.actions)
 
 
-def stale_order_lines(spark: SparkSession, source: str) -> DataFrame:
+def stale_order_lines(
+    spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """List the lines that the caterer still holds although no booking wants them."""
-    run = reconcile_all(spark, source)
-    return order_audits.stale_order_lines(run.orders, run.lookup, run.matched)
+    run = reconcile_all(spark, source, settings=settings)
+    return order_audits.stale_order_lines(run.orders, run.lookup, run.matched, settings)
 
 
-def prefix_match_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def prefix_match_conflicts(
+    spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Find wanted lines that take another flight's line because one number starts the other."""
-    run = reconcile_all(spark, source)
-    return order_audits.prefix_match_conflicts(run.matched, run.lookup)
+    run = reconcile_all(spark, source, settings=settings)
+    return order_audits.prefix_match_conflicts(run.matched, run.lookup, settings)
 
 
-def held_orders(spark: SparkSession, source: str) -> DataFrame:
+def held_orders(
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """List the days that get no request although they need one, with the meals at stake."""
-    return reconcile_all(spark, source).held
+    return reconcile_all(spark, source, rules, settings).held
 
 
-def unlinked_creates(spark: SparkSession, source: str) -> DataFrame:
+def unlinked_creates(
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """List the new orders that cannot get calendar items, for lack of a read-back or resource."""
-    return link_all(spark, source).unlinked
+    return link_all(spark, source, rules, settings).unlinked
 
 
-def order_drift(spark: SparkSession, source: str) -> DataFrame:
+def order_drift(
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Measure in meals how far each live order is from the bookings, in both directions."""
-    run = reconcile_all(spark, source)
+    run = reconcile_all(spark, source, rules, settings)
     return order_audits.order_drift(run.lookup, run.matched)
 
 
-def misdated_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def misdated_deliveries(
+    spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Find meals that arrive a day early or after their flight, since an order has one date."""
     demand = materialize(read_demand(spark, source))
-    run = Reconciliation.of(WantedOrders(spark, source, demand))
+    run = Reconciliation.of(WantedOrders(spark, source, demand, settings))
     return order_audits.misdated_deliveries(demand, read_catalog(spark, source), run.lookup)
 
 
@@ -106,9 +132,12 @@ def duplicate_orders(spark: SparkSession, source: str) -> DataFrame:
     return order_audits.duplicate_orders(read_orders(spark, source, ORDER_HEADER_JSON))
 
 
-def calendar_link_audit(spark: SparkSession, source: str) -> DataFrame:
+def calendar_link_audit(
+    spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Check live orders' calendar items against their resources; bad links get writes rejected."""
-    return order_audits.calendar_link_problems(read_orders(spark, source, ORDER_CALENDAR_JSON))
+    orders = read_orders(spark, source, ORDER_CALENDAR_JSON)
+    return order_audits.calendar_link_problems(orders, settings)
 
 
 def order_listing_chains(spark: SparkSession, source: str) -> DataFrame:

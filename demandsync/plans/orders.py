@@ -40,22 +40,28 @@ from demandsync.sinks.tables import write_table
 
 
 def existing_order_lookup(
-    spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Find the stored order for each wanted one: the first that is listed with exactly its ref."""
     orders = read_orders(spark, source, ORDER_HEADER_JSON)
     totals = product_totals(spark, source, read_demand(spark, source))
-    headers = flag_ref_collisions(order_header(totals)).where(~F.col("ref_collision"))
+    headers = flag_ref_collisions(order_header(totals, settings)).where(~F.col("ref_collision"))
     return lookup_existing_order(headers, orders, rules.prefer_active).select(
         *ORDER, "service_date", "state", "order_id", *PLACE, "delivery_date", "resource_id"
     )
 
 
 def order_line_diff(
-    spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Match wanted lines to stored ones, carry over ids and prices, and flag what changed."""
-    run = reconcile_all(spark, source, rules)
+    run = reconcile_all(spark, source, rules, settings)
     return lines_of_live_orders(diff_lines(run.matched), run.lookup).select(
         *ORDER,
         "pos",
@@ -78,9 +84,14 @@ def order_line_diff(
     )
 
 
-def order_actions(spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+def order_actions(
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """A dry run: tell for each order whether it would be created, patched, blocked or left."""
-    run = reconcile_all(spark, source, rules)
+    run = reconcile_all(spark, source, rules, settings)
     return decide_order_action(run.lookup, diff_lines(run.matched)).select(
         *ORDER,
         "service_date",
@@ -94,18 +105,24 @@ def order_actions(spark: SparkSession, source: str, rules: MatchRules = DEFAULT_
 
 
 def create_payloads(
-    spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Build the JSON document that creates each order that the caterer lacks."""
-    run = reconcile_all(spark, source, rules)
-    return create_payload(orders_to_create(run.lookup), run.lines).select(*ORDER, "body")
+    run = reconcile_all(spark, source, rules, settings)
+    return create_payload(orders_to_create(run.lookup), run.lines, settings).select(*ORDER, "body")
 
 
 def patch_payloads(
-    spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Build the JSON document that updates each order whose lines have changed."""
-    return reconcile_all(spark, source, rules).patches.select(*ORDER, "order_id", "body")
+    return reconcile_all(spark, source, rules, settings).patches.select(*ORDER, "order_id", "body")
 
 
 def sync_orders(
@@ -147,10 +164,13 @@ def sync_orders_strict(
 
 
 def created_line_ids(
-    spark: SparkSession, source: str, rules: MatchRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """After a create, copy the ids that the caterer assigned back onto the wanted lines."""
-    return link_all(spark, source, rules).lines.select(
+    return link_all(spark, source, rules, settings).lines.select(
         *ORDER, "pos", "order_id", "product_id", "line_text", "line_id", "resource_id"
     )
 
@@ -180,13 +200,17 @@ def link_created_orders(
 
 
 def order_document_upsert(
-    spark: SparkSession, source: str, output: str | None = None, rules: MatchRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Keep a table of each order's latest document, and merge this pass's requests into it.
 
     The first run fills the table with the live orders that a lookup by ref finds.
     """
-    run = reconcile_all(spark, source, rules)
+    run = reconcile_all(spark, source, rules, settings)
     table = OrderDocuments(spark, f"{output or scratch_folder(spark)}/{outputs.ORDER_DOCUMENTS}")
     found = first_listed_orders(run.orders, rules.prefer_active).where(~F.col("deleted"))
     _, requests = in_parallel(spark, lambda: table.start(found), lambda: run.requests)

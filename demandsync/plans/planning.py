@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandsync.config import LEAD_DAYS
+from demandsync.config import DEFAULT_SETTINGS, LEAD_DAYS, OrderSettings
 from demandsync.operators.bookings import join_booking_star
 from demandsync.plans.stages import product_totals, read_catalog, read_demand, read_orders
 from demandsync.reports import billing, booking_changes, planning, source_quality
@@ -22,9 +22,12 @@ def loading_schedule(spark: SparkSession, source: str) -> DataFrame:
     return planning.loading_schedule(scan_booking_tables(spark, source))
 
 
-def top_products_per_flight(spark: SparkSession, source: str, places: int = 3) -> DataFrame:
+def top_products_per_flight(
+    spark: SparkSession, source: str, places: int = 3, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The most ordered passenger meals of each flight number and month, for menu planning."""
-    return planning.top_products(read_demand(spark, source), read_catalog(spark, source), places)
+    demand, catalog = read_demand(spark, source), read_catalog(spark, source)
+    return planning.top_products(demand, catalog, places, settings)
 
 
 def flight_demand_anomalies(spark: SparkSession, source: str) -> DataFrame:
@@ -76,6 +79,8 @@ def order_value_rollup(spark: SparkSession, source: str) -> DataFrame:
     return billing.order_value_rollup(totals, read_table(spark, source, "prices"))
 
 
-def monthly_billing(spark: SparkSession, source: str) -> DataFrame:
+def monthly_billing(
+    spark: SparkSession, source: str, settings: OrderSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """What each customer owes per month for the live meal orders that the caterer holds."""
-    return billing.monthly_billing(read_orders(spark, source, ORDER_LINES_JSON))
+    return billing.monthly_billing(read_orders(spark, source, ORDER_LINES_JSON), settings)

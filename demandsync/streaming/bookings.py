@@ -232,10 +232,11 @@ def stream_reconcile(
     output: str | None = None,
     horizon: Horizon | None = None,
     rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Keep orders in step with arriving bookings, emitting a request only when it has changed.
 
     The command line and `Reconcile(...).start()` keep it running, with a batch every 15 minutes.
     Called as a function, it stops once the input is used up.
     """
-    return Reconcile(spark, source, output, horizon=horizon, rules=rules).drain()
+    return Reconcile(spark, source, output, horizon=horizon, rules=rules, settings=settings).drain()

@@ -14,11 +14,12 @@ from tests.support import (
     STATEMENTS,
     assert_same_rows,
     listed,
+    page,
     restated,
     session_settings,
     write_source,
 )
-from tests.worked_example import NEXT_DAY, TABLES
+from tests.worked_example import CUSTOMER, NEXT_DAY, TABLES, stored_order
 
 
 def arguments(command: str) -> dict:
@@ -52,6 +53,20 @@ def test_settings_come_from_a_file(tmp_path, capsys):
     assert "tongue" in capsys.readouterr().err
 
 
+def test_the_dry_run_the_pass_and_the_stream_follow_the_same_settings(spark, tmp_path):
+    settings = OrderSettings(ref_prefix="Galley_")
+    stored = (1, CUSTOMER, "u", page(stored_order(ref="Galley_20241024")))
+    source = write_source(tmp_path, TABLES | {"order_pages": [stored]})
+    actions, due, streamed = (
+        JOBS[job](spark, source, settings=settings)
+        for job in ("order_actions", "sync_orders", "stream_reconcile")
+    )
+    refs = ["Galley_20241024", "Galley_20241025"]
+    assert listed(actions, "ref", "action") == list(zip(refs, ["patch", "create"], strict=True))
+    assert listed(due, "ref", "method") == list(zip(refs, ["PATCH", "POST"], strict=True))
+    assert_same_rows(streamed, due)
+
+
 def test_every_parameter_of_every_job_can_be_set():
     for name, job in JOBS.items():
         parameters = set(inspect.signature(job).parameters) - {"spark"}
