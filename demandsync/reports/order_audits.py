@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsync.config import DEFAULT_SETTINGS, OrderSettings
-from demandsync.functions.amounts import sum_where
+from demandsync.functions.amounts import or_zero, sum_where
 from demandsync.functions.json_text import record
 from demandsync.functions.text import fold_case
 from demandsync.operators.graphs import follow_links
@@ -16,7 +16,6 @@ from demandsync.operators.lines import has_product, join_orders, match_products
 from demandsync.operators.reconcile import (
     BLOCKED,
     PATCH,
-    find_new_lines,
     first_listed_orders,
     is_new_line,
     latest_order_copies,
@@ -27,13 +26,7 @@ from demandsync.operators.reconcile import (
 )
 from demandsync.schemas import AMOUNT_SUM, DAY, ORDER, PLACE
 from demandsync.session import materialize
-from demandsync.sources.pages import (
-    calendar_items,
-    calendar_resources,
-    scan_order_lines,
-    stored_quantity,
-    unnest,
-)
+from demandsync.sources.pages import calendar_items, calendar_resources, scan_order_lines, unnest
 
 
 def unsent_new_lines(diff: DataFrame, actions: DataFrame) -> DataFrame:
@@ -111,25 +104,38 @@ def prefix_match_conflicts(
 
 
 def order_drift(lookup: DataFrame, matched: DataFrame) -> DataFrame:
-    """The live orders that hold more or fewer meals than are wanted, or lack wanted lines."""
-    new_lines = find_new_lines(matched).groupBy(DAY)
-    missing = new_lines.agg(
-        F.count("*").alias("missing_lines"), F.sum("qty").cast("bigint").alias("missing_meals")
-    )
-    compared = (
-        live_lookups(lookup)
-        .select(
-            *DAY,
-            "ref",
-            "order_id",
-            F.col("total_qty").alias("wanted_meals"),
-            stored_quantity().alias("held_meals"),
+    """The live orders in which any line differs from what is wanted, or cannot be read.
+
+    Differences are taken line by line, so too many of one meal never hide too few of another. A
+    line that nobody wants is all excess, and a missing one all shortfall. A line with an
+    unreadable quantity is counted, but on neither side.
+    """
+    live = live_lookups(lookup)
+    stored = scan_order_lines(live, *DAY, "line_pos").select(*DAY, "line_pos", "qty")
+    wanted = matched.select(*DAY, "match.line_pos", F.col("qty").alias("wanted"))
+    # The lines that an order lacks come together under a null `line_pos`.
+    lines = (
+        stored.unionByName(wanted, allowMissingColumns=True)
+        .groupBy(*DAY, "line_pos")
+        .agg(
+            F.max("qty").alias("held"),
+            or_zero(F.sum("wanted")).alias("wanted"),
+            F.count("wanted").alias("takers"),
         )
-        .withColumn("surplus", (F.col("held_meals") - F.col("wanted_meals")).cast(AMOUNT_SUM))
-        .join(missing, DAY, "left")
-        .fillna(0, ["missing_lines", "missing_meals"])
     )
-    return compared.where((F.col("surplus") != 0) | (F.col("missing_lines") > 0))
+    is_missing = F.col("line_pos").isNull()
+    surplus = F.when(is_missing, 0).otherwise(F.col("held")) - F.col("wanted")
+    drift = lines.groupBy(DAY).agg(
+        or_zero(F.sum("held")).cast(AMOUNT_SUM).alias("held_meals"),
+        sum_where(surplus > 0, surplus).cast(AMOUNT_SUM).alias("excess_meals"),
+        sum_where(surplus < 0, -surplus).cast(AMOUNT_SUM).alias("short_meals"),
+        sum_where(is_missing, "takers").alias("missing_lines"),
+        F.count_if(F.col("takers") == 0).alias("stale_lines"),
+        F.count_if(surplus.isNull()).alias("unreadable_lines"),
+    )
+    orders = live.select(*DAY, "ref", "order_id", F.col("total_qty").alias("wanted_meals"))
+    differs = F.greatest("excess_meals", "short_meals", "unreadable_lines") > 0
+    return orders.join(drift.where(differs), DAY)
 
 
 def misdated_deliveries(demand: DataFrame, catalog: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 from itertools import count
 
+from demandsync.config import STRICT_RULES
 from demandsync.plans import audits, orders
 from demandsync.schemas import TABLES
 from tests.support import add_file, page, query, write_source
@@ -86,4 +87,4 @@ def test_orders_stored_as_they_were_created_need_no_further_request(spark, small
 
     assert len(pages) > 50
     assert orders.sync_orders_strict(spark, source).isEmpty()
-    assert audits.order_drift(spark, source).isEmpty()
+    assert audits.order_drift(spark, source, STRICT_RULES).isEmpty()
