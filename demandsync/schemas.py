@@ -3,6 +3,8 @@
 # One order is placed per customer and service date, and is found again by customer and ref.
 DAY = ["customer_id", "service_date"]
 ORDER = ["customer_id", "ref"]
+# Refs ascend with the date, so in this order the rows that one cycle needs lie together.
+BY_REF = ["ref", "customer_id"]
 FLIGHT_CODE = [*DAY, "flight_no", "delivery_code"]
 
 # Where a product or order stands in a stored listing. Unique, and ascending in list order.

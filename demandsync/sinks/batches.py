@@ -20,6 +20,8 @@ from demandsync import filesystem
 _log = logging.getLogger(__name__)
 
 NO_BATCH = -1
+# Once a day, at a batch every 15 minutes.
+SNAPSHOT_EVERY = 96
 _FOLDER = "batch="
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -78,6 +80,43 @@ class BatchLog:
         return reader.parquet(*map(self._folder, ids))
 
 
+class CompactedLog:
+    """An append-only table that is read from one sorted snapshot and a bounded tail of batches.
+
+    After every `snapshot_every` batches all rows are saved once, sorted by `sort_by`, so that a
+    range of those columns is read from few files. No row is ever dropped.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sort_by: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ) -> None:
+        self.sort_by = list(sort_by)
+        self.snapshot_every = snapshot_every
+        self.batches = BatchLog(spark, path, schema)
+        self.snapshots = BatchLog(spark, f"{path}_snapshots", schema)
+        self.columns = self.batches.columns
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the batch unless it is there already, and return it as stored."""
+        stored = self.batches.append(batch_id, rows.sortWithinPartitions(self.sort_by))
+        if len(self.batches.batch_ids(after=self.snapshots.last_batch_id())) >= self.snapshot_every:
+            self.snapshots.append(batch_id, self.read().orderBy(self.sort_by))
+        return stored.select(self.columns)
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        snapshot = self.snapshots.last_batch_id()
+        rows = self.batches.read(self.batches.batch_ids(after=snapshot))
+        if snapshot != NO_BATCH:
+            rows = rows.unionByName(self.snapshots.read([snapshot]))
+        return rows.select(self.columns)
+
+
 class KeyedTable:
     """A table in which the newest batch that names a key decides that key's rows.
 
@@ -93,7 +132,7 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         sort_by: Sequence[str] = (),
-        snapshot_every: int = 96,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
         self.key = list(key)
         self.order = list(dict.fromkeys([*sort_by, *key]))

@@ -40,7 +40,7 @@ from demandsync.schemas import (
     TABLES,
 )
 from demandsync.session import in_parallel, materialize
-from demandsync.sinks.batches import BatchLog, KeyedTable
+from demandsync.sinks.batches import BatchLog, CompactedLog, KeyedTable
 from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
 from demandsync.sources.pages import keep_refs, parse_pages, read_pages
 from demandsync.sources.tables import BookingTables, read_table, scan_booking_tables
@@ -58,7 +58,7 @@ class BookingJob(StreamJob):
         return self._stream("bookings")
 
     def _day_table(self, name: str, schema: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, DAY, ["service_date"])
+        return self._table(name, schema, DAY, sort_by=["service_date"])
 
     def _advance(self, bookings: DataFrame, batch_id: int) -> tuple[DataFrame, BookingTables]:
         """Store the batch's new current versions; return them and the tables as they then stand."""
@@ -76,8 +76,8 @@ class MealDemand(BookingJob):
     name = "stream_meal_demand"
 
     @cached_property
-    def lines(self) -> BatchLog:
-        return self._log("booking_lines", TABLES["booking_lines"])
+    def lines(self) -> CompactedLog:
+        return self._history("booking_lines", TABLES["booking_lines"], ["booking_id"])
 
     @cached_property
     def demand(self) -> KeyedTable:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandsync import filesystem
 from demandsync.session import scratch_folder
-from demandsync.sinks.batches import BatchLog, KeyedTable
+from demandsync.sinks.batches import SNAPSHOT_EVERY, BatchLog, CompactedLog, KeyedTable
 from demandsync.sources.tables import stream_table
 
 CYCLE_MINUTES = 15
@@ -26,6 +26,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    snapshot_every = SNAPSHOT_EVERY
 
     def __init__(
         self,
@@ -78,5 +79,12 @@ class StreamJob(ABC):
     def _log(self, name: str, schema: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}", schema)
 
-    def _table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _history(self, name: str, schema: str, sort_by: Sequence[str]) -> CompactedLog:
+        path = f"{self.folder}/{name}"
+        return CompactedLog(self.spark, path, schema, sort_by, self.snapshot_every)
+
+    def _table(
+        self, name: str, schema: str, key: Sequence[str], sort_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, schema, key, sort_by, self.snapshot_every)

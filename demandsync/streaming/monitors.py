@@ -6,6 +6,7 @@ has a fixed bound, so neither a busy hour nor a much rebooked flight burdens one
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from demandsync.config import LEAD_DAYS
 from demandsync.functions.amounts import sum_where
 from demandsync.functions.dates import days_ahead, floor_time
 from demandsync.functions.status import rate_limited, rejected, succeeded
+from demandsync.operators.narrowing import KeySet
+from demandsync.session import materialize
 from demandsync.sinks.batches import KeyedTable
 from demandsync.sources.tables import read_table
 from demandsync.streaming.job import CYCLE_MINUTES, StreamJob
@@ -38,6 +41,31 @@ class AggregateJob(StreamJob):
         self.table.upsert(batch_id, batch)
 
 
+class PeriodReport(AggregateJob):
+    """A job whose groups are parts of periods, and which keeps each period's finished rows.
+
+    The first column of `key` is the period. A batch finishes again only the periods it touched.
+    """
+
+    report_schema: str
+
+    @cached_property
+    def report(self) -> KeyedTable:
+        return self._table("report", self.report_schema, self.key[:1])
+
+    @abstractmethod
+    def finish(self, parts: DataFrame) -> DataFrame:
+        """The report's rows, from all the parts of some periods."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        periods = KeySet(self.table.changes.read([batch_id]).select(self.report.key).distinct())
+        self.report.upsert(batch_id, self.finish(periods.keep(self.table.read())))
+
+    def result(self) -> DataFrame:
+        return self.report.read()
+
+
 class CurrentBookings(AggregateJob):
     """Each flight's highest booking version, and how many versions it has had."""
 
@@ -61,22 +89,28 @@ class CurrentBookings(AggregateJob):
         return self.table.read()
 
 
-class BookingActivity(AggregateJob):
+class BookingActivity(PeriodReport):
     """Bookings per cycle. They are stored per flight, which makes the count of flights exact."""
 
     name = "stream_booking_activity"
     schema = "window_start timestamp_ntz, flight_id bigint, bookings bigint"
     key = ["window_start", "flight_id"]
+    report_schema = (
+        "window_start timestamp_ntz, booking_count bigint, flight_count bigint, in_horizon bigint,"
+        " too_late bigint"
+    )
 
     def arrivals(self) -> DataFrame:
         bookings = self._stream("bookings").where(F.col("booked_at").isNotNull())
         window_start = floor_time(F.col("booked_at"), CYCLE_MINUTES).alias("window_start")
         return bookings.groupBy(window_start, "flight_id").agg(F.count("*").alias("bookings"))
 
-    def result(self) -> DataFrame:
-        flights = read_table(self.spark, self.source, "flights")
+    def finish(self, parts: DataFrame) -> DataFrame:
+        parts = materialize(parts)
+        booked = KeySet(parts.select("flight_id"))
+        flights = booked.prefilter(read_table(self.spark, self.source, "flights"))
         lead = days_ahead("window_start")
-        windows = self.table.read().join(flights, "flight_id", "left").groupBy("window_start")
+        windows = parts.join(flights, "flight_id", "left").groupBy("window_start")
         return windows.agg(
             F.sum("bookings").alias("booking_count"),
             F.count("flight_id").alias("flight_count"),
@@ -85,7 +119,7 @@ class BookingActivity(AggregateJob):
         )
 
 
-class WriteHealth(AggregateJob):
+class WriteHealth(PeriodReport):
     """Write calls per hour, method and outcome.
 
     The ids seen are remembered as sets, one per block of 1024 consecutive ids. A copy of a
@@ -95,6 +129,10 @@ class WriteHealth(AggregateJob):
     name = "stream_write_health"
     schema = "hour_start timestamp_ntz, method string, outcome string, id_block bigint, calls int"
     key = ["hour_start", "method", "outcome", "id_block"]
+    report_schema = (
+        "hour_start timestamp_ntz, method string, calls bigint, succeeded bigint,"
+        " rate_limited bigint, rejected bigint, failed bigint"
+    )
 
     def arrivals(self) -> DataFrame:
         outcome = (
@@ -111,12 +149,12 @@ class WriteHealth(AggregateJob):
         )
         return blocks.agg(F.array_size(F.collect_set("response_id")).alias("calls"))
 
-    def result(self) -> DataFrame:
+    def finish(self, parts: DataFrame) -> DataFrame:
         by_outcome = (
             sum_where(F.col("outcome") == outcome, "calls").alias(outcome)
             for outcome in ("succeeded", "rate_limited", "rejected", "failed")
         )
-        hours = self.table.read().groupBy("hour_start", "method")
+        hours = parts.groupBy("hour_start", "method")
         return hours.agg(F.sum("calls").alias("calls"), *by_outcome)
 
 

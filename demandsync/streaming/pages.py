@@ -14,13 +14,14 @@ from demandsync.operators.readback import pair_with_readbacks
 from demandsync.operators.reconcile import latest_order_copies
 from demandsync.schemas import (
     AMOUNT_SUM,
+    BY_REF,
     ORDER,
     ORDER_HEADER_JSON,
     ORDER_LINES_JSON,
     UNREADABLE_PAGES,
 )
 from demandsync.session import in_parallel, materialize
-from demandsync.sinks.batches import BatchLog, KeyedTable
+from demandsync.sinks.batches import BatchLog, CompactedLog, KeyedTable
 from demandsync.sources.pages import (
     find_unreadable,
     parse_pages,
@@ -83,16 +84,16 @@ class CreateReadbacks(PageJob):
     name = "stream_create_readbacks"
 
     @cached_property
-    def creates(self) -> BatchLog:
-        return self._log("creates", _CREATE)
+    def creates(self) -> CompactedLog:
+        return self._history("creates", _CREATE, BY_REF)
 
     @cached_property
-    def readbacks(self) -> BatchLog:
+    def readbacks(self) -> CompactedLog:
         schema = (
             "customer_id bigint, ref string, page_no bigint, item_pos int,"
             " fetched_at timestamp_ntz, order_id bigint, resource_id bigint"
         )
-        return self._log("readbacks", schema)
+        return self._history("readbacks", schema, BY_REF)
 
     @cached_property
     def pairs(self) -> KeyedTable:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandsync.schemas import REQUESTS
-from demandsync.sinks.batches import BatchLog, KeyedTable
+from demandsync.sinks.batches import BatchLog, CompactedLog, KeyedTable
 from demandsync.sinks.outbox import Outbox
 from tests.support import bag, frame, listed
 from tests.worked_example import DAY
@@ -24,6 +24,15 @@ def test_a_batch_is_written_once(spark, tmp_path):
     assert log.next_batch_id() == 2
 
 
+def test_a_compacted_log_keeps_every_row_in_one_snapshot_and_a_short_tail(spark, tmp_path):
+    log = CompactedLog(spark, str(tmp_path / "log"), SCHEMA, ["key"], snapshot_every=3)
+    for batch in [0, 1, 2, 2, 3, 4, 5, 6]:
+        log.append(batch, frame(spark, SCHEMA, [(batch % 2, batch)] * 2))
+    assert bag(log.read()) == {(batch % 2, batch): 2 for batch in range(7)}
+    folders = {tuple(file.split("/")[-3:-1]) for file in log.read().inputFiles()}
+    assert folders == {("log_snapshots", "batch=5"), ("log", "batch=6")}
+
+
 def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
     pick, model, versions = Random(0), {}, []

@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from demandsync import Horizon
 from demandsync.jobs import STREAMS
 from demandsync.streaming.bookings import CutoffOrders, Reconcile
+from demandsync.streaming.job import StreamJob
+from demandsync.streaming.monitors import BookingActivity
 from demandsync.streaming.pages import OrderSnapshot
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -50,7 +52,8 @@ def drain_and_stop_before_the_commit(job) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_equals_the_batch_result_over_the_rows_seen(spark, tmp_path, name):
+def test_a_stream_equals_the_batch_result_over_the_rows_seen(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(StreamJob, "snapshot_every", 2)
     tables = odd_tables(seed=2)
     streamed = {table: list(tables.pop(table)) for table in STREAMED_TABLES[name]}
     for rows in streamed.values():
@@ -124,6 +127,21 @@ def test_late_bookings_are_set_aside_once_with_a_reason(spark, tmp_path):
     ]
 
 
+def test_a_very_late_booking_rewrites_only_its_own_window_of_the_report(spark, tmp_path):
+    later = BOOKED_AT.replace(year=2026)
+    source = write_source(tmp_path / "in", {"bookings": [(1, 1, BOOKED_AT), (2, 1, later)]})
+    job = BookingActivity(spark, source, str(tmp_path / "out"))
+    job.drain()
+    add_file(source, "bookings", [(3, 1, BOOKED_AT), (4, 2, BOOKED_AT)])
+    assert all("/report/" in file for file in job.drain().inputFiles())
+    columns = ("batch", "window_start", "booking_count", "flight_count")
+    assert listed(job.report.changes.read(), *columns) == [
+        (0, BOOKED_AT, 1, 1),
+        (0, later, 1, 1),
+        (1, BOOKED_AT, 3, 2),
+    ]
+
+
 def test_an_older_copy_does_not_bring_a_deleted_order_back(spark, tmp_path):
     deletion = (5, CUSTOMER, "u", page(stored_order(deleted=True)))
     source = write_source(tmp_path / "in", {"order_pages": [deletion]})
