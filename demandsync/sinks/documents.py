@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from demandsync.schemas import ORDER
 from demandsync.sinks.batches import KeyedTable
+from demandsync.sinks.outbox import request_digest
 
 _SCHEMA = (
     "customer_id bigint, ref string, origin string, order_id bigint, line_count int,"
-    " sent_body string"
+    " sent_body string, digest string"
 )
 
 
@@ -23,15 +24,22 @@ class OrderDocuments:
     def start(self, orders: DataFrame) -> None:
         """Fill a new table with stored orders. A table that exists is left alone."""
         if not self._table.exists():
-            unsent = {"origin": F.lit("kept"), "sent_body": F.lit(None).cast("string")}
+            nothing = F.lit(None).cast("string")
+            unsent = {"origin": F.lit("kept"), "sent_body": nothing, "digest": nothing}
             self._table.upsert(0, orders.withColumns(unsent))
 
     def merge(self, requests: DataFrame) -> None:
-        """Insert the POSTs and let the PATCHes replace their documents, all at once."""
+        """Insert the POSTs and let the PATCHes replace their documents, all at once.
+
+        A document that is stored already is recognised by its digest, and not written again.
+        """
         origin = F.when(F.col("method") == "POST", "inserted").otherwise("replaced")
-        sent = requests.withColumns({"origin": origin, "sent_body": F.col("body")})
-        self._table.upsert(self._table.changes.next_batch_id(), sent)
+        sent = requests.withColumns(
+            {"origin": origin, "sent_body": F.col("body"), "digest": request_digest()}
+        )
+        changed = sent.join(self._table.read(), [*ORDER, "digest"], "left_anti")
+        self._table.upsert(self._table.changes.next_batch_id(), changed)
 
     def read(self) -> DataFrame:
         """The table as it is stored."""
-        return self._table.read()
+        return self._table.read().drop("digest")

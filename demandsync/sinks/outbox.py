@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandsync.schemas import ORDER, REQUESTS
@@ -14,6 +14,11 @@ from demandsync.sinks.batches import KeyedTable
 REQUEST_COLUMNS = [*ORDER, "method", "order_id", "body"]
 
 
+def request_digest() -> Column:
+    """A fingerprint of all that a request sends."""
+    return F.sha2(F.concat_ws(" ", "method", "order_id", "body"), 256)
+
+
 class Outbox:
     """A log of requests and withdrawals, in which at most one request stands per order."""
 
@@ -55,9 +60,8 @@ class Outbox:
 
 def _changes(standing: DataFrame, due: DataFrame) -> DataFrame:
     """Compare by digest, so that the bodies of standing requests are not even read."""
-    digest = F.sha2(F.concat_ws(" ", "method", "order_id", "body"), 256)
     known = standing.select(*ORDER, F.col("digest").alias("standing_digest"))
-    compared = due.withColumn("digest", digest).join(known, ORDER, "full")
+    compared = due.withColumn("digest", request_digest()).join(known, ORDER, "full")
     # With an empty outbox the null test folds away, and no body is built just to be compared.
     differs = F.col("standing_digest").isNull() | ~F.equal_null("digest", "standing_digest")
     return compared.where(differs).withColumn("removed", F.col("method").isNull())

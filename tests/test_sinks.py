@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandsync.schemas import REQUESTS
 from demandsync.sinks.batches import BatchLog, CompactedLog, KeyedTable
+from demandsync.sinks.documents import OrderDocuments
 from demandsync.sinks.outbox import Outbox
 from tests.support import bag, frame, listed
 from tests.worked_example import DAY
@@ -86,3 +87,11 @@ def test_rerunning_an_outbox_batch_adds_nothing(spark, tmp_path):
     assert listed(outbox.history(), "batch", "body") == [(20241020, "1")]
     with pytest.raises(ValueError, match="before batch 20241020"):
         outbox.publish(requests(spark, a="3"), batch_id=5)
+
+
+def test_only_changed_documents_are_written_again(spark, tmp_path):
+    table = OrderDocuments(spark, str(tmp_path))
+    table.merge(requests(spark, a="1", b="1"))
+    table.merge(requests(spark, a="1", b="2"))
+    assert listed(spark.read.parquet(f"{tmp_path}/changes/batch=1"), "ref") == [("b",)]
+    assert listed(table.read(), "ref", "sent_body") == [("a", "1"), ("b", "2")]
