@@ -28,18 +28,13 @@ from demandsync.operators.headers import distinct_refs
 from demandsync.operators.lines import unmatched_products
 from demandsync.plans import outputs
 from demandsync.plans.outputs import quarantine_pages
-from demandsync.plans.stages import (
-    Linking,
-    Reconciliation,
-    WantedOrders,
-    read_product_pages,
-    stage_order_pages,
-)
+from demandsync.plans.stages import Linking, Reconciliation, WantedOrders, read_product_pages
 from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize, scratch_folder
 from demandsync.sinks.outbox import Outbox
+from demandsync.sinks.pages import ParsedPages
 from demandsync.sinks.tables import replace_dates, write_json_audit
-from demandsync.sources.tables import scan_booking_tables
+from demandsync.sources.tables import read_table, scan_booking_tables
 
 
 def daily_sync_cycle(
@@ -97,8 +92,8 @@ class _Cycle:
 
     def reconcile(self, wanted: WantedOrders, rules: MatchRules) -> Reconciliation:
         """Look the wanted orders up among the stored ones."""
-        pages = self._read_pages("order_pages", wanted.headers)
-        return Reconciliation(wanted.headers, wanted.lines, pages, wanted.settings, rules)
+        orders = self._stored_orders("order_pages", wanted.headers)
+        return Reconciliation(wanted.headers, wanted.lines, orders, wanted.settings, rules)
 
     def send_orders(self, run: Reconciliation) -> DataFrame:
         """Publish the creates and patches, and return those that stand."""
@@ -107,14 +102,16 @@ class _Cycle:
 
     def send_links(self, run: Reconciliation) -> DataFrame:
         """Publish the links of the creates that were read back, and return those that stand."""
-        linking = Linking(run, self._read_pages("readback_pages", run.lookup))
+        linking = Linking(run, self._stored_orders("readback_pages", run.lookup))
         due = linking.requests
         return self._publish(due, outputs.LINK_OUTBOX, linking.unlinked, outputs.UNLINKED_CREATES)
 
-    def _read_pages(self, name: str, headers: DataFrame) -> DataFrame:
-        pages = stage_order_pages(self.spark, self.source, name, distinct_refs(headers))
-        quarantine_pages(self.output, name, pages)
-        return pages
+    def _stored_orders(self, name: str, headers: DataFrame) -> DataFrame:
+        """The orders under the headers' refs. Only pages that no earlier cycle saw are parsed."""
+        parsed = ParsedPages(self.spark, f"{self.output}/{outputs.PARSED_PAGES}/{name}")
+        parsed.catch_up(read_table(self.spark, self.source, name))
+        quarantine_pages(self.output, name, parsed.log.read())
+        return parsed.orders(distinct_refs(headers))
 
     def _publish(self, due: DataFrame, queue: str, unsent: DataFrame, report: str) -> DataFrame:
         outbox = Outbox(self.spark, f"{self.output}/{queue}")

@@ -145,7 +145,7 @@ def sync_orders(
         spark,
         lambda: outbox.publish(due, batch_id),
         lambda: write_table(held, f"{output}/{outputs.HELD_ORDERS}"),
-        lambda: quarantine_pages(output, "order_pages", run.order_pages),
+        lambda: quarantine_pages(output, "order_pages", run.orders),
         lambda: quarantine_pages(output, "product_pages", read_product_pages(spark, source)),
     )
     return standing.select(REQUEST_COLUMNS)
@@ -194,7 +194,7 @@ def link_created_orders(
         spark,
         lambda: outbox.publish(linking.requests, batch_id),
         lambda: write_table(linking.unlinked, f"{output}/{outputs.UNLINKED_CREATES}"),
-        lambda: quarantine_pages(output, "readback_pages", linking.readback_pages),
+        lambda: quarantine_pages(output, "readback_pages", linking.readbacks),
     )
     return standing.select(REQUEST_COLUMNS)
 

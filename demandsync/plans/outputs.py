@@ -14,6 +14,7 @@ PRODUCTS = "products"
 EXISTING_ORDERS = "existing_orders"
 EXISTING_LINES = "existing_lines"
 RESPONSE_ERRORS = "response_errors"
+PARSED_PAGES = "parsed_pages"
 
 DEMAND = "demand"
 KITCHEN_REPORT = "kitchen_report"

@@ -24,13 +24,7 @@ from demandsync.operators.lines import (
 )
 from demandsync.schemas import ORDER_LINES_JSON, PRODUCT_JSON
 from demandsync.session import in_parallel, materialize
-from demandsync.sources.pages import (
-    keep_refs,
-    parse_pages,
-    read_pages,
-    scan_order_documents,
-    scan_product_pages,
-)
+from demandsync.sources.pages import parse_pages, read_pages, scan_order_documents, scan_product_pages
 from demandsync.sources.tables import read_table, scan_booking_tables
 
 
@@ -54,12 +48,10 @@ def read_orders(spark: SparkSession, source: str, order_fields: str) -> DataFram
     return scan_order_documents(parse_pages(read_pages(spark, source, "order_pages"), order_fields))
 
 
-def stage_order_pages(
-    spark: SparkSession, source: str, name: str, refs: list[str] | None = None
-) -> DataFrame:
-    """Pages of orders, parsed once for all their readers, and limited to `refs` if given."""
+def stage_order_pages(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """The orders of a whole page table, parsed once for all readers, and its unreadable pages."""
     parsed = parse_pages(read_pages(spark, source, name), ORDER_LINES_JSON)
-    return materialize(parsed if refs is None else keep_refs(parsed, refs))
+    return materialize(scan_order_documents(parsed, keep_empty_pages=True))
 
 
 def product_totals(spark: SparkSession, source: str, demand: DataFrame) -> DataFrame:
@@ -110,16 +102,14 @@ class Reconciliation:
         self,
         headers: DataFrame,
         lines: DataFrame,
-        order_pages: DataFrame,
+        orders: DataFrame,
         settings: OrderSettings = DEFAULT_SETTINGS,
         rules: MatchRules = DEFAULT_RULES,
     ) -> None:
-        """`order_pages` are parsed with `ORDER_LINES_JSON`."""
         self.lines = lines
-        self.order_pages = order_pages
+        self.orders = orders
         self.settings = settings
         self.rules = rules
-        self.orders = scan_order_documents(order_pages)
         self.headers = materialize(
             reconcile.lookup_existing_order(headers, self.orders, rules.prefer_active)
         )
@@ -128,12 +118,12 @@ class Reconciliation:
     @classmethod
     def of(cls, wanted: WantedOrders, rules: MatchRules = DEFAULT_RULES) -> Reconciliation:
         """Compare with the order pages in the folder that the wanted orders come from."""
-        lines, parsed = in_parallel(
+        lines, orders = in_parallel(
             wanted.spark,
             lambda: wanted.lines,
             lambda: stage_order_pages(wanted.spark, wanted.source, "order_pages"),
         )
-        return cls(wanted.headers, lines, parsed, wanted.settings, rules)
+        return cls(wanted.headers, lines, orders, wanted.settings, rules)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -176,13 +166,11 @@ class Linking:
     `lines` are their lines with the assigned ids, and `unlinked` the creates that must wait.
     """
 
-    def __init__(self, reconciliation: Reconciliation, readback_pages: DataFrame) -> None:
-        """`readback_pages` are parsed with `ORDER_LINES_JSON`."""
-        self.readback_pages = readback_pages
+    def __init__(self, reconciliation: Reconciliation, readbacks: DataFrame) -> None:
+        self.readbacks = readbacks
         self.settings = reconciliation.settings
         creates = reconcile.orders_to_create(reconciliation.lookup)
-        orders = scan_order_documents(readback_pages)
-        self.created = materialize(readback.lookup_created_order(creates, orders))
+        self.created = materialize(readback.lookup_created_order(creates, readbacks))
         self.lines = readback.backfill_line_ids(reconciliation.lines, self.created)
         self.unlinked = readback.unlinked_creates(self.created)
 
@@ -209,9 +197,9 @@ def link_all(
     settings: OrderSettings = DEFAULT_SETTINGS,
 ) -> Linking:
     """The linking of the creates of all service dates."""
-    reconciliation, readback_pages = in_parallel(
+    reconciliation, readbacks = in_parallel(
         spark,
         lambda: reconcile_all(spark, source, rules, settings),
         lambda: stage_order_pages(spark, source, "readback_pages"),
     )
-    return Linking(reconciliation, readback_pages)
+    return Linking(reconciliation, readbacks)

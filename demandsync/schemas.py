@@ -41,6 +41,10 @@ ORDER_SYSTEM_TABLES = {
 TABLES = BOOKING_TABLES | ORDER_SYSTEM_TABLES
 
 PRODUCT_JSON = "id bigint, name string"
+LINE_JSON = (
+    "id bigint, product_id bigint, line_text string, qty string, unit_sales_price string,"
+    f" unit_cost_price string, discount_per {AMOUNT}"
+)
 
 _ITEM_JSON = (
     "title string, start_datetime string, end_datetime string,"
@@ -58,10 +62,7 @@ def _order_json(line: str, resource: str = "id bigint") -> str:
 
 # Three views of a stored order. The parser skips whatever a view leaves out.
 ORDER_HEADER_JSON = _order_json("id bigint")
-ORDER_LINES_JSON = _order_json(
-    "id bigint, product_id bigint, line_text string, qty string, unit_sales_price string,"
-    f" unit_cost_price string, discount_per {AMOUNT}"
-)
+ORDER_LINES_JSON = _order_json(LINE_JSON)
 # The order system spells the key of a line's calendar items in two ways.
 ORDER_CALENDAR_JSON = _order_json(
     f"product_id bigint, calendar_event_resource_items array<struct<{_ITEM_JSON}>>,"

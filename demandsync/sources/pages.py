@@ -50,11 +50,6 @@ def parse_pages(pages: DataFrame, item_fields: str = "id bigint") -> DataFrame:
     )
 
 
-def keep_refs(parsed: DataFrame, refs: list[str]) -> DataFrame:
-    """Take all other orders off the parsed pages, so that they are neither stored nor shuffled."""
-    return parsed.withColumn("results", F.filter("results", lambda order: order["ref"].isin(refs)))
-
-
 def find_unreadable(name: str, parsed: DataFrame) -> DataFrame:
     """The unreadable pages of the named page table, with their raw bodies."""
     customer = F.col("customer_id") if "customer_id" in parsed.columns else F.lit(None)
@@ -68,9 +63,15 @@ def find_unreadable(name: str, parsed: DataFrame) -> DataFrame:
     )
 
 
-def unnest(rows: DataFrame, items: Column | str, position: str, name: str) -> DataFrame:
-    """One row per array element, with its position counted from 1. A null array gives none."""
-    exploded = rows.select("*", F.posexplode(items).alias(position, name))
+def unnest(
+    rows: DataFrame, items: Column | str, position: str, name: str, keep_empty: bool = False
+) -> DataFrame:
+    """One row per array element, with its position counted from 1.
+
+    A null or empty array gives none, or with `keep_empty` one row of nulls.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = rows.select("*", explode(items).alias(position, name))
     return exploded.withColumn(position, F.col(position) + 1)
 
 
@@ -81,10 +82,11 @@ def scan_product_pages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scan_order_documents(parsed: DataFrame) -> DataFrame:
+def scan_order_documents(parsed: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
     """One row per listed order, repeated and deleted ones included.
 
     `lines` and `resources` stay nested. They come from a single page, which bounds their size.
+    `keep_empty_pages` adds a row for each page without orders, and keeps `reason` and `body`.
     """
     item = F.col("item")
     header = {
@@ -97,8 +99,9 @@ def scan_order_documents(parsed: DataFrame) -> DataFrame:
         "lines": item["lines"],
         "resources": item["calendar_event_resources"],
     }
-    items = unnest(parsed, "results", "item_pos", "item")
-    return items.withColumns(header).drop("results", "next", "reason", "body", "item")
+    items = unnest(parsed, "results", "item_pos", "item", keep_empty_pages)
+    orders = items.withColumns(header).drop("results", "next", "item")
+    return orders if keep_empty_pages else orders.drop("reason", "body")
 
 
 def scan_order_lines(orders: DataFrame, *leading_columns: str) -> DataFrame:

@@ -30,19 +30,11 @@ from demandsync.operators.increments import narrow_to_days, newer_versions, touc
 from demandsync.operators.narrowing import KeySet
 from demandsync.operators.skew import join_many_to_one
 from demandsync.plans.stages import Reconciliation, WantedOrders
-from demandsync.schemas import (
-    DAY,
-    DEMAND,
-    ORDER,
-    ORDER_HEADERS,
-    ORDER_LINES,
-    ORDER_LINES_JSON,
-    TABLES,
-)
+from demandsync.schemas import DAY, DEMAND, ORDER, ORDER_HEADERS, ORDER_LINES, TABLES
 from demandsync.session import in_parallel, materialize
 from demandsync.sinks.batches import BatchLog, CompactedLog, KeyedTable
 from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
-from demandsync.sources.pages import keep_refs, parse_pages, read_pages
+from demandsync.sinks.pages import ParsedPages
 from demandsync.sources.tables import BookingTables, read_table, scan_booking_tables
 from demandsync.streaming.job import StreamJob
 
@@ -160,6 +152,7 @@ class Reconcile(BookingJob):
         self.horizons = self._log("horizons", "as_of date, lead_days int, days int")
         self.headers = self._day_table("order_headers", ORDER_HEADERS)
         self.lines = self._day_table("order_lines", ORDER_LINES)
+        self.order_pages = ParsedPages(spark, f"{self.folder}/order_pages", self.snapshot_every)
         self.outbox = Outbox(spark, f"{self.folder}/outbox")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -201,15 +194,14 @@ class Reconcile(BookingJob):
     def _requests(self, refs: KeySet) -> DataFrame:
         """What is due under these refs. An untouched day can win a ref that another gave up."""
         headers = refs.keep(self.headers.read())
-        pages = read_pages(self.spark, self.source, "order_pages")
-        lines, own_pages, names = in_parallel(
+        lines, names, _ = in_parallel(
             self.spark,
             lambda: KeySet(headers.select(DAY)).prefilter(self.lines.read()),
-            lambda: KeySet(refs.keys.select("customer_id").distinct()).prefilter(pages),
             lambda: distinct_refs(refs.keys),
+            lambda: self.order_pages.catch_up(read_table(self.spark, self.source, "order_pages")),
         )
-        parsed = keep_refs(parse_pages(own_pages, ORDER_LINES_JSON), names)
-        run = Reconciliation(flag_ref_collisions(headers), lines, parsed, self.settings, self.rules)
+        orders = refs.prefilter(self.order_pages.orders(names))
+        run = Reconciliation(flag_ref_collisions(headers), lines, orders, self.settings, self.rules)
         return run.requests
 
     def result(self) -> DataFrame:

@@ -5,13 +5,15 @@ from datetime import datetime
 
 from demandsync import Horizon, MatchRules
 from demandsync.plans.cycle import daily_sync_cycle
-from demandsync.sinks.outbox import Outbox
-from tests.support import add_file, listed, page, write_source
+from demandsync.plans.orders import sync_orders
+from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
+from tests.support import add_file, assert_same_rows, listed, page, write_source
 from tests.worked_example import (
     BOOKED_AT,
     CUSTOMER,
     DAY,
     NEXT_DAY,
+    REF,
     STORED_LINES,
     TABLES,
     stored_line,
@@ -72,3 +74,21 @@ def test_a_cycle_leaves_what_other_days_wrote(spark, tmp_path):
     assert spark.read.parquet(f"{output}/quarantine/demand_by_date").count() == 2
     assert spark.read.parquet(f"{output}/quarantine/unmatched_products_by_date").count() == 2
     assert spark.read.parquet(f"{output}/quarantine/pages/*").count() == 1
+
+
+def test_a_later_cycle_parses_only_new_pages(spark, tmp_path):
+    # A made-up error page, and a listing that does not have the day's order yet.
+    pages = [(5, CUSTOMER, "u", "<html>"), (6, CUSTOMER, "u", page(stored_order(ref="other")))]
+    source, output = write_source(tmp_path / "in", TABLES | {"order_pages": pages}), tmp_path / "out"
+    assert listed(daily_sync_cycle(spark, source, str(output)), "outcome") == [("create",)]
+
+    escaped = page(stored_order()).replace("MealOrder", r"\u004dealOrder")
+    add_file(source, "order_pages", [(1, CUSTOMER, "u", escaped), (7, CUSTOMER, "u", page())])
+    assert listed(daily_sync_cycle(spark, source, str(output)), "outcome") == [("patch",)]
+
+    parsed = spark.read.parquet(f"{output}/parsed_pages/order_pages")
+    assert listed(parsed, "batch", "page_no") == [(0, 5), (0, 6), (1, 1), (1, 7)]
+    quarantined = spark.read.parquet(f"{output}/quarantine/pages/order_pages")
+    assert listed(quarantined, "page_no", "reason", "body") == [(5, "not_json", "<html>")]
+    standing = Outbox(spark, f"{output}/outbox/orders").standing().select(REQUEST_COLUMNS)
+    assert_same_rows(standing, sync_orders(spark, source).where(f"ref = '{REF}'"))
