@@ -17,6 +17,7 @@ from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.sources.pages import unnest
 
 CREATE, PATCH, NOOP, BLOCKED = "create", "patch", "noop", "blocked"
+_HELD = [*DAY, "ref", "line_count", "total_qty"]
 
 
 def first_listed_orders(orders: DataFrame, prefer_active: bool = False) -> DataFrame:
@@ -170,13 +171,14 @@ def orders_to_create(lookup: DataFrame) -> DataFrame:
     return missing.select(*DAY, "ref", "order_date", "line_count", "needs_calendar_event")
 
 
+def collided_orders(headers: DataFrame) -> DataFrame:
+    """The part of `held_orders` that has lost its ref to a later day."""
+    return headers.where("ref_collision").select(*_HELD, F.lit("ref_collision").alias("reason"))
+
+
 def held_orders(headers: DataFrame, actions: DataFrame) -> DataFrame:
     """The days that need a request but get none, with the `reason` and the meals at stake."""
-    columns = [*DAY, "ref", "line_count", "total_qty"]
-    collisions = headers.where("ref_collision").select(
-        *columns, F.lit("ref_collision").alias("reason")
-    )
     blocked = actions.where(F.col("action") == BLOCKED).select(
-        *columns, F.lit("bad_delivery_date").alias("reason"), "order_id"
+        *_HELD, F.lit("bad_delivery_date").alias("reason"), "order_id"
     )
-    return blocked.unionByName(collisions, allowMissingColumns=True)
+    return blocked.unionByName(collided_orders(headers), allowMissingColumns=True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from demandsync.operators.demand import (
 )
 from demandsync.operators.headers import distinct_refs
 from demandsync.operators.lines import unmatched_products
+from demandsync.operators.reconcile import CREATE, PATCH, collided_orders
 from demandsync.plans import outputs
 from demandsync.plans.outputs import quarantine_pages
 from demandsync.plans.stages import Linking, Reconciliation, WantedOrders, read_product_pages
@@ -49,23 +52,41 @@ def daily_sync_cycle(
 
     The cycle writes the kitchen report, the audit files, everything it had to set aside, and the
     create, patch and link requests. Only the horizon's dates are replaced, and a request that
-    already stands is not emitted again, so the cycle can be rerun at any time.
+    already stands is not emitted again, so the cycle can be rerun at any time. A day whose ref
+    belongs to a later day, of this cycle or any other, sends nothing and is reported as held.
     """
     cycle = _Cycle(spark, source, output or scratch_folder(spark), horizon)
-    tables = narrow_to_horizon(scan_booking_tables(spark, source), horizon)
+    tables, order_pages, readback_pages = in_parallel(
+        spark,
+        lambda: narrow_to_horizon(scan_booking_tables(spark, source), horizon),
+        lambda: cycle.read_new_pages("order_pages"),
+        lambda: cycle.read_new_pages("readback_pages"),
+    )
     screened = materialize(screen_demand(join_booking_star(tables)))
     wanted = WantedOrders(spark, source, filter_valid_demand(screened), settings)
-
-    _, run = in_parallel(
-        spark, lambda: cycle.report_demand(screened), lambda: cycle.reconcile(wanted, rules)
+    _, refs = in_parallel(
+        spark, lambda: cycle.report_demand(screened), lambda: distinct_refs(wanted.headers)
+    )
+    stored = order_pages.orders(refs)
+    run, displaced = in_parallel(
+        spark,
+        lambda: Reconciliation(wanted.headers, wanted.lines, stored, settings, rules),
+        lambda: cycle.claim_refs(wanted.headers, refs),
     )
-    orders, links, _ = in_parallel(
+    _, linking, _ = in_parallel(
         spark,
-        lambda: cycle.send_orders(run),
-        lambda: cycle.send_links(run),
+        lambda: cycle.send_orders(run, displaced),
+        lambda: cycle.send_links(run, readback_pages.orders(refs), displaced),
         lambda: cycle.report_lines(wanted),
     )
-    return _summary(tables.flights, wanted.demand, run, orders.unionByName(links))
+    return _summary(tables.flights, wanted.demand, run, linking)
+
+
+class _Displaced(NamedTuple):
+    """The headers of the days whose ref belongs to a later day, and their service dates."""
+
+    headers: DataFrame
+    dates: set[date]
 
 
 @dataclass(frozen=True)
@@ -90,54 +111,93 @@ class _Cycle:
         self._write(unmatched_products(wanted.totals), outputs.daily(outputs.UNMATCHED_PRODUCTS))
         quarantine_pages(self.output, "product_pages", read_product_pages(self.spark, self.source))
 
-    def reconcile(self, wanted: WantedOrders, rules: MatchRules) -> Reconciliation:
-        """Look the wanted orders up among the stored ones."""
-        orders = self._stored_orders("order_pages", wanted.headers)
-        return Reconciliation(wanted.headers, wanted.lines, orders, wanted.settings, rules)
-
-    def send_orders(self, run: Reconciliation) -> DataFrame:
-        """Publish the creates and patches, and return those that stand."""
-        due = run.requests
-        return self._publish(due, outputs.ORDER_OUTBOX, run.held, outputs.HELD_ORDERS)
-
-    def send_links(self, run: Reconciliation) -> DataFrame:
-        """Publish the links of the creates that were read back, and return those that stand."""
-        linking = Linking(run, self._stored_orders("readback_pages", run.lookup))
-        due = linking.requests
-        return self._publish(due, outputs.LINK_OUTBOX, linking.unlinked, outputs.UNLINKED_CREATES)
-
-    def _stored_orders(self, name: str, headers: DataFrame) -> DataFrame:
-        """The orders under the headers' refs. Only pages that no earlier cycle saw are parsed."""
+    def read_new_pages(self, name: str) -> ParsedPages:
+        """Parse the pages that no earlier cycle has seen, and quarantine the unreadable ones."""
         parsed = ParsedPages(self.spark, f"{self.output}/{outputs.PARSED_PAGES}/{name}")
         parsed.catch_up(read_table(self.spark, self.source, name))
         quarantine_pages(self.output, name, parsed.log.read())
-        return parsed.orders(distinct_refs(headers))
+        return parsed
+
+    def claim_refs(self, headers: DataFrame, refs: list[str]) -> _Displaced:
+        """Record the refs that the horizon's days want, and find all days that lose one of them.
+
+        Other days hold a ref through their own cycle's record, or through a standing request.
+        """
+        recorded = self._write(headers.drop("ref_collision"), outputs.daily(outputs.ORDER_HEADERS))
+        requested = self._outbox(outputs.ORDER_OUTBOX).standing().select(*DAY, "ref")
+        claims = (
+            requested.where(~in_horizon("service_date", self.horizon))
+            .unionByName(recorded, allowMissingColumns=True)
+            .where(F.col("ref").isin(refs))
+            .groupBy(*DAY, "ref")
+            .agg(*(F.max(size).alias(size) for size in ("line_count", "total_qty")))
+        )
+        displaced = materialize(flag_ref_collisions(claims).where("ref_collision"))
+        dates = displaced.select("service_date").distinct().collect()
+        return _Displaced(displaced, {day for (day,) in dates})
+
+    def send_orders(self, run: Reconciliation, displaced: _Displaced) -> None:
+        """Publish the creates and patches, and report the days that get none."""
+        due, blocked = run.requests, run.held.join(displaced.headers, DAY, "left_anti")
+        held = blocked.unionByName(collided_orders(displaced.headers), allowMissingColumns=True)
+        in_parallel(
+            self.spark,
+            lambda: self._publish(due, outputs.ORDER_OUTBOX, displaced),
+            lambda: self._report_held(held, displaced),
+        )
 
-    def _publish(self, due: DataFrame, queue: str, unsent: DataFrame, report: str) -> DataFrame:
-        outbox = Outbox(self.spark, f"{self.output}/{queue}")
-        of_this_cycle = in_horizon("service_date", self.horizon)
-        standing, _ = in_parallel(
+    def send_links(self, run: Reconciliation, readbacks: DataFrame, displaced: _Displaced) -> Linking:
+        """Publish the links of the creates that were read back, and report the other creates."""
+        linking = Linking(run, readbacks)
+        in_parallel(
             self.spark,
-            lambda: outbox.publish(due, covered=lambda requests: requests.where(of_this_cycle)),
-            lambda: self._write(unsent, outputs.daily(report)),
+            lambda: self._publish(linking.requests, outputs.LINK_OUTBOX, displaced),
+            lambda: self._write(linking.unlinked, outputs.daily(outputs.UNLINKED_CREATES)),
         )
-        return standing
+        return linking
+
+    def _publish(self, due: DataFrame, queue: str, displaced: _Displaced) -> None:
+        """What stands for a displaced day is replaced or withdrawn, whichever cycle emitted it."""
+        other_dates = displaced.dates.difference(self.horizon.dates)
+
+        def covered(standing: DataFrame) -> DataFrame:
+            own = standing.where(in_horizon("service_date", self.horizon))
+            others = standing.where(F.col("service_date").isin(other_dates))
+            return own.unionByName(others.join(displaced.headers, [*DAY, "ref"], "left_semi"))
+
+        if displaced.dates:
+            due = due.join(displaced.headers, DAY, "left_anti")
+        self._outbox(queue).publish(due, covered=covered)
+
+    def _report_held(self, held: DataFrame, displaced: _Displaced) -> None:
+        """A displaced day of another date is added to what that date's cycle reported."""
+        table = outputs.daily(outputs.HELD_ORDERS)
+        stored = self._write(held.where(in_horizon("service_date", self.horizon)), table)
+        if other_dates := displaced.dates.difference(self.horizon.dates):
+            merged = stored.join(held, DAY, "left_anti").unionByName(held)
+            others = materialize(merged.where(F.col("service_date").isin(other_dates)))
+            replace_dates(others, f"{self.output}/{table}")
+
+    def _outbox(self, queue: str) -> Outbox:
+        return Outbox(self.spark, f"{self.output}/{queue}")
 
-    def _write(self, rows: DataFrame, table: str) -> None:
-        replace_dates(rows, f"{self.output}/{table}", self.horizon.dates)
+    def _write(self, rows: DataFrame, table: str) -> DataFrame:
+        return replace_dates(rows, f"{self.output}/{table}", self.horizon.dates)
 
     def _audit(self, rows: DataFrame, table: str) -> None:
         write_json_audit(rows, f"{self.output}/{table}", self.horizon.dates)
 
 
 def _summary(
-    flights: DataFrame, demand: DataFrame, run: Reconciliation, requests: DataFrame
+    flights: DataFrame, demand: DataFrame, run: Reconciliation, linking: Linking
 ) -> DataFrame:
     days = flights.select("customer_id", "flight_date").toDF(*DAY).distinct()
     sizes = demand.groupBy(DAY).agg(
         F.count("*").alias("demand_rows"), F.sum("quantity").alias("meals")
     )
-    sent = requests.groupBy(DAY).agg(F.count("*").cast("int").alias("requests"))
+    changed = run.actions.where(F.col("action").isin(CREATE, PATCH)).select(DAY)
+    linked = linking.created.where(F.col("resource_id").isNotNull()).select(DAY)
+    due = changed.union(linked).groupBy(DAY).agg(F.count("*").cast("int").alias("requests"))
     outcome = (
         F.when(F.col("demand_rows") == 0, "no_demand")
         .when(F.col("line_count") == 0, "no_lines")
@@ -148,7 +208,7 @@ def _summary(
         days.join(sizes, DAY, "left")
         .join(run.headers.select(*DAY, "ref", "line_count"), DAY, "left")
         .join(run.actions.select(*DAY, "action", "order_id"), DAY, "left")
-        .join(sent, DAY, "left")
+        .join(due, DAY, "left")
         .fillna(0, [*counts, "requests"])
         .select(*DAY, *counts, outcome.alias("outcome"), "ref", "order_id", "requests")
     )

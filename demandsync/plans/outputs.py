@@ -19,6 +19,7 @@ PARSED_PAGES = "parsed_pages"
 DEMAND = "demand"
 KITCHEN_REPORT = "kitchen_report"
 ORDER_LINES = "order_lines"
+ORDER_HEADERS = "order_headers"
 FLIGHT_TOTALS = "flight_totals"
 SEASONAL_FACTORS = "seasonal_factors"
 AUDIT_DEMAND = "audit/demand"

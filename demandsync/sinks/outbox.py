@@ -34,10 +34,10 @@ class Outbox:
     ) -> DataFrame:
         """Write one batch: the due requests that do not stand yet, and the withdrawals.
 
-        `covered` picks the standing requests that this run has looked at again; those that are
-        no longer due are withdrawn, and those that stand afterwards are returned. The batch takes
-        the next free id unless one is given. Publishing the same requests again, under any id,
-        adds no request.
+        `covered` picks the standing requests that this run has looked at again, which must include
+        all that stand under a due ref. Those that are no longer due are withdrawn, and those that
+        stand afterwards are returned. The batch takes the next free id unless one is given.
+        Publishing the same requests again, under any id, adds no request.
         """
         batches = self._table.changes
         last_id = batches.last_batch_id()

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 from demandsync import Horizon, MatchRules
 from demandsync.plans.cycle import daily_sync_cycle
@@ -92,3 +92,33 @@ def test_a_later_cycle_parses_only_new_pages(spark, tmp_path):
     assert listed(quarantined, "page_no", "reason", "body") == [(5, "not_json", "<html>")]
     standing = Outbox(spark, f"{output}/outbox/orders").standing().select(REQUEST_COLUMNS)
     assert_same_rows(standing, sync_orders(spark, source).where(f"ref = '{REF}'"))
+
+
+def test_days_that_share_a_ref_repeat_no_request_and_the_later_one_stands(spark, tmp_path):
+    # Flight 6 is dated the next day but departs on this one, so its day takes this day's ref.
+    tables = {
+        **TABLES,
+        "flights": [*TABLES["flights"], (6, 1, 3, NEXT_DAY, CUSTOMER)],
+        "bookings": [*TABLES["bookings"], (60, 6, BOOKED_AT)],
+        "booking_lines": [*TABLES["booking_lines"], (60, 1, 1, 1)],
+        "readback_pages": [(1, CUSTOMER, datetime(2024, 10, 20), page(stored_order()))],
+    }
+    source, output = write_source(tmp_path / "in", tables), str(tmp_path / "out")
+
+    def cycle(day: date) -> list[tuple]:
+        summary = daily_sync_cycle(spark, source, output, Horizon(day, lead_days=0))
+        return listed(summary, "service_date", "outcome", "ref", "requests")
+
+    def held() -> list[tuple]:
+        rows = spark.read.parquet(f"{output}/quarantine/held_orders_by_date")
+        return listed(rows, "service_date", "reason", "total_qty")
+
+    assert cycle(DAY) == [(DAY, "create", REF, 2)]
+    assert cycle(NEXT_DAY) == [(NEXT_DAY, "create", REF, 2)]
+    assert held() == [(DAY, "ref_collision", 23)]
+    assert cycle(DAY) == [(DAY, "create", REF, 2)]
+    assert held() == [(DAY, "ref_collision", 23)]
+    for queue in ("orders", "links"):
+        outbox = Outbox(spark, f"{output}/outbox/{queue}")
+        assert listed(outbox.history(), "batch", "service_date") == [(0, DAY), (1, NEXT_DAY)]
+        assert listed(outbox.standing(), "service_date") == [(NEXT_DAY,)]
