@@ -88,6 +88,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: str) -> None:
             _add_horizon_options(parser, parameter.default)
         elif name == "rules":
             _add_rule_options(parser, parameter.default)
+        elif parameter.default is False:
+            parser.add_argument(_flag(name), action="store_true")
     if job in STREAMS:
         parser.add_argument("--every", default=CYCLE_INTERVAL, help="time between batches")
         parser.add_argument("--drain", action="store_true", help="stop once the input is used up")

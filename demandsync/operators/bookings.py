@@ -15,7 +15,7 @@ from demandsync.operators.narrowing import KeySet
 from demandsync.operators.skew import join_many_to_one
 from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize
-from demandsync.sources.tables import BookingTables
+from demandsync.sources.tables import FLIGHT_DAY, BookingTables
 
 
 def dated_flights(flights: DataFrame) -> DataFrame:
@@ -57,6 +57,21 @@ def add_booking_meals(versions: DataFrame, booking_lines: DataFrame) -> DataFram
     return joined.fillna(0, ["line_count", "meals"])
 
 
+def with_flight_days(tables: BookingTables) -> BookingTables:
+    """Add `FLIGHT_DAY` to flights, bookings, lines and top-ups; null where no flight has a date."""
+    flights = tables.flights.withColumn(FLIGHT_DAY, F.col("flight_date"))
+    days = flights.select("flight_id", FLIGHT_DAY)
+    bookings = materialize(join_many_to_one(tables.bookings, days, ["flight_id"], "left"))
+    booking_days = bookings.select("booking_id", FLIGHT_DAY)
+    return replace(
+        tables,
+        flights=flights,
+        bookings=bookings.select(*tables.bookings.columns, FLIGHT_DAY),
+        booking_lines=join_many_to_one(tables.booking_lines, booking_days, ["booking_id"], "left"),
+        extra_orders=join_many_to_one(tables.extra_orders, days, ["flight_id"], "left"),
+    )
+
+
 def narrow_to_flights(tables: BookingTables, flights: DataFrame) -> BookingTables:
     """The tables as the demand of these flights needs them.
 

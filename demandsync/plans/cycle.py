@@ -58,7 +58,7 @@ def daily_sync_cycle(
     cycle = _Cycle(spark, source, output or scratch_folder(spark), horizon)
     tables, order_pages, readback_pages = in_parallel(
         spark,
-        lambda: narrow_to_horizon(scan_booking_tables(spark, source), horizon),
+        lambda: narrow_to_horizon(scan_booking_tables(spark, source, horizon), horizon),
         lambda: cycle.read_new_pages("order_pages"),
         lambda: cycle.read_new_pages("readback_pages"),
     )

@@ -32,9 +32,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return _written(rows, path)
 
 
-def write_by_date(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a Parquet table that has one folder per service date."""
-    _by_date(rows, "service_date", "static").parquet(path)
+def write_by_date(rows: DataFrame, path: str, column: str = "service_date") -> DataFrame:
+    """Replace a Parquet table that has one folder per date."""
+    _by_date(rows, column, "static").parquet(path)
     return _written(rows, path)
 
 

@@ -7,8 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from demandsync.config import Horizon
+from demandsync.functions.dates import in_horizon
 from demandsync.schemas import BOOKING_TABLES, TABLES
 
+# The column that names the folders of a table landed by the date of its rows' flights.
+FLIGHT_DAY = "flight_day"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
@@ -32,9 +37,17 @@ def table_path(source: str, name: str) -> str:
     return f"{source}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
+def read_table(
+    spark: SparkSession, source: str, name: str, horizon: Horizon | None = None
+) -> DataFrame:
+    """One table, with its declared schema.
+
+    Of a table that lies in folders by `FLIGHT_DAY`, only those of the `horizon` are read.
+    """
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(source, name))
+    if horizon and FLIGHT_DAY in rows.columns:
+        rows = rows.where(in_horizon(FLIGHT_DAY, horizon))
+    return rows.drop(FLIGHT_DAY)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -42,9 +55,11 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
-def scan_booking_tables(spark: SparkSession, source: str) -> BookingTables:
-    """The seven booking tables, with their declared schemas."""
-    return BookingTables(**{name: read_table(spark, source, name) for name in BOOKING_TABLES})
+def scan_booking_tables(
+    spark: SparkSession, source: str, horizon: Horizon | None = None
+) -> BookingTables:
+    """The seven booking tables, or at least what the flights of the `horizon` need of them."""
+    return BookingTables(*(read_table(spark, source, name, horizon) for name in BOOKING_TABLES))
 
 
 def stream_table(
@@ -55,7 +70,7 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(source, f"{{{name}}}"))
+    return reader.parquet(table_path(source, f"{{{name}}}")).drop(FLIGHT_DAY)
 
 
 def check_schema(spark: SparkSession, source: str, name: str) -> None:

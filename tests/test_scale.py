@@ -98,6 +98,16 @@ def test_a_horizon_reaches_the_scans_of_flights_and_lines(spark, medium_source,
     assert "LessThanOrEqual(booking_id," in pushed
 
 
+def test_a_horizon_reads_only_its_folders_of_tables_landed_by_date(spark, odd_source, tmp_path, capsys):
+    profile = JOBS["booking_tables_load"](spark, odd_source, str(tmp_path), by_flight_date=True)
+    assert_same_rows(profile, restated(odd_source, "booking_tables_load"))
+    landed = f"{tmp_path}/booking_tables"
+    for job in ("meal_demand_horizon", "stream_current_bookings"):
+        assert_same_rows(JOBS[job](spark, landed), restated(odd_source, STATEMENTS[job]))
+    plan = plan_of(read_demand(spark, landed, Horizon()), capsys, "formatted")
+    assert re.search(r"booking_lines.parquet\]\nPartitionFilters: .*>= 2024-10-24", plan)
+
+
 def test_unused_tables_and_columns_are_not_read(spark, small_source, capsys):
     plan = plan_of(JOBS["catalog_coverage"](spark, small_source), capsys, "formatted")
     assert not re.search("ReadSchema: .*(n_extra|booked_at|flight_no|order_type)", plan)
