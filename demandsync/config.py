@@ -37,6 +37,11 @@ class Horizon:
     def dates(self) -> list[date]:
         return [self.first + timedelta(offset) for offset in range(self.days)]
 
+    def following(self, earlier: Horizon) -> Horizon:
+        """This horizon, widened to leave no date out between an earlier one and itself."""
+        skipped = max((self.first - earlier.last).days - 1, 0)
+        return Horizon(self.as_of, self.lead_days - skipped, self.days + skipped)
+
 
 @dataclass(frozen=True)
 class MatchRules:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from demandsync.plans import audits, cycle, demand, forecasts, ingest, orders, planning, totals
 from demandsync.streaming import bookings, monitors, pages
+from demandsync.streaming import orders as loops
 from demandsync.streaming.job import StreamJob
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -44,7 +45,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         orders.order_document_upsert,
         bookings.stream_meal_demand,
         bookings.stream_cutoff_orders,
-        bookings.stream_reconcile,
+        loops.stream_reconcile,
+        loops.stream_sync_cycle,
         pages.stream_order_snapshot,
         pages.stream_create_readbacks,
         monitors.stream_current_bookings,
@@ -98,7 +100,8 @@ STREAMS: dict[str, type[StreamJob]] = {
     for stream in (
         bookings.MealDemand,
         bookings.CutoffOrders,
-        bookings.Reconcile,
+        loops.Reconcile,
+        loops.SyncCycle,
         pages.OrderSnapshot,
         pages.CreateReadbacks,
         monitors.CurrentBookings,

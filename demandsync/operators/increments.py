@@ -20,6 +20,11 @@ def newer_versions(arrived: DataFrame, current: DataFrame) -> DataFrame:
     return compared.where(is_newer).drop("known_id")
 
 
+def extended_versions(current: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The current versions that some of the new lines belong to."""
+    return KeySet(materialize(new_lines.select("booking_id").distinct())).keep(current)
+
+
 def touched_days(flights: DataFrame, changed: DataFrame) -> DataFrame:
     """The customers and service dates of the flights in `changed`."""
     touched = KeySet(changed.select("flight_id")).keep(dated_flights(flights))

@@ -83,6 +83,10 @@ ORDER_HEADERS = (
     "customer_id bigint, service_date date, order_date date, ref string, line_count bigint,"
     " total_qty bigint, needs_calendar_event boolean"
 )
+HELD_ORDERS = (
+    "customer_id bigint, service_date date, ref string, line_count bigint, total_qty bigint,"
+    " reason string, order_id bigint"
+)
 REQUESTS = (
     "customer_id bigint, ref string, service_date date, method string, order_id bigint,"
     " line_count int, body string"

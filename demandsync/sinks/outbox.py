@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,9 +50,9 @@ class Outbox:
             raise ValueError(f"batch {batch_id} would come before batch {last_id}")
         return covered(self.standing())
 
-    def standing(self) -> DataFrame:
-        """The requests that were neither replaced nor withdrawn."""
-        return self._table.read()
+    def standing(self, before: float = math.inf) -> DataFrame:
+        """The requests that were neither replaced nor withdrawn, now or before a batch."""
+        return self._table.read(before)
 
     def history(self) -> DataFrame:
         """Every request, and every withdrawal as a `removed` row, with its `batch`."""

@@ -1,4 +1,4 @@
-"""Keep demand, order lines and requests in step with arriving bookings.
+"""Keep demand and order lines in step with arriving bookings.
 
 These jobs store each flight's current booking version. A batch moves those versions forward and
 computes only the days it touched again, with the same operators as the batch jobs.
@@ -6,35 +6,27 @@ computes only the days it touched again, with the same operators as the batch jo
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import asdict, replace
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandsync.config import (
-    DEFAULT_RULES,
-    DEFAULT_SETTINGS,
-    LEAD_DAYS,
-    Horizon,
-    MatchRules,
-    OrderSettings,
-)
-from demandsync.functions.dates import days_ahead, in_horizon
-from demandsync.functions.json_text import record
-from demandsync.operators.bookings import filter_service_date, latest_booking
+from demandsync.config import LEAD_DAYS
+from demandsync.functions.dates import days_ahead
+from demandsync.operators.bookings import latest_booking
 from demandsync.operators.demand import sort_demand, valid_demand
-from demandsync.operators.headers import distinct_refs, flag_ref_collisions, order_header
-from demandsync.operators.increments import narrow_to_days, newer_versions, touched_days
-from demandsync.operators.narrowing import KeySet
+from demandsync.operators.increments import (
+    extended_versions,
+    narrow_to_days,
+    newer_versions,
+    touched_days,
+)
 from demandsync.operators.skew import join_many_to_one
-from demandsync.plans.stages import Reconciliation, WantedOrders
-from demandsync.schemas import DAY, DEMAND, ORDER, ORDER_HEADERS, ORDER_LINES, TABLES
-from demandsync.session import in_parallel, materialize
+from demandsync.plans.stages import WantedOrders
+from demandsync.schemas import DAY, DEMAND, ORDER_LINES, TABLES
+from demandsync.session import materialize
 from demandsync.sinks.batches import BatchLog, CompactedLog, KeyedTable
-from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
-from demandsync.sinks.pages import ParsedPages
 from demandsync.sources.tables import BookingTables, read_table, scan_booking_tables
 from demandsync.streaming.job import StreamJob
 
@@ -83,8 +75,7 @@ class MealDemand(BookingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new_lines = self.lines.append(batch_id, batch.where("is_line"))
         advanced, tables = self._advance(batch.where(~F.col("is_line")), batch_id)
-        with_new_lines = KeySet(materialize(new_lines.select("booking_id").distinct()))
-        extended = with_new_lines.keep(tables.bookings)
+        extended = extended_versions(tables.bookings, new_lines)
         days = touched_days(tables.flights, materialize(extended.unionByName(advanced)))
         tables = narrow_to_days(replace(tables, booking_lines=self.lines.read()), days)
         self.demand.replace(batch_id, days, sort_demand(materialize(valid_demand(tables))))
@@ -125,89 +116,6 @@ class CutoffOrders(BookingJob):
         return self.lines.read()
 
 
-class Reconcile(BookingJob):
-    """The standing loop: after each batch, the outbox holds what a full pass would send.
-
-    Only service dates within `horizon` are ordered; without one, all are. A function is asked for
-    the horizon anew in each batch, and a date that enters it is ordered even if it had no booking
-    in that batch.
-    """
-
-    name = "stream_reconcile"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        output: str | None = None,
-        files_per_batch: int | None = None,
-        horizon: Horizon | Callable[[], Horizon] | None = None,
-        rules: MatchRules = DEFAULT_RULES,
-        settings: OrderSettings = DEFAULT_SETTINGS,
-    ) -> None:
-        super().__init__(spark, source, output, files_per_batch)
-        self.horizon = horizon
-        self.rules = rules
-        self.settings = settings
-        self.horizons = self._log("horizons", "as_of date, lead_days int, days int")
-        self.headers = self._day_table("order_headers", ORDER_HEADERS)
-        self.lines = self._day_table("order_lines", ORDER_LINES)
-        self.order_pages = ParsedPages(spark, f"{self.folder}/order_pages", self.snapshot_every)
-        self.outbox = Outbox(spark, f"{self.folder}/outbox")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        advanced, tables = self._advance(batch, batch_id)
-        days = self._days_to_order(tables.flights, advanced, batch_id)
-        refs = self._store_wanted_orders(narrow_to_days(tables, days), days, batch_id)
-        self.outbox.publish(self._requests(refs), batch_id, covered=refs.keep)
-
-    def _days_to_order(self, flights: DataFrame, advanced: DataFrame, batch_id: int) -> DataFrame:
-        """The horizon's days that the batch touched, or that the previous horizon lacked.
-
-        Each batch's horizon is logged, so that a replay on the next day still uses the same one.
-        """
-        if self.horizon is None:
-            return touched_days(flights, advanced)
-        asked = self.horizon() if callable(self.horizon) else self.horizon
-        entry = self.spark.range(1).select(F.inline(F.array(record(**asdict(asked)))))
-        self.horizons.append(batch_id, entry)
-        logged = self.horizons.read(self.horizons.batch_ids(after=batch_id - 2)).orderBy("batch")
-        *previous, horizon = (Horizon(*row) for row in logged.drop("batch").collect())
-
-        entered = flights = filter_service_date(flights, horizon)
-        if previous:
-            entered = flights.where(~in_horizon("flight_date", previous[0]))
-        return touched_days(flights, advanced.unionByName(entered, allowMissingColumns=True))
-
-    def _store_wanted_orders(self, tables: BookingTables, days: DataFrame, batch_id: int) -> KeySet:
-        """Replace the days' headers and lines, and return the refs they had or now have."""
-        wanted = WantedOrders(self.spark, self.source, valid_demand(tables), self.settings)
-        headers = order_header(wanted.totals, self.settings)
-        now, _, earlier = in_parallel(
-            self.spark,
-            lambda: self.headers.replace(batch_id, days, headers),
-            lambda: self.lines.replace(batch_id, days, wanted.lines),
-            lambda: KeySet(days).keep(self.headers.read(before=batch_id)),
-        )
-        return KeySet(materialize(now.unionByName(earlier).select(ORDER).distinct()))
-
-    def _requests(self, refs: KeySet) -> DataFrame:
-        """What is due under these refs. An untouched day can win a ref that another gave up."""
-        headers = refs.keep(self.headers.read())
-        lines, names, _ = in_parallel(
-            self.spark,
-            lambda: KeySet(headers.select(DAY)).prefilter(self.lines.read()),
-            lambda: distinct_refs(refs.keys),
-            lambda: self.order_pages.catch_up(read_table(self.spark, self.source, "order_pages")),
-        )
-        orders = refs.prefilter(self.order_pages.orders(names))
-        run = Reconciliation(flag_ref_collisions(headers), lines, orders, self.settings, self.rules)
-        return run.requests
-
-    def result(self) -> DataFrame:
-        return self.outbox.standing().select(REQUEST_COLUMNS)
-
-
 def stream_meal_demand(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the demand table current while bookings and their lines arrive as separate streams."""
     return MealDemand(spark, source, output).drain()
@@ -216,19 +124,3 @@ def stream_meal_demand(spark: SparkSession, source: str, output: str | None = No
 def stream_cutoff_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Let bookings made in time update the order lines, and set the later ones aside."""
     return CutoffOrders(spark, source, output).drain()
-
-
-def stream_reconcile(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    horizon: Horizon | None = None,
-    rules: MatchRules = DEFAULT_RULES,
-    settings: OrderSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """Keep orders in step with arriving bookings, emitting a request only when it has changed.
-
-    The command line and `Reconcile(...).start()` keep it running, with a batch every 15 minutes.
-    Called as a function, it stops once the input is used up.
-    """
-    return Reconcile(spark, source, output, horizon=horizon, rules=rules, settings=settings).drain()

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import time
 from datetime import date
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from demandsync import Horizon
+from demandsync import Horizon, MatchRules
 from demandsync.jobs import STREAMS
-from demandsync.streaming.bookings import CutoffOrders, Reconcile
+from demandsync.streaming.bookings import CutoffOrders
 from demandsync.streaming.job import StreamJob
 from demandsync.streaming.monitors import BookingActivity
+from demandsync.streaming.orders import Reconcile, SyncCycle
 from demandsync.streaming.pages import OrderSnapshot
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -24,10 +26,21 @@ from tests.support import (
     restated,
     write_source,
 )
-from tests.worked_example import BOOKED_AT, CUSTOMER, DAY, NEXT_DAY, REF, TABLES, stored_order
+from tests.worked_example import (
+    BOOKED_AT,
+    CUSTOMER,
+    DAY,
+    NEXT_DAY,
+    REF,
+    STORED_LINES,
+    TABLES,
+    stored_line,
+    stored_order,
+)
 
 STREAMED_TABLES = {
     "stream_reconcile": ["bookings"],
+    "stream_sync_cycle": SyncCycle.streamed,
     "stream_cutoff_orders": ["bookings"],
     "stream_meal_demand": ["bookings", "booking_lines"],
     "stream_current_bookings": ["bookings"],
@@ -105,9 +118,49 @@ def test_a_date_that_enters_the_horizon_is_ordered_without_a_new_booking(spark,
 
     drain_and_stop_before_the_commit(job())
     today = date(2024, 10, 21)
-    assert listed(job().drain(), "ref") == [(REF,)]
-    add_file(source, "bookings", [(99, None, BOOKED_AT)])
-    assert listed(job().drain(), "ref") == [(REF,), ("MealOrder_20241025",)]
+    query, deadline = job().start("1 second"), time.monotonic() + 300
+    try:
+        while not any(progress.batchId == 1 for progress in query.recentProgress):
+            assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    assert listed(job().outbox.history(), "batch", "service_date") == [(0, DAY), (1, NEXT_DAY)]
+
+
+def test_dates_that_the_horizon_passed_during_a_stop_are_ordered(spark, tmp_path):
+    source = write_source(tmp_path / "in", TABLES)
+
+    def drain(today: date) -> list[tuple]:
+        job = SyncCycle(spark, source, str(tmp_path / "out"), horizon=lambda: Horizon(today))
+        return listed(job.drain(), "service_date", "kind")
+
+    assert drain(date(2024, 10, 19)) == []
+    assert drain(date(2024, 10, 21)) == [(DAY, "create"), (NEXT_DAY, "create")]
+    add_file(source, "readback_pages", [(1, CUSTOMER, BOOKED_AT, page(stored_order()))])
+    assert drain(date(2024, 10, 22)) == [(DAY, "create"), (DAY, "link"), (NEXT_DAY, "create")]
+
+
+def test_the_whole_loop_answers_each_input_without_a_new_booking(spark, tmp_path):
+    source = write_source(tmp_path / "in", TABLES | {"flights": TABLES["flights"][:4]})
+    job = SyncCycle(spark, source, str(tmp_path / "out"), rules=MatchRules(whole_flight_no=True))
+    created = page(stored_order(*map(stored_line, STORED_LINES)))
+
+    def deliver(table: str, *rows: tuple) -> list[str]:
+        add_file(source, table, rows)
+        return [kind for (kind,) in listed(job.drain(), "kind")]
+
+    assert deliver("readback_pages", (1, CUSTOMER, BOOKED_AT, created)) == ["create", "link"]
+    assert deliver("order_pages", (5, CUSTOMER, "u", created), (6, CUSTOMER, "u", "")) == []
+    assert deliver("extra_orders", (2, 1, 3)) == ["patch"]
+    assert deliver("booking_lines", (20, 1, 3, 4)) == ["patch"]
+    edited = page(stored_order(delivery_date="soon"))
+    assert deliver("order_pages", (4, CUSTOMER, "u", edited)) == ["blocked"]
+
+    sent = [(0, "POST"), (1, None), (2, "PATCH"), (3, "PATCH"), (4, None)]
+    assert listed(job.outbox.history(), "batch", "method") == sent
+    assert listed(job.link_outbox.history(), "batch", "removed") == [(0, False), (1, True)]
+    assert listed(job.held.read(), "ref", "reason") == [(REF, "bad_delivery_date")]
+    assert listed(job.quarantine.read(), "source", "page_no") == [("order_pages", 6)]
 
 
 def test_late_bookings_are_set_aside_once_with_a_reason(spark, tmp_path):
