@@ -23,3 +23,8 @@ def rate_limited() -> Column:
 def rejected() -> Column:
     """The order system refused the request itself, so sending it again will not help."""
     return or_zero("status").between(400, 499) & ~rate_limited()
+
+
+def unconfirmed() -> Column:
+    """A timeout or a server error, after which nobody knows whether the write took effect."""
+    return F.col("status").isNull() | (F.col("status") >= 500)

@@ -40,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         orders.patch_payloads,
         orders.sync_orders,
         orders.sync_orders_strict,
+        orders.retry_requests,
         orders.created_line_ids,
         orders.link_created_orders,
         orders.order_document_upsert,

@@ -153,7 +153,8 @@ def price_overrides(spark: SparkSession, source: str) -> DataFrame:
 
 def unresolved_write_failures(spark: SparkSession, source: str) -> DataFrame:
     """The retry list: the orders whose latest write failed, and since when."""
-    return write_calls.unresolved_failures(read_table(spark, source, "responses"))
+    failures = write_calls.unresolved_failures(read_table(spark, source, "responses"))
+    return failures.drop("last_response_id")
 
 
 def repeated_creates(spark: SparkSession, source: str) -> DataFrame:

@@ -32,8 +32,9 @@ from demandsync.plans.stages import (
     read_product_pages,
     reconcile_all,
 )
+from demandsync.reports.write_calls import due_retries, unresolved_failures
 from demandsync.schemas import ORDER, ORDER_HEADER_JSON, PLACE
-from demandsync.session import in_parallel, scratch_folder
+from demandsync.session import in_parallel, materialize, scratch_folder
 from demandsync.sinks.documents import OrderDocuments
 from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
 from demandsync.sinks.tables import write_table
@@ -163,6 +164,38 @@ def sync_orders_strict(
     return sync_orders(spark, source, output, batch_id, rules, settings)
 
 
+def retry_requests(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batch_id: int | None = None,
+    rules: MatchRules = DEFAULT_RULES,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Put the request that is due now in the outbox again for each order whose last write failed.
+
+    A rerun adds nothing until the order fails once more or its request changes.
+    """
+    responses = read_table(spark, source, "responses")
+    requests, failures = in_parallel(
+        spark,
+        lambda: reconcile_all(spark, source, rules, settings).requests,
+        lambda: unresolved_failures(responses),
+    )
+    retries = materialize(due_retries(requests, failures, responses))
+    outbox = Outbox(spark, f"{output or scratch_folder(spark)}/{outputs.ORDER_OUTBOX}")
+    outbox.retry(retries.withColumnRenamed("last_response_id", "retry_of"), batch_id)
+    return retries.select(
+        *REQUEST_COLUMNS,
+        "failures",
+        "first_failed_at",
+        "last_failed_at",
+        "last_method",
+        "last_status",
+        "may_duplicate",
+    )
+
+
 def created_line_ids(
     spark: SparkSession,
     source: str,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.functions.json_text import record
-from demandsync.functions.status import rate_limited, succeeded
-from demandsync.operators.groups import add_running, min_after
+from demandsync.functions.status import rate_limited, succeeded, unconfirmed
+from demandsync.operators.groups import add_running, flag_rows, min_after
 from demandsync.schemas import ORDER
 from demandsync.session import materialize
 from demandsync.sources.responses import distinct_responses
@@ -37,6 +37,7 @@ def unresolved_failures(responses: DataFrame) -> DataFrame:
         F.max_by("method", call).alias("last_method"),
         F.max_by("status", call).alias("last_status"),
         F.bool_or(succeeded()).alias("ever_succeeded"),
+        F.max_by("response_id", call).alias("last_response_id"),
     ).where(F.col("failures") > 0)
 
 
@@ -74,19 +75,27 @@ def rate_limit_episodes(responses: DataFrame, max_retries: int = MAX_RETRIES) ->
     )
 
 
-def repeated_creates(responses: DataFrame) -> DataFrame:
-    """The refs with more than one create that was accepted, or may have been.
+def _possible_creates(responses: DataFrame) -> DataFrame:
+    return responses.where((F.col("method") == "POST") & (succeeded() | unconfirmed()))
+
+
+def due_retries(requests: DataFrame, failures: DataFrame, responses: DataFrame) -> DataFrame:
+    """The due `requests` of the orders in `failures`, each with its failures.
 
-    After a timeout or a server error nobody knows whether the order was made.
+    `may_duplicate` marks a create of which an earlier attempt was accepted, or may have been.
     """
-    unconfirmed = F.col("status").isNull() | (F.col("status") >= 500)
-    posts = responses.where((F.col("method") == "POST") & (succeeded() | unconfirmed))
+    made = _possible_creates(responses).select(*ORDER, "method").distinct()
+    return flag_rows(requests.join(failures, ORDER), "may_duplicate", made, made.columns)
+
+
+def repeated_creates(responses: DataFrame) -> DataFrame:
+    """The refs with more than one create that was accepted, or may have been."""
     creates = (
-        distinct_responses(posts)
+        distinct_responses(_possible_creates(responses))
         .groupBy(*ORDER)
         .agg(
             F.count_if(succeeded()).alias("accepted"),
-            F.count_if(unconfirmed).alias("unconfirmed"),
+            F.count_if(unconfirmed()).alias("unconfirmed"),
             F.min("received_at").alias("first_sent_at"),
             F.max("received_at").alias("last_sent_at"),
         )

@@ -24,7 +24,7 @@ class Outbox:
     """A log of requests and withdrawals, in which at most one request stands per order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = f"{REQUESTS}, digest string"
+        schema = f"{REQUESTS}, digest string, retry_of bigint"
         self._table = KeyedTable(spark, path, schema, ORDER, sort_by=["service_date"])
 
     def publish(
@@ -40,15 +40,28 @@ class Outbox:
         stand afterwards are returned. The batch takes the next free id unless one is given.
         Publishing the same requests again, under any id, adds no request.
         """
+        self._write(batch_id, lambda: _changes(covered(self.standing()), due))
+        return covered(self.standing())
+
+    def retry(self, due: DataFrame, batch_id: int | None = None) -> None:
+        """Write one batch that emits `due` again, even where the same request stands already.
+
+        `retry_of` names the failed response that each answers, and each failure is answered once.
+        Nothing is withdrawn.
+        """
+        retries = due.withColumns({"digest": request_digest(), "removed": F.lit(False)})
+        answered = [*ORDER, "digest", "retry_of"]
+        self._write(batch_id, lambda: retries.join(self.standing(), answered, "left_anti"))
+
+    def _write(self, batch_id: int | None, changes: Callable[[], DataFrame]) -> None:
         batches = self._table.changes
         last_id = batches.last_batch_id()
         if batch_id is None:
             batch_id = last_id + 1
         if batch_id > last_id:
-            self._table.merge(batch_id, _changes(covered(self.standing()), due))
+            self._table.merge(batch_id, changes())
         elif not batches.has(batch_id):
             raise ValueError(f"batch {batch_id} would come before batch {last_id}")
-        return covered(self.standing())
 
     def standing(self, before: float = math.inf) -> DataFrame:
         """The requests that were neither replaced nor withdrawn, now or before a batch."""
@@ -65,4 +78,5 @@ def _changes(standing: DataFrame, due: DataFrame) -> DataFrame:
     compared = due.withColumn("digest", request_digest()).join(known, ORDER, "full")
     # With an empty outbox the null test folds away, and no body is built just to be compared.
     differs = F.col("standing_digest").isNull() | ~F.equal_null("digest", "standing_digest")
-    return compared.where(differs).withColumn("removed", F.col("method").isNull())
+    marks = {"retry_of": F.lit(None).cast("bigint"), "removed": F.col("method").isNull()}
+    return compared.where(differs).withColumns(marks)
