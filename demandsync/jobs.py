@@ -41,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         orders.sync_orders,
         orders.sync_orders_strict,
         orders.retry_requests,
+        orders.order_cancellations,
         orders.created_line_ids,
         orders.link_created_orders,
         orders.order_document_upsert,

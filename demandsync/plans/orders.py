@@ -12,6 +12,7 @@ from demandsync.config import (
     MatchRules,
     OrderSettings,
 )
+from demandsync.operators.cancellations import find_removals, removal_requests
 from demandsync.operators.documents import create_payload
 from demandsync.operators.headers import flag_ref_collisions, order_header
 from demandsync.operators.reconcile import (
@@ -196,6 +197,24 @@ def retry_requests(
     )
 
 
+def order_cancellations(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batch_id: int | None = None,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Ask for the orders of cancelled days to be cancelled, and for stale lines to be removed.
+
+    These requests have an outbox queue of their own, so that they can be approved before they go.
+    """
+    run = reconcile_all(spark, source, settings=settings)
+    removals = materialize(find_removals(run.orders, run.headers, run.lines, settings))
+    outbox = Outbox(spark, f"{output or scratch_folder(spark)}/{outputs.REMOVAL_OUTBOX}")
+    outbox.publish(removal_requests(removals), batch_id)
+    return removals.drop("service_date")
+
+
 def created_line_ids(
     spark: SparkSession,
     source: str,

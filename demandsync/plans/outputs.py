@@ -27,6 +27,7 @@ AUDIT_LINES = "audit/lines"
 
 ORDER_OUTBOX = "outbox/orders"
 LINK_OUTBOX = "outbox/links"
+REMOVAL_OUTBOX = "outbox/removals"
 ORDER_DOCUMENTS = "order_documents"
 
 REJECTED_DEMAND = "quarantine/demand"
