@@ -74,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.unresolved_write_failures,
         audits.repeated_creates,
         audits.rate_limit_episodes,
+        audits.outbox_delivery_lag,
         planning.kitchen_production_plan,
         planning.loading_schedule,
         planning.top_products_per_flight,

@@ -19,7 +19,7 @@ from demandsync.reports import billing, demand_losses, order_audits, source_qual
 from demandsync.schemas import ORDER_CALENDAR_JSON, ORDER_HEADER_JSON, ORDER_LINES_JSON
 from demandsync.session import materialize
 from demandsync.sources.pages import parse_pages, read_pages
-from demandsync.sources.tables import read_table, scan_booking_tables
+from demandsync.sources.tables import read_table, read_tables, scan_booking_tables
 
 
 def source_integrity(spark: SparkSession, source: str) -> DataFrame:
@@ -165,3 +165,9 @@ def repeated_creates(spark: SparkSession, source: str) -> DataFrame:
 def rate_limit_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Measure the runs of rate-limited writes, their waiting time and whether retries ran out."""
     return write_calls.rate_limit_episodes(read_table(spark, source, "responses"))
+
+
+def outbox_delivery_lag(spark: SparkSession, source: str) -> DataFrame:
+    """Time each emitted request until it was accepted, and find those that were never attempted."""
+    tables = read_tables(spark, source, "outbox_log", "responses", "response_digests")
+    return write_calls.delivery_lag(*tables)

@@ -1,13 +1,15 @@
-"""What became of the requests that were sent: lasting failures and rate limiting."""
+"""What became of the requests that were sent: delays, lasting failures and rate limiting."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandsync.functions.amounts import or_zero
+from demandsync.functions.dates import seconds_between
 from demandsync.functions.json_text import record
 from demandsync.functions.status import rate_limited, succeeded, unconfirmed
-from demandsync.operators.groups import add_running, flag_rows, min_after
+from demandsync.operators.groups import add_running, flag_rows, max_before, min_after
 from demandsync.schemas import ORDER
 from demandsync.session import materialize
 from demandsync.sources.responses import distinct_responses
@@ -101,3 +103,56 @@ def repeated_creates(responses: DataFrame) -> DataFrame:
         )
     )
     return creates.where(F.col("accepted") + F.col("unconfirmed") > 1)
+
+
+def delivery_lag(requests: DataFrame, responses: DataFrame, digests: DataFrame) -> DataFrame:
+    """One row per logged request: its attempts, and the time until one was accepted.
+
+    A response answers the last request with its order, method and digest that was emitted no later
+    than it came. Both are merged into one timeline, so no response is compared with each request.
+    """
+    write = [*ORDER, "method"]
+    sent = [*write, "body_digest"]
+    emission = F.struct("emitted_at", "request_id")
+    emitted = requests.select(*sent, F.col("emitted_at").alias("at"), emission.alias("request"))
+    answers = distinct_responses(responses).join(digests, "response_id")
+    timeline = emitted.unionByName(
+        answers.select(*sent, F.col("received_at").alias("at"), succeeded().alias("accepted")),
+        allowMissingColumns=True,
+    )
+    # A request has a null `accepted`, which sorts it before a response of the same instant.
+    paired = add_running(
+        materialize(timeline.where(F.col("body_digest").isNotNull())),
+        sent,
+        ["at", "accepted"],
+        answered=max_before(F.col("request")),
+    )
+    attempts = (
+        paired.where(F.col("accepted").isNotNull())
+        .groupBy("answered.request_id")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min("at").alias("first_attempt_at"),
+            F.min(F.when(F.col("accepted"), F.col("at"))).alias("accepted_at"),
+        )
+    )
+    latest = requests.groupBy(write).agg(F.max(emission)["request_id"].alias("request_id"))
+    state = (
+        F.when(F.col("accepted_at").isNotNull(), "accepted")
+        .when(F.col("attempts").isNull(), "never_attempted")
+        .otherwise("failed")
+    )
+    tried = requests.join(attempts, "request_id", "left")
+    return flag_rows(tried, "is_latest", latest, ["request_id"]).select(
+        "request_id",
+        *write,
+        "emitted_at",
+        or_zero("attempts").alias("attempts"),
+        "first_attempt_at",
+        "accepted_at",
+        F.floor(seconds_between(F.col("emitted_at"), F.col("accepted_at")))
+        .cast("bigint")
+        .alias("lag_seconds"),
+        state.alias("state"),
+        (~F.col("is_latest")).alias("superseded"),
+    )

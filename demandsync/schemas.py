@@ -38,7 +38,15 @@ ORDER_SYSTEM_TABLES = {
     ),
 }
 
-TABLES = BOOKING_TABLES | ORDER_SYSTEM_TABLES
+SENDER_TABLES = {
+    "outbox_log": (
+        "request_id bigint, customer_id bigint, ref string, method string,"
+        " emitted_at timestamp_ntz, body_digest string"
+    ),
+    "response_digests": "response_id bigint, body_digest string",
+}
+
+TABLES = BOOKING_TABLES | ORDER_SYSTEM_TABLES | SENDER_TABLES
 
 PRODUCT_JSON = "id bigint, name string"
 LINE_JSON = (

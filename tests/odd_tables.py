@@ -78,7 +78,8 @@ CALL_START = datetime(2024, 9, 7, 23, 50)
 
 def odd_tables(seed: int) -> dict[str, Rows]:
     pick = Random(seed)
-    return {**_booking_tables(pick), **_page_tables(pick), "responses": _responses(pick)}
+    tables = {**_booking_tables(pick), **_page_tables(pick), "responses": _responses(pick)}
+    return tables | _sender_tables(pick, tables["responses"])
 
 
 def _sometimes(pick: Random, usual: object, *others: object) -> object:
@@ -238,3 +239,13 @@ def _responses(pick: Random) -> Rows:
         for response in pick.sample(range(-3000, 3000), 400)
     ]
     return responses + pick.choices(responses, k=60)
+
+
+def _sender_tables(pick: Random, responses: Rows) -> dict[str, Rows]:
+    digests = [None, "a", "a", "a", "b"]
+    logged = enumerate(pick.choices(responses, k=300))
+    known = pick.sample(sorted({row[0] for row in responses} | {9999}), 360)
+    return {
+        "outbox_log": [(at, *row[1:4], _call_time(pick), pick.choice(digests)) for at, row in logged],
+        "response_digests": [(response, pick.choice(digests)) for response in known],
+    }
