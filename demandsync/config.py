@@ -7,6 +7,8 @@ from datetime import date, timedelta
 
 # A flight is ordered this many days before its date.
 LEAD_DAYS = 4
+# Orders are brought in step this often.
+CYCLE_MINUTES = 15
 
 # Jobs never read the clock, so any run can be repeated. These dates apply when none is given.
 DEFAULT_AS_OF = date(2024, 10, 20)

@@ -84,6 +84,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         planning.meal_type_families,
         planning.booking_history,
         planning.booking_version_changes,
+        planning.order_line_history,
         planning.late_demand_changes,
         planning.booking_pickup_curve,
         planning.order_value_rollup,

@@ -8,6 +8,7 @@ from demandsync.config import DEFAULT_SETTINGS, LEAD_DAYS, OrderSettings
 from demandsync.operators.bookings import join_booking_star
 from demandsync.plans.stages import product_totals, read_catalog, read_demand, read_orders
 from demandsync.reports import billing, booking_changes, planning, source_quality
+from demandsync.reports.line_history import line_history
 from demandsync.schemas import ORDER_LINES_JSON
 from demandsync.sources.tables import read_table, read_tables, scan_booking_tables
 
@@ -62,6 +63,11 @@ def booking_version_changes(spark: SparkSession, source: str) -> DataFrame:
     return booking_changes.version_changes(*read_tables(spark, source, "bookings", "booking_lines"))
 
 
+def order_line_history(spark: SparkSession, source: str, lead_days: int = LEAD_DAYS) -> DataFrame:
+    """What each order line asked for at every cycle, to settle disputes over what was wanted."""
+    return line_history(scan_booking_tables(spark, source), read_catalog(spark, source), lead_days)
+
+
 def late_demand_changes(spark: SparkSession, source: str, lead_days: int = LEAD_DAYS) -> DataFrame:
     """Demand changes made after a flight left the horizon, which the daily cycle never sends."""
     return booking_changes.late_demand_changes(scan_booking_tables(spark, source), lead_days)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from demandsync import filesystem
+from demandsync.config import CYCLE_MINUTES
 from demandsync.session import scratch_folder
 from demandsync.sinks.batches import SNAPSHOT_EVERY, BatchLog, CompactedLog, KeyedTable
 from demandsync.sources.tables import stream_table
 
-CYCLE_MINUTES = 15
 CYCLE_INTERVAL = f"{CYCLE_MINUTES} minutes"
 
 

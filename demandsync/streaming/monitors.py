@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandsync.config import LEAD_DAYS
+from demandsync.config import CYCLE_MINUTES, LEAD_DAYS
 from demandsync.functions.amounts import sum_where
 from demandsync.functions.dates import days_ahead, floor_time
 from demandsync.functions.status import rate_limited, rejected, succeeded
@@ -20,7 +20,7 @@ from demandsync.operators.narrowing import KeySet
 from demandsync.session import materialize
 from demandsync.sinks.batches import KeyedTable
 from demandsync.sources.tables import read_table
-from demandsync.streaming.job import CYCLE_MINUTES, StreamJob
+from demandsync.streaming.job import StreamJob
 
 
 class AggregateJob(StreamJob):

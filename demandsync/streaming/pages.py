@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandsync.config import CYCLE_MINUTES
 from demandsync.functions.status import succeeded
 from demandsync.operators.narrowing import KeySet
 from demandsync.operators.readback import pair_with_readbacks
@@ -30,7 +31,7 @@ from demandsync.sources.pages import (
     stored_quantity,
 )
 from demandsync.sources.responses import distinct_responses
-from demandsync.streaming.job import CYCLE_MINUTES, StreamJob
+from demandsync.streaming.job import StreamJob
 
 _CREATE = "response_id bigint, customer_id bigint, ref string, received_at timestamp_ntz"
 
