@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.functions.amounts import or_zero
@@ -11,6 +13,11 @@ _BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ROW = 32
 
 
+def _literal(value: object) -> Column:
+    """Times are wall-clock values here, which `F.lit` would put in the machine's zone."""
+    return F.lit(str(value)).cast("timestamp_ntz") if isinstance(value, datetime) else F.lit(value)
+
+
 class KeySet:
     """The rows of `keys`, measured once so that other tables can be filtered by them cheaply.
 
@@ -29,7 +36,7 @@ class KeySet:
         self._is_small = size <= _BROADCAST_BYTES
         self._in_range = F.lit(True)
         for name, low, high in zip(names, lowest, highest, strict=True):
-            self._in_range &= F.col(name).between(F.lit(low), F.lit(high))
+            self._in_range &= F.col(name).between(_literal(low), _literal(high))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that agree with one of the keys in all its columns."""
