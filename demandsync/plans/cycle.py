@@ -26,7 +26,7 @@ from demandsync.operators.demand import (
     screen_demand,
     sort_demand,
 )
-from demandsync.operators.headers import distinct_refs
+from demandsync.operators.headers import distinct_refs, flag_ref_collisions
 from demandsync.operators.lines import unmatched_products
 from demandsync.operators.reconcile import CREATE, PATCH, collided_orders
 from demandsync.plans import outputs
@@ -146,7 +146,9 @@ class _Cycle:
             lambda: self._report_held(held, displaced),
         )
 
-    def send_links(self, run: Reconciliation, readbacks: DataFrame, displaced: _Displaced) -> Linking:
+    def send_links(
+        self, run: Reconciliation, readbacks: DataFrame, displaced: _Displaced
+    ) -> Linking:
         """Publish the links of the creates that were read back, and report the other creates."""
         linking = Linking(run, readbacks)
         in_parallel(

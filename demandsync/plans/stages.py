@@ -24,7 +24,12 @@ from demandsync.operators.lines import (
 )
 from demandsync.schemas import ORDER_LINES_JSON, PRODUCT_JSON
 from demandsync.session import in_parallel, materialize
-from demandsync.sources.pages import parse_pages, read_pages, scan_order_documents, scan_product_pages
+from demandsync.sources.pages import (
+    parse_pages,
+    read_pages,
+    scan_order_documents,
+    scan_product_pages,
+)
 from demandsync.sources.tables import read_table, scan_booking_tables
 
 

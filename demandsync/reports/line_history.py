@@ -16,7 +16,13 @@ from demandsync.config import CYCLE_MINUTES, LEAD_DAYS
 from demandsync.functions.dates import floor_time
 from demandsync.functions.text import or_empty
 from demandsync.operators.bookings import catered_flights, join_booked_lines
-from demandsync.operators.demand import dedup_channel_rows, filter_valid_demand, screen_demand
+from demandsync.operators.demand import (
+    CHANNEL_GROUP,
+    filter_valid_demand,
+    line_precedence,
+    screen_demand,
+)
+from demandsync.operators.groups import first_in_group
 from demandsync.operators.lines import has_product, match_products
 from demandsync.schemas import AMOUNT, DAY
 from demandsync.session import materialize
@@ -26,10 +32,12 @@ from demandsync.sources.tables import BookingTables
 _TIMELINE = [*DAY, "number"]
 
 
-def line_history(tables: BookingTables, catalog: DataFrame, lead_days: int = LEAD_DAYS) -> DataFrame:
+def line_history(
+    tables: BookingTables, catalog: DataFrame, lead_days: int = LEAD_DAYS
+) -> DataFrame:
     """One row per order line and unbroken run of cycles in which it had the same quantity."""
-    versions = materialize(catered_flights(tables).join(_seen_versions(tables.bookings), "flight_id"))
-    versions = versions.withColumn("number", or_empty("flight_no"))
+    seen = catered_flights(tables).join(_seen_versions(tables.bookings), "flight_id")
+    versions = materialize(seen).withColumn("number", or_empty("flight_no"))
     cycles = versions.select(*_TIMELINE, F.col("valid_from").alias("cycle")).distinct()
     in_time = Window.partitionBy(*_TIMELINE).orderBy("cycle")
     steps = materialize(cycles.withColumn("step", F.row_number().over(in_time)))
@@ -88,7 +96,8 @@ def _demand_by_step(spans: DataFrame, tables: BookingTables) -> DataFrame:
         .where(F.col("first") <= F.col("last"))
         .withColumn("block", F.explode(F.array_distinct(F.array("first", "last"))))
     )
-    winners = dedup_channel_rows(join_booked_lines(blocks, tables), "level", "block")
+    rivals = [*CHANNEL_GROUP, "level", "block"]
+    winners = first_in_group(join_booked_lines(blocks, tables), rivals, line_precedence())
     steps = F.expr("sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1)")
     screened = screen_demand(winners.withColumn("step", F.explode(steps)), "step")
     return filter_valid_demand(screened, "step").withColumnRenamed("flight_no", "number")

@@ -25,7 +25,9 @@ class ParsedPages:
     A page is known by its `page_no`, and is taken never to change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY
+    ) -> None:
         self.log = CompactedLog(spark, path, _SCHEMA, BY_REF, snapshot_every)
 
     def add(self, batch_id: int, pages: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ class Reconcile(BookingJob):
         """A file stream runs no batch without a new file, so a moving horizon adds an empty row."""
         if not callable(self.horizon):
             return rows
-        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        clock = self.spark.readStream.format("rate-micro-batch")
+        ticks = clock.load(rowsPerBatch=1, numPartitions=1)
         return rows.unionByName(ticks.select(), allowMissingColumns=True)
 
     def _horizons(self, batch_id: int) -> tuple[Horizon | None, Horizon | None]:
@@ -146,7 +147,8 @@ class Reconcile(BookingJob):
             lambda: KeySet(headers.select(DAY)).prefilter(self.lines.read()),
             lambda: _orders_under(refs, self.order_pages),
         )
-        return Reconciliation(flag_ref_collisions(headers), lines, orders, self.settings, self.rules)
+        flagged = flag_ref_collisions(headers)
+        return Reconciliation(flagged, lines, orders, self.settings, self.rules)
 
 
 def _orders_under(refs: KeySet, pages: ParsedPages) -> DataFrame:
@@ -240,10 +242,12 @@ class SyncCycle(Reconcile, PageJob):
             pages["product_pages"] = read_product_pages(self.spark, self.source)
         self.quarantine.append(batch_id, _union(*map(find_unreadable, pages, pages.values())))
 
-        seen = {"booking_lines": self.booking_lines.read(), "extra_orders": self.extra_orders.read()}
+        tables = replace(
+            tables, booking_lines=self.booking_lines.read(), extra_orders=self.extra_orders.read()
+        )
         changed = _union(advanced, extended_versions(tables.bookings, new_lines), new_extras)
         ours = orders.union(readbacks).where(is_meal_order(self.settings))
-        return replace(tables, **seen), materialize(changed.select("flight_id")), ours.select(ORDER)
+        return tables, materialize(changed.select("flight_id")), ours.select(ORDER)
 
     def _still_open(self, refs: DataFrame, batch_id: int) -> DataFrame:
         """Those of `refs` that a day in the horizon wants, or under which a request stands."""

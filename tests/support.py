@@ -25,6 +25,7 @@ Rows = Sequence[tuple]
 # The SQL statement that restates each job with an exact result.
 STATEMENTS = {name: name for name in JOBS if name in statement_names()} | {
     "stream_reconcile": "sync_orders",
+    "stream_sync_cycle": "standing_requests",
     "stream_cutoff_orders": "on_time_order_lines",
     "stream_meal_demand": "meal_demand",
     "stream_current_bookings": "current_bookings",
