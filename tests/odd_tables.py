@@ -246,6 +246,8 @@ def _sender_tables(pick: Random, responses: Rows) -> dict[str, Rows]:
     logged = enumerate(pick.choices(responses, k=300))
     known = pick.sample(sorted({row[0] for row in responses} | {9999}), 360)
     return {
-        "outbox_log": [(at, *row[1:4], _call_time(pick), pick.choice(digests)) for at, row in logged],
+        "outbox_log": [
+            (request, *row[1:4], _call_time(pick), pick.choice(digests)) for request, row in logged
+        ],
         "response_digests": [(response, pick.choice(digests)) for response in known],
     }

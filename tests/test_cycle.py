@@ -79,7 +79,8 @@ def test_a_cycle_leaves_what_other_days_wrote(spark, tmp_path):
 def test_a_later_cycle_parses_only_new_pages(spark, tmp_path):
     # A made-up error page, and a listing that does not have the day's order yet.
     pages = [(5, CUSTOMER, "u", "<html>"), (6, CUSTOMER, "u", page(stored_order(ref="other")))]
-    source, output = write_source(tmp_path / "in", TABLES | {"order_pages": pages}), tmp_path / "out"
+    source = write_source(tmp_path / "in", TABLES | {"order_pages": pages})
+    output = tmp_path / "out"
     assert listed(daily_sync_cycle(spark, source, str(output)), "outcome") == [("create",)]
 
     escaped = page(stored_order()).replace("MealOrder", r"\u004dealOrder")

@@ -8,10 +8,10 @@ from decimal import Decimal
 from itertools import count
 
 from demandsync.config import STRICT_RULES
-from demandsync.plans import audits, orders
+from demandsync.plans import audits, ingest, orders
 from demandsync.schemas import TABLES
-from tests.support import add_file, page, query, write_source
-from tests.worked_example import BOOKED_AT, CUSTOMER, DAY
+from tests.support import add_file, listed, page, query, write_source
+from tests.worked_example import BOOKED_AT, CUSTOMER, DAY, REF
 
 CREW = 207058
 # A ten-product price list, and one day's quantities per flight and product in line order.
@@ -69,6 +69,21 @@ def test_the_document_of_a_full_day(spark, tmp_path):
     assert sum(Decimal(line["qty"]) * Decimal(line["unit_sales_price"]) for line in sent) == 16489
 
 
+def test_the_rejection_of_a_full_day_points_at_its_crew_lines(spark, tmp_path):
+    products = [product for lines in FULL_DAY.values() for product in lines]
+    section, field = "calender_event_resource_items", "calendar_event_resource_id"
+    message = "Event resource ID does not exist"
+    errors = [{section: [{field: [message]}]} if product == CREW else {} for product in products]
+    sent = json.dumps({"lines": [{"product_id": product} for product in products]})
+    answer = json.dumps({"errors": {"lines": errors}})
+    rejection = (1, CUSTOMER, REF, "POST", BOOKED_AT, 400, None, sent, answer)
+
+    found = ingest.response_errors(spark, write_source(tmp_path, {"responses": [rejection]}))
+    assert listed(found, "pos", "product_id", "field", "message") == [
+        (pos, CREW, f"{section}.{field}", message) for pos in (2, 7, 10, 13, 16, 21, 26, 30, 34, 41)
+    ]
+
+
 def test_orders_stored_as_they_were_created_need_no_further_request(spark, small_source, tmp_path):
     tables = {
         name: [tuple(row.values()) for row in query(small_source, f"FROM {name}").to_pylist()]

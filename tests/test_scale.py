@@ -29,6 +29,9 @@ def plan_of(rows, capsys, mode: str = "simple") -> str:
         "meal_demand_horizon",
         "kitchen_report",
         "stream_reconcile",
+        "link_created_orders",
+        "order_line_history",
+        "outbox_delivery_lag",
         "stream_cutoff_orders",
         "booking_history",
         "booking_version_changes",
@@ -98,7 +101,9 @@ def test_a_horizon_reaches_the_scans_of_flights_and_lines(spark, medium_source,
     assert "LessThanOrEqual(booking_id," in pushed
 
 
-def test_a_horizon_reads_only_its_folders_of_tables_landed_by_date(spark, odd_source, tmp_path, capsys):
+def test_a_horizon_reads_only_its_folders_of_tables_landed_by_date(
+    spark, odd_source, tmp_path, capsys
+):
     profile = JOBS["booking_tables_load"](spark, odd_source, str(tmp_path), by_flight_date=True)
     assert_same_rows(profile, restated(odd_source, "booking_tables_load"))
     landed = f"{tmp_path}/booking_tables"
