@@ -104,7 +104,8 @@ def extract_main_text(pages: DataFrame, extractor: BoostedTrees, separator: str
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "html", _SLAB_BYTES):
-            decoded = [(page or b"").decode("utf-8-sig", "replace") for page in slab["html"].to_pylist()]
+            raw = slab["html"].fill_null(b"").to_pylist()
+            decoded = [page.decode("utf-8-sig", "replace") for page in raw]
             texts = [separator.join(blocks) for blocks in main_blocks(decoded, extractor)]
             yield slab.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 

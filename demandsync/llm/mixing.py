@@ -180,7 +180,7 @@ class SlotSchedule:
         words_left = self.wanted[source] - epoch * size - turn * self.block_words
         n_full = size // self.block_words
         full = turn < n_full
-        key = scramble(scramble(source.astype(np.uint64) << 32 | epoch.astype(np.uint64)) ^ self.seed)
+        key = scramble(scramble((source << 32 | epoch).astype(np.uint64)) ^ self.seed)
         block = turn.copy()
         block[full] = permute(turn[full], n_full[full], key[full])
         return pa.record_batch(

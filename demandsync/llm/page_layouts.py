@@ -150,8 +150,8 @@ class RandomLayout:
             text = self._text(4, 150) if tag == "p" else author * has_author + self._line(4, 150)
             return f'<{tag} class="{name}">{text}</{tag}>'
 
-        inner = self._some(0.6, lambda: f"<h3>{self._text(1, 3)}</h3>") + self._repeat(comment, 1, 5)
-        inner += self._some(0.3, self._form)
+        inner = self._some(0.6, lambda: f"<h3>{self._text(1, 3)}</h3>")
+        inner += self._repeat(comment, 1, 5) + self._some(0.3, self._form)
         return self._box("div", "comment", inner, telling or tag == "article")
 
     def _kept(self, tag: str, text: str) -> str:

@@ -46,6 +46,8 @@ TOKEN_KINDS = {
     "feedback",
 }
 KINDS = {kind: 1 << bit for bit, kind in enumerate([*TAG_KINDS, *TOKEN_KINDS, "hidden", "run"])}
+# The kinds that, taken at their word, hold no main text.
+FURNITURE = {"frame", "control", "form", "hidden", *TOKEN_KINDS} - {"content"}
 _TAG_BITS, _TOKEN_BITS = (
     {name: KINDS[kind] for kind, names in kinds.items() for name in names.split()}
     for kinds in (TAG_KINDS, TOKEN_KINDS)
@@ -285,7 +287,3 @@ class Nodes:
         kinds = [of_kind(bits, kind) for bits in (self.bits, path) for kind in KINDS]
         furniture = [of_kind(self.bits[at], *FURNITURE) for at in (node, parent, parent[parent])]
         return np.array([*densities, *place, *family, *kinds, *furniture, in_furniture], np.float32)
-
-
-# The kinds that, taken at their word, hold no main text.
-FURNITURE = ("frame", "control", "form", "hidden", *(kind for kind in TOKEN_KINDS if kind != "content"))

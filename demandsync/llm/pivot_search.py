@@ -77,7 +77,9 @@ class PivotTable:
     rows: DataFrame
 
 
-def build_pivot_table(vectors: DataFrame, n_pivots: int = 32, sample_size: int = 2048) -> PivotTable:
+def build_pivot_table(
+    vectors: DataFrame, n_pivots: int = 32, sample_size: int = 2048
+) -> PivotTable:
     """Index every row `(vec_id, vector)` of integer vectors.
 
     Each pivot is the farthest from those before it, among `sample_size` rows chosen by hash; the
@@ -133,14 +135,10 @@ def top_k(
                 found.append(np.stack(np.broadcast_arrays(*name, ids, scores)))
         return pa.table(list(np.hstack(found)), ["query_id", "query_row", "vec_id", "score"])
 
-    best = (
-        tiled(asked, "query_block", n_query_blocks, "row_block", n_row_blocks)
-        .groupBy(*tile)
-        .cogroup(
-            tiled(table.rows, "row_block", n_row_blocks, "query_block", n_query_blocks).groupBy(*tile)
-        )
-        .applyInArrow(search, "query_id long, query_row long, vec_id long, score long")
-    )
+    query_tiles = tiled(asked, "query_block", n_query_blocks, "row_block", n_row_blocks)
+    row_tiles = tiled(table.rows, "row_block", n_row_blocks, "query_block", n_query_blocks)
+    tiles = query_tiles.groupBy(*tile).cogroup(row_tiles.groupBy(*tile))
+    best = tiles.applyInArrow(search, "query_id long, query_row long, vec_id long, score long")
     ranking = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

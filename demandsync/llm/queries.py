@@ -73,7 +73,8 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality from 0 to 1, scaled so that the threshold is `PASSING_SCORE`."""
-    classifier = fit_classifier(read_table(spark, source, "documents"), training_labels(spark, source))
+    docs = read_table(spark, source, "documents")
+    classifier = fit_classifier(docs, training_labels(spark, source))
     score = classifier.threshold.score(F.col("rating"), PASSING_SCORE)
     return classifier.ratings.select(
         "doc_id",
@@ -133,5 +134,5 @@ def shard_placement(spark: SparkSession, source: str, n_shards: int = N_SHARDS)
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others of highest inner product."""
     embeddings = read_table(spark, source, "embeddings")
-    table = build_pivot_table(embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector")))
+    table = build_pivot_table(embeddings.withColumn("vector", quantize(F.col("embedding"))))
     return top_k(table, table.rows.where(F.col("vec_id") % 50 == 0), k=5)

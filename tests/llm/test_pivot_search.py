@@ -48,7 +48,8 @@ def test_clustered_vectors_are_mostly_eliminated():
     distances = np.linalg.norm(vectors[:, None] - vectors[::200], axis=2)
     block = CandidateBlock(np.arange(4000), vectors, distances, (vectors**2).sum(axis=1).max())
     for query in (7, 1234, 3999):
-        assert (block.upper_bounds(vectors[query], distances[query]) >= vectors @ vectors[query]).all()
+        bounds = block.upper_bounds(vectors[query], distances[query])
+        assert (bounds >= vectors @ vectors[query]).all()
         ids, _, n_scored = block.best(vectors[query], distances[query], 5, None)
         assert ids.tolist() == np.argsort(-vectors @ vectors[query], kind="stable")[:5].tolist()
         assert n_scored < 4000 / 5

@@ -70,7 +70,8 @@ def test_odd_rows_get_gapless_slots_under_any_partitioning(spark):
 
 
 def test_files_hold_runs_of_slots_in_order(spark, tmp_path):
-    assigned = assign_shards(documents(spark, [(at, "x", "s") for at in range(50)]), regular_tree(2))
+    docs = documents(spark, [(at, "x", "s") for at in range(50)])
+    assigned = assign_shards(docs, regular_tree(2))
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=10)
     files = sorted((tmp_path / "shards" / "shard=1").glob("*/*.parquet"))
     runs = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in files]
