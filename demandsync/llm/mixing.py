@@ -253,10 +253,11 @@ class Mix:
 
     def taken_words(self) -> DataFrame:
         """Each input row with the number of its words that the mix takes, repeats counted."""
-        shown = ["doc_id", "size", "source_size", "target", "source"]
-        taken = self._pieces("left").groupBy(*shown, "offset").agg(F.sum("n_words").alias("taken"))
+        shown = ["doc_id", "size", "source_size", "target"]
+        pieces = self._pieces("left").groupBy(*shown, "source", "offset")
+        taken = pieces.agg(F.sum("n_words").alias("taken")).select(*shown, "taken", "source")
         blank = self._documents().where(F.col("size") == 0).withColumn("taken", F.col("size"))
-        return taken.drop("offset").unionByName(blank.select(*shown, "taken"))
+        return taken.union(blank.select(taken.columns))
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The `text` of every slot, given the packed `docs`. A line break parts two documents."""
