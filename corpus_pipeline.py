@@ -1,18 +1,21 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. Each stage's result is stored as Parquet, so a later failure never repeats it.
+tables. Each stage's result is stored as Parquet, so a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandsync import build_session
 from demandsync.llm import queries
 from demandsync.llm.decontamination import drop_contaminated
 from demandsync.llm.quality import fit_classifier
-from demandsync.llm.sharding import assign_shards, regular_tree
+from demandsync.llm.sharding import assign_shards, regular_tree, write_shards
 from demandsync.llm.simhash import SimHashRules, drop_near_duplicates
 from demandsync.llm.tables import store
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.source), options.output)
+
+
+if __name__ == "__main__":
+    main()
