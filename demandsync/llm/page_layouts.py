@@ -177,7 +177,9 @@ class RandomLayout:
             return f"<blockquote>{inner}</blockquote>"
         if kind < 0.27:
             return self._random.choice([self._advert, self._notice, self._related])(telling=True)
-        if kind < 0.32:
+        if kind < 0.30 and self._style != _OPAQUE:
+            return f'<p><a href="/">{self._kept("span", self._phrase(2, 14))}</a></p>'
+        if kind < 0.35:
             return self._random.choice([self._form, self._hidden, self._menu, self._aside])()
         return self._paragraph(tag)
 

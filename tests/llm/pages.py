@@ -48,5 +48,7 @@ LAYOUTS = {
     "inside a form": f"""<body><form id="all"><div class="menu"><ul>{_LINKS}</ul></div>
         <div id="content"><h1>{_TITLE}</h1>{_PARAGRAPHS}</div>
         <div id="footer">{_LEGAL}</div></form>""",
+    "linked paragraph": f"""<body><nav><ul>{_LINKS}</ul></nav><article><h1>{_TITLE}</h1>
+        <p>{_BODY[0]}<p><a href="/source">{_BODY[1]}</a><p>{_BODY[2]}<p>{_BODY[3]}</article>""",
     "bare": f"<h1>{_TITLE}</h1>{_PARAGRAPHS}",
 }
