@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandsync.llm.tables import broadcast_if_small, document_id, store, utf8
+from demandsync.llm.tables import broadcast_if_small, document_id, lowest_by_hash, store, utf8
 
 # The kinds of bytes whose shares are features.
 _BYTE_KINDS = (
@@ -102,11 +102,11 @@ def preference_pairs(labels: DataFrame, max_per_label: int = 5000, partners: int
     They come from at most `max_per_label` documents of each label, chosen by hash, and each
     document of the commoner label meets at most `partners` of the other.
     """
+    n_labels = labels.count()
 
     def chosen(label: int) -> np.ndarray:
         ids = _clean_labels(labels).where(F.col("quality") == label).select("doc_id")
-        first = ids.orderBy(F.xxhash64("doc_id"), "doc_id").take(max_per_label)
-        return np.array([row.doc_id for row in first], np.int64)
+        return lowest_by_hash(ids, F.xxhash64("doc_id"), max_per_label, n_labels)[0].to_numpy()
 
     good, bad = chosen(1), chosen(0)
     fewer, more = sorted([good, bad], key=len)
@@ -130,8 +130,8 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = 40_000) -> Ra
     id with several texts has their mean features. Without pairs, all texts with words rate 0.
     """
     sides = [F.col(name).cast("long").alias(name) for name in ("winner_id", "loser_id")]
-    ordered = pairs.select(*sides).dropna().orderBy(F.xxhash64("winner_id", "loser_id"))
-    sample = np.array(ordered.take(max_pairs), np.int64).reshape(-1, 2)
+    known, hashed = pairs.select(*sides).dropna(), F.xxhash64("winner_id", "loser_id")
+    sample = np.column_stack(lowest_by_hash(known, hashed, max_pairs, pairs.count()).columns)
     ids, features = _features_by_id(docs, np.unique(sample))
     sample = sample[np.isin(sample, ids).all(axis=1)]
     if not len(sample):

@@ -1,10 +1,11 @@
-"""Table steps that the corpus operators share: staging, checked broadcasts and running totals."""
+"""Table steps that the corpus operators share: staging, broadcasts, samples, running totals."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +61,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
 
 
+def lowest_by_hash(rows: DataFrame, hashed: Column, limit: int, n_rows: int) -> pa.Table:
+    """A repeatable sample for fitting: the `limit` rows with the lowest 64-bit `hashed`, in order.
+
+    A plain sort and limit would have every task send that many rows. Here only the bottom of the
+    hash range is sent, and widened if it holds too few. `n_rows` is at least the number of rows.
+    """
+    share = 4 * limit / max(n_rows, 1)
+    while True:
+        bottom = rows.where(hashed < int(share * 2**64) - 2**63) if share < 1 else rows
+        chosen = bottom.orderBy(hashed).limit(limit).toArrow()
+        if len(chosen) == limit or share >= 1:
+            return chosen
+        share *= 16
+
+
 def utf8(column: str) -> Column:
     """A text column as bytes, which tasks can take apart without decoding them."""
     return F.col(column).cast("binary").alias(column)

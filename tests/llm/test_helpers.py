@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -62,3 +63,10 @@ def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan()
     monkeypatch.setattr(tables, "BROADCAST_BYTES", 1000)
     assert "Broadcast" not in plan()
+
+
+@pytest.mark.parametrize(("limit", "n_rows"), [(20, 5000), (20, 10**6), (6000, 5000)])
+def test_a_sample_is_the_same_however_far_its_range_is_widened(spark, limit, n_rows):
+    rows, hashed = spark.range(5000), F.xxhash64("id")
+    expected = [row.id for row in rows.orderBy(hashed).take(limit)]
+    assert tables.lowest_by_hash(rows, hashed, limit, n_rows)["id"].to_pylist() == expected
