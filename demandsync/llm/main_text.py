@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from demandsync.llm.boosted_trees import BoostedTrees, fit_boosted_trees
 from demandsync.llm.page_layouts import LabelledPage, RandomLayout
 from demandsync.llm.page_nodes import FURNITURE, KINDS, Nodes
-from demandsync.llm.tables import utf8
+from demandsync.llm.tables import lowest_by_hash, utf8
 from demandsync.llm.words import slabs
 
 _SLAB_BYTES = 1024 * 1024
@@ -34,15 +34,16 @@ def train_extractor(
     n_layouts: int = 700,
     seed: int = 0,
 ) -> BoostedTrees:
-    """Fit an extractor to a crawl `(html, ...)` that has no labels.
+    """Fit an extractor to a crawl `(page_id, html, ...)` that has no labels.
 
     The sample is at most `max_pages` pages of at most `max_page_bytes`, chosen by hash among those
     with an <article> or <main>, whose markup supplies their labels. Their articles are also set in
     `n_layouts` random layouts. These bounds apply to training only.
     """
     marked = (F.octet_length("html") <= max_page_bytes) & F.col("html").rlike("<(?:article|main)")
-    chosen = pages.where(marked).select(utf8("html")).orderBy(F.xxhash64("html")).take(max_pages)
-    labelled = label_by_markup([row.html.decode(errors="replace") for row in chosen])
+    candidates = pages.where(marked).select(utf8("html"), "page_id")
+    chosen = lowest_by_hash(candidates, F.xxhash64("page_id", "html"), max_pages, pages.count())
+    labelled = label_by_markup([page.as_py().decode(errors="replace") for page in chosen["html"]])
     articles = cycle([page.blocks for page in labelled] or [_PLACEHOLDER])
     random = Random(seed)
     layouts = [RandomLayout(blocks, random).page() for blocks in islice(articles, n_layouts)]
