@@ -70,7 +70,7 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(source, f"{{{name}}}")).drop(FLIGHT_DAY)
+    return reader.parquet(table_path(source, f"{{{name}}}"), recursiveFileLookup=True)
 
 
 def check_schema(spark: SparkSession, source: str, name: str) -> None:
