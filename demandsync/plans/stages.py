@@ -6,6 +6,7 @@ A job therefore pays for what it asks for, and for nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ from demandsync.operators.lines import (
     sum_flight_product,
 )
 from demandsync.schemas import ORDER_LINES_JSON, PRODUCT_JSON
-from demandsync.session import in_parallel, materialize
+from demandsync.session import in_parallel, materialize, scratch_folder
+from demandsync.sinks.tables import write_table
 from demandsync.sources.pages import (
     parse_pages,
     read_pages,
@@ -53,10 +55,18 @@ def read_orders(spark: SparkSession, source: str, order_fields: str) -> DataFram
     return scan_order_documents(parse_pages(read_pages(spark, source, "order_pages"), order_fields))
 
 
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Keep a wide stage as a Parquet table, of which each reader takes only its own columns.
+
+    It lasts as long as the application, so this is for passes that run once, not for streams.
+    """
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
 def stage_order_pages(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The orders of a whole page table, parsed once for all readers, and its unreadable pages."""
     parsed = parse_pages(read_pages(spark, source, name), ORDER_LINES_JSON)
-    return materialize(scan_order_documents(parsed, keep_empty_pages=True))
+    return stage_table(scan_order_documents(parsed, keep_empty_pages=True))
 
 
 def product_totals(spark: SparkSession, source: str, demand: DataFrame) -> DataFrame:
@@ -110,12 +120,14 @@ class Reconciliation:
         orders: DataFrame,
         settings: OrderSettings = DEFAULT_SETTINGS,
         rules: MatchRules = DEFAULT_RULES,
+        keep_wide: Callable[[DataFrame], DataFrame] = materialize,
     ) -> None:
         self.lines = lines
         self.orders = orders
         self.settings = settings
         self.rules = rules
-        self.headers = materialize(
+        self.keep_wide = keep_wide
+        self.headers = keep_wide(
             reconcile.lookup_existing_order(headers, self.orders, rules.prefer_active)
         )
         self.lookup = self.headers.where(~F.col("ref_collision"))
@@ -128,7 +140,7 @@ class Reconciliation:
             lambda: wanted.lines,
             lambda: stage_order_pages(wanted.spark, wanted.source, "order_pages"),
         )
-        return cls(wanted.headers, lines, orders, wanted.settings, rules)
+        return cls(wanted.headers, lines, orders, wanted.settings, rules, stage_table)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -139,7 +151,7 @@ class Reconciliation:
     @cached_property
     def diff(self) -> DataFrame:
         """All wanted lines with their carried-over terms and change flags."""
-        return materialize(reconcile.diff_lines(self.matched))
+        return self.keep_wide(reconcile.diff_lines(self.matched))
 
     @cached_property
     def actions(self) -> DataFrame:
