@@ -114,13 +114,17 @@ def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
     Null ids come last, and of repeated rows one stays. See `near_duplicate_groups`.
     """
     key = F.struct("doc_id", "text_hash").alias("key")
-    members = near_duplicate_groups(docs, rules).groupBy("group", key).count()
+    members = store(near_duplicate_groups(docs, rules).groupBy("group", key).count())
     firsts = first_in_group(members, ["group"], [F.col("key.doc_id").isNull(), "key"])
-    keepers = broadcast_if_small(firsts.select("key", (F.col("count") > 1).alias("is_repeated")))
-    rows = wrap(docs, F.struct(document_id(), text_hash()).alias("key")).join(keepers, "key")
-    if not keepers.where("is_repeated").isEmpty():
-        rows = rows.dropDuplicates(["key"])
-    return unwrap(rows)
+    # Most rows simply stay, so the texts are joined with the others only.
+    others = members.join(firsts.where(F.col("count") == 1), "key", "left_anti").select("key")
+    rows = wrap(docs, F.struct(document_id(), text_hash()).alias("key"))
+    kept = rows.join(broadcast_if_small(others), "key", "left_anti")
+    is_repeated = F.col("count") > 1
+    if not members.where(is_repeated).isEmpty():
+        repeated = broadcast_if_small(firsts.where(is_repeated).select("key"))
+        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return unwrap(kept)
 
 
 def spanning_links(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
