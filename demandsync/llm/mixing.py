@@ -284,17 +284,18 @@ class Mix:
 
     def _with_spans(self, docs: DataFrame, span: Column, apart: list[str]) -> DataFrame:
         """Each document's spans beside its row, so that a text is shuffled and split only once."""
+        # Two plain longs match nulls too, and let one shuffle serve both the dedup and the join.
+        key, origin = ["origin", "text_hash"], F.xxhash64(document_id(), "source").alias("origin")
         spans = (
             self._pieces("inner")
             .where(F.col("n_words") > 0)
-            .groupBy(F.struct("doc_id", "source", "text_hash").alias("key"), "offset", *apart)
+            .groupBy(origin, "text_hash", "offset", *apart)
             .agg(
                 F.array_sort(F.collect_list(span)).alias("spans"),
                 (F.sum("n_words") == F.max("size")).alias("is_whole"),
             )
         )
-        rows = wrap(docs, F.struct(document_id(), "source", text_hash()).alias("key"))
-        return rows.dropDuplicates(["key"]).join(spans.hint("merge"), "key")
+        return wrap(docs, origin, text_hash()).dropDuplicates(key).join(spans.hint("merge"), key)
 
 
 def _cut(text: Column, spans: Column) -> Column:

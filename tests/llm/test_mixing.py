@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -87,6 +88,12 @@ def test_blocks_documents_and_totals_hold_the_same_words(mix, docs):
     assert all(max(counts) - min(counts) <= 1 for counts in uses.values())
 
 
+def test_texts_are_shuffled_once(mix, docs, capsys):
+    mix.documents(docs.repartition(2).checkpoint()).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|first)#", columns)) for columns in shuffled) == 1
+
+
 def test_the_mix_ignores_row_order_and_partitioning(spark, mix):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         again = bag(small_mix(documents(spark, TRACEABLE[::-1], partitions=1)).spans())
