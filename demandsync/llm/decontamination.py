@@ -8,8 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandsync.filesystem import passing_folder
 from demandsync.llm.phrase_index import build_index, find_passages, indexed_documents
 from demandsync.llm.tables import broadcast_if_small, document_id, text_hash, unwrap, wrap
+from demandsync.session import shared_folder
 
 _DOCUMENT = ["segment", "doc_no"]
 
@@ -65,7 +67,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The rows of `docs` that are not contaminated, unchanged. See `contamination`."""
-    report = contamination(build_index(docs), benchmark, rule)
-    flagged = report.where("contaminated").select(F.struct("doc_id", "text_hash").alias("key"))
+    spark = docs.sparkSession
+    with passing_folder(spark, shared_folder(spark)) as folder:
+        report = contamination(build_index(docs, f"{folder}/index"), benchmark, rule)
+        keys = report.where("contaminated").select(F.struct("doc_id", "text_hash").alias("key"))
+        flagged = broadcast_if_small(keys.distinct())
     rows = wrap(docs, F.struct(document_id(), text_hash()).alias("key"))
-    return unwrap(rows.join(broadcast_if_small(flagged.distinct()), "key", "left_anti"))
+    return unwrap(rows.join(flagged, "key", "left_anti"))
