@@ -7,7 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandsync.session import scratch_folder
+from demandsync.operators.skew import join_many_to_one
+from demandsync.session import materialize, scratch_folder
 from demandsync.sinks.tables import write_table
 
 
@@ -71,8 +72,12 @@ def _lowest_neighbours(downhill: DataFrame, node: str) -> DataFrame:
 
 
 def _large_star(downhill: DataFrame) -> DataFrame:
-    """Move the lower end of every edge on to that node's lowest neighbour."""
-    moved = downhill.join(_lowest_neighbours(downhill, "root"), "root", "left")
+    """Move the lower end of every edge on to that node's lowest neighbour.
+
+    The root of a large component is the lower end of all its edges, and so a hot key.
+    """
+    lowest = materialize(_lowest_neighbours(downhill, "root"))
+    moved = join_many_to_one(downhill, lowest, ["root"], "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
