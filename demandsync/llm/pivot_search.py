@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandsync.llm.tables import store
+from demandsync.llm.tables import lowest_by_hash, store
 
 # Bounds are widened by this share of the squared lengths involved, far more than rounding takes.
 _SLACK = 1e-6
@@ -86,8 +86,8 @@ def build_pivot_table(
     choice affects speed only. Rows with a null id or vector take no part.
     """
     usable = _usable(vectors)
-    chosen = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).select("vector")
-    sample = _matrix(chosen.toArrow()["vector"])
+    chosen = lowest_by_hash(usable, F.xxhash64("vec_id"), sample_size, vectors.count())
+    sample = _matrix(chosen["vector"])
     picks, gaps = [], np.sqrt(_squares(sample))
     for _ in range(min(n_pivots, len(sample))):
         picks.append(gaps.argmax())
