@@ -37,8 +37,11 @@ class OrderDocuments:
         sent = requests.withColumns(
             {"origin": origin, "sent_body": F.col("body"), "digest": request_digest()}
         )
-        changed = sent.join(self._table.read(), [*ORDER, "digest"], "left_anti")
-        self._table.upsert(self._table.changes.next_batch_id(), changed)
+        known = self._table.read().select(*ORDER, F.col("digest").alias("stored_digest")).dropna()
+        if not known.isEmpty():
+            # As a join key, the digest would have every body built a second time.
+            sent = sent.join(known, ORDER, "left").where(~F.equal_null("digest", "stored_digest"))
+        self._table.upsert(self._table.changes.next_batch_id(), sent)
 
     def read(self) -> DataFrame:
         """The table as it is stored."""
