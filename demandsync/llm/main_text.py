@@ -51,11 +51,15 @@ def train_extractor(
 
 
 def label_by_markup(pages: Sequence[str]) -> list[LabelledPage]:
-    """The pages with text in an <article> or <main> and outside all furniture, and that text."""
+    """The pages with text in an <article> or <main> and outside all furniture, and that text.
+
+    An article's title counts even where it lies in the article's own header.
+    """
     nodes = Nodes.parse(pages)
     in_article = nodes.inherited & (KINDS["article"] | KINDS["main"]) != 0
     in_furniture = nodes.inherited & sum(KINDS[kind] for kind in FURNITURE) != 0
-    labelled = map(LabelledPage, pages, _blocks_by_page(nodes, in_article & ~in_furniture))
+    is_main = in_article & (nodes.in_headline | ~in_furniture)
+    labelled = map(LabelledPage, pages, _blocks_by_page(nodes, is_main))
     return [page for page in labelled if page.blocks]
 
 

@@ -16,7 +16,9 @@ from demandsync.llm.page_nodes import TOKEN_KINDS
 
 _SEMANTIC, _NAMED, _OPAQUE = range(3)
 # Names that real pages give to elements around their article, some of them misleading.
-_WRAPPER_NAMES = "wrap page container row col content main-content has-sidebar with-ads".split()
+_WRAPPER_NAMES = "wrap page container row col content main-content sidebar-left ads-on".split()
+
+_TITLE_BOXES = [("header", ""), ("header", "entry-header"), ("div", "article-header")]
 
 
 class LabelledPage(NamedTuple):
@@ -44,6 +46,7 @@ class RandomLayout:
         has_article = self._style == _OPAQUE or self._chance(0.93)
         column = self._article() if has_article else ""
         column += self._some(0.35, self._comments, self._related, self._advert, self._form)
+        column += self._some(0.15, self._teasers)
         if self._chance(0.5):
             column = self._box("main", "content", column)
         columns = [column, self._some(0.55, self._sidebar)]
@@ -54,6 +57,7 @@ class RandomLayout:
             middle = self._wrapped("".join(columns))
         top = self._some(0.55, self._header, self._menu, self._notice, self._advert)
         bottom = self._some(0.15, self._comments, self._notice, self._form, self._hidden)
+        bottom += self._some(0.1, self._teasers)
         body = self._wrapped(top + middle + bottom + self._some(0.9, self._footer))
         return LabelledPage(f"<html><body>{body}</body></html>", self._main)
 
@@ -90,10 +94,14 @@ class RandomLayout:
     def _box(self, tag: str, kind: str, inner: str, telling: bool = False) -> str:
         """`inner` in the page's style. A `telling` box never hides what it is."""
         style = self._style if self._chance(0.85) else self._random.randrange(3)
-        name = f' class="{self._random.choice(TOKEN_KINDS[kind].split())}"'
+        owner = self._random.choice(["post-", "main-", "entry-"]) if self._chance(0.12) else ""
+        name = f' class="{owner}{self._random.choice(TOKEN_KINDS[kind].split())}"'
         if style == _SEMANTIC and tag != "div":
             return f"<{tag}{name if self._chance(0.25) else ''}>{inner}</{tag}>"
-        return f"<div{'' if style == _OPAQUE and not telling else name}>{inner}</div>"
+        if style == _OPAQUE and not telling:
+            return f"<div>{inner}</div>"
+        tag = "section" if self._chance(0.2) else "div"
+        return f"<{tag}{name}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.4):
@@ -120,11 +128,23 @@ class RandomLayout:
         heading = f"<h3>{self._text(1, 3)}</h3>" if self._chance(0.6) else ""
         return self._box("aside", "side", heading + self._links(10), telling)
 
+    def _teasers(self) -> str:
+        """The linked titles and first words of other articles."""
+        tag = "article" if self._style == _SEMANTIC else "div"
+
+        def teaser() -> str:
+            return f"<{tag}><h3>{self._link(10)}</h3><p>{self._text(8, 50)}</p></{tag}>"
+
+        outer = self._random.choice(["div", "section"])
+        return f"<{outer}>{self._repeat(teaser, 2, 4)}</{outer}>"
+
     def _sidebar(self) -> str:
         inner = self._some(0.6, self._related, self._advert, lambda: self._line(8, 90))
         return self._box("aside", "side", inner + self._some(0.7, self._links))
 
     def _advert(self, telling: bool = False) -> str:
+        if self._chance(0.2):
+            return f'<span class="sponsored">{self._text(1, 40)}</span>'
         return self._box("div", "advert", self._line(2, 50) + self._some(0.4, self._link), telling)
 
     def _notice(self, telling: bool = False) -> str:
@@ -160,7 +180,9 @@ class RandomLayout:
         if len(words) > 3 and self._chance(0.25):
             at, size = self._random.randrange(len(words)), self._random.randint(1, len(words) // 2)
             words[at : at + size] = [f'<a href="/">{" ".join(words[at : at + size])}</a>']
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        aside = self._random.choice(["hidden", 'class="ad"']) if self._chance(0.03) else ""
+        extra = f"<small {aside}>{self._text(1, 30)}</small>" if aside else ""
+        return f"<{tag}>{' '.join(words)}{extra}</{tag}>"
 
     def _block(self, tag: str) -> str:
         """One block of the article, or now and then a thing that interrupts it."""
@@ -202,10 +224,26 @@ class RandomLayout:
             return "".join(f"<section>{pair}</section>" for pair in pairs)
         return "".join(blocks)
 
+    def _title(self, in_article: bool) -> str:
+        """The title, which inside the article may share a header with the author and date."""
+        if self._chance(0.2):
+            return ""
+        title = self._kept("h1", self._phrase(1, 16))
+        if not in_article or self._style == _OPAQUE or self._chance(0.65):
+            return title
+        inner = title + self._some(0.5, lambda: f'<div class="byline">{self._text(2, 8)}</div>')
+        tag, name = self._random.choice(_TITLE_BOXES)
+        return f'<{tag} class="{name}">{inner}</{tag}>'
+
     def _article(self) -> str:
-        title = self._kept("h1", self._phrase(1, 16)) if self._chance(0.8) else ""
+        title_inside = self._chance(0.92)
+        title = self._title(title_inside)
         body = self._box("div", "content", self._body()) if self._chance(0.3) else self._body()
+        if title_inside:
+            title, body = "", title + body
+        if self._style != _OPAQUE and self._chance(0.15):
+            pause = self._some(0.5, lambda: self._advert(telling=True))
+            body = f"<section>{body}</section>{pause}<section>{self._body()}</section>"
         comments = self._comments(telling=True) if self._chance(0.12) else ""
-        if self._chance(0.08):
-            return title + self._box("article", "content", body + comments)
-        return self._box("article", "content", title + body + comments)
+        tag = "article" if self._chance(0.8) else "main"
+        return title + self._box(tag, "content", body + comments)

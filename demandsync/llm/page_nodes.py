@@ -1,7 +1,8 @@
 """Turn HTML pages into arrays of DOM nodes, and describe each node by numbers.
 
 The nodes are the block elements and, as leaves, the runs of text between them. Inline elements
-dissolve into their run. Parsing takes linear time and accepts any text.
+dissolve into their run, unless they are marked as something apart from it. Parsing takes linear
+time and accepts any text.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 
@@ -20,6 +22,7 @@ from demandsync.llm.words import SPACE
 TAG_KINDS = {
     "article": "article",
     "main": "main",
+    "section": "section",
     "frame": "nav header footer aside menu dialog",
     "control": "button select option label legend fieldset datalist svg video audio object canvas",
     "form": "form",
@@ -52,6 +55,18 @@ _TAG_BITS, _TOKEN_BITS = (
     {name: KINDS[kind] for kind, names in kinds.items() for name in names.split()}
     for kinds in (TAG_KINDS, TOKEN_KINDS)
 )
+_FURNITURE_BITS = sum(KINDS[kind] for kind in FURNITURE)
+_HEADING_BITS = KINDS["title"] | KINDS["heading"]
+_TEXT_BLOCK_BITS = _HEADING_BITS | KINDS["paragraph"] | KINDS["quotation"]
+# Words that say nothing alone, but are written together with those that do, as in "adbox".
+_FILLERS = "area bar block bottom box container left list page right site slot top unit user wrap"
+_PART_BITS = dict.fromkeys(_FILLERS.split(), 0) | _TOKEN_BITS
+_WORD_BITS = {
+    first + second: _PART_BITS[first] | _PART_BITS[second]
+    for first, second in permutations(_PART_BITS, 2)
+} | _TOKEN_BITS
+# A name that starts so tells what an element holds or is about, not what it is.
+_DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
 
 # HTML's inline elements, with those that have neither text nor a box of their own.
 _INLINE = frozenset(
@@ -59,6 +74,8 @@ _INLINE = frozenset(
     "input ins kbd link mark meta nobr param picture q rp rt ruby s samp small source span strike "
     "strong sub sup time track tt u var wbr".split()
 )
+# The inline elements that pages also use as boxes.
+_INLINE_BOXES = frozenset("a b em font i ins small span strong".split())
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -73,8 +90,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # A comment, a declaration, an element whose content is never shown as text, or a tag.
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    r"|(script|style|title|textarea|noscript|iframe|template)(?=[\s/>])"
-    rf"{_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*+>|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe|template)(?=[\s>])"
+    rf"""{_ATTRIBUTES}(?<![\s"']/)>.*?(?:</\1\s*+>|\Z)"""
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -87,18 +104,46 @@ _SPACES = re.compile(f"[{SPACE}]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
-def _attribute_bits(attributes: str) -> int:
+def _name_bits(names: str) -> int:
     bits = 0
+    for name in names.split():
+        if not name.startswith(_DESCRIBING):
+            for word in _NAME_WORD.findall(name):
+                bits |= _WORD_BITS.get(word.lower(), 0)
+    return bits
+
+
+def _element_bits(tag: str, attributes: str) -> int:
+    """The kinds that an element's tag and attributes suggest."""
+    of_tag = bits = _name_bits(tag) if "-" in tag else _TAG_BITS.get(tag, 0)
+    # The names on <body> describe the whole page.
+    if of_tag == KINDS["page"]:
+        return bits
     for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
+        name, value = name.lower(), value.strip("\"'")
         if name in _NAMING_ATTRIBUTES:
-            for word in _NAME_WORD.findall(value):
-                bits |= _TOKEN_BITS.get(word.lower(), 0)
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+            # A heading's id is an anchor, made from its own words.
+            if name != "id" or not of_tag & _HEADING_BITS:
+                bits |= _name_bits(value)
+        elif _hides(name, value):
             bits |= KINDS["hidden"]
     return bits
 
 
+def _hides(attribute: str, value: str) -> bool:
+    if attribute == "style":
+        return bool(_INVISIBLE.search(value))
+    return attribute == "hidden" or (attribute, value) == ("aria-hidden", "true")
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value, as in href=/news/."""
+    if not attributes.endswith("/"):
+        return False
+    last = attributes.rsplit(maxsplit=1)[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
 class _TreeBuilder:
     """Appends the nodes of page after page, parents before children."""
 
@@ -109,8 +154,9 @@ class _TreeBuilder:
     def add_page(self, page: str) -> None:
         self._open: list[tuple[str, int]] = []
         self._open_tags: Counter[str] = Counter()
+        self._dissolved: Counter[str] = Counter()
         self._run: list[str] = []
-        self._link_size, self._in_link = 0, False
+        self._link_size, self._in_link, self._in_text = 0, False, False
         self._start("", KINDS["page"])
         position = 0
         for markup in _MARKUP.finditer(page):
@@ -129,33 +175,57 @@ class _TreeBuilder:
         if "&" in text:
             text = html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._run.append(text)
+        self._in_text = self._in_text or not text.isspace()
         if self._in_link:
             self._link_size += len(text)
 
     def _add_tag(self, tag: str, closes: bool, attributes: str) -> None:
-        if tag in _INLINE:
-            if tag == "a":
-                self._in_link = not closes and "href" in attributes.lower()
+        if tag in _INLINE_BOXES or "-" in tag:
+            self._add_inline_tag(tag, closes, attributes)
+        elif tag in _INLINE:
+            return
         elif tag == "br":
             self._run.append(" ")
         elif closes or tag == "hr":
-            self._end_run()
-            self._in_link = False
-            while self._open_tags[tag] and self._end() != tag:
-                continue
+            self._close(tag)
         else:
             self._end_run()
-            bits = _TAG_BITS.get(tag, 0)
-            if bits != KINDS["control"]:
+            if _TAG_BITS.get(tag) != KINDS["control"]:
                 while (last := self._open[-1][0]) == "p" or last in _IMPLIED_ENDS.get(tag, ()):
                     self._end()
-            # The names on <body> describe the whole page, as in "has-sidebar".
-            if attributes and bits != KINDS["page"]:
-                bits |= _attribute_bits(attributes)
-            self._start(tag, bits)
-            if attributes.endswith("/"):
+            self._start(tag, _element_bits(tag, attributes))
+            if _closes_itself(attributes):
                 self._end()
 
+    def _add_inline_tag(self, tag: str, closes: bool, attributes: str) -> None:
+        """Make a node of an inline or custom element that stands apart; those in it dissolve."""
+        if _closes_itself(attributes):
+            return
+        if self._open_tags[tag]:
+            self._dissolved[tag] += -1 if closes else 1
+            if self._dissolved[tag] < 0:
+                self._close(tag)
+        elif not closes and self._stands_apart(tag, bits := _element_bits(tag, attributes)):
+            self._end_run()
+            self._start(tag, bits)
+            self._dissolved[tag] = 0
+        if tag == "a":
+            self._in_link = not closes and "href" in attributes.lower()
+
+    def _stands_apart(self, tag: str, bits: int) -> bool:
+        """Within a sentence, or in code with its "comment" spans, most names mean nothing."""
+        if bits & (KINDS["hidden"] | KINDS["advert"]):
+            return True
+        if self._in_text or _TAG_BITS.get(self._open[-1][0], 0) & _TEXT_BLOCK_BITS:
+            return False
+        return "-" in tag or bool(bits & _FURNITURE_BITS)
+
+    def _close(self, tag: str) -> None:
+        self._end_run()
+        self._in_link = False
+        while self._open_tags[tag] and self._end() != tag:
+            continue
+
     def _end_run(self) -> None:
         if self._run:
             text = "".join(self._run)
@@ -163,7 +233,7 @@ class _TreeBuilder:
                 text = _SPACES.sub(" ", text)
             if text and not text.isspace():
                 self._add_node(KINDS["run"], text.strip(" "))
-            self._run, self._link_size = [], 0
+            self._run, self._link_size, self._in_text = [], 0, False
 
     def _add_node(self, bits: int, text: str = "") -> None:
         parent = self._open[-1][1] if self._open else len(self.rows)
@@ -215,6 +285,14 @@ class Nodes:
         """The number of each node's page."""
         return np.cumsum(self.depth == 0) - 1
 
+    @property
+    def in_headline(self) -> np.ndarray:
+        """Whether each node is, or lies in, a title inside an element marked as content."""
+        path = self.bits | self.inherited
+        content = KINDS["article"] | KINDS["main"] | KINDS["content"]
+        aside = _FURNITURE_BITS & ~(KINDS["frame"] | KINDS["edge"])
+        return (path & KINDS["title"] != 0) & (path & content != 0) & (path & aside == 0)
+
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over itself and its descendants."""
         running = np.concatenate([[0], np.cumsum(values)])
@@ -238,7 +316,9 @@ class Nodes:
             return most[parent]
 
         path = self.bits | self.inherited
-        is_run, in_furniture = of_kind(self.bits, "run"), of_kind(path, *FURNITURE)
+        is_run, in_headline = of_kind(self.bits, "run"), self.in_headline
+        has_headline = self.subtree_sum(in_headline) > 0
+        in_furniture = of_kind(path, *FURNITURE) & ~has_headline
         size, runs = self.subtree_sum(self.size), self.subtree_sum(is_run)
         prose = size - self.subtree_sum(self.link_size)
         link_density = 1 - (prose + 1) / (size + 1)
@@ -254,7 +334,7 @@ class Nodes:
             (prose + 1) / (prose[root] + 1),
         ]
 
-        is_title = of_kind(self.bits, "title") & ~of_kind(path, "frame", "edge")
+        is_title = of_kind(self.bits, "title") & (in_headline | ~of_kind(path, "frame", "edge"))
         is_landmark = of_kind(self.bits, "article", "main", "content")
         titles, landmarks = self.subtree_sum(is_title), self.subtree_sum(is_landmark)
         last_title = np.maximum(np.maximum.accumulate(node * is_title), root)
@@ -268,6 +348,7 @@ class Nodes:
             self.depth - self.depth[last_title],
             *(count[at] for count in (titles, landmarks) for at in (node, parent, root)),
             runs[root],
+            has_headline,
         ]
 
         following = np.where((self.end < self.end[parent]), self.end, node)

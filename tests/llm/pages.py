@@ -50,5 +50,19 @@ LAYOUTS = {
         <div id="footer">{_LEGAL}</div></form>""",
     "linked paragraph": f"""<body><nav><ul>{_LINKS}</ul></nav><article><h1>{_TITLE}</h1>
         <p>{_BODY[0]}<p><a href="/source">{_BODY[1]}</a><p>{_BODY[2]}<p>{_BODY[3]}</article>""",
+    "title in a header": f"""<body><header><h1>Site</h1><nav><ul>{_LINKS}</ul></nav></header>
+        <article class="post tag-social category-ads has-comments"><header class="entry-header">
+        <h1>{_TITLE}</h1><span class="byline">ann, today</span></header>{_PARAGRAPHS}</article>""",
+    "inline boxes": f"""<body><nav><ul>{_LINKS}</ul></nav><article><h1>{_TITLE}</h1>
+        <p>{_BODY[0]}<span hidden>{_NOTICE}</span></p><ins class="adsbygoogle">{_ADVERT}</ins>
+        <h2 id="search-and-links">{_BODY[1]}</h2><p>{_BODY[2]}</p>
+        <span class="ad"><span>Ad</span> {_ADVERT}</span><p>{_BODY[3]}</p></article>""",
+    "joined names": f"""<body><site-nav><ul>{_LINKS}</ul></site-nav><article><h1>{_TITLE}</h1>
+        <div class=adbox data-src=/ads/>{_ADVERT}</div><div id="cookiebanner">{_NOTICE}</div>
+        {_PARAGRAPHS}<div aria-hidden="true">{_ABOUT}</div>
+        <div class="usercomments">{_comments("<p>{text}</p>")}</div></article>""",
+    "teasers": f"""<body><nav><ul>{_LINKS}</ul></nav><article><h1>{_TITLE}</h1>{_PARAGRAPHS}
+        </article><div>{3 * f'<article><h3><a href="/">Next</a></h3><p>{_NOTICE}</p></article>'}
+        </div><footer>{_LEGAL}</footer>""",
     "bare": f"<h1>{_TITLE}</h1>{_PARAGRAPHS}",
 }

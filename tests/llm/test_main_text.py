@@ -37,6 +37,10 @@ def extractor(spark, small_source):
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d", ["a", "b", "c", "d"]),
         ("a<!-- never closed <p>b", ["a"]),
         ("<svg><title/></svg>a<p class='never closed", ["a"]),
+        ("<script src=/js/>b</script><script src='c'/>a", ["a"]),
+        ("<p>a<my-term>b</my-term>c</p><my-card>d</my-card>e", ["abc", "d", "e"]),
+        ('<pre><code><span class="comment"># a</span>; b</code></pre>', ["# a; b"]),
+        ('<p>a <span class="ad">b<span>c</span>d</span> e', ["a", "bcd", "e"]),
     ],
 )
 def test_markup_leaves_runs_of_text(page, runs):
