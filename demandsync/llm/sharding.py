@@ -128,14 +128,16 @@ def assign_shards(docs: DataFrame, tree: Node, ties: Column | None = None) -> Da
     """Add each document's `shard`, and its `slot` there: 0, 1, ... in a pseudorandom order.
 
     The two replace any columns of the same name, and all others are kept. Rows that share a
-    `doc_id`, null included, share a shard and get adjacent slots, in the order of `ties`, by
-    default a hash of `text`. Equal texts are spread like any others. No rows give no rows.
+    `doc_id`, null included, share a shard. `ties`, by default a hash of `text`, spreads them over
+    its slots and so over tasks; only rows equal in both are adjacent. Equal texts with different
+    ids are spread like any others. No rows give no rows.
     """
+    ties = text_hash() if ties is None else ties
     rows = wrap(
         docs,
         shard_of(F.col("doc_id"), tree).alias("shard"),
-        F.xxhash64(document_id(), F.lit("slot")).alias("turn"),
-        (text_hash() if ties is None else ties).alias("ties"),
+        F.xxhash64(document_id(), ties, F.lit("slot")).alias("turn"),
+        ties.alias("ties"),
     )
     slotted = total_before(rows, "slot", F.lit(1), ["shard"], F.col("turn"), ["ties"])
     return unwrap(slotted, {"shard": F.col("shard"), "slot": F.col("slot")})

@@ -69,6 +69,14 @@ def test_odd_rows_get_gapless_slots_under_any_partitioning(spark):
     assert assign_shards(documents(spark, []), regular_tree(3)).collect() == []
 
 
+def test_rows_without_an_id_are_spread_over_their_shard(spark):
+    rows = [(at if at % 3 else None, f"text {at}", "s") for at in range(900)]
+    assigned = assign_shards(documents(spark, rows), regular_tree(1))
+    per_hundred = Counter(row.slot // 100 for row in assigned.where("doc_id is null").collect())
+    assert len(per_hundred) == 9
+    assert max(per_hundred.values()) < 60
+
+
 def test_files_hold_runs_of_slots_in_order(spark, tmp_path):
     docs = documents(spark, [(at, "x", "s") for at in range(50)])
     assigned = assign_shards(docs, regular_tree(2))
