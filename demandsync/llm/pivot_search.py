@@ -6,7 +6,9 @@ are scored from the highest limit down, until the next limit is below the k-th b
 Mico, Oncina and Vidal, 1994). How early that happens depends on how clustered the vectors are.
 
 Blocks of queries meet blocks of the table in tiles of bounded size, and only each tile's best rows
-are merged. Nothing but the pivots is broadcast.
+are merged. The table is searched in passes of growing size, and a query starts each with its k-th
+best score so far. It thus sends on a few times k rows per pass, not k per tile, and eliminates more
+as the table grows. Nothing but the pivots is broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from demandsync.llm.tables import lowest_by_hash, store
@@ -24,6 +26,8 @@ from demandsync.llm.tables import lowest_by_hash, store
 # Bounds are widened by this share of the squared lengths involved, far more than rounding takes.
 _SLACK = 1e-6
 _FIRST_BATCH = 64
+# After a pass, this many times as many blocks have been searched as before it.
+_PASS_GROWTH = 8
 _LONG = np.iinfo(np.int64)
 
 
@@ -112,36 +116,67 @@ def top_k(
     asked = _with_distances(_usable(queries), table.pivots)
     n_row_blocks = table.rows.count() // block_rows + 1
     n_query_blocks = asked.count() // block_rows + 1
-    tile = ["row_block", "query_block"]
-    pivot_square = _squares(table.pivots).max(initial=0)
+    rows = table.rows.withColumn("row_block", F.pmod("spread", F.lit(n_row_blocks)).cast("int"))
+    asked = asked.withColumn("query_block", F.pmod("spread", F.lit(n_query_blocks)).cast("int"))
+    search = _TileSearch(k, skip_own, _squares(table.pivots).max(initial=0))
+    rank = F.row_number().over(Window.partitionBy("spread").orderBy(F.desc("score"), "vec_id"))
+
+    best, blocks = None, range(1)
+    floored = asked.withColumn("floor", F.lit(_LONG.min))
+    while True:
+        found = search.over(floored, range(n_query_blocks), rows, blocks)
+        merged = found if best is None else found.unionByName(best.drop("rank"))
+        best = merged.withColumn("rank", rank).where(F.col("rank") <= k)
+        blocks = range(blocks.stop, min(_PASS_GROWTH * blocks.stop, n_row_blocks))
+        if not blocks:
+            return best.select("query_id", "rank", "vec_id", "score")
+        best = store(best)
+        last = best.where(F.col("rank") == k).select("spread", "score").hint("merge")
+        floor = F.coalesce("score", F.lit(_LONG.min))
+        floored = asked.join(last, "spread", "left").withColumn("floor", floor).drop("score")
 
-    def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        blocked = rows.withColumn(own, F.pmod("spread", F.lit(n_own)).cast("int"))
-        copies = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+
+@dataclass(frozen=True)
+class _TileSearch:
+    """Finds each query's `k` best rows per tile, among those that reach the query's `floor`."""
+
+    k: int
+    skip_own: bool
+    pivot_square: float
+
+    def over(
+        self, queries: DataFrame, query_blocks: range, rows: DataFrame, row_blocks: range
+    ) -> DataFrame:
+        """Search the tiles of the given blocks. A query is named by its `spread`."""
+        tile = ["row_block", "query_block"]
         # A tile is little data and much work, so partitions must not be merged by their size.
-        return copies.repartition(min(4 * n_own * n_other, 200_000), *tile)
+        n_partitions = min(4 * len(query_blocks) * len(row_blocks), 200_000)
+
+        def tiled(side: DataFrame, other: str, blocks: range) -> GroupedData:
+            numbers = F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
+            return side.withColumn(other, numbers).repartition(n_partitions, *tile).groupBy(*tile)
 
-    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.where(F.col("row_block").between(row_blocks[0], row_blocks[-1]))
+        query_tiles = tiled(queries, "row_block", row_blocks)
+        return query_tiles.cogroup(tiled(rows, "query_block", query_blocks)).applyInArrow(
+            lambda queries, rows: self._in_tile(queries, rows),
+            "query_id long, spread long, vec_id long, score long",
+        )
+
+    def _in_tile(self, queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = [np.zeros((4, 0), np.int64)]
         if len(queries) and len(rows):
             block = CandidateBlock(
-                rows["vec_id"].to_numpy(), _matrix(rows["vector"]), _table(rows), pivot_square
+                rows["vec_id"].to_numpy(), _matrix(rows["vector"]), _table(rows), self.pivot_square
             )
-            names = zip(queries["vec_id"].to_pylist(), queries["spread"].to_pylist(), strict=True)
-            for name, vector, distances in zip(
-                names, _matrix(queries["vector"]), _table(queries), strict=True
+            facts = (queries[name].to_pylist() for name in ("vec_id", "spread", "floor"))
+            for query_id, spread, floor, vector, distances in zip(
+                *facts, _matrix(queries["vector"]), _table(queries), strict=True
             ):
-                ids, scores, _ = block.best(vector, distances, k, name[0] if skip_own else None)
-                found.append(np.stack(np.broadcast_arrays(*name, ids, scores)))
-        return pa.table(list(np.hstack(found)), ["query_id", "query_row", "vec_id", "score"])
-
-    query_tiles = tiled(asked, "query_block", n_query_blocks, "row_block", n_row_blocks)
-    row_tiles = tiled(table.rows, "row_block", n_row_blocks, "query_block", n_query_blocks)
-    tiles = query_tiles.groupBy(*tile).cogroup(row_tiles.groupBy(*tile))
-    best = tiles.applyInArrow(search, "query_id long, query_row long, vec_id long, score long")
-    ranking = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-    ranked = best.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+                skipped_id = query_id if self.skip_own else None
+                ids, scores, _ = block.best(vector, distances, self.k, skipped_id, floor)
+                found.append(np.stack(np.broadcast_arrays(query_id, spread, ids, scores)))
+        return pa.table(list(np.hstack(found)), ["query_id", "spread", "vec_id", "score"])
 
 
 def _table(rows: pa.Table) -> np.ndarray:
@@ -167,15 +202,21 @@ class CandidateBlock:
         return (squares - least_distance**2) / 2 + _SLACK * (squares + self._pivot_square)
 
     def best(
-        self, query: np.ndarray, distances: np.ndarray, k: int, skipped_id: int | None
+        self,
+        query: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        skipped_id: int | None,
+        floor: int = _LONG.min,
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the `k` best rows, and how many rows had to be scored."""
+        """The ids and scores of the `k` best rows that reach `floor`, and how many were scored."""
         bounds = np.maximum(self.upper_bounds(query, distances), _LONG.min)
-        order = np.argsort(-bounds)
+        possible = np.flatnonzero(bounds >= floor)
+        order = possible[np.argsort(-bounds[possible])]
         if skipped_id is not None:
             order = order[self._ids[order] != skipped_id]
         ids = scores = np.zeros(0, np.int64)
-        done, kth_score = 0, _LONG.min
+        done, kth_score = 0, floor
         while done < len(order) and bounds[order[done]] >= kth_score:
             rows = order[done : max(3 * done, _FIRST_BATCH)]
             rows = rows[bounds[rows] >= kth_score]

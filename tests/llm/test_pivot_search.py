@@ -55,6 +55,22 @@ def test_clustered_vectors_are_mostly_eliminated():
         assert n_scored < 4000 / 5
 
 
+def test_three_passes_over_blocks_with_fewer_rows_than_wanted(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-2, 3, (50, 2)).tolist()))
+    assert searched(spark, rows, rows[:4], 12, block_rows=5) == plain_top_k(rows, rows[:4], 12)
+
+
+def test_a_floor_keeps_its_ties_and_eliminates_a_distant_block():
+    vectors = np.array([[9, 0], [8, 1], [8, -1], [7, 0]])
+    pivots = np.array([[10, 0], [-10, 0]])
+    block = CandidateBlock(
+        np.arange(4), vectors, np.linalg.norm(vectors[:, None] - pivots, axis=2), 100
+    )
+    near, far = (block.best(q, np.linalg.norm(q - pivots, axis=1), 4, None, 80) for q in pivots)
+    assert near[0].tolist() == [0, 1, 2]
+    assert (far[0].tolist(), far[2]) == ([], 0)
+
+
 def test_quantizing_rounds_down_and_sets_flawed_vectors_aside(spark):
     vectors = [[0.5, -0.001], [], None, [1.0, None], [float("nan")], [1.0, -float("inf")]]
     rows = frame(spark, "vec_id long, embedding array<float>", list(enumerate(vectors)))
