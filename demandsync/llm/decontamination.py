@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandsync.filesystem import passing_folder
 from demandsync.llm.phrase_index import build_index, find_passages, indexed_documents
-from demandsync.llm.tables import broadcast_if_small, document_id, text_hash, unwrap, wrap
+from demandsync.llm.tables import document_id, look_up, text_hash, unwrap, wrap
 from demandsync.session import shared_folder
 
 _DOCUMENT = ["segment", "doc_no"]
@@ -68,9 +68,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` that are not contaminated, unchanged. See `contamination`."""
     spark = docs.sparkSession
+    rows = wrap(docs, F.struct(document_id(), text_hash()).alias("key"))
     with passing_folder(spark, shared_folder(spark)) as folder:
         report = contamination(build_index(docs, f"{folder}/index"), benchmark, rule)
         keys = report.where("contaminated").select(F.struct("doc_id", "text_hash").alias("key"))
-        flagged = broadcast_if_small(keys.distinct())
-    rows = wrap(docs, F.struct(document_id(), text_hash()).alias("key"))
-    return unwrap(rows.join(flagged, "key", "left_anti"))
+        return unwrap(look_up(rows, keys.distinct(), "key", "left_anti"))

@@ -29,7 +29,7 @@ from demandsync.llm.ngram_counts import (
     counts_by_token,
     store_segments,
 )
-from demandsync.llm.tables import broadcast_if_small, document_id
+from demandsync.llm.tables import document_id, look_up
 
 MAX_ORDER = 3
 # The number of powers of two that a count or an estimate is rounded to. The last stands for 0.
@@ -180,7 +180,7 @@ def _held_out_counts(
         return pa.table(list(cells), ["cell", "count"])
 
     tuning = segments.where(F.col("role") == TUNING)
-    needed = answers.join(broadcast_if_small(tuning.select("segment")), "segment", "left_semi")
+    needed = look_up(answers, tuning.select("segment"), "segment", "left_semi")
     tallies = _with_answers(tuning, needed, tally, "cell long, count long")
     cells = tallies.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
     buckets, *levels = np.unravel_index(cells["cell"].to_numpy(), shape)

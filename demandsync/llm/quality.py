@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandsync.llm.tables import broadcast_if_small, document_id, lowest_by_hash, store, utf8
+from demandsync.llm.tables import document_id, look_up, lowest_by_hash, store, utf8
 
 # The kinds of bytes whose shares are features.
 _BYTE_KINDS = (
@@ -210,7 +210,7 @@ def quantile_threshold(
     if labels is None:
         rows = rows.withColumn("quality", F.lit(None).cast("int"))
     else:
-        rows = rows.join(broadcast_if_small(_clean_labels(labels)), "doc_id", "left")
+        rows = look_up(rows, _clean_labels(labels), "doc_id", "left")
     tallies = F.count("*"), F.count_if(F.col("quality") == 1), F.count_if(F.col("quality") == 0)
     histogram = rows.groupBy("rating").agg(*tallies).toArrow()
 

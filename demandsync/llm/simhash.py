@@ -19,8 +19,8 @@ from xxhash import xxh64_intdigest
 
 from demandsync.llm import golay
 from demandsync.llm.tables import (
-    broadcast_if_small,
     document_id,
+    look_up,
     shuffle_partitions,
     store,
     text_hash,
@@ -119,11 +119,11 @@ def drop_near_duplicates(docs: DataFrame, rules: SimHashRules = SimHashRules())
     # Most rows simply stay, so the texts are joined with the others only.
     others = members.join(firsts.where(F.col("count") == 1), "key", "left_anti").select("key")
     rows = wrap(docs, F.struct(document_id(), text_hash()).alias("key"))
-    kept = rows.join(broadcast_if_small(others), "key", "left_anti")
+    kept = look_up(rows, others, "key", "left_anti")
     is_repeated = F.col("count") > 1
     if not members.where(is_repeated).isEmpty():
-        repeated = broadcast_if_small(firsts.where(is_repeated).select("key"))
-        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        repeated = look_up(rows, firsts.where(is_repeated).select("key"), "key", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["key"]))
     return unwrap(kept)
 
 
@@ -144,7 +144,7 @@ def spanning_links(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
         fingerprints.count() // _FINGERPRINTS_PER_BUNDLE, 4 * shuffle_partitions(fingerprints)
     )
     cells = (
-        keys.join(broadcast_if_small(crowded), "key", "left")
+        look_up(keys, crowded, "key", "left")
         .withColumn("other", F.explode_outer(others))
         .select(cell.alias("cell"), "fingerprint")
         .withColumn("bundle", F.pmod("cell", F.lit(n_bundles)))

@@ -1,4 +1,4 @@
-"""Table steps that the corpus operators share: staging, broadcasts, samples, running totals."""
+"""Table steps that the corpus operators share: staging, joins, samples, running totals."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandsync.operators.skew import join_many_to_one
 from demandsync.session import scratch_folder
 
 BROADCAST_BYTES = 16 * 1024 * 1024
@@ -52,13 +53,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Store and measure the side of a join. Beyond `BROADCAST_BYTES` it is shuffled instead."""
-    rows = store(rows)
-    size = rows.count() * _BYTES_PER_ROW
+def look_up(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or any left join with a side that has one row per key, or a fixed few.
+
+    That side is stored and measured at once, and broadcast up to `BROADCAST_BYTES`. Beyond that,
+    both sides are shuffled by key, except for the rows of hot keys, which are dealt out evenly.
+    """
+    one = store(one)
+    size = one.count() * _BYTES_PER_ROW
     if 0 < size <= BROADCAST_BYTES:
-        size += rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows.hint("merge")
+        size += one.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if size <= BROADCAST_BYTES:
+        return many.join(F.broadcast(one), key, how)
+    return join_many_to_one(many, one, [key], how)
 
 
 def lowest_by_hash(rows: DataFrame, hashed: Column, limit: int, n_rows: int) -> pa.Table:

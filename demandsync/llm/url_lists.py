@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandsync.llm.tables import broadcast_if_small, store, unwrap, wrap
+from demandsync.llm.tables import look_up, store, unwrap, wrap
 from demandsync.operators.groups import add_running, add_running_in_pieces, max_before, min_after
 
 # From weakest to strongest, for entries that tie.
@@ -91,7 +91,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     precedence = F.struct("n_labels", "n_segments", _strength(F.col("action")), "list_name")
     shown = [*_RULE, "action", "valid_from", "valid_to"]
     verdicts = active.groupBy("capture").agg(F.max_by(F.struct(*shown), precedence).alias("entry"))
-    judged = wrap(captures, capture).join(broadcast_if_small(verdicts), "capture", "left")
+    judged = look_up(wrap(captures, capture), verdicts, "capture", "left")
     blocked = F.col("entry.action").eqNullSafe("block")
     return unwrap(judged, {"blocked": blocked} | {name: F.col("entry")[name] for name in shown})
 
@@ -100,7 +100,7 @@ def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     """The list and pattern of every entry that covers a capture at some time.
 
     A URL is spelled out as its domain suffixes and path prefixes, no deeper than the deepest
-    pattern, which makes this a join on equal keys.
+    pattern, which makes this a join on equal keys. Top-level domains and large hosts are hot ones.
     """
     most_labels, most_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).first()
     url, labels, segments = F.col("capture.url"), F.col("labels"), F.col("segments")
@@ -109,14 +109,14 @@ def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     pattern = _pattern(
         F.slice(labels, -F.col("suffix"), F.col("suffix")), F.slice(segments, 1, F.col("prefix"))
     )
-    return (
+    spelled = (
         captures.withColumns({"labels": _host_labels(url), "segments": _path_segments(url)})
         .where(F.size(labels) > 0)
         .withColumn("suffix", F.explode(suffixes))
         .withColumn("prefix", F.explode(prefixes))
         .select("capture", pattern.alias("pattern"))
-        .join(broadcast_if_small(intervals.select(*_RULE).distinct()), "pattern")
     )
+    return look_up(spelled, intervals.select(*_RULE).distinct(), "pattern")
 
 
 def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def test_running_totals_equal_a_plain_window_and_spread_a_hot_group(spark):
 
 def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     def plan() -> str:
-        joined = spark.range(10**9).join(tables.broadcast_if_small(spark.range(100)), "id")
+        joined = tables.look_up(spark.range(10**9), spark.range(100), "id")
         return joined._jdf.queryExecution().executedPlan().toString()
 
     assert "BroadcastHashJoin" in plan()
