@@ -27,7 +27,14 @@ from demandsync.llm.arrays import (
     slices_of_weight,
     to_varints,
 )
-from demandsync.llm.tables import document_id, store, text_hash, total_before, utf8
+from demandsync.llm.tables import (
+    document_id,
+    limit_arrow_batches,
+    store,
+    text_hash,
+    total_before,
+    utf8,
+)
 from demandsync.llm.words import LOWER_CASE_ALPHANUMERIC, slabs, split_words
 
 # `terms` are joined by spaces. `frequencies` holds a varint per term, and `gaps` one per posting:
@@ -48,6 +55,7 @@ def build_index(
     Give a new `path` to keep it for later searches. Null and blank texts are documents without
     words. Each row is a document of its own, whatever its id, and never parted between segments.
     """
+    limit_arrow_batches(docs.sparkSession)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_segment, slabs(batches, "text", segment_bytes))

@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandsync.llm.tables import document_id, look_up, lowest_by_hash, store, utf8
+from demandsync.llm.tables import (
+    document_id,
+    limit_arrow_batches,
+    look_up,
+    lowest_by_hash,
+    store,
+    utf8,
+)
 
 # The kinds of bytes whose shares are features.
 _BYTE_KINDS = (
@@ -129,6 +136,7 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, max_pairs: int = 40_000) -> Ra
     Pairs with an unknown, null or blank document are skipped; a repeated pair counts each time. An
     id with several texts has their mean features. Without pairs, all texts with words rate 0.
     """
+    limit_arrow_batches(docs.sparkSession)
     sides = [F.col(name).cast("long").alias(name) for name in ("winner_id", "loser_id")]
     known, hashed = pairs.select(*sides).dropna(), F.xxhash64("winner_id", "loser_id")
     sample = np.column_stack(lowest_by_hash(known, hashed, max_pairs, pairs.count()).columns)

@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from demandsync.llm import golay
 from demandsync.llm.tables import (
     document_id,
+    limit_arrow_batches,
     look_up,
     shuffle_partitions,
     store,
@@ -89,6 +90,7 @@ def near_duplicate_groups(docs: DataFrame, rules: SimHashRules = SimHashRules())
     included, and null if none has an id. `group` is their smallest fingerprint. Null and blank
     texts have fingerprint 0 and link like any others. Repeated rows come back as often as given.
     """
+    limit_arrow_batches(docs.sparkSession)
     prints = fingerprint(F.col("text"), rules.shingle_words).alias("fingerprint")
     return group_fingerprints(store(docs.select(document_id(), text_hash(), prints)), rules)
 

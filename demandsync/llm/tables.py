@@ -14,6 +14,8 @@ from demandsync.session import scratch_folder
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_ROW = 32
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet first looks at the size of a row group after 100 rows, too late for rows of megabytes.
 _WIDE_ROWS = {
@@ -48,6 +50,16 @@ def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on hand rows to Python `ARROW_BATCH_BYTES` at a time, unless a size is set already.
+
+    Every running task holds several copies of its batch outside the JVM's heap, and by default a
+    batch of texts grows to 64 MB. The setting stays, as results are computed only when read.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The width of a shuffle in the session of `rows`."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +66,22 @@ def test_only_a_small_side_is_broadcast(spark, monkeypatch):
     assert "Broadcast" not in plan()
 
 
+def test_texts_reach_python_in_small_batches_unless_a_size_is_set(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def largest_batch() -> int:
+        tables.limit_arrow_batches(spark)
+        text = F.rpad(F.col("id").cast("string"), 100_000, "x")
+        return spark.range(200, numPartitions=1).agg(F.max(batch_bytes(text))).first()[0]
+
+    with session_settings(spark, {tables.ARROW_BATCH_SETTING: "64m"}):
+        assert largest_batch() >= 200 * 100_000
+        spark.conf.unset(tables.ARROW_BATCH_SETTING)
+        assert largest_batch() < tables.ARROW_BATCH_BYTES + 101_000
+
+
 @pytest.mark.parametrize(("limit", "n_rows"), [(20, 5000), (20, 10**6), (6000, 5000)])
 def test_a_sample_is_the_same_however_far_its_range_is_widened(spark, limit, n_rows):
     rows, hashed = spark.range(5000), F.xxhash64("id")
