@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from demandsync.functions.amounts import or_zero, sum_positive
 from demandsync.functions.channels import classify_channel
 from demandsync.functions.dates import days_ahead, in_horizon
 from demandsync.operators.narrowing import KeySet
-from demandsync.operators.skew import join_many_to_one
+from demandsync.operators.skew import join_many_to_one, probe_keys
 from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize
 from demandsync.sources.tables import FLIGHT_DAY, BookingTables
@@ -140,16 +141,27 @@ def join_extras(flights: DataFrame, extra_orders: DataFrame, meal_types: DataFra
     return flights.join(top_ups, "flight_id", "left")
 
 
-def join_booked_lines(booked_flights: DataFrame, tables: BookingTables) -> DataFrame:
-    """One row per line of each flight's `booking_id`, with meal type, `channel` and `n_extra`."""
+def join_booked_lines(
+    booked_flights: DataFrame, tables: BookingTables, together: Sequence[str] = ()
+) -> DataFrame:
+    """One row per line of each flight's `booking_id`, with meal type, `channel` and `n_extra`.
+
+    `together` names columns of the flights by which all later steps group. The lines are then
+    gathered by those once, before their meal's texts make them wide.
+    """
     flights = join_extras(booked_flights, tables.extra_orders, tables.meal_types)
+    if together:
+        flights = materialize(flights)
     lines = join_many_to_one(tables.booking_lines, flights, ["booking_id"])
     top_up = or_zero(F.try_element_at("top_ups", "meal_type_id"))
-    return (
-        lines.join(tables.meal_types, "meal_type_id")
-        .select("*", classify_channel(), top_up.alias("n_extra"))
-        .drop("top_ups")
-    )
+    lines = lines.withColumn("n_extra", top_up).drop("top_ups")
+    if together:
+        groups = flights.select("booking_id", *together)
+        probe = probe_keys(
+            tables.booking_lines, together, lambda probed: probed.join(groups, "booking_id")
+        )
+        lines = probe.gather(lines)
+    return lines.join(tables.meal_types, "meal_type_id").select("*", classify_channel())
 
 
 def join_booking_star(tables: BookingTables) -> DataFrame:

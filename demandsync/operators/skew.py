@@ -7,7 +7,9 @@ millions of narrow rows, and not at all when one side is an aggregate.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -24,6 +26,8 @@ HOT_KEY_ROWS = "spark.demandsync.hotKeyRows"
 _SMALLEST_HOT_KEY = 100_000
 # How often a key of just that size is expected in the probe; its size is then known to 10%.
 _PROBE_HITS = 100
+# Few enough that a task can sort them several times over, as text too, without spilling.
+_ROWS_PER_TASK = 250_000
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -35,8 +39,37 @@ def smallest_hot_key(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, None) or _SMALLEST_HOT_KEY)
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot keys of `rows`; None if there are none.
+def gather(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Bring each key's rows into one task, so that work on any finer groups needs no shuffle.
+
+    The tasks of a large input follow its `row_count`. Adaptive execution would size them by
+    compressed bytes, and rows that lie together compress too well for that.
+    """
+    if row_count <= _ROWS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*key)
+    partitions = _shuffle_partitions(rows)
+    return rows.repartition(partitions * math.ceil(row_count / _ROWS_PER_TASK / partitions), *key)
+
+
+@dataclass(frozen=True)
+class KeyProbe:
+    """About how many rows there are, and a condition for the hot values of `key`, if any."""
+
+    key: Sequence[str]
+    row_count: int
+    is_hot: Column | None
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """`gather` the rows, unless a key is hot. Later steps then shuffle by their finer keys."""
+        return gather(rows, self.key, self.row_count) if self.is_hot is None else rows
+
+
+def probe_keys(
+    rows: DataFrame,
+    key: Sequence[str],
+    add_key: Callable[[DataFrame], DataFrame] = lambda probed: probed,
+) -> KeyProbe:
+    """Look for hot keys. `add_key` brings in key columns that `rows` only get by a join.
 
     This runs a job that probes the key columns. Its answer only decides which way a row is
     processed, never the result. It names at most one key per shuffle partition, since any
@@ -48,16 +81,20 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     partitions = _shuffle_partitions(rows)
 
     fingerprint = F.xxhash64(*key)
-    probe = rows.select(fingerprint.alias("key")).sample(hits / smallest, seed=0)
+    probe = add_key(rows.sample(hits / smallest, seed=0)).select(fingerprint.alias("key"))
     frequent = probe.rollup("key").count().where(F.col("count") >= hits)
     sizes = dict(frequent.orderBy(F.desc("count")).take(partitions + 1))
     # A fingerprint is never null, so the null key is the rollup's grand total.
     total = sizes.pop(None, 0)
     hot = [hashed for hashed, size in sizes.items() if configured or size >= total / partitions]
-    if not hot:
-        return None
-    _log.info("spreading %d hot values of %s", len(hot), ", ".join(key))
-    return fingerprint.isin(hot)
+    if hot:
+        _log.info("spreading %d hot values of %s", len(hot), ", ".join(key))
+    return KeyProbe(key, total * smallest // hits, fingerprint.isin(hot) if hot else None)
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A condition that holds for the hot keys of `rows`; None if there are none."""
+    return probe_keys(rows, key).is_hot
 
 
 def join_many_to_one(

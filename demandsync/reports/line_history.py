@@ -2,14 +2,14 @@
 
 No cycle is replayed. A day's flight number can only change in a cycle that brings one of its
 flights a new version, so those cycles are numbered as its steps and demand is worked out per step.
-Every window here holds at most one row per cycle of the calendar.
+Every window and array here holds at most one entry per cycle of the calendar.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsync.config import CYCLE_MINUTES, LEAD_DAYS
@@ -24,6 +24,7 @@ from demandsync.operators.demand import (
 )
 from demandsync.operators.groups import first_in_group
 from demandsync.operators.lines import has_product, match_products
+from demandsync.operators.skew import join_many_to_one
 from demandsync.schemas import AMOUNT, DAY
 from demandsync.session import materialize
 from demandsync.sources.tables import BookingTables
@@ -37,21 +38,25 @@ def line_history(
 ) -> DataFrame:
     """One row per order line and unbroken run of cycles in which it had the same quantity."""
     seen = catered_flights(tables).join(_seen_versions(tables.bookings), "flight_id")
-    versions = materialize(seen).withColumn("number", or_empty("flight_no"))
-    cycles = versions.select(*_TIMELINE, F.col("valid_from").alias("cycle")).distinct()
-    in_time = Window.partitionBy(*_TIMELINE).orderBy("cycle")
-    steps = materialize(cycles.withColumn("step", F.row_number().over(in_time)))
+    versions = materialize(seen.drop("std")).withColumn("number", or_empty("flight_no"))
+    # A step is a place in its timeline's `cycles`, counted from 1.
+    cycles = F.sort_array(F.collect_set("valid_from")).alias("cycles")
+    timelines = materialize(versions.groupBy(_TIMELINE).agg(cycles))
 
-    def look_up(rows: DataFrame, key: str, cycle: str, step: str) -> DataFrame:
-        return rows.join(steps.toDF(*_TIMELINE, cycle, step), [*_TIMELINE, key], "left")
+    def step(cycle: str) -> Column:
+        return F.array_position("cycles", F.col(cycle)).cast("int")
 
-    ends = steps.groupBy(_TIMELINE).agg((F.max("step") + 1).alias("end"))
-    spans = look_up(versions, "valid_from", "valid_from", "start")
-    spans = look_up(spans, "valid_to", "valid_to", "stop").join(ends, _TIMELINE)
-    demand = _demand_by_step(spans.withColumn("stop", F.coalesce("stop", "end")), tables)
+    stop = F.coalesce(step("valid_to"), F.array_size("cycles") + 1)
+    spans = join_many_to_one(versions, timelines, _TIMELINE)
+    demand = _demand_by_step(spans.withColumns({"start": step("valid_from"), "stop": stop}), tables)
 
     runs = match_products(_runs(demand), catalog).where(has_product())
-    timed = look_up(look_up(runs, "start", "valid_from", "start"), "stop", "valid_to", "stop")
+    timed = runs.join(timelines.hint("merge"), _TIMELINE).withColumns(
+        {
+            "valid_from": F.try_element_at("cycles", "start"),
+            "valid_to": F.try_element_at("cycles", "stop"),
+        }
+    )
     ordering_day = F.date_sub("service_date", lead_days)
     lasts_into_it = F.coalesce(F.col("valid_to") > ordering_day.cast("timestamp_ntz"), F.lit(True))
     return timed.select(
@@ -89,18 +94,20 @@ def _demand_by_step(spans: DataFrame, tables: BookingTables) -> DataFrame:
     aligned blocks of steps, and only the winner of a block is repeated for the steps in it.
     """
     levels = F.sequence(F.lit(0), F.ceil(F.log2(F.col("stop") - F.col("start"))).cast("int"))
+    version = ["flight_id", "booking_id", "flight_no", "departure_date"]
     blocks = (
         spans.withColumn("level", F.explode(levels))
         .withColumn("first", F.expr("shiftright(start - 1, level) + 1"))
         .withColumn("last", F.expr("shiftright(stop, level) - 1"))
         .where(F.col("first") <= F.col("last"))
         .withColumn("block", F.explode(F.array_distinct(F.array("first", "last"))))
+        .select(*_TIMELINE, *version, "level", "block")
     )
-    rivals = [*CHANNEL_GROUP, "level", "block"]
-    winners = first_in_group(join_booked_lines(blocks, tables), rivals, line_precedence())
+    lines = join_booked_lines(blocks, tables, together=_TIMELINE)
+    winners = first_in_group(lines, [*CHANNEL_GROUP, "number", "level", "block"], line_precedence())
     steps = F.expr("sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1)")
-    screened = screen_demand(winners.withColumn("step", F.explode(steps)), "step")
-    return filter_valid_demand(screened, "step").withColumnRenamed("flight_no", "number")
+    screened = screen_demand(winners.withColumn("step", F.explode(steps)), "number", "step")
+    return filter_valid_demand(screened, "number", "step")
 
 
 def _runs(demand: DataFrame) -> DataFrame:
