@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandsync.config import Horizon
@@ -14,6 +16,10 @@ from demandsync.schemas import BOOKING_TABLES, TABLES
 # The column that names the folders of a table landed by the date of its rows' flights.
 FLIGHT_DAY = "flight_day"
 
+# Spark decodes 4,096 rows at a time, which for whole pages of orders is hundreds of megabytes.
+_PAGE_TABLES = ("order_pages", "readback_pages")
+_PAGES_PER_READ = 64
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
@@ -62,6 +68,15 @@ def scan_booking_tables(
     return BookingTables(*(read_table(spark, source, name, horizon) for name in BOOKING_TABLES))
 
 
+def _page_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark` that decodes few rows at a time. A reader has no such option."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", _PAGES_PER_READ)
+    return session
+
+
 def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -73,6 +88,22 @@ def stream_table(
     return reader.parquet(table_path(source, f"{{{name}}}"), recursiveFileLookup=True)
 
 
+def stream_tables(
+    spark: SparkSession, source: str, names: Sequence[str], files_per_batch: int | None = None
+) -> list[DataFrame]:
+    """Streams that are to be united, with their name as `table`. Pages are decoded few at a time.
+
+    A union runs in the session of its first stream, so that should not be one of pages.
+    """
+    pages = _page_session(spark)
+
+    def stream(name: str) -> DataFrame:
+        rows = stream_table(pages if name in _PAGE_TABLES else spark, source, name, files_per_batch)
+        return rows.withColumn("table", F.lit(name))
+
+    return list(map(stream, names))
+
+
 def check_schema(spark: SparkSession, source: str, name: str) -> None:
     """Raise `SchemaMismatch` for a table that would be read as nulls or fail half way."""
     path = table_path(source, name)

@@ -34,7 +34,7 @@ from demandsync.sinks.batches import CompactedLog, KeyedTable
 from demandsync.sinks.outbox import REQUEST_COLUMNS, Outbox
 from demandsync.sinks.pages import ParsedPages
 from demandsync.sources.pages import find_unreadable
-from demandsync.sources.tables import BookingTables, read_table
+from demandsync.sources.tables import BookingTables, read_table, stream_tables
 from demandsync.streaming.bookings import BookingJob
 from demandsync.streaming.pages import PageJob
 
@@ -186,15 +186,13 @@ class SyncCycle(Reconcile, PageJob):
         return self._table("held_orders", HELD_ORDERS, ORDER, sort_by=["service_date"])
 
     def arrivals(self) -> DataFrame:
-        streams = [self._stream(name).withColumn("table", F.lit(name)) for name in self.streamed]
+        streams = stream_tables(self.spark, self.source, self.streamed, self.files_per_batch)
         return self._with_ticks(_union(*streams))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            tables, changed, listed = self._store_arrivals(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # The batch is read once per table. A cache would pack whole pages into buffers of 10,000
+        # rows each, which can neither be split nor spill.
+        tables, changed, listed = self._store_arrivals(batch, batch_id)
         renewed = self._store_wanted_orders(tables, changed, batch_id)
         refs = materialize(renewed.union(self._still_open(listed, batch_id)).distinct())
         if refs.isEmpty():

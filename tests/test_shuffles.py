@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from demandsync.jobs import JOBS
 from demandsync.operators import skew
+from demandsync.sinks.pages import ParsedPages
+from demandsync.sources.tables import stream_tables
 from tests.support import session_settings, write_source
 from tests.worked_example import TABLES
 
@@ -59,3 +61,26 @@ def test_the_tasks_of_gathered_rows_grow_with_their_number(spark, monkeypatch):
     monkeypatch.setattr(skew, "_ROWS_PER_TASK", 1000)
     rows = spark.range(400_000)
     assert 320 <= skew.probe_keys(rows, ["id"]).gather(rows).rdd.getNumPartitions() <= 480
+
+
+def test_the_sync_cycle_never_caches_raw_pages(spark, tmp_path, monkeypatch, capsys):
+    add = ParsedPages.add
+
+    def explain_and_add(store: ParsedPages, batch_id: int, pages: DataFrame) -> DataFrame:
+        pages.explain()
+        return add(store, batch_id, pages)
+
+    monkeypatch.setattr(ParsedPages, "add", explain_and_add)
+    JOBS["stream_sync_cycle"](spark, write_source(tmp_path, {}))
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2
+    assert "InMemoryRelation" not in plans
+
+
+def test_streamed_pages_are_decoded_few_at_a_time(spark, empty_source):
+    with session_settings(spark, {skew.HOT_KEY_ROWS: "7"}):
+        streams = stream_tables(spark, empty_source, ["bookings", "order_pages"])
+    bookings, pages = (stream.sparkSession.conf for stream in streams)
+    rows_per_read = "spark.sql.parquet.columnarReaderBatchSize"
+    assert (bookings.get(rows_per_read), pages.get(rows_per_read)) == ("4096", "64")
+    assert pages.get(skew.HOT_KEY_ROWS) == "7"
