@@ -164,13 +164,13 @@ def join_booked_lines(
     return lines.join(tables.meal_types, "meal_type_id").select("*", classify_channel())
 
 
-def join_booking_star(tables: BookingTables) -> DataFrame:
+def join_booking_star(tables: BookingTables, together: Sequence[str] = ()) -> DataFrame:
     """Every line of each catered flight's current booking. Lines that lead nowhere drop out.
 
     The version is picked before its lines are joined, so a version without lines cancels the
-    flight's meals.
+    flight's meals. For `together`, see `join_booked_lines`.
     """
-    return join_booked_lines(booked_flights(tables), tables).select(
+    return join_booked_lines(booked_flights(tables), tables, together).select(
         *DAY,
         "flight_id",
         "booking_id",

@@ -91,9 +91,12 @@ def filter_rejected_demand(screened: DataFrame) -> DataFrame:
     )
 
 
-def valid_demand(tables: BookingTables) -> DataFrame:
-    """How many of each meal every flight needs, by channel, in no particular order."""
-    return filter_valid_demand(screen_demand(join_booking_star(tables)))
+def valid_demand(tables: BookingTables, by_day: bool = False) -> DataFrame:
+    """How many of each meal every flight needs, by channel, in no particular order.
+
+    `by_day` gathers each day's lines first, so that sums within a day need no further shuffle.
+    """
+    return filter_valid_demand(screen_demand(join_booking_star(tables, DAY if by_day else ())))
 
 
 def sort_demand(demand: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsync.functions.amounts import or_zero
-from demandsync.operators.skew import hot_key_test
+from demandsync.operators.skew import probe_keys
 from demandsync.session import materialize
 
 
@@ -73,11 +73,11 @@ def add_running(
     `rows` is probed for such groups first, so it should be a scan or materialized.
     """
     plain = {name: running.over(running.value, group, order) for name, running in columns.items()}
-    is_hot = hot_key_test(rows, group)
-    if is_hot is None:
-        return rows.withColumns(plain)
-    hot = add_running_in_pieces(rows.where(is_hot), group, order, columns)
-    return rows.where(~is_hot).withColumns(plain).unionByName(hot)
+    probe = probe_keys(rows, group)
+    if probe.is_hot is None:
+        return probe.gather(rows).withColumns(plain)
+    hot = add_running_in_pieces(rows.where(probe.is_hot), group, order, columns)
+    return rows.where(~probe.is_hot).withColumns(plain).unionByName(hot)
 
 
 def number_rows(

@@ -100,7 +100,7 @@ def order_headers(
 def audit_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write all demand rows and order lines as JSON, and total what the files then hold."""
     output = output or scratch_folder(spark)
-    demand = materialize(read_demand(spark, source))
+    demand = materialize(read_demand(spark, source, by_day=True))
 
     def export(kind: str, rows: DataFrame, folder: str, quantity: str, text: str) -> DataFrame:
         stored = write_json_audit(rows, f"{output}/{folder}")

@@ -35,9 +35,12 @@ from demandsync.sources.pages import (
 from demandsync.sources.tables import read_table, scan_booking_tables
 
 
-def read_demand(spark: SparkSession, source: str, horizon: Horizon | None = None) -> DataFrame:
-    """The valid demand of the horizon, or of all service dates."""
-    return valid_demand(narrow_to_horizon(scan_booking_tables(spark, source, horizon), horizon))
+def read_demand(
+    spark: SparkSession, source: str, horizon: Horizon | None = None, by_day: bool = False
+) -> DataFrame:
+    """The `valid_demand` of the horizon, or of all service dates."""
+    tables = narrow_to_horizon(scan_booking_tables(spark, source, horizon), horizon)
+    return valid_demand(tables, by_day)
 
 
 def read_product_pages(spark: SparkSession, source: str) -> DataFrame:

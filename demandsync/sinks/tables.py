@@ -49,11 +49,12 @@ def replace_dates(rows: DataFrame, path: str, dates: Iterable[date] = ()) -> Dat
 def write_json_audit(rows: DataFrame, path: str, dates: Iterable[date] = ()) -> DataFrame:
     """Like `replace_dates`, with one JSON object per row that has all columns, null or not.
 
+    The files are gzipped, since every object repeats the names of all columns.
     Spark leaves the column that names a folder out of the files, so a copy of it names them.
     """
     foldered = rows.withColumn("date", F.col("service_date"))
-    stored = _replace_folders(foldered, path, dates, "date", "json", ignoreNullFields="false")
-    return stored.drop("date")
+    options = {"ignoreNullFields": "false", "compression": "gzip"}
+    return _replace_folders(foldered, path, dates, "date", "json", **options).drop("date")
 
 
 def _replace_folders(

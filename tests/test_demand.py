@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
@@ -115,8 +116,8 @@ def test_audit_export_replaces_only_the_dates_it_writes(spark, source, tmp_path)
         ("lines", DAY, 3),
         ("lines", NEXT_DAY, 9),
     ]
-    (file,) = (output / "audit" / "lines" / f"date={NEXT_DAY}").glob("*.json")
-    assert json.loads(file.read_text()) == {
+    (file,) = (output / "audit" / "lines" / f"date={NEXT_DAY}").glob("*.json.gz")
+    assert json.loads(gzip.decompress(file.read_bytes())) == {
         "customer_id": 7,
         "service_date": "2024-10-25",
         "pos": 1,

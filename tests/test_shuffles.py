@@ -84,3 +84,7 @@ def test_streamed_pages_are_decoded_few_at_a_time(spark, empty_source):
     rows_per_read = "spark.sql.parquet.columnarReaderBatchSize"
     assert (bookings.get(rows_per_read), pages.get(rows_per_read)) == ("4096", "64")
     assert pages.get(skew.HOT_KEY_ROWS) == "7"
+
+
+def test_the_audit_drops_competing_lines_within_their_day(keys_within_days):
+    assert "channel" not in keys_within_days("audit_export")
