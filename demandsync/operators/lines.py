@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.config import DEFAULT_SETTINGS, OrderSettings
-from demandsync.functions.amounts import zero_amount
+from demandsync.functions.amounts import or_zero, zero_amount
 from demandsync.functions.channels import channel_rank
 from demandsync.functions.text import fill, or_empty
 from demandsync.operators.demand import LISTING_ORDER
 from demandsync.operators.groups import first_in_group, number_rows
-from demandsync.operators.skew import smallest_hot_key
+from demandsync.operators.skew import gather, smallest_hot_key
 from demandsync.schemas import AMOUNT, DAY, FLIGHT_CODE, PLACE
 
 LINE_FIELDS = [
@@ -78,8 +78,10 @@ def join_orders(lines: DataFrame, orders: DataFrame, *columns: Column | str) ->
     each stretch of positions gets a copy of its order, and joins in a task of its own.
     """
     stretch = smallest_hot_key(orders)
-    if (orders.agg(F.max("line_count")).first()[0] or 0) < stretch:
-        return lines.join(orders.select(*DAY, *columns), DAY)
+    largest, total = orders.agg(or_zero(F.max("line_count")), or_zero(F.sum("line_count"))).first()
+    if largest < stretch:
+        days = orders.select(*DAY, *columns).hint("shuffle_hash")
+        return gather(lines, DAY, total).join(days, DAY)
     stretches = F.sequence(F.lit(0), F.expr(f"line_count div {stretch}"))
     copies = orders.select(*DAY, *columns, F.explode(stretches).alias("stretch"))
     placed = lines.withColumn("stretch", F.expr(f"pos div {stretch}"))

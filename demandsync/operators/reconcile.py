@@ -6,13 +6,14 @@ Stored lines that nobody wants, and stored prices that differ from the list, are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsync.functions.amounts import parse_amount
 from demandsync.functions.text import fold_case
 from demandsync.operators.groups import first_in_group
 from demandsync.operators.lines import join_orders
+from demandsync.operators.skew import probe_keys
 from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.sources.pages import unnest
 
@@ -69,27 +70,41 @@ def match_existing_lines(lines: DataFrame, lookup: DataFrame, terminator: str =
 
     Testing every pair of lines would be quadratic in the size of an order. Each stored text is
     cut instead at the few lengths that the order's flight numbers have, which turns "starts
-    with" into a join on equal keys.
+    with" into equal keys. Wanted and stored lines are then sorted together by those keys, within
+    the task that has their day; a join on the keys would shuffle both once more. `lines` is read
+    three times.
     """
+    days = probe_keys(lines, DAY)
     start = fold_case(F.concat("flight_no", F.lit(terminator)))
-    wanted = lines.withColumn("text_start", start)
     lengths = (
-        wanted.select(*DAY, F.length("text_start").alias("length"))
+        lines.select(*DAY, F.length(start).alias("length"))
         .distinct()
         .groupBy(DAY)
         .agg(F.collect_list("length").alias("lengths"))
     )
-    key = [*DAY, "product_id", "text_start"]
-    starts = (
-        unnest(live_lookups(lookup).join(lengths, DAY), "lines", "line_pos", "line")
+    stored = days.gather(live_lookups(lookup)).join(lengths.hint("shuffle_hash"), DAY)
+    offer = F.struct("line_pos", "line.*", F.col("resource_id").alias("order_resource_id"))
+    offers = (
+        unnest(stored, "lines", "line_pos", "line")
         .withColumn("text", fold_case("line.line_text"))
         .withColumn("length", F.explode("lengths"))
-        .where(F.length("text") >= F.col("length"))
-        .select("*", "line.product_id", F.left("text", "length").alias("text_start"))
+        .where((F.length("text") >= F.col("length")) & F.col("line.product_id").isNotNull())
+        .withColumn("text_start", F.left("text", "length"))
+        .select(*DAY, "line.product_id", "text_start", offer.alias("offer"))
+    )
+    wanted = days.gather(lines).withColumn("text_start", start)
+    offers_first = (
+        Window.partitionBy(*DAY, "product_id", "text_start")
+        .orderBy(F.col("offer.line_pos").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # Offers lie by day already, but Spark forgets that when there turn out to be none.
+    return (
+        wanted.unionByName(days.gather(offers), allowMissingColumns=True)
+        .withColumn("match", F.first("offer").over(offers_first))
+        .where(F.col("offer").isNull())
+        .drop("text_start", "offer")
     )
-    match = F.struct("line_pos", "line.*", F.col("resource_id").alias("order_resource_id"))
-    first = first_in_group(starts, key, ["line_pos"]).select(*key, match.alias("match"))
-    return wanted.join(first, key, "left").drop("text_start")
 
 
 def is_new_line() -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandsync import filesystem
+from demandsync.sinks.tables import PARQUET_CODEC
 
 _log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ class BatchLog:
             _log.info("kept %s, which was complete already", folder)
         else:
             writer = rows.select(self.columns).write.option(_MARK_SUCCESS, "true")
-            writer.mode("overwrite").parquet(folder)
+            writer.mode("overwrite").parquet(folder, compression=PARQUET_CODEC)
             _log.info("wrote %s", folder)
         return self.read([batch_id])
 

@@ -13,6 +13,9 @@ from demandsync import filesystem
 
 _log = logging.getLogger(__name__)
 
+# Line texts and JSON bodies take far less room than with Snappy.
+PARQUET_CODEC = "zstd"
+
 
 def _written(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     _log.info("wrote %s", path)

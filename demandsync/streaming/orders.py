@@ -128,7 +128,7 @@ class Reconcile(BookingJob):
         if days.isEmpty():
             return self.headers.changes.read([]).select(ORDER)
 
-        demand = valid_demand(narrow_to_days(tables, days))
+        demand = valid_demand(narrow_to_days(tables, days), by_day=True)
         wanted = WantedOrders(self.spark, self.source, demand, self.settings)
         headers = order_header(wanted.totals, self.settings)
         now, _, earlier = in_parallel(

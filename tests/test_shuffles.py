@@ -88,3 +88,13 @@ def test_streamed_pages_are_decoded_few_at_a_time(spark, empty_source):
 
 def test_the_audit_drops_competing_lines_within_their_day(keys_within_days):
     assert "channel" not in keys_within_days("audit_export")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_reconcile",
+    ],
+)
+def test_lines_are_summed_and_matched_within_their_day(keys_within_days, job):
+    assert not keys_within_days(job) & LINE_KEYS
