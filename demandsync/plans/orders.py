@@ -26,6 +26,8 @@ from demandsync.operators.reconcile import (
 from demandsync.plans import outputs
 from demandsync.plans.outputs import quarantine_pages
 from demandsync.plans.stages import (
+    Reconciliation,
+    WantedOrders,
     link_all,
     product_totals,
     read_demand,
@@ -179,11 +181,9 @@ def retry_requests(
     A rerun adds nothing until the order fails once more or its request changes.
     """
     responses = read_table(spark, source, "responses")
-    requests, failures = in_parallel(
-        spark,
-        lambda: reconcile_all(spark, source, rules, settings).requests,
-        lambda: unresolved_failures(responses),
-    )
+    failures = materialize(unresolved_failures(responses))
+    wanted = WantedOrders(spark, source, settings=settings, refs=failures.select(ORDER))
+    requests = Reconciliation.of(wanted, rules).requests
     retries = materialize(due_retries(requests, failures, responses))
     outbox = Outbox(spark, f"{output or scratch_folder(spark)}/{outputs.ORDER_OUTBOX}")
     outbox.retry(retries.withColumnRenamed("last_response_id", "retry_of"), batch_id)

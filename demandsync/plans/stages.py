@@ -23,7 +23,8 @@ from demandsync.operators.lines import (
     match_products,
     sum_flight_product,
 )
-from demandsync.schemas import ORDER_LINES_JSON, PRODUCT_JSON
+from demandsync.operators.narrowing import KeySet
+from demandsync.schemas import DAY, ORDER, ORDER_LINES_JSON, PRODUCT_JSON
 from demandsync.session import in_parallel, materialize, scratch_folder
 from demandsync.sinks.tables import write_table
 from demandsync.sources.pages import (
@@ -78,7 +79,10 @@ def product_totals(spark: SparkSession, source: str, demand: DataFrame) -> DataF
 
 
 class WantedOrders:
-    """The orders that some demand calls for; by default, the demand of all service dates."""
+    """The orders that some demand calls for; by default, the demand of all service dates.
+
+    With `refs`, only the days named by one of those customers and refs, won or lost.
+    """
 
     def __init__(
         self,
@@ -86,16 +90,22 @@ class WantedOrders:
         source: str,
         demand: DataFrame | None = None,
         settings: OrderSettings = DEFAULT_SETTINGS,
+        refs: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.source = source
-        self.demand = read_demand(spark, source) if demand is None else demand
+        self.demand = read_demand(spark, source, by_day=True) if demand is None else demand
         self.settings = settings
+        self.refs = refs
 
     @cached_property
     def totals(self) -> DataFrame:
         """Demand per flight number and code, with or without a product."""
-        return materialize(product_totals(self.spark, self.source, self.demand))
+        totals = materialize(product_totals(self.spark, self.source, self.demand))
+        if self.refs is None:
+            return totals
+        named = order_header(totals, self.settings).join(self.refs, ORDER, "left_semi")
+        return materialize(KeySet(materialize(named.select(DAY))).keep(totals))
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from demandsync.jobs import JOBS
 from demandsync.operators import skew
+from demandsync.schemas import ORDER
 from demandsync.sinks.pages import ParsedPages
 from demandsync.sources.tables import stream_tables
-from tests.support import session_settings, write_source
+from tests.support import listed, session_settings, write_source
 from tests.worked_example import TABLES
 
 # Columns that tell the lines of one day apart.
@@ -98,3 +99,10 @@ def test_the_audit_drops_competing_lines_within_their_day(keys_within_days):
 )
 def test_lines_are_summed_and_matched_within_their_day(keys_within_days, job):
     assert not keys_within_days(job) & LINE_KEYS
+
+
+def test_retries_reconcile_only_the_orders_that_failed(spark, odd_source, computed):
+    JOBS["retry_requests"](spark, odd_source)
+    (decided,) = [rows for rows in computed if "action" in rows.columns]
+    failed = listed(JOBS["unresolved_write_failures"](spark, odd_source), *ORDER)
+    assert set() < set(listed(decided, *ORDER)) <= set(failed)
