@@ -4,34 +4,74 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.schemas import DAY
 from demandsync.session import materialize
 
+_BROADCAST_SETS = 100_000
+
 
 def frequent_bundles(
     demand: DataFrame, min_support: float = 0.005, min_loads: int = 5
 ) -> DataFrame:
     """Every set of two or more codes that enough loads contain; a load is one flight's day.
 
-    FP-growth merges loads into prefix trees before its shuffle and never lists a load's subsets.
     A load holds at most the codes on the menu.
     """
-    loads = materialize(
-        demand.groupBy(*DAY, "flight_no").agg(F.collect_set("delivery_code").alias("items"))
-    )
+    codes = F.sort_array(F.collect_set("delivery_code")).alias("codes")
+    loads = materialize(demand.groupBy(*DAY, "flight_no").agg(codes).select("codes"))
     total = loads.count()
     needed = max(min_loads, math.ceil(Fraction(str(min_support)) * total))
-    # Half a load of slack keeps the miner's floating-point threshold on the intended count.
-    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1)))
-    sets = miner.fit(loads).freqItemsets
-    return sets.where((F.array_size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items"), "+").alias("codes"),
+    return _frequent_sets(loads, needed).select(
+        F.array_join("items", "+").alias("codes"),
         F.array_size("items").alias("code_count"),
-        F.col("freq").alias("load_count"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+        F.col("loads").alias("load_count"),
+        F.try_divide("loads", F.lit(total)).alias("support"),
+    )
+
+
+def _frequent_sets(loads: DataFrame, needed: int) -> DataFrame:
+    """The sorted `items` of each set of two or more codes in `needed` loads, and its `loads`.
+
+    This is pattern growth, one code per pass. A branch is a set with the `later` codes of a load
+    that contains it. Codes that are rare beside the set are cut from its branches, and branches
+    that are then equal become one, so a load's subsets are never listed. Unlike prefix trees,
+    branches are rows: they are cut before their shuffle, and no task has to hold them in memory.
+    """
+    roots = loads.select(
+        F.array().cast("array<string>").alias("items"),
+        F.col("codes").alias("later"),
+        F.lit(1).alias("loads"),
+    )
+    load_count = F.sum("loads").alias("loads")
+    found = []
+    while True:
+        branches = _branch(roots)
+        grown = branches.withColumn("code", F.explode("later")).groupBy("items", "code")
+        frequent = materialize(grown.agg(load_count).where(F.col("loads") >= needed))
+        found.append(frequent.withColumn("items", F.array_append("items", F.col("code"))))
+        set_count = frequent.count()
+        if set_count == 0:
+            return reduce(DataFrame.union, found).select("items", "loads")
+        partners = frequent.groupBy("items").agg(F.collect_list("code").alias("partners"))
+        roots = materialize(
+            branches.where(F.array_size("later") > 1)
+            .join(F.broadcast(partners) if set_count <= _BROADCAST_SETS else partners, "items")
+            .withColumn("later", F.sort_array(F.array_intersect("partners", "later")))
+            .where(F.array_size("later") > 1)
+            .groupBy("items", "later")
+            .agg(load_count)
+        )
+
+
+def _branch(roots: DataFrame) -> DataFrame:
+    """Add each of the `later` codes to `items` in turn, and keep the codes after it."""
+    return roots.select("*", F.posexplode("later").alias("place", "code")).select(
+        F.array_append("items", F.col("code")).alias("items"),
+        F.slice("later", F.col("place") + 2, F.array_size("later")).alias("later"),
+        "loads",
     )

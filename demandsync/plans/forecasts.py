@@ -58,4 +58,4 @@ def flight_mix_segments(spark: SparkSession, source: str, profiles: int = 4) ->
 
 def meal_bundles(spark: SparkSession, source: str) -> DataFrame:
     """Find sets of meals that are often on the same flight, as candidates for packed trolleys."""
-    return bundles.frequent_bundles(read_demand(spark, source))
+    return bundles.frequent_bundles(read_demand(spark, source, by_day=True))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from demandsync.jobs import JOBS
+from demandsync.models.bundles import frequent_bundles
 from demandsync.operators import skew
 from demandsync.schemas import ORDER
 from demandsync.sinks.pages import ParsedPages
@@ -106,3 +107,15 @@ def test_retries_reconcile_only_the_orders_that_failed(spark, odd_source, comput
     (decided,) = [rows for rows in computed if "action" in rows.columns]
     failed = listed(JOBS["unresolved_write_failures"](spark, odd_source), *ORDER)
     assert set() < set(listed(decided, *ORDER)) <= set(failed)
+
+
+def test_loads_that_differ_only_in_rare_codes_are_mined_as_one(spark, computed):
+    demand = spark.range(500).selectExpr(
+        "1 AS customer_id",
+        "DATE '2024-10-24' AS service_date",
+        "string(id) AS flight_no",
+        "explode(array('a', 'b', 'c', 'rare ' || id)) AS delivery_code",
+    )
+    found = listed(frequent_bundles(demand), "codes", "load_count")
+    assert found == [("a+b", 500), ("a+b+c", 500), ("a+c", 500), ("b+c", 500)]
+    assert [rows.count() for rows in computed if "later" in rows.columns] == [1, 0]
