@@ -31,7 +31,7 @@ def _by_date(rows: DataFrame, column: str, overwrite_mode: str) -> DataFrameWrit
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=PARQUET_CODEC)
     return _written(rows, path)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from demandsync.jobs import JOBS
 from demandsync.models.bundles import frequent_bundles
 from demandsync.operators import skew
+from demandsync.plans.stages import stage_table
 from demandsync.schemas import ORDER
 from demandsync.sinks.pages import ParsedPages
 from demandsync.sources.tables import stream_tables
@@ -96,6 +97,7 @@ def test_the_audit_drops_competing_lines_within_their_day(keys_within_days):
     "job",
     [
         "stream_reconcile",
+        "order_document_upsert",
     ],
 )
 def test_lines_are_summed_and_matched_within_their_day(keys_within_days, job):
@@ -119,3 +121,8 @@ def test_loads_that_differ_only_in_rare_codes_are_mined_as_one(spark, computed):
     found = listed(frequent_bundles(demand), "codes", "load_count")
     assert found == [("a+b", 500), ("a+b+c", 500), ("a+c", 500), ("b+c", 500)]
     assert [rows.count() for rows in computed if "later" in rows.columns] == [1, 0]
+
+
+def test_staged_tables_are_compressed_with_zstandard(spark):
+    files = stage_table(spark.range(10)).inputFiles()
+    assert {name.split(".")[-2] for name in files} == {"zstd"}
