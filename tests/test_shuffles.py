@@ -100,6 +100,7 @@ def test_the_audit_drops_competing_lines_within_their_day(keys_within_days):
         "order_document_upsert",
         "sync_orders_strict",
         "sync_orders",
+        "order_line_diff",
     ],
 )
 def test_lines_are_summed_and_matched_within_their_day(keys_within_days, job):
