@@ -102,6 +102,7 @@ def test_the_audit_drops_competing_lines_within_their_day(keys_within_days):
         "sync_orders",
         "order_line_diff",
         "patch_payloads",
+        "unsent_new_lines",
     ],
 )
 def test_lines_are_summed_and_matched_within_their_day(keys_within_days, job):
