@@ -31,7 +31,8 @@ def flight_totals_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _totals(tables: BookingTables) -> DataFrame:
-    return valid_demand(tables).groupBy(FLIGHT_CODE).agg(F.sum("quantity").alias("quantity"))
+    demand = valid_demand(tables, by_day=True)
+    return demand.groupBy(FLIGHT_CODE).agg(F.sum("quantity").alias("quantity"))
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:

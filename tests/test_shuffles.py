@@ -132,3 +132,7 @@ def test_loads_that_differ_only_in_rare_codes_are_mined_as_one(spark, computed):
 def test_staged_tables_are_compressed_with_zstandard(spark):
     files = stage_table(spark.range(10)).inputFiles()
     assert {name.split(".")[-2] for name in files} == {"zstd"}
+
+
+def test_flight_totals_drop_competing_lines_within_their_day(keys_within_days):
+    assert "channel" not in keys_within_days("demand_incremental_merge")
