@@ -104,6 +104,7 @@ def test_the_audit_drops_competing_lines_within_their_day(keys_within_days):
         "patch_payloads",
         "unsent_new_lines",
         "held_orders",
+        "prefix_match_conflicts",
     ],
 )
 def test_lines_are_summed_and_matched_within_their_day(keys_within_days, job):
