@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from demandsync.functions.amounts import or_zero, sum_positive
 from demandsync.functions.channels import classify_channel
 from demandsync.functions.dates import days_ahead, in_horizon
 from demandsync.operators.narrowing import KeySet
-from demandsync.operators.skew import join_many_to_one, probe_keys
+from demandsync.operators.skew import Layout, join_many_to_one
 from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize
 from demandsync.sources.tables import FLIGHT_DAY, BookingTables
@@ -142,12 +141,12 @@ def join_extras(flights: DataFrame, extra_orders: DataFrame, meal_types: DataFra
 
 
 def join_booked_lines(
-    booked_flights: DataFrame, tables: BookingTables, together: Sequence[str] = ()
+    booked_flights: DataFrame, tables: BookingTables, together: Layout | None = None
 ) -> DataFrame:
     """One row per line of each flight's `booking_id`, with meal type, `channel` and `n_extra`.
 
-    `together` names columns of the flights by which all later steps group. The lines are then
-    gathered by those once, before their meal's texts make them wide.
+    `together` is keyed by columns of the flights by which all later steps group. It is settled
+    here, and the lines are gathered by it once, before their meal's texts make them wide.
     """
     flights = join_extras(booked_flights, tables.extra_orders, tables.meal_types)
     if together:
@@ -156,15 +155,13 @@ def join_booked_lines(
     top_up = or_zero(F.try_element_at("top_ups", "meal_type_id"))
     lines = lines.withColumn("n_extra", top_up).drop("top_ups")
     if together:
-        groups = flights.select("booking_id", *together)
-        probe = probe_keys(
-            tables.booking_lines, together, lambda probed: probed.join(groups, "booking_id")
-        )
-        lines = probe.gather(lines)
+        groups = flights.select("booking_id", *together.key)
+        together.settle(tables.booking_lines, lambda probed: probed.join(groups, "booking_id"))
+        lines = together.gather(lines)
     return lines.join(tables.meal_types, "meal_type_id").select("*", classify_channel())
 
 
-def join_booking_star(tables: BookingTables, together: Sequence[str] = ()) -> DataFrame:
+def join_booking_star(tables: BookingTables, together: Layout | None = None) -> DataFrame:
     """Every line of each catered flight's current booking. Lines that lead nowhere drop out.
 
     The version is picked before its lines are joined, so a version without lines cancels the

@@ -9,6 +9,7 @@ from demandsync.functions.channels import SOLA, channel_rank
 from demandsync.functions.text import is_blank
 from demandsync.operators.bookings import join_booking_star
 from demandsync.operators.groups import first_in_group, number_rows
+from demandsync.operators.skew import Layout
 from demandsync.schemas import DAY, FLIGHT_CODE
 from demandsync.sources.tables import BookingTables
 
@@ -91,12 +92,12 @@ def filter_rejected_demand(screened: DataFrame) -> DataFrame:
     )
 
 
-def valid_demand(tables: BookingTables, by_day: bool = False) -> DataFrame:
+def valid_demand(tables: BookingTables, days: Layout | None = None) -> DataFrame:
     """How many of each meal every flight needs, by channel, in no particular order.
 
-    `by_day` gathers each day's lines first, so that sums within a day need no further shuffle.
+    `days` gathers each day's lines first, so that sums within a day need no further shuffle.
     """
-    return filter_valid_demand(screen_demand(join_booking_star(tables, DAY if by_day else ())))
+    return filter_valid_demand(screen_demand(join_booking_star(tables, days)))
 
 
 def sort_demand(demand: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from demandsync.functions.json_text import record, to_compact_json
 from demandsync.functions.text import fill, or_empty
 from demandsync.operators.headers import flight_list
 from demandsync.operators.lines import join_orders
+from demandsync.operators.skew import Layout
 from demandsync.schemas import AMOUNT, DAY, ORDER
 
 
@@ -99,7 +100,10 @@ def _requests(
 
 
 def create_payload(
-    orders: DataFrame, lines: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS
+    orders: DataFrame,
+    lines: DataFrame,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+    days: Layout | None = None,
 ) -> DataFrame:
     """A POST per order, at list prices. Calendar items must wait until the resource has an id."""
     day = F.col("order_date")
@@ -118,7 +122,7 @@ def create_payload(
             lines=F.array(),
             calendar_event_resources=resources,
         ),
-        _without_discount(join_orders(lines, orders)),
+        _without_discount(join_orders(lines, orders, days=days)),
         record(pos=F.col("pos"), **_line_terms(), calendar_event_resource_items=F.array()),
     )
 
@@ -128,6 +132,7 @@ def patch_payload(
     lines: DataFrame,
     settings: OrderSettings = DEFAULT_SETTINGS,
     include_new_lines: bool = False,
+    days: Layout | None = None,
 ) -> DataFrame:
     """A PATCH per order, under its `delivery_date`, with a calendar item on every line sent.
 
@@ -147,14 +152,14 @@ def patch_payload(
     items = F.array(calendar_item(day, resource_id, settings))
     return _requests(
         "PATCH",
-        orders.join(flight_list(lines), DAY),
+        orders.join(flight_list(lines).hint("merge"), DAY),
         record(
             **_order_terms(settings.patch_title, day, settings),
             currency_code=settings.currency_code,
             lines=F.array(),
             calendar_event_resources=F.array(resource),
         ),
-        join_orders(sent, orders, day, resource_id),
+        join_orders(sent, orders, day, resource_id, days=days),
         # The order system's update call spells this key with an 'e'.
         record(id=F.col("line_id"), **_line_terms(), calender_event_resource_items=items),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsync.functions.amounts import or_zero
-from demandsync.operators.skew import probe_keys
+from demandsync.operators.skew import Layout, probe_keys
 from demandsync.session import materialize
 
 
@@ -66,13 +66,20 @@ def min_after(value: Column) -> Running:
 
 
 def add_running(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    layout: Layout | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running values without ever giving one task a hot group.
 
-    `rows` is probed for such groups first, so it should be a scan or materialized.
+    `rows` is probed for such groups first, so it should be a scan or materialized. A `layout` of
+    the groups tells that there are none.
     """
     plain = {name: running.over(running.value, group, order) for name, running in columns.items()}
+    if layout:
+        return layout.gather(rows).withColumns(plain)
     probe = probe_keys(rows, group)
     if probe.is_hot is None:
         return probe.gather(rows).withColumns(plain)
@@ -81,10 +88,14 @@ def add_running(
 
 
 def number_rows(
-    rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    group: Sequence[str],
+    order: Sequence[str],
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1; see `add_running`."""
-    counted = add_running(rows, group, order, **{name: rows_before()})
+    counted = add_running(rows, group, order, layout, **{name: rows_before()})
     return counted.withColumn(name, (or_zero(name) + 1).cast("int"))
 
 

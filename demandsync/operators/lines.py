@@ -11,7 +11,7 @@ from demandsync.functions.channels import channel_rank
 from demandsync.functions.text import fill, or_empty
 from demandsync.operators.demand import LISTING_ORDER
 from demandsync.operators.groups import first_in_group, number_rows
-from demandsync.operators.skew import gather, smallest_hot_key
+from demandsync.operators.skew import Layout, gather, smallest_hot_key
 from demandsync.schemas import AMOUNT, DAY, FLIGHT_CODE, PLACE
 
 LINE_FIELDS = [
@@ -66,22 +66,25 @@ def lookup_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
     return priced.withColumn("list_price", F.coalesce("list_price", zero_amount()))
 
 
-def number_lines(matched: DataFrame) -> DataFrame:
+def number_lines(matched: DataFrame, days: Layout | None = None) -> DataFrame:
     """Add `pos`, the line's place in its order. `matched` is read twice."""
-    return number_rows(matched, "pos", DAY, LISTING_ORDER)
+    return number_rows(matched, "pos", DAY, LISTING_ORDER, days)
 
 
-def join_orders(lines: DataFrame, orders: DataFrame, *columns: Column | str) -> DataFrame:
+def join_orders(
+    lines: DataFrame, orders: DataFrame, *columns: Column | str, days: Layout | None = None
+) -> DataFrame:
     """The numbered lines of `orders`, each with the given columns of its order.
 
     `orders` has one row per day, whose `line_count` tells exactly whether any day is hot. If so,
-    each stretch of positions gets a copy of its order, and joins in a task of its own.
+    each stretch of positions gets a copy of its order, and joins in a task of its own. Otherwise
+    lines that lie by `days` stay where they are.
     """
     stretch = smallest_hot_key(orders)
     largest, total = orders.agg(or_zero(F.max("line_count")), or_zero(F.sum("line_count"))).first()
     if largest < stretch:
-        days = orders.select(*DAY, *columns).hint("shuffle_hash")
-        return gather(lines, DAY, total).join(days, DAY)
+        gathered = days.gather(lines) if days else gather(lines, DAY, total)
+        return gathered.join(orders.select(*DAY, *columns).hint("shuffle_hash"), DAY)
     stretches = F.sequence(F.lit(0), F.expr(f"line_count div {stretch}"))
     copies = orders.select(*DAY, *columns, F.explode(stretches).alias("stretch"))
     placed = lines.withColumn("stretch", F.expr(f"pos div {stretch}"))
@@ -101,10 +104,13 @@ def line_labels(matched: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS)
 
 
 def build_order_lines(
-    totals: DataFrame, prices: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS
+    totals: DataFrame,
+    prices: DataFrame,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+    days: Layout | None = None,
 ) -> DataFrame:
     """One numbered, priced and labelled line per total with a product. `totals` is read twice."""
-    priced = lookup_prices(number_lines(totals.where(has_product())), prices)
+    priced = lookup_prices(number_lines(totals.where(has_product()), days), prices)
     terms = {
         "qty": F.col("quantity").cast(AMOUNT),
         "unit_sales_price": F.col("list_price"),

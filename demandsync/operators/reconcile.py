@@ -13,7 +13,7 @@ from demandsync.functions.amounts import parse_amount
 from demandsync.functions.text import fold_case
 from demandsync.operators.groups import first_in_group
 from demandsync.operators.lines import join_orders
-from demandsync.operators.skew import probe_keys
+from demandsync.operators.skew import Layout, probe_keys
 from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.sources.pages import unnest
 
@@ -62,7 +62,9 @@ def lines_of_live_orders(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     return join_orders(lines, live_lookups(lookup), "ref", "order_id")
 
 
-def match_existing_lines(lines: DataFrame, lookup: DataFrame, terminator: str = "") -> DataFrame:
+def match_existing_lines(
+    lines: DataFrame, lookup: DataFrame, terminator: str = "", days: Layout | None = None
+) -> DataFrame:
     """Add `match`: the first line of the live stored order that a wanted line stands for.
 
     A stored line qualifies if it has the same product and its text starts with the flight
@@ -72,9 +74,9 @@ def match_existing_lines(lines: DataFrame, lookup: DataFrame, terminator: str =
     cut instead at the few lengths that the order's flight numbers have, which turns "starts
     with" into equal keys. Wanted and stored lines are then sorted together by those keys, within
     the task that has their day; a join on the keys would shuffle both once more. `lines` is read
-    three times.
+    twice, and once more to look for hot days unless `days` is given.
     """
-    days = probe_keys(lines, DAY)
+    days = days or probe_keys(lines, DAY)
     start = fold_case(F.concat("flight_no", F.lit(terminator)))
     lengths = (
         lines.select(*DAY, F.length(start).alias("length"))

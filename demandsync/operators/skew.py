@@ -39,16 +39,21 @@ def smallest_hot_key(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, None) or _SMALLEST_HOT_KEY)
 
 
+def _tasks_if_large(rows: DataFrame, row_count: int) -> int | None:
+    if row_count <= _ROWS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism:
+        return None
+    partitions = _shuffle_partitions(rows)
+    return partitions * math.ceil(row_count / _ROWS_PER_TASK / partitions)
+
+
 def gather(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     """Bring each key's rows into one task, so that work on any finer groups needs no shuffle.
 
     The tasks of a large input follow its `row_count`. Adaptive execution would size them by
     compressed bytes, and rows that lie together compress too well for that.
     """
-    if row_count <= _ROWS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism:
-        return rows.repartition(*key)
-    partitions = _shuffle_partitions(rows)
-    return rows.repartition(partitions * math.ceil(row_count / _ROWS_PER_TASK / partitions), *key)
+    tasks = _tasks_if_large(rows, row_count)
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
 @dataclass(frozen=True)
@@ -92,6 +97,31 @@ def probe_keys(
     return KeyProbe(key, total * smallest // hits, fingerprint.isin(hot) if hot else None)
 
 
+@dataclass
+class Layout:
+    """One way to deal the values of `key` to tasks, shared by all steps of a pass.
+
+    Steps that each chose their own number of tasks would shuffle the same rows again and again.
+    `tasks` is None until the first step settles it, and stays None if a key is hot.
+    """
+
+    key: Sequence[str]
+    tasks: int | None = None
+
+    def settle(self, rows: DataFrame, add_key: Callable[[DataFrame], DataFrame]) -> None:
+        """Size the tasks for `rows`, which no later step should outnumber; see `probe_keys`."""
+        spark = rows.sparkSession
+        probe = probe_keys(rows, self.key, add_key)
+        one_wave = min(spark.sparkContext.defaultParallelism, _shuffle_partitions(rows))
+        tasks = _tasks_if_large(rows, probe.row_count) or one_wave
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self.tasks = min(tasks, most) if probe.is_hot is None else None
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows into its task. Rows that lie there already are not shuffled."""
+        return rows.repartition(self.tasks, *self.key) if self.tasks else rows
+
+
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of `rows`; None if there are none."""
     return probe_keys(rows, key).is_hot

@@ -11,6 +11,7 @@ from demandsync.operators import demand as demand_steps
 from demandsync.operators import lines as line_steps
 from demandsync.operators.bookings import join_booking_star
 from demandsync.operators.headers import flight_list
+from demandsync.operators.skew import Layout
 from demandsync.plans import outputs
 from demandsync.plans.stages import WantedOrders, product_totals, read_demand
 from demandsync.schemas import DAY
@@ -100,7 +101,7 @@ def order_headers(
 def audit_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write all demand rows and order lines as JSON, and total what the files then hold."""
     output = output or scratch_folder(spark)
-    demand = materialize(read_demand(spark, source, by_day=True))
+    demand = materialize(read_demand(spark, source, days=Layout(DAY)))
 
     def export(kind: str, rows: DataFrame, folder: str, quantity: str, text: str) -> DataFrame:
         stored = write_json_audit(rows, f"{output}/{folder}")

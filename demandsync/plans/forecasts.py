@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from demandsync.config import DEFAULT_FORECAST_START
 from demandsync.models import bundles, closing, daily, seasonal, segments
 from demandsync.operators.demand import meals_per_flight_day
+from demandsync.operators.skew import Layout
 from demandsync.plans import outputs
 from demandsync.plans.stages import read_demand
+from demandsync.schemas import DAY
 from demandsync.session import materialize, scratch_folder
 from demandsync.sinks.tables import write_table
 from demandsync.sources.tables import read_tables
@@ -58,4 +60,4 @@ def flight_mix_segments(spark: SparkSession, source: str, profiles: int = 4) ->
 
 def meal_bundles(spark: SparkSession, source: str) -> DataFrame:
     """Find sets of meals that are often on the same flight, as candidates for packed trolleys."""
-    return bundles.frequent_bundles(read_demand(spark, source, by_day=True))
+    return bundles.frequent_bundles(read_demand(spark, source, days=Layout(DAY)))

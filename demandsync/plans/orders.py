@@ -117,7 +117,8 @@ def create_payloads(
 ) -> DataFrame:
     """Build the JSON document that creates each order that the caterer lacks."""
     run = reconcile_all(spark, source, rules, settings)
-    return create_payload(orders_to_create(run.lookup), run.lines, settings).select(*ORDER, "body")
+    creates = create_payload(orders_to_create(run.lookup), run.lines, settings, run.days)
+    return creates.select(*ORDER, "body")
 
 
 def patch_payloads(

@@ -7,7 +7,7 @@ A job therefore pays for what it asks for, and for nothing twice.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,10 @@ from demandsync.operators.lines import (
     sum_flight_product,
 )
 from demandsync.operators.narrowing import KeySet
+from demandsync.operators.skew import Layout
 from demandsync.schemas import DAY, ORDER, ORDER_LINES_JSON, PRODUCT_JSON
 from demandsync.session import in_parallel, materialize, scratch_folder
-from demandsync.sinks.tables import write_table
+from demandsync.sinks.tables import write_buckets, write_table
 from demandsync.sources.pages import (
     parse_pages,
     read_pages,
@@ -37,11 +38,11 @@ from demandsync.sources.tables import read_table, scan_booking_tables
 
 
 def read_demand(
-    spark: SparkSession, source: str, horizon: Horizon | None = None, by_day: bool = False
+    spark: SparkSession, source: str, horizon: Horizon | None = None, days: Layout | None = None
 ) -> DataFrame:
     """The `valid_demand` of the horizon, or of all service dates."""
     tables = narrow_to_horizon(scan_booking_tables(spark, source, horizon), horizon)
-    return valid_demand(tables, by_day)
+    return valid_demand(tables, days)
 
 
 def read_product_pages(spark: SparkSession, source: str) -> DataFrame:
@@ -59,12 +60,16 @@ def read_orders(spark: SparkSession, source: str, order_fields: str) -> DataFram
     return scan_order_documents(parse_pages(read_pages(spark, source, "order_pages"), order_fields))
 
 
-def stage_table(rows: DataFrame) -> DataFrame:
+def stage_table(rows: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Keep a wide stage as a Parquet table, of which each reader takes only its own columns.
 
     It lasts as long as the application, so this is for passes that run once, not for streams.
+    With a `layout`, the rows are read back in the tasks that it gives them.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    if layout:
+        return write_buckets(rows, path, layout.key, layout.tasks)
+    return write_table(rows, path)
 
 
 def stage_order_pages(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -82,6 +87,9 @@ class WantedOrders:
     """The orders that some demand calls for; by default, the demand of all service dates.
 
     With `refs`, only the days named by one of those customers and refs, won or lost.
+
+    `days` is the layout in which the demand of all dates and the stages made from it lie. It is
+    None for any other demand, and if a day is hot.
     """
 
     def __init__(
@@ -94,24 +102,27 @@ class WantedOrders:
     ) -> None:
         self.spark = spark
         self.source = source
-        self.demand = read_demand(spark, source, by_day=True) if demand is None else demand
+        days = Layout(DAY)
+        self.demand = read_demand(spark, source, days=days) if demand is None else demand
+        self.days = days if days.tasks else None
         self.settings = settings
         self.refs = refs
 
     @cached_property
     def totals(self) -> DataFrame:
         """Demand per flight number and code, with or without a product."""
-        totals = materialize(product_totals(self.spark, self.source, self.demand))
+        keep = partial(stage_table, layout=self.days) if self.days else materialize
+        totals = keep(product_totals(self.spark, self.source, self.demand))
         if self.refs is None:
             return totals
         named = order_header(totals, self.settings).join(self.refs, ORDER, "left_semi")
-        return materialize(KeySet(materialize(named.select(DAY))).keep(totals))
+        return keep(KeySet(materialize(named.select(DAY))).keep(totals))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The order lines."""
         prices = read_table(self.spark, self.source, "prices")
-        return build_order_lines(self.totals, prices, self.settings)
+        return build_order_lines(self.totals, prices, self.settings, self.days)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -123,7 +134,8 @@ class Reconciliation:
     """Wanted orders set against the caterer's, down to the requests that bring them in step.
 
     `headers` has every wanted order with the stored one it finds, and `lookup` only those that
-    own their ref. `orders` has every stored copy of every order.
+    own their ref. `orders` has every stored copy of every order. `days` is the layout in which
+    `lines` lie and `keep_wide` keeps its rows, if there is one.
     """
 
     def __init__(
@@ -134,12 +146,14 @@ class Reconciliation:
         settings: OrderSettings = DEFAULT_SETTINGS,
         rules: MatchRules = DEFAULT_RULES,
         keep_wide: Callable[[DataFrame], DataFrame] = materialize,
+        days: Layout | None = None,
     ) -> None:
         self.lines = lines
         self.orders = orders
         self.settings = settings
         self.rules = rules
         self.keep_wide = keep_wide
+        self.days = days
         self.headers = keep_wide(
             reconcile.lookup_existing_order(headers, self.orders, rules.prefer_active)
         )
@@ -153,13 +167,14 @@ class Reconciliation:
             lambda: wanted.lines,
             lambda: stage_order_pages(wanted.spark, wanted.source, "order_pages"),
         )
-        return cls(wanted.headers, lines, orders, wanted.settings, rules, stage_table)
+        keep_wide = partial(stage_table, layout=wanted.days)
+        return cls(wanted.headers, lines, orders, wanted.settings, rules, keep_wide, wanted.days)
 
     @cached_property
     def matched(self) -> DataFrame:
         """All wanted lines, each with its `match` if its order is live."""
         terminator = self.settings.flight_separator if self.rules.whole_flight_no else ""
-        return reconcile.match_existing_lines(self.lines, self.lookup, terminator)
+        return reconcile.match_existing_lines(self.lines, self.lookup, terminator, self.days)
 
     @cached_property
     def diff(self) -> DataFrame:
@@ -176,13 +191,16 @@ class Reconciliation:
         """The PATCH requests."""
         orders = self.actions.where(F.col("action") == reconcile.PATCH)
         include_new_lines = self.rules.include_new_lines
-        return documents.patch_payload(orders, self.diff, self.settings, include_new_lines)
+        return documents.patch_payload(
+            orders, self.diff, self.settings, include_new_lines, self.days
+        )
 
     @cached_property
     def requests(self) -> DataFrame:
         """The POSTs and PATCHes. A create's lines are all new, and ready for use in `diff`."""
         orders, lines = reconcile.orders_to_create(self.lookup), self.diff.where("is_new")
-        return documents.create_payload(orders, lines, self.settings).unionByName(self.patches)
+        creates = documents.create_payload(orders, lines, self.settings, self.days)
+        return creates.unionByName(self.patches)
 
     @cached_property
     def held(self) -> DataFrame:

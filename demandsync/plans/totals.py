@@ -12,8 +12,9 @@ from demandsync.config import DEFAULT_AS_OF
 from demandsync.operators.demand import valid_demand
 from demandsync.operators.increments import narrow_to_days, touched_days
 from demandsync.operators.narrowing import KeySet
+from demandsync.operators.skew import Layout
 from demandsync.plans import outputs
-from demandsync.schemas import FLIGHT_CODE
+from demandsync.schemas import DAY, FLIGHT_CODE
 from demandsync.session import materialize, scratch_folder
 from demandsync.sinks.batches import KeyedTable
 from demandsync.sources.tables import BookingTables, scan_booking_tables
@@ -31,7 +32,7 @@ def flight_totals_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _totals(tables: BookingTables) -> DataFrame:
-    demand = valid_demand(tables, by_day=True)
+    demand = valid_demand(tables, days=Layout(DAY))
     return demand.groupBy(FLIGHT_CODE).agg(F.sum("quantity").alias("quantity"))
 
 

@@ -24,7 +24,7 @@ from demandsync.operators.demand import (
 )
 from demandsync.operators.groups import first_in_group
 from demandsync.operators.lines import has_product, match_products
-from demandsync.operators.skew import join_many_to_one
+from demandsync.operators.skew import Layout, join_many_to_one
 from demandsync.schemas import AMOUNT, DAY
 from demandsync.session import materialize
 from demandsync.sources.tables import BookingTables
@@ -103,7 +103,7 @@ def _demand_by_step(spans: DataFrame, tables: BookingTables) -> DataFrame:
         .withColumn("block", F.explode(F.array_distinct(F.array("first", "last"))))
         .select(*_TIMELINE, *version, "level", "block")
     )
-    lines = join_booked_lines(blocks, tables, together=_TIMELINE)
+    lines = join_booked_lines(blocks, tables, together=Layout(_TIMELINE))
     winners = first_in_group(lines, [*CHANNEL_GROUP, "number", "level", "block"], line_precedence())
     steps = F.expr("sequence(shiftleft(block, level), shiftleft(block + 1, level) - 1)")
     screened = screen_demand(winners.withColumn("step", F.explode(steps)), "number", "step")

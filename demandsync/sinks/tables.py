@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -35,6 +36,27 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return _written(rows, path)
 
 
+def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> DataFrame:
+    """Write a new Parquet table that can be grouped and joined by `key` without a shuffle.
+
+    Spark learns of buckets only through its catalog, so the table is listed there until it has
+    been opened. It is an external table, whose files stay when it is dropped.
+    """
+    spark, table = rows.sparkSession, f"demandsync_{uuid.uuid4().hex}"
+    # The catalog would look for a relative path inside the warehouse.
+    path = filesystem.qualified(spark, path)
+    # A union loses track of keys that bear a table's name, so they are read from renamed copies.
+    copies = {f"bucket_{name}": name for name in key}
+    copied = rows.withColumns({copy: F.col(name) for copy, name in copies.items()})
+    writer = copied.repartition(buckets, *key).write.bucketBy(buckets, *copies)
+    try:
+        writer.saveAsTable(table, "parquet", path=path, compression=PARQUET_CODEC)
+        _log.info("wrote %s", path)
+        return spark.table(table).drop(*key).withColumnsRenamed(copies).select(rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def write_by_date(rows: DataFrame, path: str, column: str = "service_date") -> DataFrame:
     """Replace a Parquet table that has one folder per date."""
     _by_date(rows, column, "static").parquet(path)

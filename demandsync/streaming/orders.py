@@ -27,6 +27,7 @@ from demandsync.operators.headers import (
 from demandsync.operators.increments import extended_versions, narrow_to_days, touched_days
 from demandsync.operators.narrowing import KeySet
 from demandsync.operators.reconcile import BLOCKED, CREATE, PATCH
+from demandsync.operators.skew import Layout
 from demandsync.plans.stages import Linking, Reconciliation, WantedOrders, read_product_pages
 from demandsync.schemas import DAY, HELD_ORDERS, ORDER, ORDER_HEADERS, ORDER_LINES, TABLES
 from demandsync.session import in_parallel, materialize
@@ -128,7 +129,7 @@ class Reconcile(BookingJob):
         if days.isEmpty():
             return self.headers.changes.read([]).select(ORDER)
 
-        demand = valid_demand(narrow_to_days(tables, days), by_day=True)
+        demand = valid_demand(narrow_to_days(tables, days), days=Layout(DAY))
         wanted = WantedOrders(self.spark, self.source, demand, self.settings)
         headers = order_header(wanted.totals, self.settings)
         now, _, earlier = in_parallel(

@@ -137,3 +137,38 @@ def test_staged_tables_are_compressed_with_zstandard(spark):
 
 def test_flight_totals_drop_competing_lines_within_their_day(keys_within_days):
     assert "channel" not in keys_within_days("demand_incremental_merge")
+
+
+@pytest.fixture
+def shuffled_columns(spark, tmp_path, computed, capsys) -> Callable[[str], list[set[str]]]:
+    """Runs a job, and gives the columns that each of its shuffles carries."""
+
+    def run(job: str) -> list[set[str]]:
+        result = JOBS[job](spark, write_source(tmp_path, TABLES))
+        for rows in [*computed, result]:
+            rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        assert inputs
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "sync_orders_strict",
+    ],
+)
+def test_order_lines_stay_in_the_task_that_summed_them(shuffled_columns, job):
+    line = {"service_date", "product_id"}
+    assert [columns for columns in shuffled_columns(job) if line <= columns] == []
+
+
+def test_a_stage_keeps_its_layout_and_leaves_no_table_listed(spark):
+    rows = spark.range(100).selectExpr("id", "nullif(id % 7, 0) AS key")
+    tables = spark.catalog.listTables()
+    counts = stage_table(rows, skew.Layout(["key"], 3)).groupBy("key").count()
+    assert spark.catalog.listTables() == tables
+    assert counts.rdd.getNumPartitions() == 3
+    assert listed(counts, "key", "count") == [(None, 15), (1, 15), *((k, 14) for k in range(2, 7))]
