@@ -11,7 +11,7 @@ from demandsync.config import Horizon
 from demandsync.functions.amounts import or_zero, sum_positive
 from demandsync.functions.channels import classify_channel
 from demandsync.functions.dates import days_ahead, in_horizon
-from demandsync.operators.narrowing import KeySet
+from demandsync.operators.narrowing import KeySet, sift
 from demandsync.operators.skew import Layout, join_many_to_one
 from demandsync.schemas import DAY
 from demandsync.session import in_parallel, materialize
@@ -141,17 +141,24 @@ def join_extras(flights: DataFrame, extra_orders: DataFrame, meal_types: DataFra
 
 
 def join_booked_lines(
-    booked_flights: DataFrame, tables: BookingTables, together: Layout | None = None
+    booked_flights: DataFrame,
+    tables: BookingTables,
+    together: Layout | None = None,
+    sift_lines: bool = False,
 ) -> DataFrame:
     """One row per line of each flight's `booking_id`, with meal type, `channel` and `n_extra`.
 
     `together` is keyed by columns of the flights by which all later steps group. It is settled
     here, and the lines are gathered by it once, before their meal's texts make them wide.
+    `sift_lines` drops the lines of other versions at the scan, which pays where they are many.
     """
     flights = join_extras(booked_flights, tables.extra_orders, tables.meal_types)
-    if together:
+    if together or sift_lines:
         flights = materialize(flights)
-    lines = join_many_to_one(tables.booking_lines, flights, ["booking_id"])
+    lines = tables.booking_lines
+    if sift_lines:
+        lines = sift(lines, flights.select("booking_id"))
+    lines = join_many_to_one(lines, flights, ["booking_id"])
     top_up = or_zero(F.try_element_at("top_ups", "meal_type_id"))
     lines = lines.withColumn("n_extra", top_up).drop("top_ups")
     if together:
@@ -167,7 +174,8 @@ def join_booking_star(tables: BookingTables, together: Layout | None = None) ->
     The version is picked before its lines are joined, so a version without lines cancels the
     flight's meals. For `together`, see `join_booked_lines`.
     """
-    return join_booked_lines(booked_flights(tables), tables, together).select(
+    lines = join_booked_lines(booked_flights(tables), tables, together, sift_lines=bool(together))
+    return lines.select(
         *DAY,
         "flight_id",
         "booking_id",

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandsync.functions.amounts import or_zero
+from demandsync.session import materialize
 
 _BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ROW = 32
 
+# A block of a Bloom filter. With this many keys, it lets about 3% of all others pass.
+_WORDS_PER_BLOCK = 8
+_KEYS_PER_BLOCK = 64
+
 
 def _literal(value: object) -> Column:
     """Times are wall-clock values here, which `F.lit` would put in the machine's zone."""
@@ -49,3 +55,29 @@ class KeySet:
         It never shuffles: keys that are too many to broadcast only limit the rows to their range.
         """
         return self.keep(rows) if self._is_small else rows.where(self._in_range)
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys, and a few others, which a later join must drop.
+
+    `rows` are not shuffled, even if the keys are too many to broadcast: they are tested against a
+    Bloom filter, in which a key sets one bit in each word of one block. A filter that has reached
+    the size limit of a broadcast lets more rows pass. `keys` should be a scan or materialized.
+    """
+    names = keys.columns
+    if rows.select(names).dtypes != keys.dtypes:
+        raise TypeError(f"{names} must have the same types on both sides, or they would hash apart")
+    most = _BROADCAST_BYTES // (8 * _WORDS_PER_BLOCK + _BYTES_PER_ROW)
+    blocks = max(1, min(math.ceil(keys.count() / _KEYS_PER_BLOCK), most))
+    block = F.pmod(F.hash(*names), F.lit(blocks))
+    places = (F.shiftright(F.xxhash64(*names), 6 * word) for word in range(_WORDS_PER_BLOCK))
+    bits = {
+        f"_word{word}": F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63))
+        for word, place in enumerate(places)
+    }
+    # Bare keys are shuffled, since a task's partial blocks would be as many and far wider.
+    placed = keys.withColumn("_block", block).repartition("_block")
+    words = placed.groupBy("_block").agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    bloom_filter = F.broadcast(materialize(words))
+    return rows.join(bloom_filter, [block == F.col("_block"), *are_set], "left_semi")

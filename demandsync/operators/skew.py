@@ -142,9 +142,10 @@ def join_many_to_one(
     if how == "inner":
         # Null is often the commonest key, and matches nothing.
         many = many.where(reduce(and_, (F.col(name).isNotNull() for name in key)))
-    is_hot = hot_key_test(many, key)
+    probe = probe_keys(many, key)
+    is_hot = probe.is_hot
     if is_hot is None:
-        return many.join(one.hint("merge"), list(key), how)
+        return probe.gather(many).join(one.hint("merge"), list(key), how)
     one = materialize(one)
     usual = many.where(~is_hot).join(one.hint("merge"), list(key), how)
     hot = many.where(is_hot).repartition(_shuffle_partitions(many))

@@ -7,10 +7,11 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from demandsync.jobs import JOBS
 from demandsync.models.bundles import frequent_bundles
-from demandsync.operators import skew
+from demandsync.operators import bookings, narrowing, skew
 from demandsync.plans.stages import stage_table
 from demandsync.schemas import ORDER
 from demandsync.sinks.pages import ParsedPages
@@ -158,6 +159,7 @@ def shuffled_columns(spark, tmp_path, computed, capsys) -> Callable[[str], list[
     "job",
     [
         "sync_orders_strict",
+        "sync_orders",
     ],
 )
 def test_order_lines_stay_in_the_task_that_summed_them(shuffled_columns, job):
@@ -172,3 +174,38 @@ def test_a_stage_keeps_its_layout_and_leaves_no_table_listed(spark):
     assert spark.catalog.listTables() == tables
     assert counts.rdd.getNumPartitions() == 3
     assert listed(counts, "key", "count") == [(None, 15), (1, 15), *((k, 14) for k in range(2, 7))]
+
+
+def test_lines_of_other_versions_are_dropped_before_their_shuffle(spark, tmp_path, monkeypatch):
+    joined = []
+
+    def count_and_join(many: DataFrame, *rest: object) -> DataFrame:
+        joined.append(many.count())
+        return skew.join_many_to_one(many, *rest)
+
+    monkeypatch.setattr(bookings, "join_many_to_one", count_and_join)
+    _, flight_id, booked_at = TABLES["bookings"][0]
+    earlier = range(-1000, 0)
+    tables = TABLES | {
+        "bookings": [*TABLES["bookings"], *((old, flight_id, booked_at) for old in earlier)],
+        "booking_lines": [*TABLES["booking_lines"], *((old, 1, 1, 1) for old in earlier)],
+    }
+    JOBS["sync_orders"](spark, write_source(tmp_path, tables))
+    (line_count,) = joined
+    assert 0 < line_count <= len(TABLES["booking_lines"])
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [(2**20, 1500), (4800, 25_000), (0, 30_000)])
+def test_sifting_loses_no_row_however_small_the_filter(spark, monkeypatch, limit, most_others):
+    monkeypatch.setattr(narrowing, "_BROADCAST_BYTES", limit)
+    rows = spark.range(40_000).selectExpr("xxhash64(id) AS key", "id % 4 = 0 AS wanted")
+    sifted = narrowing.sift(rows, rows.where("wanted").select("key"))
+    wanted, others = sifted.agg(F.count_if("wanted"), F.count_if(~F.col("wanted"))).first()
+    assert wanted == 10_000
+    assert others <= most_others
+
+
+def test_the_tasks_of_a_join_grow_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 1000)
+    joined = skew.join_many_to_one(spark.range(400_000), spark.range(10), ["id"])
+    assert 320 <= joined.rdd.getNumPartitions() <= 480
