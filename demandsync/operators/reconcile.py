@@ -57,9 +57,11 @@ def live_lookups(lookup: DataFrame) -> DataFrame:
     return lookup.where(F.col("state") == "live")
 
 
-def lines_of_live_orders(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+def lines_of_live_orders(
+    lines: DataFrame, lookup: DataFrame, days: Layout | None = None
+) -> DataFrame:
     """The wanted lines that have a live stored order, with its `ref` and `order_id`."""
-    return join_orders(lines, live_lookups(lookup), "ref", "order_id")
+    return join_orders(lines, live_lookups(lookup), "ref", "order_id", days=days)
 
 
 def match_existing_lines(

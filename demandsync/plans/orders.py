@@ -67,7 +67,7 @@ def order_line_diff(
 ) -> DataFrame:
     """Match wanted lines to stored ones, carry over ids and prices, and flag what changed."""
     run = reconcile_all(spark, source, rules, settings)
-    return lines_of_live_orders(diff_lines(run.matched), run.lookup).select(
+    return lines_of_live_orders(diff_lines(run.matched), run.lookup, run.days).select(
         *ORDER,
         "pos",
         "order_id",
