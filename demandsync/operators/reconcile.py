@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandsync.functions.amounts import parse_amount
+from demandsync.functions.amounts import or_zero, parse_amount
 from demandsync.functions.text import fold_case
 from demandsync.operators.groups import first_in_group
 from demandsync.operators.lines import join_orders
-from demandsync.operators.skew import Layout, probe_keys
+from demandsync.operators.skew import Layout, gather, probe_keys, smallest_hot_key
 from demandsync.schemas import DAY, ORDER, PLACE
 from demandsync.sources.pages import unnest
 
@@ -27,6 +27,18 @@ def first_listed_orders(orders: DataFrame, prefer_active: bool = False) -> DataF
     return first_in_group(named, ORDER, ["deleted", *PLACE] if prefer_active else PLACE)
 
 
+def gather_orders(orders: DataFrame) -> DataFrame:
+    """The orders that have a ref, gathered by it in tasks that are sized by their nested lines.
+
+    A few megabytes of stored orders unpack to more than a task can sort in memory. If a ref is hot
+    they stay where they are, to be thinned there. `orders` is read twice.
+    """
+    named = orders.where(F.col("ref") != "")
+    sizes = named.groupBy(ORDER).agg(F.sum(F.col("line_count") + 1).alias("size"))
+    largest, total = sizes.agg(or_zero(F.max("size")), or_zero(F.sum("size"))).first()
+    return gather(named, ORDER, total) if largest < smallest_hot_key(orders) else named
+
+
 def latest_order_copies(orders: DataFrame) -> DataFrame:
     """Each order as it was when it was last fetched."""
     return first_in_group(orders, ["customer_id", "order_id"], [F.desc(name) for name in PLACE])

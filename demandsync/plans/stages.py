@@ -154,8 +154,9 @@ class Reconciliation:
         self.rules = rules
         self.keep_wide = keep_wide
         self.days = days
+        stored = reconcile.gather_orders(orders) if days else orders
         self.headers = keep_wide(
-            reconcile.lookup_existing_order(headers, self.orders, rules.prefer_active)
+            reconcile.lookup_existing_order(headers, stored, rules.prefer_active)
         )
         self.lookup = self.headers.where(~F.col("ref_collision"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandsync.jobs import JOBS
 from demandsync.models.bundles import frequent_bundles
-from demandsync.operators import bookings, narrowing, skew
+from demandsync.operators import bookings, narrowing, reconcile, skew
 from demandsync.plans.stages import stage_table
 from demandsync.schemas import ORDER
 from demandsync.sinks.pages import ParsedPages
@@ -161,6 +161,7 @@ def shuffled_columns(spark, tmp_path, computed, capsys) -> Callable[[str], list[
         "sync_orders_strict",
         "sync_orders",
         "order_line_diff",
+        "patch_payloads",
     ],
 )
 def test_order_lines_stay_in_the_task_that_summed_them(shuffled_columns, job):
@@ -210,3 +211,20 @@ def test_the_tasks_of_a_join_grow_with_its_rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "_ROWS_PER_TASK", 1000)
     joined = skew.join_many_to_one(spark.range(400_000), spark.range(10), ["id"])
     assert 320 <= joined.rdd.getNumPartitions() <= 480
+
+
+def test_stored_orders_are_sorted_only_after_their_shuffle(spark, tmp_path, computed, capsys):
+    JOBS["patch_payloads"](spark, write_source(tmp_path, TABLES))
+    (lookup,) = [rows for rows in computed if {"state", "lines"} <= set(rows.columns)]
+    lookup.explain()
+    assert "Exchange" in capsys.readouterr().out.rpartition("WindowGroupLimit")[2]
+
+
+def test_stored_orders_get_tasks_by_their_lines_unless_a_ref_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 1000)
+    orders = spark.range(0, 400, 1, 2).selectExpr(
+        "1 AS customer_id", "string(id) AS ref", "999 AS line_count"
+    )
+    assert reconcile.gather_orders(orders).rdd.getNumPartitions() == 400
+    copies = orders.withColumn("ref", F.lit("same"))
+    assert reconcile.gather_orders(copies).rdd.getNumPartitions() == 2
