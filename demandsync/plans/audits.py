@@ -68,7 +68,7 @@ def unsent_new_lines(
 ) -> DataFrame:
     """List the wanted lines that no patch carries, because a patch holds only lines with an id."""
     run = reconcile_all(spark, source, settings=settings)
-    return order_audits.unsent_new_lines(run.diff, run.actions)
+    return order_audits.unsent_new_lines(run.diff, run.actions, run.days)
 
 
 def stale_order_lines(

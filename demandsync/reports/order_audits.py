@@ -24,16 +24,17 @@ from demandsync.operators.reconcile import (
     live_orders,
     match_existing_lines,
 )
+from demandsync.operators.skew import Layout
 from demandsync.schemas import AMOUNT_SUM, DAY, ORDER, PLACE
 from demandsync.session import materialize
 from demandsync.sources.pages import calendar_items, calendar_resources, scan_order_lines, unnest
 
 
-def unsent_new_lines(diff: DataFrame, actions: DataFrame) -> DataFrame:
+def unsent_new_lines(diff: DataFrame, actions: DataFrame, days: Layout | None = None) -> DataFrame:
     """The lines of changed orders that have no id, and so are left out of the patch."""
     changed = actions.where(F.col("action").isin(PATCH, BLOCKED))
-    unsent = join_orders(diff.where(F.col("line_id").isNull()), changed, "ref", "order_id")
-    return unsent.select(
+    unsent = diff.where(F.col("line_id").isNull())
+    return join_orders(unsent, changed, "ref", "order_id", days=days).select(
         *ORDER,
         "pos",
         "order_id",

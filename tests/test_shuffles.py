@@ -162,6 +162,7 @@ def shuffled_columns(spark, tmp_path, computed, capsys) -> Callable[[str], list[
         "sync_orders",
         "order_line_diff",
         "patch_payloads",
+        "unsent_new_lines",
     ],
 )
 def test_order_lines_stay_in_the_task_that_summed_them(shuffled_columns, job):
