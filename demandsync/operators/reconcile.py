@@ -183,16 +183,16 @@ def decide_order_action(lookup: DataFrame, diff: DataFrame) -> DataFrame:
         "resource_lines": "needs_resource",
     }
     counts = diff.groupBy(DAY).agg(*(F.count_if(flag).alias(name) for name, flag in flags.items()))
-    # Without a live order every line looks new, so only live orders take their counts.
-    counts = counts.withColumn("state", F.lit("live"))
     is_live = F.col("state") == "live"
+    # Without a live order every line looks new, so only live orders take their counts.
+    taken = {name: or_zero(F.when(is_live, F.col(name))) for name in flags}
     action = (
         F.when(~is_live, CREATE)
         .when(F.greatest(*flags) == 0, NOOP)
         .when(F.col("delivery_date").isNull(), BLOCKED)
         .otherwise(PATCH)
     )
-    counted = lookup.drop("lines").join(counts, [*DAY, "state"], "left").fillna(0, list(flags))
+    counted = lookup.drop("lines").join(counts, DAY, "left").withColumns(taken)
     return counted.withColumns({"action": action, "order_id": F.when(is_live, F.col("order_id"))})
 
 

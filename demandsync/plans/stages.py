@@ -185,7 +185,8 @@ class Reconciliation:
     @cached_property
     def actions(self) -> DataFrame:
         """What to do about each order in `lookup`."""
-        return materialize(reconcile.decide_order_action(self.lookup, self.diff))
+        keep = self.keep_wide if self.days else materialize
+        return keep(reconcile.decide_order_action(self.lookup, self.diff))
 
     @cached_property
     def patches(self) -> DataFrame:

@@ -163,6 +163,7 @@ def shuffled_columns(spark, tmp_path, computed, capsys) -> Callable[[str], list[
         "order_line_diff",
         "patch_payloads",
         "unsent_new_lines",
+        "held_orders",
     ],
 )
 def test_order_lines_stay_in_the_task_that_summed_them(shuffled_columns, job):
@@ -229,3 +230,10 @@ def test_stored_orders_get_tasks_by_their_lines_unless_a_ref_is_hot(spark, monke
     assert reconcile.gather_orders(orders).rdd.getNumPartitions() == 400
     copies = orders.withColumn("ref", F.lit("same"))
     assert reconcile.gather_orders(copies).rdd.getNumPartitions() == 2
+
+
+def test_changes_are_counted_in_the_task_that_has_their_order(spark, shuffled_columns):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffled_columns("held_orders")
+    assert sum("state" in columns for columns in shuffles) == 1
+    assert not any("new_lines" in columns for columns in shuffles)
