@@ -84,7 +84,7 @@ def prefix_match_conflicts(
 ) -> DataFrame:
     """Find wanted lines that take another flight's line because one number starts the other."""
     run = reconcile_all(spark, source, settings=settings)
-    return order_audits.prefix_match_conflicts(run.matched, run.lookup, settings)
+    return order_audits.prefix_match_conflicts(run.matched, run.lookup, settings, run.days)
 
 
 def held_orders(

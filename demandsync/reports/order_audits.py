@@ -71,7 +71,10 @@ def stale_order_lines(
 
 
 def prefix_match_conflicts(
-    matched: DataFrame, lookup: DataFrame, settings: OrderSettings = DEFAULT_SETTINGS
+    matched: DataFrame,
+    lookup: DataFrame,
+    settings: OrderSettings = DEFAULT_SETTINGS,
+    days: Layout | None = None,
 ) -> DataFrame:
     """The matched lines that would match otherwise if flight numbers were compared whole.
 
@@ -91,8 +94,8 @@ def prefix_match_conflicts(
     )
     whole_number = fold_case(F.concat("flight_no", F.lit(settings.flight_separator)))
     conflicts = materialize(taken.where(~fold_case("taken_text").startswith(whole_number)))
-    strict = match_existing_lines(conflicts, lookup, settings.flight_separator)
-    return lines_of_live_orders(strict, lookup).select(
+    strict = match_existing_lines(conflicts, lookup, settings.flight_separator, days)
+    return lines_of_live_orders(strict, lookup, days).select(
         *ORDER,
         "pos",
         "flight_no",

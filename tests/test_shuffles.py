@@ -237,3 +237,9 @@ def test_changes_are_counted_in_the_task_that_has_their_order(spark, shuffled_co
         shuffles = shuffled_columns("held_orders")
     assert sum("state" in columns for columns in shuffles) == 1
     assert not any("new_lines" in columns for columns in shuffles)
+
+
+def test_a_second_match_moves_only_the_conflicting_lines(shuffled_columns):
+    by_day = [each for each in shuffled_columns("prefix_match_conflicts") if "service_date" in each]
+    assert sum("lines" in columns for columns in by_day) == 1
+    assert all("taken_text" in columns for columns in by_day if "product_id" in columns)
